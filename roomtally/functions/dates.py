@@ -38,3 +38,9 @@ def shift_month(month: date, months: int) -> date:
     """The first day of the calendar month that lies ``months`` after that of ``month``."""
     year, index = divmod(month.year * 12 + month.month - 1 + months, 12)
     return date(year, index + 1, 1)
+
+
+def in_last_months(time: Column, last_month: date, months: int) -> Column:
+    """Whether a time lies in the ``months`` calendar months that end with ``last_month``."""
+    first_month = shift_month(last_month, 1 - months)
+    return month_of(time).between(first_month, last_month)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from roomtally import schema
 
+CLOSER_KINDS = ("bot", "assistant", "agent", "unknown")
+
 
 def is_resolved() -> Column:
     return F.col("roomstatus") == schema.RESOLVED
@@ -51,13 +53,18 @@ def rating() -> Column:
     return F.when(is_answered(), F.col("csat_score"))
 
 
+def is_on_scale(score: Column) -> Column:
+    return score.between(schema.WORST_SCORE, schema.BEST_SCORE)
+
+
 def is_low(score: Column) -> Column:
     return score <= schema.LOW_SCORE
 
 
 def channel_bucket(channel: Column) -> Column:
     """``livechat``, ``whatsapp`` or ``other``."""
-    return _first_match(channel, {name: channel == value for name, value in schema.CHANNELS.items()})
+    spellings = schema.CHANNELS.items()
+    return _first_match(channel, {name: channel == spelling for name, spelling in spellings})
 
 
 def device_family(system: Column) -> Column:

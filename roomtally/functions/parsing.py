@@ -7,6 +7,8 @@ never stops a job. The pattern decides what is valid; Spark's casts alone accept
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roomtally import schema
+
 # A time written as dd-MM-yyyy HH:mm:ss.
 _TIME = r"^[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # Hours, minutes and seconds as whole numbers; any further fields are ignored.
@@ -37,3 +39,11 @@ def parse_duration(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """The plain decimal number in ``text``, as a double."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+
+
+# The parser of each room column that holds more than plain text.
+PARSERS = {
+    **dict.fromkeys(schema.TIME_COLUMNS, parse_time),
+    **dict.fromkeys(schema.DURATION_COLUMNS, parse_duration),
+    **dict.fromkeys(schema.SCORE_COLUMNS, parse_decimal),
+}

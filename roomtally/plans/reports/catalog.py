@@ -2,24 +2,21 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally import schema
+from roomtally.functions import labels
 from roomtally.plans.reports import metrics
 
-# The typed columns that the reports read. The menu column may be absent.
+# The typed columns that the reports read, besides the room code. The menu may be absent.
 REPORT_COLUMNS = (
-    "roomcode",
     "userid",
     "roomstatus",
     "closedby",
-    *schema.TIME_COLUMNS.values(),
-    "csat_score",
-    *schema.DURATION_COLUMNS.values(),
+    *schema.TYPED_COLUMNS.values(),
     "channel",
     "device",
     "last_step",
@@ -44,7 +41,7 @@ class Report:
     def name(self) -> str:
         return self.plan.__name__
 
-    def build(self, rooms: DataFrame, month: int | Column, by: Sequence[str] = ()) -> DataFrame:
+    def build(self, rooms: DataFrame, month: metrics.Months, by: Sequence[str] = ()) -> DataFrame:
         return self.plan(rooms, month, by) if self.one_month else self.plan(rooms, by)
 
 
@@ -73,20 +70,17 @@ REPORTS = {
 
 
 def report_input(rooms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed rooms narrowed to what the reports read, and the columns in ``keep``."""
-    return rooms.select(*keep, *(name for name in REPORT_COLUMNS if name in rooms.columns))
+    """Typed rooms narrowed to what the reports read, and the columns in ``keep``.
 
-
-def reports_for(rooms: DataFrame) -> list[Report]:
-    """The reports that these rooms allow: all but the menu report if they have no menu."""
-    has_menu = schema.MENU_COLUMN in rooms.columns
-    return [report for report in REPORTS.values() if has_menu or report is not MENU_REPORT]
+    The reports only ask whether a row has a room code, so the codes are blanked.
+    """
+    code = F.when(labels.has_roomcode(), "").alias("roomcode")
+    return rooms.select(*keep, code, *(name for name in REPORT_COLUMNS if name in rooms.columns))
 
 
-def within(time: str, start: date, end: date) -> Column:
-    """Whether a time lies on or after the day ``start`` and before the day ``end``."""
-    day = F.col(time).cast("date")
-    return (day >= start) & (day < end)
+def reports_for(has_menu: bool) -> list[Report]:
+    """The reports of a run: all of them, but for the menu report if the input has no menu."""
+    return [report for report in REPORTS.values() if has_menu or report is not MENU_REPORT]
 
 
 def report_cells(

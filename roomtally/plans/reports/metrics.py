@@ -1,8 +1,8 @@
 """The ten monthly report tables, from typed rooms.
 
 ``month`` is always a month number, so the same month of different years falls together;
-filter the rooms first for a real period. Five reports cover all months, and five cover one
-report month. ``by`` names further grouping columns, such as the client, so that the
+filter the rooms first for a real period. Five reports cover all months, and five cover the
+report month or months. ``by`` names further grouping columns, such as the client, so that the
 reports of many runs come out of a single pass.
 
 Chats are counted as rows with a room code: a room that was exported twice counts twice.
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from roomtally import schema
 from roomtally.functions import labels
 from roomtally.functions.measures import count_where, pooled_mean, round_half_up, row_count
-from roomtally.rooms import having
+from roomtally.rooms import agent_rooms, having
+
+Months = int | list[int]
 
 # The output column of each typed response time.
 RESPONSE_AVERAGES = {
@@ -50,7 +52,7 @@ def chat_metrics(rooms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def channel_metrics(rooms: DataFrame, month: int | Column, by: Sequence[str] = ()) -> DataFrame:
+def channel_metrics(rooms: DataFrame, month: Months, by: Sequence[str] = ()) -> DataFrame:
     """Resolved chats of the report month per hour of day, by channel and by device family."""
     buckets = {"channel": schema.CHANNELS, "device": schema.DEVICE_PREFIXES}
     counts = [
@@ -62,12 +64,12 @@ def channel_metrics(rooms: DataFrame, month: int | Column, by: Sequence[str] = (
     return resolved.groupBy(*by, F.hour("ended_at").alias("hour")).agg(_total_chats(), *counts)
 
 
-def hourly_metrics(rooms: DataFrame, month: int | Column, by: Sequence[str] = ()) -> DataFrame:
+def hourly_metrics(rooms: DataFrame, month: Months, by: Sequence[str] = ()) -> DataFrame:
     """Resolved chats of the report month per hour of day."""
     return channel_metrics(rooms, month, by).select(*by, "hour", "total_chats")
 
 
-def weekday_metrics(rooms: DataFrame, month: int | Column, by: Sequence[str] = ()) -> DataFrame:
+def weekday_metrics(rooms: DataFrame, month: Months, by: Sequence[str] = ()) -> DataFrame:
     """Resolved chats of the report month per weekday, from Monday (0) to Sunday (6)."""
     resolved = _ended_in(rooms.where(labels.is_resolved()), month)
     return resolved.groupBy(*by, F.weekday("ended_at").alias("weekday")).agg(_total_chats())
@@ -113,7 +115,7 @@ def menu_metrics(rooms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def drops_metrics(rooms: DataFrame, month: int | Column, by: Sequence[str] = ()) -> DataFrame:
+def drops_metrics(rooms: DataFrame, month: Months, by: Sequence[str] = ()) -> DataFrame:
     """Rooms of any status that the bot closed in the report month, per last step of the flow."""
     dropped = _ended_in(rooms.where(labels.closed_by_bot()), month)
     return dropped.groupBy(*by, F.col("last_step").alias("drops_at")).agg(_total_chats())
@@ -122,8 +124,7 @@ def drops_metrics(rooms: DataFrame, month: int | Column, by: Sequence[str] = ())
 def agent_metrics(rooms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean response times per month, in seconds, over the resolved rooms that a person closed."""
     means = [round_half_up(F.avg(time), 1).alias(name) for time, name in RESPONSE_AVERAGES.items()]
-    handled = rooms.where(labels.is_resolved() & labels.closed_by_human())
-    return handled.groupBy(*by, _end_month()).agg(*means)
+    return agent_rooms(rooms).groupBy(*by, _end_month()).agg(*means)
 
 
 def recipe_metrics(rooms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -132,7 +133,7 @@ def recipe_metrics(rooms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rooms.where(labels.is_resolved()).groupBy(*by, _end_month(), recipe).agg(_total_chats())
 
 
-def bot_closure_metrics(rooms: DataFrame, month: int | Column, by: Sequence[str] = ()) -> DataFrame:
+def bot_closure_metrics(rooms: DataFrame, month: Months, by: Sequence[str] = ()) -> DataFrame:
     """Resolved chats that the bot closed in the report month, per closing comment."""
     closed = _ended_in(rooms.where(labels.is_resolved() & labels.closed_by_bot()), month)
     return closed.groupBy(*by, F.col("closingcomment").alias("closing_comment")).agg(_total_chats())
@@ -142,8 +143,8 @@ def _end_month() -> Column:
     return F.month("ended_at").alias("month")
 
 
-def _ended_in(rooms: DataFrame, month: int | Column) -> DataFrame:
-    return rooms.where(F.month("ended_at") == month)
+def _ended_in(rooms: DataFrame, month: Months) -> DataFrame:
+    return rooms.where(F.month("ended_at").isin(month))
 
 
 def _total_chats() -> Column:

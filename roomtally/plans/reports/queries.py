@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally import schema
+from roomtally.plans.defaults import REPORT_MONTH
 from roomtally.plans.reports import metrics
 from roomtally.sources.report_folders import DEFAULT_CLIENT, preview, run_folder, write_report
 from roomtally.sources.scratch import new_folder
@@ -18,8 +19,6 @@ from roomtally.sources.tables import load_rooms
 
 log = logging.getLogger(__name__)
 
-REPORT_MONTH = 3
-
 
 def chat_metrics(
     spark: SparkSession, data_dir: str, month: int = REPORT_MONTH, export_path: str | None = None

@@ -13,7 +13,7 @@ from roomtally import schema
 from roomtally.functions import labels
 from roomtally.functions.dates import month_of
 from roomtally.functions.flows import last_step
-from roomtally.functions.parsing import parse_decimal, parse_duration, parse_time
+from roomtally.functions.parsing import PARSERS
 
 
 class MissingColumnsError(ValueError):
@@ -44,22 +44,30 @@ def typed_rooms(raw: DataFrame) -> DataFrame:
 @cache
 def _typed_columns() -> dict[str, Column]:
     return {
-        **{typed: parse_time(F.col(text)) for text, typed in schema.TIME_COLUMNS.items()},
-        "csat_score": parse_decimal(F.col("csatscore")),
-        **{typed: parse_duration(F.col(text)) for text, typed in schema.DURATION_COLUMNS.items()},
+        **{typed: PARSERS[text](F.col(text)) for text, typed in schema.TYPED_COLUMNS.items()},
         "channel": labels.channel_bucket(F.col("chatchannel")),
         "device": labels.device_family(F.col("useros")),
         "last_step": last_step(F.col("recipeflow")),
     }
 
 
-def having(rooms: DataFrame, column: str) -> DataFrame:
-    """The rows in which a typed column is not null.
+def parsed_once(rooms: DataFrame, column: str) -> DataFrame:
+    """The same rows, but with filters on a typed column staying above its parser.
 
-    A plain filter would be pushed below the parser and make it run twice for each row.
-    Passing the value through ``explode`` keeps the filter above it.
+    Spark would push such a filter below the parser, which then runs twice for each row. It
+    does not push one through ``explode``.
     """
-    return rooms.withColumn(column, F.explode(F.array(column))).where(F.col(column).isNotNull())
+    return rooms.withColumn(column, F.explode(F.array(column)))
+
+
+def having(rooms: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which all the given typed columns are not null."""
+    sources = {typed: text for text, typed in schema.TYPED_COLUMNS.items()}
+    for column in columns:
+        if sources[column] in rooms.columns:
+            rooms = rooms.where(F.col(sources[column]).isNotNull())
+        rooms = parsed_once(rooms, column).where(F.col(column).isNotNull())
+    return rooms
 
 
 def chats(rooms: DataFrame) -> DataFrame:
@@ -77,3 +85,13 @@ def user_chats(rooms: DataFrame) -> DataFrame:
 def agent_chats(rooms: DataFrame) -> DataFrame:
     """Chats that a person closed, who is named in ``agent``."""
     return chats(rooms.where(labels.closed_by_human())).withColumn("agent", F.col("closedby"))
+
+
+def agent_rooms(rooms: DataFrame) -> DataFrame:
+    """Resolved rooms that a person closed, whether or not they have a code and an end."""
+    return rooms.where(labels.is_resolved() & labels.closed_by_human())
+
+
+def rated_rooms(rooms: DataFrame) -> DataFrame:
+    """Rooms of any status whose user answered the satisfaction questionnaire with a score."""
+    return having(rooms, "csat_submitted_at", "csat_score")

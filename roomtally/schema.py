@@ -29,8 +29,10 @@ MANDATORY_COLUMNS = tuple(name for name in ROOM_COLUMNS if name != MENU_COLUMN)
 
 # A stored row also says whose export held it and when that export was made.
 STORED_COLUMNS = (*ROOM_COLUMNS, "clientid", "exported_at")
+ROOM_DDL = ", ".join(f"{name} string" for name in ROOM_COLUMNS)
+STORED_DDL = f"{ROOM_DDL}, clientid string, exported_at timestamp_ntz"
 
-# Text columns that hold times and durations, with the names of their typed forms.
+# Text columns that hold times, durations and the score, with the names of their typed forms.
 TIME_COLUMNS = {
     "chatendtime": "ended_at",
     "csattriggeredat": "csat_triggered_at",
@@ -41,6 +43,8 @@ DURATION_COLUMNS = {
     "totalagentresponsetime": "total_response_sec",
     "averageagentresponsetime": "average_response_sec",
 }
+SCORE_COLUMNS = {"csatscore": "csat_score"}
+TYPED_COLUMNS = {**TIME_COLUMNS, **SCORE_COLUMNS, **DURATION_COLUMNS}
 
 # The status of a finished chat, and the two closers that are not people.
 RESOLVED = "RESOLVED"

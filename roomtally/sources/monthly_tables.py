@@ -1,0 +1,49 @@
+"""Parquet tables that are partitioned by calendar month and updated a month at a time.
+
+Exports arrive roughly in time order, so a change rewrites the few months that it touches and
+leaves the rest of the history alone.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from roomtally.sources.tables import write_table
+
+PERIOD = "period"
+UNDATED = "undated"
+
+
+def period_of(time: Column) -> Column:
+    """The partition of a time or day: ``2024-03``, or ``undated`` for a null."""
+    return F.coalesce(time.cast("date").cast("string").substr(1, 7), F.lit(UNDATED))
+
+
+def with_period(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn(PERIOD, period_of(F.col(time)))
+
+
+def periods_in(rows: DataFrame) -> list[str]:
+    """The partitions that rows fall into. The calendar bounds their number."""
+    return rows.agg(F.collect_set(PERIOD)).first()[0]
+
+
+def in_periods(periods: Collection[str]) -> Column:
+    return F.col(PERIOD).isin(list(periods))
+
+
+def replace_periods(rows: DataFrame, path: str, periods: Collection[str]) -> None:
+    """Make ``rows`` the whole content of the given partitions of the table at ``path``.
+
+    ``rows`` may read that table: the partitions are swapped only after all tasks have finished.
+    A partition for which there are no rows is left empty.
+    """
+    if not periods:
+        return
+    written = Observation()
+    writer = rows.observe(written, F.collect_set(PERIOD).alias("periods")).write.mode("overwrite")
+    writer.options(compression="snappy", partitionOverwriteMode="dynamic")
+    writer.partitionBy(PERIOD).parquet(path)
+    for period in set(periods) - set(written.get["periods"]):
+        write_table(rows.drop(PERIOD).limit(0), f"{path}/{PERIOD}={period}")

@@ -1,9 +1,16 @@
 """Where the monthly reports go: ``<export>/<client>/<month>/output/<report>``."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roomtally.sources import files
-from roomtally.sources.tables import write_table
+from roomtally.sources.tables import local_table, write_table
+
+log = logging.getLogger(__name__)
 
 DEFAULT_CLIENT = "default"
 PREVIEW_ROWS = 10
@@ -21,9 +28,33 @@ def report_path(folder: str, report: str) -> str:
 
 def write_report(table: DataFrame, folder: str, report: str) -> DataFrame:
     """Replace one report of a run and return it as stored. An empty one stays readable."""
+    log.info("writing %s", report_path(folder, report))
     return write_table(table, report_path(folder, report))
 
 
+def read_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
+    return spark.read.parquet(files.literal(report_path(folder, report)))
+
+
+def read_across(
+    spark: SparkSession, folders: Mapping[str, str], report: str, columns: StructType, label: str
+) -> DataFrame:
+    """One report from many run folders in a single scan, with each folder's key as ``label``."""
+    paths = [files.qualified(spark, report_path(folder, report)) for folder in folders.values()]
+    keys = local_table(spark, **{"_path": paths, label: list(folders)})
+    path = F.regexp_extract(files.plain_path(F.col("_metadata.file_path")), "(?s)^(.*)/", 1)
+    reader = spark.read.schema(columns).option("recursiveFileLookup", True)
+    stored = reader.parquet(*map(files.literal, paths))
+    return stored.withColumn("_path", path).join(keys, "_path").drop("_path")
+
+
+def clear_report(spark: SparkSession, folder: str, report: str) -> None:
+    """Empty a report that an earlier run left, so that it cannot pass for this run's."""
+    if files.exists(spark, f"{report_path(folder, report)}/_SUCCESS"):
+        earlier = read_report(spark, folder, report)
+        write_report(spark.createDataFrame([], earlier.schema).limit(0), folder, report)
+
+
 def preview(table: DataFrame) -> DataFrame:
     """Show ten untruncated rows of a report and return those same rows. Nothing is written."""
     shown = table.sparkSession.createDataFrame(table.limit(PREVIEW_ROWS).toArrow(), table.schema)

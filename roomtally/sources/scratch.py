@@ -41,6 +41,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/roomtally/{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared one. It is removed when the application ends."""
+    folder = new_folder(spark, "scratch")
+    system, location = files.hadoop_path(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. The stored copy is removed when the application ends."""
     return _store(rows)[0]
@@ -72,8 +81,6 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 def _store(rows: DataFrame) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    system, location = files.hadoop_path(spark, folder)
-    system.deleteOnExit(location)
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(files.literal(folder)), folder

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
 
 from roomtally.rooms import typed_rooms
 from roomtally.sources import files
@@ -21,6 +21,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _retyped(table, TimestampType(), TimestampNTZType())
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
+    """One table of a data folder as a stream of its files, present and future."""
+    # A stream takes a folder or a pattern, and this pattern also matches a single file.
+    pattern = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+    reader = spark.readStream.schema(spark.read.parquet(pattern).schema).options(**options)
+    return _retyped(reader.parquet(pattern), TimestampType(), TimestampNTZType())
+
+
 def load_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rooms of a data folder."""
     return typed_rooms(load_table(spark, data_dir, "chat_rooms"))
@@ -41,6 +49,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(rows.columns) if partition_by else stored
 
 
+def read_table(spark: SparkSession, path: str, columns: StructType | str) -> DataFrame:
+    """The given columns of the table at ``path``; no rows if it has not been written yet."""
+    columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    paths = [files.literal(path)] if files.exists(spark, path) else []
+    return spark.read.schema(columns).parquet(*paths).select(columns.names)
+
+
 def local_table(spark: SparkSession, **columns: Sequence[str]) -> DataFrame:
     """A table of text values that the application already holds, such as paths."""
     arrays = {name: pa.array(values, pa.string()) for name, values in columns.items()}

@@ -13,6 +13,11 @@ def count_where(condition: Column) -> Column:
     return F.count(F.when(condition, 1))
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def sum_where(condition: Column, count: Column | str) -> Column:
     """The sum of a count over the rows for which ``condition`` is true; 0 without any."""
     count = F.col(count) if isinstance(count, str) else count

@@ -1,0 +1,93 @@
+"""K-medoids clustering of weighted sets, for all groups at once.
+
+The distance of two sets is the number of items that only one of them has. Under it, the best
+medoid of a cluster follows from how often each item occurs there, so members are never compared
+with each other. They stay spread over the cluster and only meet their group's few medoids.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roomtally.operators.ranking import top_per_group
+from roomtally.sources.scratch import lookup_table, materialize
+
+
+def cluster_sets(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    name: str,
+    items: str,
+    weight: str,
+    count: int,
+    refinements: int = 2,
+) -> DataFrame:
+    """Add each row's ``medoid``, the ``name`` of one of ``count`` rows, and its ``distance``.
+
+    ``items`` is an array without repeats, and ``name`` is unique in a group. Keys are not null.
+    The first medoid is the heaviest row, and each further one the row that is served worst so
+    far. Each refinement then moves the medoids to the centres of their clusters.
+    """
+    keys = list(keys)
+    rows = materialize(rows).withColumns(
+        {"_name": F.col(name), "_items": F.col(items), "_weight": F.col(weight)}
+    )
+    medoids = _gather(top_per_group(rows, keys, _heaviest_first(), 1), keys)
+    for _ in range(count - 1):
+        badness = F.col("_weight") * F.col("distance") ** 2
+        worst = top_per_group(_assign(rows, medoids, keys), keys, [badness.desc(), "_name"], 1)
+        extended = F.when(badness > 0, F.array_append("_medoids", _as_medoid()))
+        medoids = lookup_table(
+            worst.select(*keys, F.coalesce(extended, "_medoids").alias("_medoids"))
+        )
+    for _ in range(refinements):
+        medoids = _gather(_centres(_assign(rows, medoids, keys), keys), keys)
+    return _assign(rows, medoids, keys).drop("_name", "_items", "_weight", "_medoids")
+
+
+def _heaviest_first() -> list[Column]:
+    return [F.desc("_weight"), F.col("_name")]
+
+
+def _as_medoid() -> Column:
+    return F.struct("_name", "_items")
+
+
+def _gather(chosen: DataFrame, keys: list[str]) -> DataFrame:
+    return lookup_table(chosen.groupBy(keys).agg(F.collect_list(_as_medoid()).alias("_medoids")))
+
+
+def _assign(rows: DataFrame, medoids: DataFrame, keys: list[str]) -> DataFrame:
+    def measured(medoid: Column) -> Column:
+        shared = F.size(F.array_intersect("_items", medoid["_items"]))
+        distance = F.size("_items") + F.size(medoid["_items"]) - 2 * shared
+        return F.struct(distance.alias("distance"), medoid["_name"].alias("medoid"))
+
+    nearest = F.array_min(F.transform("_medoids", measured))
+    return rows.join(medoids, keys).select("*", F.inline(F.array(nearest)))
+
+
+def _centres(members: DataFrame, keys: list[str]) -> DataFrame:
+    """The member of each cluster with the least weighted distance to all its members.
+
+    Having an item brings a member closer to those that have it, and away from all others.
+    """
+    cluster = [*keys, "medoid"]
+    totals = members.groupBy(cluster).agg(F.sum("_weight").alias("_total"))
+    holdings = members.select(
+        *cluster, "_name", "_weight", F.explode_outer("_items").alias("_item")
+    )
+    gains = (
+        holdings.groupBy(*cluster, "_item")
+        .agg(F.sum("_weight").alias("_holders"))
+        .join(totals, cluster)
+        .select(*cluster, "_item", (2 * F.col("_holders") - F.col("_total")).alias("_gain"))
+    )
+    scored = (
+        holdings.join(gains, [*cluster, "_item"], "left")
+        .groupBy(*cluster, "_name", "_weight")
+        .agg(F.sum(F.zeroifnull("_gain")).alias("_gain"), F.collect_list("_item").alias("_items"))
+    )
+    return top_per_group(scored, cluster, [F.desc("_gain"), *_heaviest_first()], 1)

@@ -1,31 +1,32 @@
 """Merging spans of time that lie close together."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtally.functions.dates import seconds_between
+from roomtally.functions.measures import sums
 
 
 def merge_spans(
-    spans: DataFrame, keys: Sequence[str], start: str, end: str, max_gap_sec: int
+    spans: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: timedelta
 ) -> DataFrame:
-    """Merge the spans of a key that overlap or lie at most ``max_gap_sec`` apart.
+    """Merge the spans of a key that overlap or lie at most ``max_gap`` apart.
 
     All other columns are summed. The spans that start on one day are merged first, which
     leaves at most a day's worth of gaps for each key and day, however hot the key is.
     """
-    sums = [F.sum(name).alias(name) for name in spans.columns if name not in (*keys, start, end)]
+    totals = sums(*(name for name in spans.columns if name not in (*keys, start, end)))
 
     def merged(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         by_start = Window.partitionBy(*group).orderBy(start)
         reach = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            rows.withColumn("_apart", seconds_between(reach, F.col(start)) > max_gap_sec)
+            rows.withColumn("_apart", F.col(start) > reach + F.lit(max_gap))
             .withColumn("_span", F.count_if("_apart").over(by_start))
             .groupBy(*group, "_span")
-            .agg(F.min(start).alias(start), F.max(end).alias(end), *sums)
+            .agg(F.min(start).alias(start), F.max(end).alias(end), *totals)
         )
 
     daily = merged(spans.withColumn("_day", F.col(start).cast("date")), [*keys, "_day"])

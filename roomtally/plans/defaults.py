@@ -4,3 +4,7 @@ from datetime import date
 
 LAST_MONTH = date(2024, 3, 1)
 REPORT_MONTH = LAST_MONTH.month
+
+# The models learn from the chats before these days.
+PREDICT_FROM = date(2024, 1, 1)
+FORECAST_FROM = date(2024, 3, 4)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtally.plans.users import profiles, retention, returns
-from roomtally.sources.tables import load_rooms, with_session_timestamps
+from roomtally.plans.users import identity, profiles, retention, returns
+from roomtally.sources.tables import load_rooms, load_table, with_session_timestamps
 
 
 def recurring_user_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,10 @@ def channel_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_score_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when users came back after giving a bad rating."""
     return with_session_timestamps(returns.low_score_followup(load_rooms(spark, data_dir)))
+
+
+def linked_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user ids that belong together, so that one person is not counted as several users."""
+    return identity.linked_ids(
+        load_table(spark, data_dir, "chat_rooms"), load_table(spark, data_dir, "room_updates")
+    )

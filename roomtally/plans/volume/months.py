@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roomtally.functions import labels
 from roomtally.functions.dates import in_last_months, month_index, shift_month
-from roomtally.functions.measures import count_where, pooled_mean, row_count, share_where
+from roomtally.functions.measures import count_where, pooled_mean, row_count, share_where, sums
 from roomtally.operators.periods import beside_previous_month
 from roomtally.rooms import chats
 
@@ -109,7 +109,7 @@ def rollup(rooms: DataFrame) -> DataFrame:
         column: F.when(F.col("level").contains(name), F.col(column))
         for name, column in _ROLLUP_DIMENSIONS.items()
     }
-    totals = [F.sum(name).alias(name) for name in ("chats", "bot_chats")]
+    totals = sums("chats", "bot_chats")
     return (
         chats(rooms)
         .groupBy("userid", *dimensions)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roomtally import schema
 from roomtally.functions import csv_text
 from roomtally.sources.files import literal, plain_path, qualified
-from roomtally.sources.tables import local_table
+from roomtally.sources.tables import file_stream, local_table
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +29,10 @@ def read_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return _as_files(scan).unionByName(empty_files(spark, paths))
 
 
-def stream_folder(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The files that land in a folder, as a stream. It does not see files of zero bytes."""
-    return _as_files(spark.readStream.load(literal(folder), "text", **_WHOLE_FILES, **options))
+    reader = file_stream(spark, files_per_batch)
+    return _as_files(reader.load(literal(folder), format="text", **_WHOLE_FILES))
 
 
 def empty_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
 
 from roomtally.rooms import typed_rooms
@@ -21,11 +22,18 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _retyped(table, TimestampType(), TimestampNTZType())
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of files as they appear. Unlike Spark's default it skips none for being old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 5000
+) -> DataFrame:
     """One table of a data folder as a stream of its files, present and future."""
     # A stream takes a folder or a pattern, and this pattern also matches a single file.
     pattern = f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(spark.read.parquet(pattern).schema).options(**options)
+    reader = file_stream(spark, files_per_batch).schema(spark.read.parquet(pattern).schema)
     return _retyped(reader.parquet(pattern), TimestampType(), TimestampNTZType())
 
 

@@ -3,9 +3,14 @@
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roomtally.functions.measures import row_count
+from roomtally.plans.reports.catalog import REPORTS
 from roomtally.sources import files
+from roomtally.sources.report_folders import read_report
+from roomtally.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
@@ -47,3 +52,18 @@ class Progress:
     def _sign(self, name: str) -> None:
         note = f"{self.run_id} {self.attempt}"
         files.write_note(self.spark, f"{self.folder}/progress/{name}", note)
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The finished tables of a folder's latest run, as they are stored.
+
+    ``total`` is the volume that a table reports, and ``attempt`` the one that finished it.
+    """
+    summary = empty_table(spark, "report string, row_count bigint, total bigint, attempt int")
+    progress = Progress.latest(spark, folder)
+    for name, report in REPORTS.items():
+        if attempt := progress and progress.finished_by(name):
+            total = F.zeroifnull(F.sum(report.volume)) if report.volume else F.lit(None)
+            stored = read_report(spark, folder, name)
+            summary = summary.union(stored.agg(F.lit(name), row_count(), total, F.lit(attempt)))
+    return summary

@@ -1,6 +1,7 @@
 """Weighted k-means with several starts, as a single start often ends in a poor optimum."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ def with_clusters(points: DataFrame, count: int, starts: int = 6) -> DataFrame:
     points = materialize(points.sortWithinPartitions("features"))
     if points.isEmpty():
         return points.withColumn("cluster", F.lit(0))
+    points = points.withColumn("features", array_to_vector(F.col("features")))
 
     def fit(seed: int) -> KMeansModel:
         means = KMeans(k=count, seed=seed, weightCol="weight", predictionCol="cluster")

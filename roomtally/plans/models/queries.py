@@ -4,7 +4,6 @@ Without a model path, a trained model is saved to a new folder in the shared spa
 with ``pyspark.ml.PipelineModel.load`` and pass it to the ``predict`` of its risk.
 """
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,6 @@ from roomtally.plans.models import forecast, risks, segments
 from roomtally.sources.scratch import new_folder
 from roomtally.sources.tables import load_rooms, with_session_timestamps
 
-log = logging.getLogger(__name__)
-
 
 def predict_low_csat(
     spark: SparkSession, data_dir: str, since: date = PREDICT_FROM, model_path: str | None = None
@@ -46,8 +43,5 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _train_and_predict(
     risk: risks.Risk, rooms: DataFrame, since: date, model_path: str | None
 ) -> DataFrame:
-    model_path = model_path or new_folder(rooms.sparkSession, "model")
-    model = risk.train(rooms, before=since)
-    model.write().overwrite().save(model_path)
-    log.info("saved the model of %s to %s", risk.chance_name, model_path)
+    model = risk.train(rooms, since, model_path or new_folder(rooms.sparkSession, "model"))
     return with_session_timestamps(risk.predict(model, rooms, since))

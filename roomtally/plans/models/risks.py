@@ -5,6 +5,7 @@ unseen values get a prediction too. Equal examples are counted before training,
 the optimiser a table that grows with the variety of the chats, not with their number.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -22,6 +23,8 @@ from roomtally.functions.measures import row_count
 from roomtally.rooms import chats, parsed_once
 from roomtally.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 HASH_SLOTS = 2**16
 
 # The ridge penalty against the summed loss. It damps rare categories and fades as data grows.
@@ -38,8 +41,11 @@ class Risk:
     outcome: Callable[[], Column]
     features: Callable[[], dict[str, Column]]
 
-    def train(self, rooms: DataFrame, before: date) -> PipelineModel:
-        """Learn from the chats with a known outcome that ended before a day."""
+    def train(self, rooms: DataFrame, before: date, model_path: str) -> PipelineModel:
+        """Learn from the chats with a known outcome that ended before a day, and save the model.
+
+        It is returned as saved, without the training summary that would go to every task.
+        """
         known = parsed_once(self._examples(rooms).where(F.col("day") < before), "outcome")
         counted = (
             known.where(F.col("outcome").isNotNull())
@@ -54,7 +60,9 @@ class Risk:
         regression = LogisticRegression(
             weightCol="weight", regParam=PENALTY / total, standardization=False, tol=1e-5
         )
-        return Pipeline(stages=[hashing, regression]).fit(examples)
+        Pipeline(stages=[hashing, regression]).fit(examples).write().overwrite().save(model_path)
+        log.info("saved the model of %s to %s", self.chance_name, model_path)
+        return PipelineModel.load(model_path)
 
     def predict(self, model: PipelineModel, rooms: DataFrame, since: date) -> DataFrame:
         """Each chat that ended on or after a day, with its outcome if known, and its chance."""

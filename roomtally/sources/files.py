@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of what lies directly in a folder; none if it does not exist."""
+    system, location = hadoop_path(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return {entry.getPath().getName() for entry in entries}
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = hadoop_path(spark, path)
     return system.getContentSummary(location).getLength()

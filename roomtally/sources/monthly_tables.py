@@ -6,10 +6,11 @@ leaves the rest of the history alone.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.sources.tables import write_table
+from roomtally.sources import files
+from roomtally.sources.tables import empty_table, write_table
 
 PERIOD = "period"
 UNDATED = "undated"
@@ -41,9 +42,12 @@ def replace_periods(rows: DataFrame, path: str, periods: Collection[str]) -> Non
     """
     if not periods:
         return
-    written = Observation()
-    writer = rows.observe(written, F.collect_set(PERIOD).alias("periods")).write.mode("overwrite")
-    writer.options(compression="snappy", partitionOverwriteMode="dynamic")
-    writer.partitionBy(PERIOD).parquet(path)
-    for period in set(periods) - set(written.get["periods"]):
-        write_table(rows.drop(PERIOD).limit(0), f"{path}/{PERIOD}={period}")
+    spark = rows.sparkSession
+    folders = [f"{path}/{PERIOD}={period}" for period in periods]
+    before = [files.names_in(spark, folder) for folder in folders]
+    writer = rows.write.options(compression="snappy", partitionOverwriteMode="dynamic")
+    writer.mode("overwrite").partitionBy(PERIOD).parquet(path)
+    # Spark replaces only the partitions that got rows. The others still have their old files.
+    for folder, names in zip(folders, before):
+        if names and names == files.names_in(spark, folder):
+            write_table(empty_table(spark, rows.drop(PERIOD).schema), folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtally.sources import files
-from roomtally.sources.tables import local_table, write_table
+from roomtally.sources.tables import empty_table, local_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def clear_report(spark: SparkSession, folder: str, report: str) -> None:
     """Empty a report that an earlier run left, so that it cannot pass for this run's."""
     if files.exists(spark, f"{report_path(folder, report)}/_SUCCESS"):
         earlier = read_report(spark, folder, report)
-        write_report(spark.createDataFrame([], earlier.schema).limit(0), folder, report)
+        write_report(empty_table(spark, earlier.schema), folder, report)
 
 
 def preview(table: DataFrame) -> DataFrame:

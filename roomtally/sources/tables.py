@@ -59,9 +59,14 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def read_table(spark: SparkSession, path: str, columns: StructType | str) -> DataFrame:
     """The given columns of the table at ``path``; no rows if it has not been written yet."""
-    columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    paths = [files.literal(path)] if files.exists(spark, path) else []
-    return spark.read.schema(columns).parquet(*paths).select(columns.names)
+    nothing = empty_table(spark, columns)
+    if not files.exists(spark, path):
+        return nothing
+    return spark.read.schema(columns).parquet(files.literal(path)).select(nothing.columns)
+
+
+def empty_table(spark: SparkSession, columns: StructType | str) -> DataFrame:
+    return spark.read.schema(columns).parquet()
 
 
 def local_table(spark: SparkSession, **columns: Sequence[str]) -> DataFrame:

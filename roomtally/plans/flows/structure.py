@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.measures import row_count
 from roomtally.operators.graphs import describe_nodes
+from roomtally.operators.kmodes import cluster_sets
 from roomtally.operators.linear import solve
-from roomtally.operators.medoids import cluster_sets
 from roomtally.plans.flows.paths import counted_moves, counted_paths
 from roomtally.sources.scratch import materialize
 
@@ -67,16 +67,18 @@ def cycle_groups(rooms: DataFrame) -> DataFrame:
 def journeys(rooms: DataFrame, count: int = 6) -> DataFrame:
     """Sort all paths of each recipe into at most ``count`` journeys, by the steps they visit.
 
-    A journey is shown by ``typical_path``, the real path that lies closest to all its chats.
-    ``avg_steps_apart`` is the mean number of steps by which a chat differs from that path.
-    Journeys are numbered from the largest.
+    A journey is shown by ``typical_path``, the real path that comes closest to the steps which
+    most of its chats visit. ``avg_steps_apart`` is the mean number of steps by which a chat
+    departs from those. Journeys are numbered from the largest.
     """
     paths = counted_paths(rooms).withColumn("steps", F.array_distinct("steps"))
     chats = F.sum("chats")
+    closest = F.min(F.struct("distance", -F.col("chats"), "path"))
     summaries = (
-        cluster_sets(paths, ["recipeid"], name="path", items="steps", weight="chats", count=count)
-        .groupBy("recipeid", F.col("medoid").alias("typical_path"))
+        cluster_sets(paths, ["recipeid"], "steps", "chats", count)
+        .groupBy("recipeid", "cluster")
         .agg(
+            closest["path"].alias("typical_path"),
             row_count().alias("paths"),
             chats.alias("chats"),
             (F.sum("agent_chats") / chats).alias("agent_share"),

@@ -58,7 +58,7 @@ class Risk:
         total = examples.agg(F.sum("weight")).first()[0]
         hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_SLOTS)
         regression = LogisticRegression(
-            weightCol="weight", regParam=PENALTY / total, standardization=False, tol=1e-5
+            weightCol="weight", regParam=PENALTY / total, standardization=False, tol=1e-3
         )
         Pipeline(stages=[hashing, regression]).fit(examples).write().overwrite().save(model_path)
         log.info("saved the model of %s to %s", self.chance_name, model_path)

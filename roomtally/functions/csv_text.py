@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # All repetition is possessive, so matching takes linear time and no stack on long values.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 # No record begins at a byte-order mark or on an empty line.
-_RECORD = rf"(?!\A﻿|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
 def records(content: Column) -> Column:

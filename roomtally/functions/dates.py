@@ -40,7 +40,6 @@ def shift_month(month: date, months: int) -> date:
     return date(year, index + 1, 1)
 
 
-def in_last_months(time: Column, last_month: date, months: int) -> Column:
-    """Whether a time lies in the ``months`` calendar months that end with ``last_month``."""
-    first_month = shift_month(last_month, 1 - months)
-    return month_of(time).between(first_month, last_month)
+def months_up_to(last_month: date, months: int) -> list[date]:
+    """The first days of the ``months`` calendar months that end with ``last_month``."""
+    return [shift_month(last_month, -back) for back in range(months)]

@@ -1,16 +1,16 @@
 """From a landing folder to stored tables of raw, typed and clean rooms."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.concurrency import side_by_side
 from roomtally.plans.quality.faults import with_faults
 from roomtally.rooms import parsed_once, typed_rooms
-from roomtally.sources import exports
+from roomtally.sources import exports, landing
 from roomtally.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -37,15 +37,22 @@ class RowCountError(RuntimeError):
     """The tables that a job wrote do not add up to its input."""
 
 
-def load_exports(files: DataFrame, folder: str, keep: Sequence[str] = ("file_path",)) -> DataFrame:
-    """Write the records of export files to ``<folder>/raw_rooms``, and return that table.
+def load_exports(
+    spark: SparkSession,
+    paths: landing.Paths,
+    folder: str,
+    labels: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Write the records of CSV exports to ``<folder>/table=raw_rooms``, and return that table.
 
-    Each record gets the columns of its file that ``keep`` names. Files that cannot be read are
-    logged and listed in ``<folder>/rejected_files``.
+    ``<folder>/table=files`` lists all files, with a ``reason`` for those that were rejected.
+    Both have the ``file_path``, and the ``labels`` that are computed from it.
     """
-    rejected = exports.rejections(exports.inspect_files(files)).hint("rebalance")
-    exports.log_rejections(write_table(rejected, f"{folder}/rejected_files"))
-    rooms = write_table(exports.read_records(files, keep), f"{folder}/raw_rooms")
+    loaded = exports.as_tables(landing.read_folder(spark, paths, labels))
+    stored = write_table(loaded, folder, partition_by=[exports.TABLE])
+    table = F.col(exports.TABLE)
+    exports.log_rejections(stored.where((table == exports.FILES) & F.col("reason").isNotNull()))
+    rooms = stored.where(table == exports.RAW_ROOMS).drop(exports.TABLE, "reason")
     log.info("read %d rows", rooms.count())
     return rooms
 

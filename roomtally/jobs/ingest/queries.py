@@ -6,22 +6,22 @@ Without an output folder, a job takes a new one in the shared space.
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.jobs.ingest import load
-from roomtally.sources import exports
+from roomtally.sources import landing
 from roomtally.sources.scratch import new_folder, scratch_folder
 from roomtally.sources.tables import load_table, with_session_timestamps
 
 
 def read_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the archived exports to a folder of CSV files, and load it into one raw table."""
-    landing = scratch_folder(spark)
+    folder = scratch_folder(spark)
     archive = load_table(spark, data_dir, "export_files")
-    exports.restore_files(archive, landing, labels=["clientid", "file_id"])
+    landing.restore_files(archive, folder, labels=["clientid", "file_id"])
     labels = {
-        "file_id": exports.path_label("file_id").cast("bigint"),
-        "clientid": exports.path_label("clientid"),
+        "file_id": landing.path_label("file_id").cast("bigint"),
+        "clientid": landing.path_label("clientid"),
     }
-    files = exports.read_folder(spark, landing).withColumns(labels)
-    return load.load_exports(files, output or new_folder(spark, "exports"), keep=list(labels))
+    rooms = load.load_exports(spark, folder, output or new_folder(spark, "exports"), labels)
+    return rooms.drop("file_path")
 
 
 def normalize_rooms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Many report runs at once: for every client, or for every month.
 
-Each report is computed once, grouped by run. What is left for a run is to copy its few rows to
-its own folder, so the work on the rooms does not grow with the number of runs.
+Each report is computed and written by one job for all runs. What is left for a run is to move
+its tables to its own folder, so the work on the rooms does not grow with the number of runs.
 """
 
 import logging
@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roomtally import schema
 from roomtally.concurrency import side_by_side
@@ -17,7 +18,8 @@ from roomtally.jobs.reporting.monthly import MONTHS, report_month
 from roomtally.plans.reports.catalog import MENU_REPORT, Report, report_input, reports_for
 from roomtally.sources import report_folders
 from roomtally.sources.report_folders import run_folder
-from roomtally.sources.scratch import materialize, staged
+from roomtally.sources.scratch import scratch_folder, staged
+from roomtally.sources.tables import local_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +44,7 @@ def run_for_each_client(rooms: DataFrame, export_path: str, month: int | None) -
     has_menu = schema.MENU_COLUMN in rooms.columns
     sourced = rooms.withColumn("source", F.col("clientid"))
     with staged(report_input(sourced, keep=["source"])) as rows:
-        clients = [row.source for row in rows.select("source").distinct().toLocalIterator()]
+        clients = [row.source for row in rows.select("source").distinct().collect()]
         folders = {client: run_folder(export_path, client, month) for client in clients}
         runs = [Run(client, month, folder, has_menu) for client, folder in folders.items()]
         _require_all(publish_runs(rows, runs))
@@ -64,42 +66,53 @@ def publish_runs(rooms: DataFrame, runs: Sequence[Run]) -> list[Run]:
     if not runs:
         return []
     spark = rooms.sparkSession
-    months = sorted({run.month for run in runs})
-    dated = rooms.withColumn("report_month", F.month("ended_at"))
-
-    def for_all_runs(report: Report) -> DataFrame:
-        by = ["source", "report_month"] if report.one_month else ["source"]
-        # Sorted, so that Parquet statistics let a run skip the rows of the others.
-        return materialize(report.build(dated, months, by).sortWithinPartitions(by))
+    staging = scratch_folder(spark)
+    tables = _stage_reports(rooms, runs, staging)
 
-    reports = reports_for(any(run.has_menu for run in runs))
-    combined = dict(zip(reports, side_by_side(spark, for_all_runs, reports)))
-
-    def part(report: Report, run: Run) -> DataFrame:
-        table = combined[report]
-        own = table["source"] == run.source
-        if report.one_month:
-            own &= table["report_month"] == run.month
-        return table.where(own).drop("source", "report_month")
-
-    def write(run: Run) -> bool:
+    def publish(number: int) -> bool:
+        run = runs[number]
         try:
             for report in reports_for(run.has_menu):
-                report_folders.write_report(part(report, run), run.folder, report.name)
+                part = f"{staging}/{report.name}/run={number}"
+                columns = StructType(tables[report].schema.fields[1:])
+                report_folders.adopt_report(spark, part, columns, run.folder, report.name)
             if not run.has_menu:
                 report_folders.clear_report(spark, run.folder, MENU_REPORT.name)
         except Exception:
             log.exception("could not publish %s", run.folder)
             return False
+        log.info("published %s", run.folder)
         return True
 
-    for run in runs:
+    for number, run in enumerate(runs):
         if not run.folder:
-            for report in reports_for(run.has_menu):
-                log.info("preview of %s for %s, month %d", report.name, run.source, run.month)
-                report_folders.preview(part(report, run))
-    writes = [run for run in runs if run.folder]
-    return [run for run, done in zip(writes, side_by_side(spark, write, writes)) if not done]
+            log.info("preview of the reports of %s for month %d", run.source, run.month)
+            own = F.col("run") == str(number)
+            reports = reports_for(run.has_menu)
+            report_folders.preview({r.name: tables[r].where(own).drop("run") for r in reports})
+    writes = [number for number, run in enumerate(runs) if run.folder]
+    return [runs[n] for n, done in zip(writes, side_by_side(spark, publish, writes)) if not done]
+
+
+def _stage_reports(rooms: DataFrame, runs: Sequence[Run], staging: str) -> dict[Report, DataFrame]:
+    """Write each report to ``<staging>/<report>/run=<position in runs>``."""
+    spark = rooms.sparkSession
+    months = sorted({run.month for run in runs})
+    dated = rooms.withColumn("report_month", F.month("ended_at"))
+    wanted = local_table(
+        spark,
+        run=[str(number) for number in range(len(runs))],
+        source=[run.source for run in runs],
+        report_month=[str(run.month) for run in runs],
+    ).withColumn("report_month", F.col("report_month").cast("int"))
+
+    def stage(report: Report) -> DataFrame:
+        by = ["source", "report_month"] if report.one_month else ["source"]
+        table = wanted.select("run", *by).join(report.build(dated, months, by), by).drop(*by)
+        return write_table(table, f"{staging}/{report.name}", partition_by=["run"])
+
+    reports = reports_for(any(run.has_menu for run in runs))
+    return dict(zip(reports, side_by_side(spark, stage, reports)))
 
 
 def _require_all(failed: Sequence[Run]) -> None:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtally import schema
 from roomtally.concurrency import side_by_side
-from roomtally.functions.dates import in_last_months
+from roomtally.functions.dates import month_of, months_up_to
 from roomtally.jobs.reporting.progress import Progress
 from roomtally.plans.reports.catalog import MENU_REPORT, report_input, reports_for
-from roomtally.rooms import typed_rooms
-from roomtally.sources import exports, report_folders
+from roomtally.rooms import in_period, typed_rooms
+from roomtally.sources import exports, landing, report_folders
 from roomtally.sources.report_folders import run_folder
 from roomtally.sources.scratch import staged
 from roomtally.sources.tables import write_table
@@ -36,7 +36,7 @@ Tables = dict[str, DataFrame]
 def run_from_exports(
     spark: SparkSession,
     client: str,
-    base_path: str | list[str],
+    base_path: landing.Paths,
     export_path: str | None,
     month: int | None = None,
     resume: bool = False,
@@ -49,15 +49,14 @@ def run_from_exports(
     with _logged(client):
         month = report_month(month)
         folder = _folder(export_path, client, month)
-        split = exports.split_files(exports.read_folder(spark, base_path))
+        split = landing.read_folder(spark, base_path)
         with staged(report_input(typed_rooms(split), keep=["file"])) as rows:
-            verdicts = exports.only_verdicts(rows)
-            rejected = exports.rejections(verdicts)
+            rejected = exports.rejections(rows)
             if folder:
                 rejected = write_table(rejected.hint("rebalance"), f"{folder}/rejected_files")
             exports.log_rejections(rejected)
             rooms = exports.only_records(rows)
-            if verdicts.where(exports.supplies_menu()).isEmpty():
+            if exports.only_verdicts(rows).where(exports.supplies_menu()).isEmpty():
                 rooms = rooms.drop(schema.MENU_COLUMN)
             return publish(build_reports(rooms, month), folder, resume)
 
@@ -96,15 +95,12 @@ def run_for_period(
         if months not in MONTHS:
             raise ValueError(f"a period has 1 to 12 months, not {months}")
         folder = _folder(export_path, client, f"{last_month:%Y-%m}")
-        ended, asked = (
-            in_last_months(rooms[time], last_month, months)
-            for time in ("ended_at", "csat_triggered_at")
-        )
-        with staged(report_input(rooms.where(ended | asked))) as rows:
+        period = months_up_to(last_month, months)
+        ended, asked = (month_of(rooms[time]) for time in ("ended_at", "csat_triggered_at"))
+        with staged(report_input(rooms.where(ended.isin(period) | asked.isin(period)))) as rows:
             tables = {
                 report.name: report.build(
-                    rows.where(in_last_months(rows[report.dated_by], last_month, months)),
-                    last_month.month,
+                    in_period(rows, last_month, months, report.dated_by), last_month.month
                 )
                 for report in reports_for(schema.MENU_COLUMN in rows.columns)
             }
@@ -130,7 +126,7 @@ def build_reports(rooms: DataFrame, month: int) -> Tables:
 def publish(tables: Tables, folder: str | None, resume: bool = False) -> Tables:
     """Write reports to the folder of a run and return them as stored; without one, show them."""
     if not folder:
-        return {name: report_folders.preview(table) for name, table in tables.items()}
+        return report_folders.preview(tables)
     spark = next(iter(tables.values())).sparkSession
     progress = Progress.begin(spark, folder, resume)
 

@@ -14,7 +14,7 @@ from roomtally.jobs.reporting import fanout, monthly
 from roomtally.jobs.reporting.requests import run_requests
 from roomtally.plans.defaults import LAST_MONTH, REPORT_MONTH
 from roomtally.plans.reports.catalog import REPORTS, report_cells, reports_for
-from roomtally.sources.exports import restore_files
+from roomtally.sources.landing import restore_files
 from roomtally.sources.report_folders import DEFAULT_CLIENT, read_across
 from roomtally.sources.scratch import new_folder, scratch_folder
 from roomtally.sources.tables import load_rooms, load_table

@@ -38,7 +38,7 @@ def run_requests(requests: DataFrame, files: DataFrame, output_root: str) -> Dat
     with staged(report_input(typed_rooms(split), keep=["source", "file"])) as rows:
         outcomes = materialize(_decide(checked, _inputs(rows)))
         runs = {}
-        for due in outcomes.where(F.col("status").isin("written", "preview")).toLocalIterator():
+        for due in outcomes.where(F.col("status").isin("written", "preview")).collect():
             folder = due.run_folder and f"{output_root}/{safe_relative(due.run_folder)}"
             runs[due.request_id] = Run(due.source, due.report_month, folder, due.has_menu)
         failed = publish_runs(exports.only_records(rows), list(runs.values()))

@@ -36,6 +36,12 @@ def newest_updates(updates: DataFrame, *aggregates: Column) -> DataFrame:
     return greatest_per_key(rows, ["roomcode"], ["exported_at", "update_id"], *aggregates)
 
 
+def current_versions(raw: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each room's newest row in either table: what a merge gives, without a stored table."""
+    rows = raw.select(*STORED_COLUMNS).unionByName(updates, allowMissingColumns=True)
+    return newest_updates(rows).select(*STORED_COLUMNS)
+
+
 @dataclass(frozen=True)
 class Merge:
     """A merge that is worked out but not yet applied.
@@ -59,7 +65,8 @@ class Merge:
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """Stored rooms with the changed ones replaced and the new ones added."""
         unchanged = stored.join(self.changes, "roomcode", "left_anti")
-        return unchanged.unionByName(self.changes.select(stored.columns))
+        # A merge that was cut short can leave a room in two months, and so with two outcomes.
+        return unchanged.unionByName(self.changes.select(stored.columns).distinct())
 
 
 @dataclass(frozen=True)
@@ -102,7 +109,7 @@ class CurrentRooms:
         """Merge updates into the table. Returns all its rooms, each with the ``action`` taken."""
         merge = self.prepare(updates)
         self.apply(merge)
-        actions = merge.outcomes.select("roomcode", "action")
+        actions = merge.outcomes.select("roomcode", "action").distinct()
         rooms = self.read().drop(PERIOD)
         return rooms.join(actions, "roomcode", "left").fillna(UNTOUCHED, "action")
 

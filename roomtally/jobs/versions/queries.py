@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.jobs.versions.current import CurrentRooms, latest_versions
 from roomtally.jobs.versions.figures import MonthlyFigures
-from roomtally.jobs.versions.status import status_history
-from roomtally.sources.scratch import new_folder
+from roomtally.jobs.versions.restatements import restatements
+from roomtally.jobs.versions.status import reopen_rates, status_history
+from roomtally.plans.defaults import REPORT_MONTH
+from roomtally.sources.scratch import materialize, new_folder
 from roomtally.sources.tables import load_table, with_session_timestamps, write_table
 
 
@@ -40,7 +42,19 @@ def incremental_report_refresh(
 
 def room_status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each room's history of status and closer, with validity intervals."""
-    history = status_history(
-        load_table(spark, data_dir, "chat_rooms"), load_table(spark, data_dir, "room_updates")
-    )
+    history = status_history(*_rooms_and_updates(spark, data_dir))
     return with_session_timestamps(write_table(history, output or new_folder(spark, "history")))
+
+
+def room_reopen_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often resolved rooms are opened again, by month and by who had closed them."""
+    return reopen_rates(materialize(status_history(*_rooms_and_updates(spark, data_dir))))
+
+
+def report_restatements(spark: SparkSession, data_dir: str, month: int = REPORT_MONTH) -> DataFrame:
+    """The report figures that change once re-exports count once and late updates are applied."""
+    return restatements(*_rooms_and_updates(spark, data_dir), month)
+
+
+def _rooms_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load_table(spark, data_dir, "chat_rooms"), load_table(spark, data_dir, "room_updates")

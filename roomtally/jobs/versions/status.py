@@ -1,11 +1,17 @@
 """The history of each room's status and closer."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roomtally.functions.labels import has_roomcode
+from roomtally.functions import labels
+from roomtally.functions.dates import month_of, seconds_between
+from roomtally.functions.measures import count_where, row_count, share_where
+from roomtally.operators.chunks import HotKeys
 from roomtally.operators.history import versions
 from roomtally.operators.ranking import greatest_per_key
+from roomtally.schema import OPEN_STATUSES
 
+_EXPORT = ("roomcode", "exported_at")
 _STATE = ("roomstatus", "closedby")
 
 
@@ -15,9 +21,37 @@ def status_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
     Of several rows with one export time, the update with the highest id counts; without an
     update, the greatest state.
     """
-    export = ["roomcode", "exported_at"]
-    rows = raw.select(*export, *_STATE).unionByName(
-        updates.select(*export, *_STATE, "update_id"), allowMissingColumns=True
+
+    def history(exports: DataFrame, chunked: bool) -> DataFrame:
+        observed = greatest_per_key(exports, _EXPORT, ["update_id"])
+        return versions(observed, ["roomcode"], "exported_at", _STATE, chunked)
+
+    rows = raw.select(*_EXPORT, *_STATE).unionByName(
+        updates.select(*_EXPORT, *_STATE, "update_id"), allowMissingColumns=True
+    )
+    return HotKeys.of(rows, "roomcode").apply(rows.where(labels.has_roomcode()), history)
+
+
+def reopen_rates(history: DataFrame) -> DataFrame:
+    """How often a resolved room is open again in its next version, by month and kind of closer.
+
+    ``history`` is a ``status_history``, so months and delays are those of the exports.
+    """
+    reopenings = history.where(F.col("roomstatus").isin(*OPEN_STATUSES)).select(
+        "roomcode",
+        (F.col("version") - 1).alias("version"),
+        F.col("valid_from").alias("reopened_at"),
+    )
+    reopened = F.col("reopened_at").isNotNull()
+    delay = seconds_between(F.col("valid_from"), F.col("reopened_at"))
+    return (
+        history.where(labels.is_resolved())
+        .join(reopenings, ["roomcode", "version"], "left")
+        .groupBy(month_of(F.col("valid_from")).alias("month"), labels.closer_kind().alias("closer"))
+        .agg(
+            row_count().alias("resolutions"),
+            count_where(reopened).alias("reopened"),
+            share_where(reopened).alias("reopen_rate"),
+            F.avg(delay).alias("avg_delay_sec"),
+        )
     )
-    observed = greatest_per_key(rows.where(has_roomcode()), export, ["update_id"])
-    return versions(observed, ["roomcode"], "exported_at", _STATE)

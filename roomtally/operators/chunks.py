@@ -1,30 +1,58 @@
 """Ordered work within a key that may hold a large share of all rows.
 
-A window by the key alone would sort all rows of a hot key in one task. Instead, the rows of
-each key are cut into chunks of consecutive rows. Windows run inside the chunks, and only one
-or two delegate rows per chunk meet in a window by key, to carry values between the chunks.
+Ordinary keys take one shuffle and a plain window. That would sort all rows of a hot key in one
+task, so its rows are cut into chunks of consecutive rows instead. Windows run inside the chunks,
+and only one or two delegate rows per chunk meet in a window by key, to carry values between them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from roomtally.operators.frequent import frequent_values
+
 CHUNK = "_chunk"
 DELEGATE = "_delegate"
 
+# A key is hot if it has one in so many of all rows, and at least so many rows.
+HOT_ONE_IN = 2000
+HOT_ROWS = 500
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot ``values`` of a key ``column``. They choose the plan and never change the result."""
+
+    column: str
+    values: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "HotKeys":
+        """Find them in one scan of that column. There are at most twice ``HOT_ONE_IN``."""
+        hot = frequent_values(rows, column, HOT_ONE_IN).where(F.col("approx_rows") >= HOT_ROWS)
+        return cls(column, [row[column] for row in hot.collect()])
+
+    def apply(self, rows: DataFrame, method: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+        """The results of ``method(rows, chunked)`` for the ordinary and the hot non-null keys.
+
+        The ordinary rows come partitioned by their key, so groups and windows within it need no
+        further shuffle.
+        """
+        is_hot = F.col(self.column).isin(list(self.values))
+        ordinary = method(rows.where(~is_hot).repartition(self.column), False)
+        return ordinary.unionByName(method(rows.where(is_hot), True)) if self.values else ordinary
+
 
-def cut(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column | None = None
-) -> DataFrame:
-    """Put every row in a chunk.
+def cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunked: bool) -> DataFrame:
+    """Put every row in a chunk, whose number never decreases along ``order``.
 
-    ``chunk`` is a non-null value that never decreases along ``order``, such as the day of a
-    time. It suits rows that are known to be few for each key and such value. Without it the
-    chunks are the partitions of a range shuffle, which are even whatever the data.
+    The chunks are the partitions of a range shuffle, which are even as long as the rows differ.
+    Without ``chunked``, each key is a single chunk.
     """
-    if chunk is not None:
-        return rows.withColumn(CHUNK, chunk)
+    if not chunked:
+        return rows.withColumn(CHUNK, F.lit(0))
     return rows.repartitionByRange(*keys, *order).withColumn(CHUNK, F.spark_partition_id())
 
 

@@ -10,57 +10,60 @@ from roomtally.operators.chunks import CHUNK, DELEGATE
 
 
 def versions(
-    observations: DataFrame, keys: Sequence[str], time: str, state: Sequence[str]
+    observations: DataFrame, keys: Sequence[str], time: str, state: Sequence[str], chunked: bool
 ) -> DataFrame:
     """One row per run of equal ``state``: ``version``, ``valid_from`` and ``valid_to``.
 
-    There must be one observation per key and time. Null equals null in a state. Runs are
-    found day by day and then joined up, so that a key's window holds one row per day.
+    There must be one observation per key and time. Null equals null in a state. Hot keys need
+    ``chunked``; see ``HotKeys.apply``.
     """
     rows = observations.select(
         *keys, F.col(time).alias("valid_from"), F.struct(*state).alias("_state")
     )
-    rows = chunks.cut(rows, keys, ["valid_from"], F.col("valid_from").cast("date"))
-
-    in_day = chunks.inside(keys).orderBy("valid_from")
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_chunk = chunks.inside(keys).orderBy("valid_from")
     runs = (
-        rows.withColumn("_repeats", F.lag("_state").over(in_day).eqNullSafe(F.col("_state")))
+        chunks.cut(rows, keys, ["valid_from"], chunked)
+        .withColumn("_repeats", F.lag("_state").over(in_chunk).eqNullSafe(F.col("_state")))
         .where(~F.col("_repeats"))
-        .withColumns(
-            {
-                "version": F.row_number().over(in_day),
-                "valid_to": F.lead("valid_from").over(in_day),
-                "_runs": F.count("*").over(whole_day),
-                "_last_state": F.last("_state").over(whole_day),
-            }
-        )
-        .withColumn(DELEGATE, F.col("version") == 1)
+        .withColumn("version", F.row_number().over(in_chunk))
+        .withColumn("valid_to", F.lead("valid_from").over(in_chunk))
     )
+    if chunked:
+        runs = _join_chunks(runs, keys)
+    return runs.select(*keys, "version", "_state.*", "valid_from", "valid_to")
+
 
-    # The first run of a day may only continue the last run of the day before.
+def _join_chunks(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number the runs through all chunks. A chunk's first run may continue the one before it."""
+    whole_chunk = (
+        chunks.inside(keys)
+        .orderBy("valid_from")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     forwards = chunks.across(keys).orderBy(CHUNK)
     earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
     later = chunks.across(keys).orderBy(F.desc(CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
+
     continues = F.col("_continues")
     first_change = F.when(continues, F.col("valid_to")).otherwise(F.col("valid_from"))
     versions_before = F.sum(F.col("_runs") - continues.cast("int")).over(earlier)
-    linked = (
-        runs.withColumn(
-            "_continues", F.lag("_last_state").over(forwards).eqNullSafe(F.col("_state"))
+    return (
+        runs.withColumns(
+            {
+                "_runs": F.count("*").over(whole_chunk),
+                "_last_state": F.last("_state").over(whole_chunk),
+                DELEGATE: F.col("version") == 1,
+            }
         )
+        .withColumn("_continues", F.lag("_last_state").over(forwards).eqNullSafe(F.col("_state")))
         .withColumns(
             {
-                "_offset": F.coalesce(versions_before, F.lit(0)) - continues.cast("int"),
+                "_offset": F.zeroifnull(versions_before) - continues.cast("int"),
                 "_next_change": F.min(first_change).over(later),
             }
         )
         .withColumns(chunks.from_delegate(keys, "_offset", "_next_change"))
-    )
-    return linked.where(~(F.col(DELEGATE) & continues)).select(
-        *keys,
-        (F.col("version") + F.col("_offset")).cast("int").alias("version"),
-        "_state.*",
-        "valid_from",
-        F.coalesce("valid_to", "_next_change").alias("valid_to"),
+        .where(~(F.col(DELEGATE) & continues))
+        .withColumn("version", (F.col("version") + F.col("_offset")).cast("int"))
+        .withColumn("valid_to", F.coalesce("valid_to", "_next_change"))
     )

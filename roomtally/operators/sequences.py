@@ -6,25 +6,24 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roomtally.operators import chunks
-from roomtally.operators.chunks import CHUNK, DELEGATE
+from roomtally.operators.chunks import CHUNK, DELEGATE, HotKeys
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunked: bool
 ) -> DataFrame:
     """Add the struct ``next``: the ``order`` columns of the key's next row, null for its last.
 
-    The rows of a key must differ in ``order``. See ``chunks.cut`` for ``chunk``.
+    The rows of a key must differ in ``order``. Hot keys need ``chunked``; see ``HotKeys.apply``.
     """
     following = F.lead(F.struct(*order))
-    inside = chunks.inside(keys).orderBy(*order)
-    return (
-        chunks.cut(rows, keys, order, chunk)
-        .withColumn("next", following.over(inside))
-        .withColumn(DELEGATE, (F.row_number().over(inside) == 1) | F.col("next").isNull())
-        .withColumn("next", F.coalesce("next", following.over(chunks.across(keys).orderBy(*order))))
-        .drop(CHUNK, DELEGATE)
-    )
+    inside, across = chunks.inside(keys).orderBy(*order), chunks.across(keys).orderBy(*order)
+    rows = chunks.cut(rows, keys, order, chunked).withColumn("next", following.over(inside))
+    if chunked:
+        at_edge = (F.row_number().over(inside) == 1) | F.col("next").isNull()
+        beyond_edge = F.coalesce("next", following.over(across))
+        rows = rows.withColumn(DELEGATE, at_edge).withColumn("next", beyond_edge)
+    return rows.drop(CHUNK, DELEGATE)
 
 
 def with_next_event(
@@ -32,12 +31,12 @@ def with_next_event(
     events: DataFrame,
     keys: Sequence[str],
     time: str,
+    hot: HotKeys,
     *,
     inclusive: bool = False,
     unlike: str | None = None,
-    chunk: Column | None = None,
 ) -> DataFrame:
-    """Add the struct ``next`` to each probe: the earliest later event of its key, or null.
+    """The distinct probes with the struct ``next``: the earliest later event of the key, or null.
 
     Both tables have ``keys`` and ``time``. Events at one time are ordered by their other
     columns. With ``inclusive``, an event at the probe's own time counts as later. ``unlike``
@@ -46,58 +45,72 @@ def with_next_event(
     Probes and events are merged into one timeline that is scanned backwards, so no pairs of
     them are ever formed.
     """
-    details = [name for name in events.columns if name not in (*keys, time)]
-    timeline = probes.select(
-        *keys, time, F.lit(not inclusive).alias("_turn"), F.struct(*probes.columns).alias("_probe")
-    ).unionByName(
-        events.select(
-            *keys, time, F.lit(inclusive).alias("_turn"), F.struct(time, *details).alias("_first")
-        ),
+    probe_details, event_details = (
+        [name for name in table.columns if name not in (*keys, time)] for table in (probes, events)
+    )
+    event = F.struct(time, *event_details).alias("_first")
+    timeline = probes.withColumn("_turn", F.lit(not inclusive)).unionByName(
+        events.select(*keys, time, F.lit(inclusive).alias("_turn"), event),
         allowMissingColumns=True,
     )
-    order = [time, "_turn", "_first", "_probe"]
-    timeline = chunks.cut(timeline, keys, order, chunk).withColumn("_other", F.lit(None))
+    is_probe = F.col("_turn") != inclusive
+    order = [time, "_turn", "_first", *probe_details]
+    backwards = chunks.inside(keys).orderBy(*map(F.desc, order))
+
+    def matched(rows: DataFrame, chunked: bool) -> DataFrame:
+        rows = chunks.cut(rows.distinct() if chunked else rows, keys, order, chunked)
+        rows = _look_ahead(rows, backwards, unlike).withColumn("next", _match(unlike))
+        if chunked:
+            rows = _look_past_chunks(rows, keys, backwards, is_probe, unlike)
+        found = rows.where(is_probe).select(*probes.columns, "next")
+        return found if chunked else found.distinct()
+
+    return hot.apply(timeline, matched)
+
 
-    match = F.col("_later_first")
+def _look_ahead(stretches: DataFrame, backwards: WindowSpec, unlike: str | None) -> DataFrame:
+    """Scan stretches of a timeline, each a single row or a whole chunk, from last to first.
+
+    A stretch has its first event in ``_first`` and may have the first one unlike that in
+    ``_other``. ``_later_first`` and ``_later_other`` become the same for all that follows it.
+    """
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    other = F.col("_other") if "_other" in stretches.columns else F.lit(None)
     if unlike:
-        match = F.when(_differ("_later_first", "_probe", unlike), match).otherwise(
-            F.col("_later_other")
-        )
+        differs = F.col("_later_first")[unlike] != F.col("_first")[unlike]
+        other = F.coalesce(other, F.when(differs, F.col("_later_first")))
+    return (
+        stretches.withColumn("_later_first", F.last("_first", True).over(later))
+        .withColumn("_other", other)
+        .withColumn("_later_other", F.last("_other", True).over(later))
+    )
 
+
+def _look_past_chunks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    backwards: WindowSpec,
+    is_probe: Column,
+    unlike: str | None,
+) -> DataFrame:
+    """Match the probes that found no event in their own chunk with the chunks that follow."""
     # The earliest row of a chunk has seen all of it, and stands for it among the chunks.
-    backwards = chunks.inside(keys).orderBy(*map(F.desc, order))
-    local = _look_ahead(timeline, backwards, unlike).withColumns(
+    summarised = rows.withColumns(
         {
-            "next": match,
             "_first": F.coalesce("_first", "_later_first"),
             "_other": F.coalesce("_other", "_later_other"),
             DELEGATE: F.lead(CHUNK).over(backwards).isNull(),
         }
-    )
-    is_probe = F.col("_probe").isNotNull()
-    linked = _look_ahead(
-        local.where(is_probe | F.col(DELEGATE)), chunks.across(keys).orderBy(F.desc(CHUNK)), unlike
-    )
+    ).where(is_probe | F.col(DELEGATE))
     return (
-        linked.withColumns(chunks.from_delegate(keys, "_later_first", "_later_other"))
-        .where(is_probe)
-        .select("_probe.*", F.coalesce("next", match).alias("next"))
+        _look_ahead(summarised, chunks.across(keys).orderBy(F.desc(CHUNK)), unlike)
+        .withColumns(chunks.from_delegate(keys, "_later_first", "_later_other"))
+        .withColumn("next", F.coalesce("next", _match(unlike)))
     )
 
 
-def _look_ahead(stretches: DataFrame, backwards: WindowSpec, unlike: str | None) -> DataFrame:
-    """Scan stretches of a timeline, each a single row or a whole chunk, from last to first.
-
-    A stretch has its first event in ``_first`` and the first one unlike that in ``_other``.
-    ``_later_first`` and ``_later_other`` become the same for all that follows the stretch.
-    """
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    stretches = stretches.withColumn("_later_first", F.last("_first", True).over(later))
-    if unlike:
-        change = F.when(_differ("_later_first", "_first", unlike), F.col("_later_first"))
-        stretches = stretches.withColumn("_other", F.coalesce("_other", change))
-    return stretches.withColumn("_later_other", F.last("_other", True).over(later))
-
-
-def _differ(left: str, right: str, field: str) -> Column:
-    return F.col(left)[field] != F.col(right)[field]
+def _match(unlike: str | None) -> Column:
+    first = F.col("_later_first")
+    if not unlike:
+        return first
+    return F.when(first[unlike] != F.col(unlike), first).otherwise(F.col("_later_other"))

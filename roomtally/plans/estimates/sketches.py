@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.measures import row_count
+from roomtally.operators.frequent import LANE, frequent_values, in_lanes
 from roomtally.rooms import agent_rooms, chats, having, user_chats
 
 # HyperLogLog with 2**14 registers: at most 16 kB, and a standard error of 0.8%.
@@ -18,9 +19,6 @@ QUANTILES = {"p50_sec": 0.5, "p90_sec": 0.9, "p99_sec": 0.99}
 
 GRAINS = ("week", "month", "quarter", "year")
 
-# The sketches of the scan tasks are merged in this many lanes before they meet in one task.
-_LANES = 256
-
 
 def unique_users(rooms: DataFrame) -> DataFrame:
     """Chats and estimated users per client and month; a null stands for all of them."""
@@ -52,8 +50,8 @@ def response_percentiles(rooms: DataFrame) -> DataFrame:
     level = F.element_at(F.lit(["channel", "client", "total"]), F.bit_count(F.grouping_id()) + 1)
     merged = F.kll_merge_agg_bigint("waits", QUANTILE_SKETCH_SIZE)
     return (
-        _in_lanes(having(agent_rooms(rooms), "first_response_sec"))
-        .groupBy("clientid", "chatchannel", "lane")
+        in_lanes(having(agent_rooms(rooms), "first_response_sec"))
+        .groupBy("clientid", "chatchannel", LANE)
         .agg(F.kll_sketch_agg_bigint("first_response_sec", QUANTILE_SKETCH_SIZE).alias("waits"))
         .rollup("clientid", "chatchannel")
         .agg(level.alias("level"), merged.alias("waits"))
@@ -71,24 +69,8 @@ def response_percentiles(rooms: DataFrame) -> DataFrame:
 
 
 def frequent_users(rooms: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The user ids that hold at least one in ``one_in`` of the rows that have an id.
-
-    The sketch tracks so many ids that its counts are off by less than a quarter of that
-    threshold. Cutting at three quarters of it thus misses none, and admits none below half.
-    """
-    tracked = 12 * one_in
-    candidates = f"approx_top_k_estimate(approx_top_k_combine(users, {tracked}), {2 * one_in})"
-    return (
-        _in_lanes(rooms.where(F.col("userid").isNotNull()))
-        .groupBy("lane")
-        .agg(
-            row_count().alias("rows"),
-            F.expr(f"approx_top_k_accumulate(userid, {tracked})").alias("users"),
-        )
-        .agg(F.sum("rows").alias("total_rows"), F.expr(candidates).alias("candidates"))
-        .select(F.inline("candidates").alias("userid", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= 0.75 * F.col("total_rows") / one_in)
-    )
+    """The user ids that hold at least one in ``one_in`` of the rows that have an id."""
+    return frequent_values(rooms, "userid", one_in)
 
 
 def _user_sketch() -> Column:
@@ -99,7 +81,3 @@ def _user_sketch() -> Column:
 
 def _estimated_users() -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
-
-
-def _in_lanes(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("lane", F.spark_partition_id() % _LANES)

@@ -1,10 +1,10 @@
-"""How the chats of each recipe end."""
+"""How the chats of each recipe end, and under which names they are reported."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions import labels
-from roomtally.functions.measures import count_where
+from roomtally.functions.measures import count_where, row_count
 from roomtally.rooms import chats
 
 
@@ -31,3 +31,24 @@ def containment(rooms: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def name_history(rooms: DataFrame) -> DataFrame:
+    """Each recipe's names, with the days of their first and last chat.
+
+    The reports group by name, so they show a renamed recipe as two. The current name is that
+    of the latest chat, ties to the lowest name.
+    """
+    latest_first = Window.partitionBy("recipeid").orderBy(F.desc("last_chat_at"), "recipename")
+    return (
+        chats(rooms.dropna(subset=["recipeid", "recipename"]))
+        .groupBy("recipeid", "recipename")
+        .agg(
+            row_count().alias("chats"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.max("ended_at").alias("last_chat_at"),
+        )
+        .withColumn("is_current", F.row_number().over(latest_first) == 1)
+        .drop("last_chat_at")
+    )

@@ -11,6 +11,11 @@ def bot_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.containment(load_rooms(spark, data_dir))
 
 
+def recipe_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that each recipe has had, so that a renamed one can be followed in the reports."""
+    return outcomes.name_history(load_rooms(spark, data_dir))
+
+
 def flow_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rooms reach each step of a recipe, loop on it, and are closed there by the bot."""
     return paths.step_funnel(load_rooms(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.functions import csv_text
-from roomtally.functions.measures import count_where
+from roomtally.functions.measures import count_where, row_count
 from roomtally.functions.parsing import parse_time
 from roomtally.sources import exports
 from roomtally.sources.scratch import materialize
@@ -46,6 +46,23 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
+def layouts(files: DataFrame) -> DataFrame:
+    """The column orders in each client's files, and when each was in use.
+
+    Headers that differ only in case or in the spelling of the menu column are one layout.
+    """
+    return (
+        exports.inspect_files(files)
+        .groupBy("clientid", F.array_join("header", ",", "").alias("layout"), "status")
+        .agg(
+            row_count().alias("files"),
+            F.min("modified_at").alias("first_seen_at"),
+            F.max("modified_at").alias("last_seen_at"),
+        )
+        .where(F.col("status") != exports.EMPTY)
+    )
+
+
 def infer_types(records: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each client's room columns, with the evidence.
 

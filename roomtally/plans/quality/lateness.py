@@ -1,6 +1,6 @@
-"""How long chats take to reach the exports."""
+"""How long chats take to reach the exports, and when exports fail to come."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.dates import HOUR, month_of, seconds_between
@@ -32,3 +32,28 @@ def export_lateness(
         count_where(exported.cast("date") >= run_day).alias("missed_report"),
         F.max(lag).alias("max_lag_sec"),
     )
+
+
+def export_gaps(raw: DataFrame, recent_days: int = 28) -> DataFrame:
+    """The runs of days between two exports of a client on which it exported nothing.
+
+    ``expected_rows`` is what those days would have brought at the rate of the ``recent_days``
+    before. A high figure points to lost exports, and a low one to a quiet client.
+    """
+    by_day = Window.partitionBy("clientid").orderBy("day_number")
+    daily_rate = F.sum("rows").over(by_day.rangeBetween(1 - recent_days, 0)) / recent_days
+    days = F.datediff("resumed", "day") - 1
+    return (
+        raw.groupBy("clientid", F.col("exported_at").cast("date").alias("day"))
+        .agg(row_count().alias("rows"))
+        .withColumn("day_number", F.unix_date("day"))
+        .withColumns({"resumed": F.lead("day").over(by_day), "daily_rate": daily_rate})
+        .where(days > 0)
+        .select(
+            "clientid",
+            F.date_add("day", 1).alias("first_day"),
+            F.date_sub("resumed", 1).alias("last_day"),
+            days.alias("days"),
+            (F.col("daily_rate") * days).alias("expected_rows"),
+        )
+    )

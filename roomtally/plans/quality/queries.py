@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.plans.quality import export_checks, lateness, room_checks
 from roomtally.sources.exports import read_records
-from roomtally.sources.tables import load_rooms, load_table
+from roomtally.sources.tables import load_rooms, load_table, with_session_timestamps
 
 
 def check_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +12,12 @@ def check_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_checks.check_files(load_table(spark, data_dir, "export_files"))
 
 
+def export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header layouts of each client's exports, and when each was first and last seen."""
+    files = load_table(spark, data_dir, "export_files")
+    return with_session_timestamps(export_checks.layouts(files))
+
+
 def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each client's exports suggest, and where that would be unsafe."""
     files = load_table(spark, data_dir, "export_files")
@@ -23,6 +29,11 @@ def room_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return room_checks.column_profile(load_table(spark, data_dir, "chat_rooms"))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of statuses, closers, channels, menus and recipes, with the usual one."""
+    return room_checks.spelling_variants(load_table(spark, data_dir, "chat_rooms"))
+
+
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the reported chat totals differ from the input, and their buckets from the totals."""
     return room_checks.reconciliation(load_rooms(spark, data_dir))
@@ -31,3 +42,8 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late chats reach the exports, and how many would miss an early report run."""
     return lateness.export_lateness(load_rooms(spark, data_dir))
+
+
+def export_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a client exported nothing, and how many rows they should have brought."""
+    return lateness.export_gaps(load_table(spark, data_dir, "chat_rooms"))

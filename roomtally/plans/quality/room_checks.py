@@ -1,14 +1,17 @@
-"""Checks of the stored rooms: a profile of each column, and an account of the reported totals."""
+"""Checks of the stored rooms: their columns, their spellings and the reported totals."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally import schema
-from roomtally.functions import labels
+from roomtally.functions import labels, text
 from roomtally.functions.dates import month_of
 from roomtally.functions.measures import count_where, most_frequent, row_count, sum_where
 from roomtally.functions.parsing import PARSERS
 
+# The columns by whose exact text the reports filter or group.
+LABEL_COLUMNS = ("roomstatus", "closedby", "chatchannel", "main_menu", "recipename")
+
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Gaps, malformed values, cardinality and the most common value, per client and room column.
@@ -37,6 +40,26 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(raw: DataFrame) -> DataFrame:
+    """The labels that equal a more common one but for case, outer spaces or Unicode form.
+
+    The reports compare text exactly, so they miss such rows or list them apart.
+    """
+    alike = ["column_name", "folded"]
+    counts = (
+        raw.unpivot([], list(LABEL_COLUMNS), "column_name", "value")
+        .dropna()
+        .groupBy("column_name", "value")
+        .agg(row_count().alias("row_count"))
+        .withColumn("folded", text.folded(F.trim("value")))
+    )
+    usual = counts.groupBy(alike).agg(
+        most_frequent("value", "row_count").alias("usual_value"),
+        F.max("row_count").alias("usual_count"),
+    )
+    return counts.join(usual, alike).where(F.col("value") != F.col("usual_value")).drop("folded")
+
+
 def reconciliation(rooms: DataFrame) -> DataFrame:
     """Per client and month: which rows the reports leave out, count twice or put in no bucket."""
     resolved = F.col("roomstatus").eqNullSafe(schema.RESOLVED)

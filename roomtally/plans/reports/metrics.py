@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roomtally import schema
 from roomtally.functions import labels
 from roomtally.functions.measures import count_where, pooled_mean, round_half_up, row_count
-from roomtally.rooms import agent_rooms, having
+from roomtally.rooms import agent_rooms, having, in_month_numbers
 
 Months = int | list[int]
 
@@ -144,7 +144,7 @@ def _end_month() -> Column:
 
 
 def _ended_in(rooms: DataFrame, month: Months) -> DataFrame:
-    return rooms.where(F.month("ended_at").isin(month))
+    return in_month_numbers(rooms, [month] if isinstance(month, int) else month)
 
 
 def _total_chats() -> Column:

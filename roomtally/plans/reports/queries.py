@@ -106,7 +106,8 @@ def bot_closure_metrics(
 def report_preview(spark: SparkSession, data_dir: str, month: int = REPORT_MONTH) -> DataFrame:
     """Show the ten largest rows of the bot closure report, without writing it."""
     table = metrics.bot_closure_metrics(load_rooms(spark, data_dir), month)
-    return preview(table.orderBy(F.desc("total_chats"), "closing_comment"))
+    largest_first = table.orderBy(F.desc("total_chats"), "closing_comment")
+    return preview({"bot_closure_metrics": largest_first})["bot_closure_metrics"]
 
 
 def _export(table: DataFrame, report: str, month: int, export_path: str | None) -> DataFrame:

@@ -10,26 +10,26 @@ from pyspark.sql import functions as F
 from roomtally.functions import labels
 from roomtally.functions.dates import DAY, month_of, seconds_between
 from roomtally.functions.measures import count_where, row_count, sum_where
+from roomtally.operators.chunks import HotKeys
 from roomtally.operators.sequences import with_next, with_next_event
 from roomtally.rooms import rated_rooms, user_chats
-from roomtally.sources.scratch import materialize
 
 _USER = ["clientid", "userid"]
 
 
 def repeat_contact_rate(rooms: DataFrame) -> DataFrame:
     """How often a user is back within a day and within a week, by month and by who closed."""
-    ended = F.col("ended_at")
-    instants = (
-        user_chats(rooms)
-        .select(*_USER, "roomcode", "ended_at", labels.closer_kind().alias("closer"))
-        .distinct()
-        .groupBy(*_USER, "ended_at")
-        .agg(*(count_where(F.col("closer") == kind).alias(kind) for kind in labels.CLOSER_KINDS))
-    )
+    by_closer = [count_where(F.col("closer") == kind).alias(kind) for kind in labels.CLOSER_KINDS]
+
+    def instants(rows: DataFrame, chunked: bool) -> DataFrame:
+        counted = rows.distinct().groupBy(*_USER, "ended_at").agg(*by_closer)
+        return with_next(counted, _USER, ["ended_at"], chunked)
+
+    ended, closer = F.col("ended_at"), labels.closer_kind().alias("closer")
     gap = seconds_between(ended, F.col("next.ended_at"))
     return (
-        with_next(instants, _USER, ["ended_at"], chunk=ended.cast("date"))
+        HotKeys.of(rooms, "userid")
+        .apply(user_chats(rooms).select(*_USER, "roomcode", ended, closer), instants)
         .withColumns({"month": month_of(ended), "gap": gap})
         .unpivot(["clientid", "month", "gap"], list(labels.CLOSER_KINDS), "closer", "contacts")
         .where(F.col("contacts") > 0)
@@ -46,12 +46,17 @@ def repeat_contact_rate(rooms: DataFrame) -> DataFrame:
 def channel_switches(rooms: DataFrame) -> DataFrame:
     """Per client, how often a user's next chat is on each channel, given the one before."""
     order = ["ended_at", "roomcode", "chatchannel"]
+
+    def neighbours(rows: DataFrame, chunked: bool) -> DataFrame:
+        return with_next(rows.distinct(), _USER, order, chunked)
+
     contacts = user_chats(rooms.where(F.col("chatchannel").isNotNull())).select(*_USER, *order)
     gap = seconds_between(F.col("ended_at"), F.col("next.ended_at"))
     move = ["clientid", "from_channel", "to_channel"]
     share = F.col("moves") / F.sum("moves").over(Window.partitionBy("clientid", "from_channel"))
     return (
-        with_next(contacts.distinct(), _USER, order)
+        HotKeys.of(rooms, "userid")
+        .apply(contacts, neighbours)
         .where(F.col("next").isNotNull())
         .withColumn("from_channel", F.col("chatchannel"))
         .withColumn("to_channel", F.col("next.chatchannel"))
@@ -64,19 +69,14 @@ def channel_switches(rooms: DataFrame) -> DataFrame:
 def low_score_followup(rooms: DataFrame) -> DataFrame:
     """Each bad rating with the user's next chat in another room, if there is one."""
     identified = rooms.where(F.col("userid").isNotNull() & labels.has_roomcode())
-    complaints = materialize(
+    complaints = (
         rated_rooms(identified)
         .where(labels.is_low(F.col("csat_score")))
         .select(*_USER, "roomcode", F.col("csat_submitted_at").alias("at"))
-        .distinct()
-    )
-    later_chats = (
-        user_chats(rooms)
-        .select(*_USER, "roomcode", F.col("ended_at").alias("at"))
-        .join(complaints.select(_USER).distinct(), _USER, "left_semi")
-        .distinct()
     )
-    return with_next_event(complaints, later_chats, _USER, "at", unlike="roomcode").select(
+    ends = user_chats(rooms).select(*_USER, "roomcode", F.col("ended_at").alias("at"))
+    hot = HotKeys.of(rooms, "userid")
+    return with_next_event(complaints, ends, _USER, "at", hot, unlike="roomcode").select(
         *_USER,
         "roomcode",
         F.col("at").alias("submitted_at"),

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions import labels
-from roomtally.functions.dates import HOUR, epoch_second, in_last_months, month_of, shift_month
+from roomtally.functions.dates import HOUR, epoch_second, month_of, shift_month
 from roomtally.functions.measures import count_where, row_count
 from roomtally.operators.ranking import top_per_group
-from roomtally.rooms import chats
+from roomtally.rooms import chats, in_period
 
 
 def heatmap(rooms: DataFrame, month: date) -> DataFrame:
@@ -21,8 +21,7 @@ def heatmap(rooms: DataFrame, month: date) -> DataFrame:
     hour_of_week = (F.weekday("ended_at") * 24 + F.hour("ended_at")).alias("cell")
     loads = F.collect_list(F.struct("cell", F.struct("chats", "agent_chats")))
     weeks = (
-        chats(rooms)
-        .where(in_last_months(F.col("ended_at"), month, 1))
+        chats(in_period(rooms, month, months=1))
         .groupBy("clientid", hour_of_week)
         .agg(*_chat_counts())
         .groupBy("clientid")

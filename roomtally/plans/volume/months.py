@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions import labels
-from roomtally.functions.dates import in_last_months, month_index, shift_month
+from roomtally.functions.dates import month_index, months_up_to
 from roomtally.functions.measures import count_where, pooled_mean, row_count, share_where, sums
 from roomtally.operators.periods import beside_previous_month
-from roomtally.rooms import chats
+from roomtally.rooms import chats, in_period
 
 _ROLLUP_DIMENSIONS = {"client": "clientid", "month": "month", "channel": "chatchannel"}
 
@@ -19,8 +19,7 @@ def scorecard(rooms: DataFrame, last_month: date, months: int = 6) -> DataFrame:
     """Every client's headline figures for each month up to ``last_month``, even without chats."""
     wait = F.when(labels.closed_by_human(), F.col("first_response_sec"))
     per_user = (
-        chats(rooms)
-        .where(in_last_months(F.col("ended_at"), last_month, months))
+        chats(in_period(rooms, last_month, months))
         .groupBy("clientid", "month", "userid")
         .agg(
             row_count().alias("chats"),
@@ -39,7 +38,7 @@ def scorecard(rooms: DataFrame, last_month: date, months: int = 6) -> DataFrame:
         pooled_mean("points", "ratings").alias("avg_score"),
         pooled_mean("waited", "waits").alias("avg_first_response_sec"),
     )
-    calendar = F.lit([shift_month(last_month, -back) for back in range(months)])
+    calendar = F.lit(months_up_to(last_month, months))
     grid = rooms.select("clientid").distinct().withColumn("month", F.explode(calendar))
     return grid.join(figures, ["clientid", "month"], "left").fillna(
         0, ["chats", "unique_users", "recurring_users"]

@@ -5,10 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.plans.defaults import LAST_MONTH
-from roomtally.plans.volume import days, hours, months
+from roomtally.plans.volume import days, digest, hours, months
 from roomtally.sources.tables import load_rooms, with_session_timestamps
 
 
+def monthly_digest(spark: SparkSession, data_dir: str, month: date = LAST_MONTH) -> DataFrame:
+    """Each client's month at a glance: volume, satisfaction, busiest times and top topics."""
+    return digest.monthly_digest(load_rooms(spark, data_dir), month)
+
+
 def six_month_scorecard(
     spark: SparkSession, data_dir: str, last_month: date = LAST_MONTH
 ) -> DataFrame:

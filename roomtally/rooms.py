@@ -4,6 +4,8 @@
 so Spark drops the parsers that a query does not use and reads just the text they need.
 """
 
+from collections.abc import Sequence
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +13,12 @@ from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.functions import labels
-from roomtally.functions.dates import month_of
+from roomtally.functions.dates import month_of, months_up_to
 from roomtally.functions.flows import last_step
 from roomtally.functions.parsing import PARSERS
 
+_TEXT_COLUMNS = {typed: text for text, typed in schema.TYPED_COLUMNS.items()}
+
 
 class MissingColumnsError(ValueError):
     """The input lacks columns that every export must have."""
@@ -62,14 +66,26 @@ def parsed_once(rooms: DataFrame, column: str) -> DataFrame:
 
 def having(rooms: DataFrame, *columns: str) -> DataFrame:
     """The rows in which all the given typed columns are not null."""
-    sources = {typed: text for text, typed in schema.TYPED_COLUMNS.items()}
     for column in columns:
-        if sources[column] in rooms.columns:
-            rooms = rooms.where(F.col(sources[column]).isNotNull())
+        if _TEXT_COLUMNS[column] in rooms.columns:
+            rooms = rooms.where(F.col(_TEXT_COLUMNS[column]).isNotNull())
         rooms = parsed_once(rooms, column).where(F.col(column).isNotNull())
     return rooms
 
 
+def in_month_numbers(rooms: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """The rooms that ended in one of the given months, from 1 to 12, of any year."""
+    candidates = _month_written_as(rooms, "ended_at", [f"{number:02}" for number in numbers])
+    return candidates.where(F.month("ended_at").isin(*numbers))
+
+
+def in_period(rooms: DataFrame, last_month: date, months: int, time: str = "ended_at") -> DataFrame:
+    """The rooms whose typed ``time`` lies in the ``months`` calendar months up to ``last_month``."""
+    period = months_up_to(last_month, months)
+    candidates = _month_written_as(rooms, time, [f"{day.month:02}-{day.year:04}" for day in period])
+    return candidates.where(month_of(F.col(time)).isin(period))
+
+
 def chats(rooms: DataFrame) -> DataFrame:
     """Resolved rooms with a code and a valid end, dated by the ``day`` and ``month`` of it."""
     ended = having(rooms.where(labels.is_resolved() & labels.has_roomcode()), "ended_at")
@@ -95,3 +111,11 @@ def agent_rooms(rooms: DataFrame) -> DataFrame:
 def rated_rooms(rooms: DataFrame) -> DataFrame:
     """Rooms of any status whose user answered the satisfaction questionnaire with a score."""
     return having(rooms, "csat_submitted_at", "csat_score")
+
+
+def _month_written_as(rooms: DataFrame, time: str, texts: Sequence[str]) -> DataFrame:
+    """Leave out other months by a glance at the text, if it is there, before any parsing."""
+    if _TEXT_COLUMNS[time] not in rooms.columns:
+        return rooms
+    after_day = F.substring(_TEXT_COLUMNS[time], len("dd-") + 1, len(texts[0]))
+    return parsed_once(rooms.where(after_day.isin(*texts)), time)

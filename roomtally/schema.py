@@ -51,6 +51,9 @@ RESOLVED = "RESOLVED"
 BOT = "System"
 ASSISTANT = "Dina"
 
+# The statuses of a chat that is still going on.
+OPEN_STATUSES = ("ACTIVE", "QUEUED")
+
 # The user id that unidentified visitors share.
 GUEST = "guest"
 

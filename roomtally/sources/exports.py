@@ -1,4 +1,4 @@
-"""The platform's CSV exports: finding the files, checking their headers and reading their rooms.
+"""The platform's CSV exports: checking their headers and reading their rooms.
 
 Files are passed around as a table with one row per file and its whole text in ``content``.
 That table comes from a landing folder, or from an archive such as ``export_files``.
@@ -7,76 +7,19 @@ That table comes from a landing folder, or from an archive such as ``export_file
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.functions import csv_text
-from roomtally.sources.files import literal, plain_path, qualified
-from roomtally.sources.tables import file_stream, local_table
 
 log = logging.getLogger(__name__)
 
 ACCEPTED, REJECTED, EMPTY = "accepted", "rejected", "empty"
 LOGGED_REJECTIONS = 100
 
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
-
-
-def read_folder(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``file_path`` and ``content`` of all files in and below the given folders or patterns."""
-    scan = spark.read.load(paths, format="text", **_WHOLE_FILES)
-    return _as_files(scan).unionByName(empty_files(spark, paths))
-
-
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files that land in a folder, as a stream. It does not see files of zero bytes."""
-    reader = file_stream(spark, files_per_batch)
-    return _as_files(reader.load(literal(folder), format="text", **_WHOLE_FILES))
-
-
-def empty_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The files of zero bytes, which Spark lists but leaves out of a scan. No file is opened."""
-    listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-    listed = local_table(spark, uri=listing.inputFiles())
-    scanned = listing.select(plain_path(F.col("_metadata.file_path")).alias("file_path"))
-    return (
-        listed.select(plain_path(F.col("uri")).alias("file_path"))
-        .join(scanned, "file_path", "left_anti")
-        .withColumn("content", F.lit(""))
-    )
-
-
-def read_same_layout(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The records of files that all have one header, as text under that header's names.
-
-    Unlike ``read_folder`` this does not hold a file in memory, so it suits files of gigabytes.
-    A file with another header fails the job instead of shifting its values.
-    """
-    return spark.read.csv(paths, header=True, multiLine=True, escape='"', enforceSchema=False)
-
-
-def restore_files(archive: DataFrame, folder: str, labels: Sequence[str] = ("clientid",)) -> None:
-    """Write archived files to a landing folder, below a ``label=value`` folder for each label.
-
-    Each file gains a final line end, which does not change its records.
-    """
-    files = archive.select(*labels, "content").hint("rebalance")
-    writer = files.write.mode("append").partitionBy(*labels).option("maxRecordsPerFile", 1)
-    writer.text(folder, lineSep="\r\n")
-
-
-def path_label(label: str) -> Column:
-    """The value of a ``label=value`` folder in ``file_path``; null if there is none."""
-    values = F.regexp_extract_all("file_path", F.lit(f"/{label}=([^/]+)(?=/)"))
-    value = F.replace(F.try_element_at(values, F.lit(-1)), F.lit("__HIVE_DEFAULT_PARTITION__"))
-    return F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
-
-
-def client_of_file(spark: SparkSession, landing: str) -> Column:
-    """The client of ``file_path``: its ``clientid=`` folder, or its folder below ``landing``."""
-    relative = F.substr("file_path", F.lit(len(qualified(spark, landing)) + 2))
-    return F.coalesce(path_label("clientid"), F.regexp_extract(relative, "^(.*)/", 1))
+# The partition column of loaded exports, and its two values.
+TABLE, RAW_ROOMS, FILES = "table", "raw_rooms", "files"
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -139,11 +82,11 @@ def split_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def only_records(split: DataFrame) -> DataFrame:
-    return split.where(F.col("file").isNull()).drop("file")
+    return split.where(F.col("file.status").isNull()).drop("file")
 
 
-def only_verdicts(split: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return split.where(F.col("file").isNotNull()).select(*keep, "file.*")
+def only_verdicts(split: DataFrame) -> DataFrame:
+    return split.where(F.col("file.status").isNotNull()).select("file.*")
 
 
 def read_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -156,30 +99,33 @@ def supplies_menu() -> Column:
     return (F.col("status") == ACCEPTED) & F.col("menu_column").isNotNull()
 
 
-def rejection_reason() -> Column:
-    """Why an inspected file gives no rooms; null if it is accepted."""
-    missing = F.concat(F.lit("missing columns: "), "missing_columns")
-    return F.when(F.col("status") == EMPTY, "no header").otherwise(missing).alias("reason")
+def rejections(split: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file that gives no rooms, and the ``reason``."""
+    return split.select("file.file_path", _reason()).where(F.col("reason").isNotNull())
 
 
-def rejections(verdicts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``file_path`` of each inspected file that gives no rooms, and the ``reason``."""
-    refused = verdicts.where(F.col("status") != ACCEPTED)
-    return refused.select(*keep, "file_path", rejection_reason())
+def as_tables(split: DataFrame) -> DataFrame:
+    """Records and verdicts with the ``table`` that each belongs in: ``raw_rooms`` or ``files``.
+
+    A write that is partitioned by it stores both from one read of the exports. A rejected file
+    has a ``reason``.
+    """
+    table = F.when(F.col("file").isNull(), RAW_ROOMS).otherwise(FILES)
+    return split.select("*", _reason(), table.alias(TABLE)).drop("file")
 
 
 def log_rejections(rejected: DataFrame) -> None:
     """Name the rejected files in the log; of very many, the first hundred and their number."""
-    first = rejected.orderBy("file_path").take(LOGGED_REJECTIONS)
+    first = rejected.select("file_path", "reason").orderBy("file_path").take(LOGGED_REJECTIONS)
     for file in first:
         log.warning("rejected %s: %s", file.file_path, file.reason)
     if len(first) == LOGGED_REJECTIONS:
         log.warning("rejected %d files in all", rejected.count())
 
 
-def _as_files(scan: DataFrame) -> DataFrame:
-    path = plain_path(F.col("_metadata.file_path"))
-    return scan.select(path.alias("file_path"), F.col("value").alias("content"))
+def _reason() -> Column:
+    missing = F.concat(F.lit("missing columns: "), "file.missing_columns")
+    return F.when(F.col("file.status") == EMPTY, "no header").otherwise(missing).alias("reason")
 
 
 def _position(name: Column) -> Column:

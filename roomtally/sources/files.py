@@ -3,13 +3,13 @@
 import re
 from urllib.parse import quote
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -25,6 +25,15 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in entries}
 
 
+def any_file_in(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of the things in a folder; none if it is empty or does not exist."""
+    system, location = hadoop_path(spark, folder)
+    if not system.exists(location):
+        return None
+    entries = system.listStatus(location)
+    return entries[0].getPath().toString() if len(entries) else None
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = hadoop_path(spark, path)
     return system.getContentSummary(location).getLength()
@@ -36,6 +45,27 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def listed(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of all files that Spark has listed for a scan.
+
+    ``DataFrame.inputFiles`` would fetch them into Python one by one.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    table = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    return table.select(plain_path(F.col("value")).alias("file_path"))
+
+
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a folder a path that is still free. False if it is taken or on another file system."""
+    system, origin = hadoop_path(spark, source)
+    target_system, destination = hadoop_path(spark, target)
+    if not system.getUri().equals(target_system.getUri()) or system.exists(destination):
+        return False
+    return system.mkdirs(destination.getParent()) and system.rename(origin, destination)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small bookkeeping file; empty if there is none."""
     system, location = hadoop_path(spark, path)

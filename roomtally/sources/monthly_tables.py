@@ -6,7 +6,7 @@ leaves the rest of the history alone.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.sources import files
@@ -30,6 +30,12 @@ def periods_in(rows: DataFrame) -> list[str]:
     return rows.agg(F.collect_set(PERIOD)).first()[0]
 
 
+def stored_periods(spark: SparkSession, path: str) -> list[str]:
+    """The partitions of the table at ``path``, from the names of its folders."""
+    names = (name.partition("=") for name in files.names_in(spark, path))
+    return sorted(value for column, _, value in names if column == PERIOD)
+
+
 def in_periods(periods: Collection[str]) -> Column:
     return F.col(PERIOD).isin(list(periods))
 
@@ -44,10 +50,10 @@ def replace_periods(rows: DataFrame, path: str, periods: Collection[str]) -> Non
         return
     spark = rows.sparkSession
     folders = [f"{path}/{PERIOD}={period}" for period in periods]
-    before = [files.names_in(spark, folder) for folder in folders]
+    before = [files.any_file_in(spark, folder) for folder in folders]
     writer = rows.write.options(compression="snappy", partitionOverwriteMode="dynamic")
     writer.mode("overwrite").partitionBy(PERIOD).parquet(path)
     # Spark replaces only the partitions that got rows. The others still have their old files.
-    for folder, names in zip(folders, before):
-        if names and names == files.names_in(spark, folder):
+    for folder, old_file in zip(folders, before):
+        if old_file and files.exists(spark, old_file):
             write_table(empty_table(spark, rows.drop(PERIOD).schema), folder)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomtally.concurrency import side_by_side
 from roomtally.sources import files
-from roomtally.sources.tables import empty_table, local_table, write_table
+from roomtally.sources.tables import empty_table, local_table, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,21 @@ def write_report(table: DataFrame, folder: str, report: str) -> DataFrame:
     return write_table(table, report_path(folder, report))
 
 
+def adopt_report(
+    spark: SparkSession, staged: str, columns: StructType, folder: str, report: str
+) -> None:
+    """Make the files in the scratch folder ``staged``, if it exists, one report of a run.
+
+    A new report is just moved into place. It takes a Spark job only to replace an earlier one,
+    to reach another file system, or to leave an empty table.
+    """
+    path = report_path(folder, report)
+    if files.exists(spark, staged) and files.move(spark, staged, path):
+        files.write_note(spark, f"{path}/_SUCCESS", "")
+    else:
+        write_report(read_table(spark, staged, columns), folder, report)
+
+
 def read_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
     return spark.read.parquet(files.literal(report_path(folder, report)))
 
@@ -55,8 +71,15 @@ def clear_report(spark: SparkSession, folder: str, report: str) -> None:
         write_report(empty_table(spark, earlier.schema), folder, report)
 
 
-def preview(table: DataFrame) -> DataFrame:
-    """Show ten untruncated rows of a report and return those same rows. Nothing is written."""
-    shown = table.sparkSession.createDataFrame(table.limit(PREVIEW_ROWS).toArrow(), table.schema)
-    shown.show(PREVIEW_ROWS, truncate=False)
+def preview(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Show ten untruncated rows of each report and return those same rows. Nothing is written."""
+    spark = next(iter(tables.values())).sparkSession
+
+    def first_rows(table: DataFrame) -> DataFrame:
+        return spark.createDataFrame(table.limit(PREVIEW_ROWS).toArrow(), table.schema)
+
+    shown = dict(zip(tables, side_by_side(spark, first_rows, tables.values())))
+    for name, rows in shown.items():
+        print(name)
+        rows.show(PREVIEW_ROWS, truncate=False)
     return shown

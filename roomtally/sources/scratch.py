@@ -20,6 +20,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# So few bytes cannot hold too many distinct rows, which saves counting them.
+TINY_BYTES = 256 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for shared files.
@@ -67,15 +70,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize the smaller side of a join, and mark it for broadcast if it really is small.
+    """Materialize the distinct rows to be joined in, and mark them for broadcast if they are few.
 
-    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
+    A larger table is joined by shuffle, where adaptive execution splits the hot keys.
     """
     stored, folder = _store(rows)
-    small = (
-        files.size_in_bytes(rows.sparkSession, folder) <= BROADCAST_BYTES
-        and stored.count() <= BROADCAST_ROWS
-    )
+    size = files.size_in_bytes(rows.sparkSession, folder)
+    small = size <= TINY_BYTES or (size <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS)
     return F.broadcast(stored) if small else stored
 
 

@@ -42,6 +42,12 @@ def load_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rooms(load_table(spark, data_dir, "chat_rooms"))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a small scan with costly rows over all cores. A large one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
 def with_session_timestamps(result: DataFrame) -> DataFrame:
     """A result with its wall-clock times as ordinary timestamps, which any client can read."""
     return _retyped(result, TimestampNTZType(), TimestampType())
@@ -59,14 +65,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def read_table(spark: SparkSession, path: str, columns: StructType | str) -> DataFrame:
     """The given columns of the table at ``path``; no rows if it has not been written yet."""
-    nothing = empty_table(spark, columns)
+    row = _row_type(columns)
     if not files.exists(spark, path):
-        return nothing
-    return spark.read.schema(columns).parquet(files.literal(path)).select(nothing.columns)
+        return empty_table(spark, row)
+    return spark.read.schema(row).parquet(files.literal(path)).select(row.names)
 
 
 def empty_table(spark: SparkSession, columns: StructType | str) -> DataFrame:
-    return spark.read.schema(columns).parquet()
+    """A table with the given columns and no rows."""
+    return spark.range(0).select(F.lit(None).cast(_row_type(columns)).alias("row")).select("row.*")
 
 
 def local_table(spark: SparkSession, **columns: Sequence[str]) -> DataFrame:
@@ -75,6 +82,10 @@ def local_table(spark: SparkSession, **columns: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table(arrays))
 
 
+def _row_type(columns: StructType | str) -> StructType:
+    return StructType.fromDDL(columns) if isinstance(columns, str) else columns
+
+
 def _retyped(table: DataFrame, old: DataType, new: DataType) -> DataFrame:
     names = [field.name for field in table.schema if field.dataType == old]
     return table.withColumns({name: F.col(name).cast(new) for name in names}) if names else table

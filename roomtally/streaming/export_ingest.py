@@ -7,15 +7,18 @@ from roomtally.functions import labels
 from roomtally.functions.measures import count_where, row_count
 from roomtally.schema import ROOM_DDL
 from roomtally.sources import exports
-from roomtally.sources.files import literal
+from roomtally.sources.exports import FILES, RAW_ROOMS, TABLE
+from roomtally.sources.landing import client_of_file, empty_files
 from roomtally.streaming.job import StreamJob
 
+_ORIGIN = "clientid string, file_path string"
+
 
 class ExportIngest(StreamJob):
-    """Appends the records of each file below ``landing`` to ``raw_rooms``, exactly once.
+    """Appends the records of each file below ``landing`` to the raw rooms, exactly once.
 
-    ``files`` lists every file, with a ``reason`` if it was rejected. Files must appear whole,
-    by a rename or an object upload.
+    A batch reads its files once and stores their rooms and their listing in a single write,
+    to ``loaded``. Files must appear whole, by a rename or an object upload.
     """
 
     def __init__(self, spark: SparkSession, folder: str, landing: str):
@@ -23,12 +26,12 @@ class ExportIngest(StreamJob):
         self.landing = landing
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("clientid", exports.client_of_file(self.spark, self.landing))
+        files = stream.withColumn("clientid", client_of_file(self.spark, self.landing))
+        return exports.as_tables(exports.split_files(files, keep=["clientid", "file_path"]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.append("raw_rooms", exports.read_records(batch, ["clientid", "file_path"]), batch_id)
-        listed = self.append("files", _listing(batch), batch_id)
-        exports.log_rejections(listed.where(F.col("reason").isNotNull()))
+        stored = self.append("loaded", batch, batch_id, TABLE)
+        exports.log_rejections(stored.where((F.col(TABLE) == FILES) & F.col("reason").isNotNull()))
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         self.list_empty_files()
@@ -36,14 +39,17 @@ class ExportIngest(StreamJob):
 
     def list_empty_files(self) -> None:
         """List the files of zero bytes, which no batch ever holds, as batch -1."""
-        empty = self.prepare(exports.empty_files(self.spark, literal(self.landing)))
-        self.append("files", _listing(empty), -1)
+        empty = empty_files(self.spark, self.landing)
+        if not empty.isEmpty():
+            self.apply(self.prepare(empty), -1)
 
     def rooms(self) -> DataFrame:
-        return self.read("raw_rooms", f"clientid string, file_path string, {ROOM_DDL}")
+        """The raw rooms that have been loaded so far."""
+        return self._loaded(RAW_ROOMS, f"{_ORIGIN}, {ROOM_DDL}")
 
     def files(self) -> DataFrame:
-        return self.read("files", "clientid string, file_path string, reason string")
+        """Every file that has landed so far, with a ``reason`` if it was rejected."""
+        return self._loaded(FILES, f"{_ORIGIN}, reason string")
 
     def result(self) -> DataFrame:
         """Per client, the files that were accepted and rejected and the rows that are stored."""
@@ -60,7 +66,6 @@ class ExportIngest(StreamJob):
         )
         return file_counts.join(row_counts, "clientid", "left").fillna(0)
 
-
-def _listing(files: DataFrame) -> DataFrame:
-    inspected = exports.inspect_files(files)
-    return inspected.select("clientid", "file_path", exports.rejection_reason()).hint("rebalance")
+    def _loaded(self, table: str, columns: str) -> DataFrame:
+        loaded = self.read("loaded", f"{columns}, {TABLE} string")
+        return loaded.where(F.col(TABLE) == table).drop(TABLE)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtally.sources.monthly_tables import PERIOD, in_periods, periods_in
+from roomtally.sources.monthly_tables import PERIOD, in_periods, stored_periods
 from roomtally.sources.tables import read_table, write_table
 
 
@@ -81,6 +81,6 @@ class StreamJob(ABC):
         self.append(f"logs/{name}", rows, batch_id, PERIOD)
         entries = self.read(f"logs/{name}", f"{rows.schema.toNullable().toDDL()}, batch bigint")
         new = entries.where(F.col("batch") == batch_id).drop("batch")
-        periods = periods_in(new)
+        periods = stored_periods(self.spark, self.path(f"logs/{name}/batch={batch_id}"))
         earlier = entries.where((F.col("batch") < batch_id) & in_periods(periods)).drop("batch")
         return Logged(new, earlier, periods)

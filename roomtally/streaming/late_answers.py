@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomtally.functions import labels
 from roomtally.functions.dates import seconds_between
+from roomtally.operators.chunks import HotKeys
 from roomtally.operators.sequences import with_next_event
 from roomtally.rooms import having, typed_rooms
 from roomtally.sources.monthly_tables import PERIOD, period_of, replace_periods
@@ -50,17 +51,12 @@ class LateAnswers(StreamJob):
         return stream.withColumn(PERIOD, F.explode(periods))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        logged = self.log("events", batch.distinct(), batch_id)
-        is_answer = F.col("answer").isNotNull()
-        questions = logged.so_far.where(~is_answer).select(*_ROOM, "at").distinct()
-        answers = (
-            logged.so_far.where(is_answer)
-            .groupBy(*_ROOM, "at")
-            .agg(F.min("answer").alias("answer"))
-        )
+        logged = self.log("events", batch, batch_id)
+        events, is_answer = logged.so_far, F.col("answer").isNotNull()
+        questions, answers = events.where(~is_answer).drop("answer"), events.where(is_answer)
         sent, answered = F.col("at"), F.col("next.at")
         matched = with_next_event(
-            questions, answers, _ROOM, "at", inclusive=True, chunk=sent.cast("date")
+            questions, answers, _ROOM, "at", HotKeys.of(events, "roomcode"), inclusive=True
         ).withColumn("next", F.when(answered <= sent + F.lit(ANSWER_WITHIN), F.col("next")))
         questionnaires = matched.select(
             *_ROOM,

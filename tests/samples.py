@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roomtally.rooms import typed_rooms
 from roomtally.schema import MANDATORY_COLUMNS, ROOM_COLUMNS
@@ -71,7 +72,7 @@ ODD_DURATIONS = [
     "00:00:09\n",
     "\t0:0:1",
 ]
-ODD_SCORES = ["", "NaN", "4/5", "4.0", "4.5", "10", "0", "-1", " 2 ", "+3", ".5", "5.", "1e0", "2.1"]
+ODD_SCORES = ",NaN,4/5,4.0,4.5,10,0,-1, 2 ,+3,.5,5.,1e0,2.1".split(",")
 COMMENTS = [
     "",
     " \t",
@@ -111,8 +112,8 @@ def room(**values) -> dict:
 
 def frame(spark: SparkSession, rows: Iterable[dict], table: str = "chat_rooms") -> DataFrame:
     """Rows as a table of the given kind."""
-    types = {"string": "string", "int64": "bigint", "int32": "int", "timestamp[us]": "timestamp_ntz"}
-    ddl = ", ".join(f"{field.name} {types[str(field.type)]}" for field in SCHEMAS[table])
+    types = {pa.int64(): "bigint", pa.int32(): "int", pa.timestamp("us"): "timestamp_ntz"}
+    ddl = ", ".join(f"{field.name} {types.get(field.type, 'string')}" for field in SCHEMAS[table])
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[table]), ddl)
 
 
@@ -120,6 +121,20 @@ def typed(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return typed_rooms(frame(spark, rows))
 
 
+def table_of(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """Some tuples as a table with the given columns."""
+    names = StructType.fromDDL(columns).names
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names), columns)
+
+
+def land_files(folder: Path, files: Iterable[dict]) -> None:
+    """Write the ``content`` of each export file to its ``file_path`` below a folder."""
+    for file in files:
+        path = folder / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"].encode())
+
+
 def write_rows(path: Path, rows: Iterable[dict], table: str = "chat_rooms") -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), path)
@@ -243,13 +258,13 @@ def awkward_files(seed: int) -> list[dict]:
         ("acme", plain),
         ("acme", plain),
         ("acme", csv_text(some(), shuffled, lineterminator="\r\n")),
-        ("acme", "﻿" + csv_text(some(), quoting=csv.QUOTE_ALL)),
+        ("acme", "\ufeff" + csv_text(some(), quoting=csv.QUOTE_ALL)),
         ("acme", csv_text(some(), ["Tags", "Main-Menu", *MANDATORY_COLUMNS]).rstrip("\n")),
         ("acme", csv_text(some(), [name for name in ROOM_COLUMNS if "score" not in name])),
         ("acme", ""),
         ("beta", plain),
         ("beta", csv_text([])),
-        ("beta", "﻿\r\n\n"),
+        ("beta", "\ufeff\r\n\n"),
         ("beta", "\n" + plain + "\n\r\nshort,record\n \n\"\"\n" + "x," * 25 + "long\n"),
         ("beta", "MainMenu,UserId," + csv_text([room()]).replace("\nr1", "\nfirst,u0,r1")),
         ("beta", "just,some,words\n1,2,3\n"),

@@ -9,10 +9,9 @@ import duckdb
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
+from roomtally.definitions import expand
 from roomtally.sources.scratch import SHARED_FOLDER_SETTING
 
-TABLES = ("chat_rooms", "room_updates", "export_files", "report_requests")
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -26,11 +25,14 @@ SPARK_TYPES = {
 
 def start_spark(shared_folder: Path) -> SparkSession:
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         SHARED_FOLDER_SETTING: str(shared_folder),
     }
@@ -61,13 +63,17 @@ def many_partitions(spark: SparkSession):
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
     return connection.sql(sql)
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query, which may name definitions as ``{{name}}``."""
+    return run_sql(expand(sql), data_dir).fetchall()
+
+
 def rows_of(table: DataFrame) -> list[tuple]:
     """The rows of a result in a fixed order."""
     return in_order(zip(*(column.to_pylist() for column in _wall_clock(table).toArrow().columns)))
@@ -98,6 +104,11 @@ def assert_matches_sql(table: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(table, expected.fetchall())
 
 
+def files_below(folder: Path) -> dict[str, int]:
+    """The Parquet files below a folder, with the times at which they were written."""
+    return {str(file): file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+
+
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 

@@ -1,43 +1,34 @@
 """Every query that has a SQL definition returns exactly what the definition says."""
 
-import importlib
-import inspect
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
-import roomtally
 from roomtally.definitions import definition, has_definition
+from roomtally.registry import all_queries
 from tests.support import assert_matches_sql, many_partitions
 
+QUERIES = {name: query for name, query in all_queries().items() if has_definition(name)}
 
-def defined_queries() -> list:
-    found = []
-    for package in pkgutil.walk_packages(roomtally.__path__, "roomtally."):
-        if package.name.endswith(".queries"):
-            module = importlib.import_module(package.name)
-            found += [
-                pytest.param(function, id=name)
-                for name, function in inspect.getmembers(module, inspect.isfunction)
-                if function.__module__ == module.__name__ and has_definition(name)
-            ]
-    return found
 
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one data folder. They are small, so they run side by side."""
+    folder = request.getfixturevalue(request.param)
+    own_tests = [test for test in request.session.items if test.path == request.path]
+    selected = [test.callspec.params for test in own_tests]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
 
-each_query = pytest.mark.parametrize("query", defined_queries())
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), definition(name), folder)
 
+    with many_partitions(spark) if request.param == "awkward_dir" else nullcontext():
+        pool = ThreadPoolExecutor(6)
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
-@each_query
-def test_on_supplied_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), definition(query.__name__), data_dir)
 
-
-@each_query
-def test_on_awkward_rows(spark, awkward_dir, query):
-    with many_partitions(spark):
-        assert_matches_sql(query(spark, awkward_dir), definition(query.__name__), awkward_dir)
-
-
-@each_query
-def test_without_rows(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), definition(query.__name__), empty_dir)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()

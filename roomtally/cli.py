@@ -1,54 +1,64 @@
-"""The command line: publish a client's monthly reports, or run any query by name."""
+"""The command line: publish the monthly reports, load exports as they land, or run any query."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from roomtally.jobs.reporting import monthly
-from roomtally.registry import all_queries, purpose
+from roomtally.registry import Query, all_queries, purpose
+from roomtally.sources.landing import stream_folder
+from roomtally.streaming.export_ingest import ExportIngest
+
+_READERS = {int: int, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The cluster and its settings come from ``spark-submit``."""
-    arguments = parse(argv)
-    if arguments.command == "list":
+    given = parse(argv)
+    if given.command == "list":
         for name, query in all_queries().items():
-            print(f"{name}: {purpose(query)}")
+            print(f"{name}({', '.join(_parameters(query))}): {purpose(query)}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roomtally").setLevel(logging.INFO)
-    with SparkSession.builder.appName(f"roomtally {arguments.command}").getOrCreate() as spark:
-        arguments.action(spark, arguments)
+    with SparkSession.builder.appName(f"roomtally {given.command}").getOrCreate() as spark:
+        given.action(spark, given)
 
 
 def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     """Check the arguments, before any session is started."""
     parser = argparse.ArgumentParser(prog="roomtally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name all queries and what they are for")
-
-    report = commands.add_parser("report", help="publish the monthly reports from CSV exports")
-    report.set_defaults(action=_report)
-    report.add_argument("--clientid", required=True, help="name of the client's output folder")
-    report.add_argument("--base-path", required=True, nargs="+", help="CSV files or their folders")
-    report.add_argument("--export-path", help="where to write; without it, ten rows are shown")
-    report.add_argument(
+    _report_arguments(commands.add_parser("report", help="publish the reports of CSV exports"))
+    _ingest_arguments(commands.add_parser("ingest", help="load new CSV exports, each file once"))
+    _query_arguments(commands.add_parser("query", help="run a query on stored tables"))
+    commands.add_parser("list", help="name all queries, their parameters and their purpose")
+    given = parser.parse_args(argv)
+    if given.command == "query":
+        try:
+            given.settings = _typed_settings(all_queries()[given.name], given.settings)
+        except ValueError as error:
+            parser.error(str(error))
+    return given
+
+
+def _report_arguments(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(action=_report)
+    command.add_argument("--clientid", required=True, help="name of the client's output folder")
+    command.add_argument("--base-path", required=True, nargs="+", help="CSV files or their folders")
+    command.add_argument("--export-path", help="where to write; without it, ten rows are shown")
+    command.add_argument(
         "--last-month",
         type=int,
         choices=monthly.MONTHS,
         metavar="1-12",
         help=f"the report month; by default that of {monthly.DEFAULT_LAG_DAYS} days ago",
     )
-    report.add_argument("--resume", action="store_true", help="finish a run that was stopped")
-
-    query = commands.add_parser("query", help="run a query on the tables of a data folder")
-    query.set_defaults(action=_query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see: roomtally list")
-    query.add_argument("data_dir", help="folder with chat_rooms.parquet and the other tables")
-    query.add_argument("--output", help="new folder for the result; without it, rows are shown")
-    return parser.parse_args(argv)
+    command.add_argument("--resume", action="store_true", help="finish a run that was stopped")
 
 
 def _report(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -57,9 +67,44 @@ def _report(spark: SparkSession, given: argparse.Namespace) -> None:
     )
 
 
+def _ingest_arguments(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(action=_ingest)
+    command.add_argument("landing", help="folder in which each client has a folder of CSV files")
+    command.add_argument("folder", help="where the loaded rooms and the checkpoint are kept")
+    command.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+
+
+def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
+    job = ExportIngest(spark, given.folder, given.landing)
+    job.start(stream_folder(spark, given.landing), given.every).awaitTermination()
+
+
+def _query_arguments(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(action=_query)
+    command.add_argument("name", choices=all_queries(), metavar="name", help="see: roomtally list")
+    command.add_argument("data_dir", help="folder with chat_rooms.parquet and the other tables")
+    command.add_argument("settings", nargs="*", metavar="parameter=value", help="such as month=5")
+    command.add_argument("--save", help="new folder for the result; without it, rows are shown")
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
-    result = all_queries()[given.name](spark, given.data_dir)
-    if given.output:
-        result.write.parquet(given.output)
+    result = all_queries()[given.name](spark, given.data_dir, **given.settings)
+    if given.save:
+        result.write.parquet(given.save)
     else:
         result.show(truncate=False)
+
+
+def _parameters(query: Query) -> dict[str, inspect.Parameter]:
+    """What a query takes besides the session and the data folder."""
+    return dict(list(inspect.signature(query).parameters.items())[2:])
+
+
+def _typed_settings(query: Query, settings: Sequence[str]) -> dict[str, object]:
+    parameters, typed = _parameters(query), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in parameters:
+            raise ValueError(f"{query.__name__} has no parameter {name!r}")
+        typed[name] = _READERS.get(parameters[name].annotation, str)(text)
+    return typed

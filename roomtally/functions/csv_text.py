@@ -8,10 +8,12 @@ records. A quoted field may hold commas, line breaks and doubled quotes; a backs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All repetition is possessive, so matching takes linear time and no stack on long values.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-# No record begins at a byte-order mark or on an empty line.
-_RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# Groups repeat possessively, so matching takes linear time and no stack on long values.
+_QUOTED = r'(?:"[^"]*")++'
+_FIELD = rf"((?:{_QUOTED})?+[^,]*),"
+# A quote opens a quoted value only at the start of a field. No record is empty or begins at the
+# file's byte-order mark.
+_RECORD = rf'(?!\A\ufeff)(?:[^"\r\n]+|(?<![^,\n\ufeff]){_QUOTED}|"|\r(?!\n))++'
 
 
 def records(content: Column) -> Column:
@@ -26,11 +28,11 @@ def first_record(content: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The fields of a record, still quoted."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def value(field: Column) -> Column:
     """The text of a field without its quoting; null if it is empty."""
     unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), unquoted).otherwise(field))
+    return F.when(field.startswith('"'), F.when(field != '""', unquoted)).when(field != "", field)

@@ -29,10 +29,8 @@ def parse_time(text: Column) -> Column:
 
 def parse_duration(text: Column) -> Column:
     """The seconds in an ``HH:MM:SS`` duration, whose hours may exceed 23."""
-    hours, minutes, seconds = (
-        F.split_part(text, F.lit(":"), F.lit(field)).try_cast("int").cast("bigint")
-        for field in (1, 2, 3)
-    )
+    fields = (F.substring_index(F.substring_index(text, ":", n), ":", -1) for n in (1, 2, 3))
+    hours, minutes, seconds = (field.try_cast("int").cast("bigint") for field in fields)
     return F.when(text.rlike(_DURATION), hours * 3600 + minutes * 60 + seconds)
 
 

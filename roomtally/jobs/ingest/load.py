@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.concurrency import side_by_side
+from roomtally.functions.evaluation import once
 from roomtally.plans.quality.faults import with_faults
-from roomtally.rooms import parsed_once, typed_rooms
+from roomtally.rooms import typed_rooms
 from roomtally.sources import exports, landing
 from roomtally.sources.tables import write_table
 
@@ -70,7 +71,7 @@ def quarantine(raw: DataFrame, folder: str) -> DataFrame:
 
     Rows stay whole and unchanged. Those in quarantine also name their ``faults``.
     """
-    judged = parsed_once(with_faults(raw), "faults")
+    judged = with_faults(raw).withColumn("faults", once("faults"))
     parts = {
         "clean": judged.where(F.col("faults") == "").drop("faults"),
         "quarantine": judged.where(F.col("faults") != ""),

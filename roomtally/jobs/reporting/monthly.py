@@ -33,6 +33,10 @@ DEFAULT_LAG_DAYS = 30
 Tables = dict[str, DataFrame]
 
 
+class NoInputError(ValueError):
+    """None of the files of a run can be read as an export."""
+
+
 def run_from_exports(
     spark: SparkSession,
     client: str,
@@ -40,11 +44,13 @@ def run_from_exports(
     export_path: str | None,
     month: int | None = None,
     resume: bool = False,
+    allow_empty: bool = False,
 ) -> Tables:
     """Read the CSV exports below ``base_path`` and publish their reports.
 
     Files without a mandatory column are left out, logged, and listed in ``rejected_files`` in
-    the folder of the run. The other arguments are those of ``run_from_rooms``.
+    the folder of the run. If no file is left, the run fails and spares the earlier reports,
+    unless ``allow_empty`` is set. The other arguments are those of ``run_from_rooms``.
     """
     with _logged(client):
         month = report_month(month)
@@ -55,8 +61,11 @@ def run_from_exports(
             if folder:
                 rejected = write_table(rejected.hint("rebalance"), f"{folder}/rejected_files")
             exports.log_rejections(rejected)
+            found = rows.agg(*exports.input_summary()).first()
+            if not (found.accepted_files or allow_empty):
+                raise NoInputError(f"no acceptable export lies below {base_path}")
             rooms = exports.only_records(rows)
-            if exports.only_verdicts(rows).where(exports.supplies_menu()).isEmpty():
+            if not found.has_menu:
                 rooms = rooms.drop(schema.MENU_COLUMN)
             return publish(build_reports(rooms, month), folder, resume)
 

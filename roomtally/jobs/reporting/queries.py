@@ -27,7 +27,9 @@ def monthly_report_run(
     landing = scratch_folder(spark)
     restore_files(load_table(spark, data_dir, "export_files"), landing)
     export_path = export_path or new_folder(spark, "reports")
-    tables = monthly.run_from_exports(spark, DEFAULT_CLIENT, landing, export_path, month)
+    tables = monthly.run_from_exports(
+        spark, DEFAULT_CLIENT, landing, export_path, month, allow_empty=True
+    )
     return report_cells(tables)
 
 

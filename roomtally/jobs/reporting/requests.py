@@ -36,7 +36,8 @@ def run_requests(requests: DataFrame, files: DataFrame, output_root: str) -> Dat
     )
     split = exports.split_files(wanted, keep=["source"])
     with staged(report_input(typed_rooms(split), keep=["source", "file"])) as rows:
-        outcomes = materialize(_decide(checked, _inputs(rows)))
+        inputs = rows.groupBy("source").agg(*exports.input_summary())
+        outcomes = materialize(_decide(checked, inputs))
         runs = {}
         for due in outcomes.where(F.col("status").isin("written", "preview")).collect():
             folder = due.run_folder and f"{output_root}/{safe_relative(due.run_folder)}"
@@ -57,7 +58,7 @@ def run_requests(requests: DataFrame, files: DataFrame, output_root: str) -> Dat
 
 
 def check_arguments(requests: DataFrame) -> DataFrame:
-    """Add ``report_month`` and ``valid``, and drop trailing slashes. ``source`` is the base path."""
+    """Add ``report_month``, ``valid`` and the base path as ``source``; drop trailing slashes."""
     default_month = F.month(F.date_sub(F.col("requested_at").cast("date"), DEFAULT_LAG_DAYS))
     valid = (
         (F.col("clientid") != "")
@@ -81,23 +82,10 @@ def _ancestors(path: Column) -> Column:
     return F.transform(folders, lambda _, depth: F.array_join(F.slice(parts, 1, depth + 1), "/"))
 
 
-def _inputs(rows: DataFrame) -> DataFrame:
-    """``input_rows`` and ``has_menu`` of each source that has an accepted file."""
-    return (
-        rows.select("source", "file.*")
-        .where(F.col("status").isNull() | (F.col("status") == exports.ACCEPTED))
-        .groupBy("source")
-        .agg(
-            F.count_if(F.col("status").isNull()).alias("input_rows"),
-            F.bool_or(exports.supplies_menu()).alias("has_menu"),
-        )
-    )
-
-
 def _decide(checked: DataFrame, inputs: DataFrame) -> DataFrame:
     early_end = (
         F.when(~F.col("valid"), "rejected")
-        .when(F.col("input_rows").isNull(), "no_input")
+        .when(F.zeroifnull("accepted_files") == 0, "no_input")
         .when(F.col("export_path") == "", "preview")
     )
     folder = F.concat_ws("/", "export_path", "clientid", "report_month")

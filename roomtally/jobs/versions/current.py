@@ -16,7 +16,7 @@ from roomtally.schema import STORED_COLUMNS, STORED_DDL
 from roomtally.sources import monthly_tables
 from roomtally.sources.monthly_tables import PERIOD
 from roomtally.sources.scratch import materialize
-from roomtally.sources.tables import read_table, write_table
+from roomtally.sources.tables import read_table
 
 INSERTED, UPDATED, STALE, UNTOUCHED = "inserted", "updated", "stale", "untouched"
 
@@ -79,7 +79,7 @@ class CurrentRooms:
     def rebuild(self, raw: DataFrame) -> None:
         """Replace the table with the latest version of each raw room."""
         latest = latest_versions(raw).select(*STORED_COLUMNS, _end_period().alias(PERIOD))
-        write_table(latest, self.path, partition_by=[PERIOD])
+        monthly_tables.replace_all(latest, self.path)
 
     def read(self, periods: list[str] | None = None) -> DataFrame:
         """The rooms and their ``period``; all of them, or those of some periods."""

@@ -12,7 +12,7 @@ from roomtally.rooms import chats, typed_rooms
 from roomtally.sources import monthly_tables
 from roomtally.sources.monthly_tables import PERIOD
 from roomtally.sources.scratch import lookup_table, materialize
-from roomtally.sources.tables import read_table, write_table
+from roomtally.sources.tables import read_table
 
 _MEASURES = ("chats", "users", "bot")
 _COLUMNS = f"clientid string, month date, chats bigint, users bigint, bot bigint, {PERIOD} string"
@@ -28,7 +28,7 @@ class MonthlyFigures:
 
     def rebuild(self) -> None:
         """Compute all figures from the current rooms."""
-        write_table(_figures(self.rooms.read()), self.path, partition_by=[PERIOD])
+        monthly_tables.replace_all(_figures(self.rooms.read()), self.path)
 
     def read(self) -> DataFrame:
         return read_table(self.rooms.spark, self.path, _COLUMNS)

@@ -8,6 +8,7 @@ with the length of its chains, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtally.operators.groups import join_totals
 from roomtally.sources.scratch import materialize
 
 
@@ -31,7 +32,7 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the higher neighbours of every node to its lowest neighbour instead."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").select(
+    return join_totals(links, lowest, ["low"], "left").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
 
@@ -40,7 +41,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        links.join(_lowest_neighbours(links), "high")
+        join_totals(links, _lowest_neighbours(links), ["high"])
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

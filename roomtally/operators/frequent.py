@@ -30,6 +30,8 @@ def frequent_values(rows: DataFrame, column: str, one_in: int) -> DataFrame:
             row_count().alias("rows"),
             F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
         )
+        # Without a key, a task that gets no sketch would fail to hand on its empty one.
+        .groupBy(F.lit(True))
         .agg(F.sum("rows").alias("total_rows"), F.expr(candidates).alias("candidates"))
         .select(F.inline("candidates").alias(column, "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= 0.75 * F.col("total_rows") / one_in)

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.operators.groups import by_group_size
+from roomtally.operators.groups import by_group_size, join_totals
 from roomtally.sources.scratch import materialize
 
 MAX_LOCAL_EDGES = 500_000
@@ -98,11 +98,9 @@ def _describe_by_joins(edges: DataFrame) -> DataFrame:
     sizes = members.groupBy("graph", "component").agg(F.count("*").cast("int").alias("size"))
     loops = targets.where(F.col("source") == F.col("node"))
     on_cycle = (F.col("size") > 1) | F.col("source").isNotNull()
-    return (
-        depths.join(members, node)
-        .join(loops, node, "left")
-        .join(sizes, ["graph", "component"])
-        .select(*node, "depth", "component", "size", on_cycle.alias("on_cycle"))
+    described = depths.join(members, node).join(loops, node, "left")
+    return join_totals(described, sizes, ["graph", "component"]).select(
+        *node, "depth", "component", "size", on_cycle.alias("on_cycle")
     )
 
 

@@ -1,4 +1,4 @@
-"""Telling groups that fit into one task from those that do not."""
+"""Groups of very different sizes: most fit into one task, but some do not."""
 
 from collections.abc import Callable, Sequence
 
@@ -10,6 +10,18 @@ from roomtally.sources.scratch import lookup_table, materialize
 Method = Callable[[DataFrame], DataFrame]
 
 
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Give rows the ``totals`` that were aggregated by their ``keys``, even in a hot group.
+
+    A plain join would keep the partitioning of the aggregate, and then adaptive execution may
+    not split a skewed partition. Shuffled anew, the totals also get their true size checked,
+    and are broadcast if it is small.
+    """
+    return rows.join(totals.hint("rebalance"), list(keys), how)
+
+
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], size: Column, limit: int, small: Method, large: Method
 ) -> DataFrame:

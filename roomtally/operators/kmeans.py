@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.concurrency import side_by_side
@@ -17,8 +17,9 @@ def with_clusters(points: DataFrame, count: int, starts: int = 6) -> DataFrame:
     """
     # The starts draw from the rows by position, so a fixed order makes them repeatable.
     points = materialize(points.sortWithinPartitions("features"))
-    if points.isEmpty():
-        return points.withColumn("cluster", F.lit(0))
+    different = [point.features for point in points.select("features").distinct().take(count + 1)]
+    if len(different) <= count:
+        return points.withColumn("cluster", _place_among(sorted(different)))
     points = points.withColumn("features", array_to_vector(F.col("features")))
 
     def fit(seed: int) -> KMeansModel:
@@ -27,3 +28,11 @@ def with_clusters(points: DataFrame, count: int, starts: int = 6) -> DataFrame:
 
     models = side_by_side(points.sparkSession, fit, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+
+
+def _place_among(all_features: list[list[float]]) -> Column:
+    """A cluster for each point. Spark's k-means can fail where there are this few."""
+    cluster = F.lit(0)
+    for place, features in enumerate(all_features):
+        cluster = F.when(F.col("features") == F.lit(features), place).otherwise(cluster)
+    return cluster

@@ -17,7 +17,7 @@ from roomtally.sources.scratch import lookup_table, materialize
 def cluster_sets(
     rows: DataFrame, keys: Sequence[str], items: str, weight: str, count: int, refinements: int = 2
 ) -> DataFrame:
-    """Add each row's ``cluster``, one of ``count`` in its group, and its ``distance`` to the centre.
+    """Add each row's ``cluster``, one of ``count`` per group, and its ``distance`` to the centre.
 
     ``items`` is an array without repeats or nulls. Keys are not null. The first centre is the
     heaviest row, and each further one the row that is served worst so far. Each refinement then

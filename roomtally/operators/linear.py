@@ -19,6 +19,9 @@ MAX_DIRECT_UNKNOWNS = 4000
 # Iteration ends when no equation, divided by its diagonal, is off by more than this.
 TOLERANCE = 1e-13
 
+# A system that takes more passes than this fails the job instead of running for ever.
+MAX_PASSES = 10_000
+
 
 def solve(terms: DataFrame, max_direct_unknowns: int = MAX_DIRECT_UNKNOWNS) -> DataFrame:
     """Solve ``A x = b`` for every ``system``, with one or more right-hand sides.
@@ -65,7 +68,7 @@ def _solve_iteratively(terms: DataFrame) -> DataFrame:
         .withColumn("residual", F.col("residual") / F.col("diagonal"))
         .withColumns(dict.fromkeys(("value", "direction", "direction_image"), F.lit(0.0)))
     )
-    while True:
+    for _ in range(MAX_PASSES):
         residuals = state.select(*problem, F.col("unknown").alias("other"), "residual")
         products = (
             matrix.join(residuals, ["system", "other"])
@@ -80,6 +83,8 @@ def _solve_iteratively(terms: DataFrame) -> DataFrame:
         if state.where(F.abs("residual") > TOLERANCE).isEmpty():
             break
         state = _step(state, problem)
+    else:
+        raise ArithmeticError(f"the equations are not solved after {MAX_PASSES} passes")
 
     sides = F.sort_array(F.collect_list(F.struct("side", "value")))
     return state.groupBy("system", "unknown").agg(sides["value"].alias("solution"))

@@ -92,7 +92,7 @@ def _subject_terms(comments: DataFrame) -> DataFrame:
         .where(F.col("chats") >= max(MIN_TERM_CHATS, MIN_TERM_SHARE * total))
     )
     telling = common.where(F.col("information") >= MIN_INFORMATION)
-    return (common if telling.isEmpty() else telling).select("term")
+    return lookup_table((common if telling.isEmpty() else telling).select("term"))
 
 
 def _topics(mentions: DataFrame, count: int) -> DataFrame:

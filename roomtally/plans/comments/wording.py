@@ -24,7 +24,7 @@ def counted_comments(rooms: DataFrame, keys: Sequence[str], *aggregates: Column)
 
 
 def bot_comment_groups(rooms: DataFrame) -> DataFrame:
-    """The bot's comments per client and month, merged where only case, spacing or numbers differ."""
+    """The bot's comments per client and month, merged across case, spacing and numbers."""
     comments = counted_comments(chats(rooms.where(labels.closed_by_bot())), ["clientid", "month"])
     template = text.template(F.col("folded")).alias("template")
     return comments.groupBy("clientid", "month", template).agg(

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions import labels
+from roomtally.functions.evaluation import once
 from roomtally.functions.flows import flow_path, flow_steps
 from roomtally.functions.measures import count_where, row_count, sum_where, sums
 from roomtally.operators.patterns import frequent_subsequences
 from roomtally.operators.ranking import top_per_group
-from roomtally.rooms import parsed_once
 from roomtally.sources.scratch import materialize
 
 
@@ -29,8 +29,7 @@ def counted_flows(rooms: DataFrame, by: str = "recipeid") -> DataFrame:
             count_where(labels.closed_by_bot()).alias("bot_chats"),
             count_where(labels.closed_by_human()).alias("agent_chats"),
         )
-        .withColumn("steps", flow_steps(F.col("recipeflow")))
-        .transform(parsed_once, "steps")
+        .withColumn("steps", once(flow_steps(F.col("recipeflow"))))
         .where(F.size("steps") > 0)
         .drop("recipeflow")
     )

@@ -1,8 +1,8 @@
 """A forecast of each client's daily chats: a recent level times a weekday profile.
 
-The profile comes from the client's whole history. The level is an exponentially weighted mean,
-taken twice: the second time, days far above the first fit are cut down, so that one outage or
-campaign does not raise the weeks that follow.
+The profile comes from the client's whole history, and the level is an exponentially weighted
+mean. Both are fitted again a few times with the days far above the last fit cut down, so that
+one outage or campaign raises neither its weekday nor the weeks that follow.
 """
 
 from datetime import date, timedelta
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roomtally.plans.volume.days import daily_chats
 
 HALF_LIFE_DAYS = 14
+REFITS = 4
 
 # Each weekday starts with this many imagined chats, which flattens a small client's profile.
 PROFILE_PRIOR = 10
@@ -29,29 +30,34 @@ def daily_forecast(rooms: DataFrame, first_day: date, days: int = 28) -> DataFra
     """
     day, count = F.col("day"), F.col("chats")
     known = day < first_day
-    client, weekday = Window.partitionBy("clientid"), Window.partitionBy("clientid", F.weekday(day))
     weight = F.when(known, F.pow(0.5, F.datediff(F.lit(first_day), day) / HALF_LIFE_DAYS))
+    calendar = _with_quiet_days(daily_chats(rooms), first_day, first_day + timedelta(days=days - 1))
 
-    def fitted(values: Column) -> Column:
-        level = F.sum(weight * values).over(client) / F.sum(weight * F.col("profile")).over(client)
-        return level * F.col("profile")
+    fitted = _with_fit(calendar.withColumn("weight", weight), F.when(known, count))
+    ceiling = 1.5 * F.col("fit") + 3 * F.sqrt("fit") + 1
+    for _ in range(REFITS):
+        fitted = _with_fit(fitted, F.when(known, F.least(count, ceiling)))
 
-    ceiling = 1.5 * F.col("first_fit") + 3 * F.sqrt("first_fit") + 1
     last_week = known & (day >= first_day - timedelta(days=7))
-    return (
-        _with_quiet_days(daily_chats(rooms), first_day, first_day + timedelta(days=days - 1))
-        .withColumn("profile", F.sum(F.when(known, count).otherwise(0)).over(weekday))
-        .withColumn("profile", F.col("profile") + PROFILE_PRIOR)
-        .withColumn("first_fit", fitted(count))
-        .select(
-            "clientid",
-            "day",
-            count.alias("actual_chats"),
-            F.sum(F.when(last_week, count).otherwise(0)).over(weekday).alias("naive_chats"),
-            fitted(F.least(count, ceiling)).alias("forecast_chats"),
-        )
-        .where(~known)
-    )
+    return fitted.select(
+        "clientid",
+        "day",
+        count.alias("actual_chats"),
+        _weekday_sum(F.when(last_week, count)).alias("naive_chats"),
+        F.col("fit").alias("forecast_chats"),
+    ).where(~known)
+
+
+def _with_fit(days: DataFrame, observed: Column) -> DataFrame:
+    """Add every day's ``fit`` to the ``observed`` chats, which are null where not yet known."""
+    client, weight, profile = Window.partitionBy("clientid"), F.col("weight"), F.col("profile")
+    level = F.sum(weight * observed).over(client) / F.sum(weight * profile).over(client)
+    profiled = days.withColumn("profile", _weekday_sum(observed) + PROFILE_PRIOR)
+    return profiled.withColumn("fit", level * profile)
+
+
+def _weekday_sum(chats: Column) -> Column:
+    return F.zeroifnull(F.sum(chats).over(Window.partitionBy("clientid", F.weekday("day"))))
 
 
 def _with_quiet_days(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions import labels
+from roomtally.functions.evaluation import once
 from roomtally.functions.flows import flow_steps
 from roomtally.functions.measures import row_count
-from roomtally.rooms import chats, parsed_once
+from roomtally.rooms import chats
 from roomtally.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -46,10 +47,12 @@ class Risk:
 
         It is returned as saved, without the training summary that would go to every task.
         """
-        known = parsed_once(self._examples(rooms).where(F.col("day") < before), "outcome")
         counted = (
-            known.where(F.col("outcome").isNotNull())
-            .groupBy("tokens", F.col("outcome").cast("double").alias("label"))
+            self.population(rooms)
+            .where(F.col("day") < before)
+            .withColumn("outcome", once(self.outcome()))
+            .where(F.col("outcome").isNotNull())
+            .groupBy(self._tokens().alias("tokens"), F.col("outcome").cast("double").alias("label"))
             .agg(row_count().alias("weight"))
         )
         # One featureless example of each outcome keeps the chances finite, even without data.
@@ -66,19 +69,18 @@ class Risk:
 
     def predict(self, model: PipelineModel, rooms: DataFrame, since: date) -> DataFrame:
         """Each chat that ended on or after a day, with its outcome if known, and its chance."""
-        return model.transform(self._examples(rooms).where(F.col("day") >= since)).select(
+        later = self.population(rooms).where(F.col("day") >= since)
+        return model.transform(later.withColumn("tokens", self._tokens())).select(
             "roomcode",
             "clientid",
             "ended_at",
-            F.col("outcome").alias(self.outcome_name),
+            self.outcome().alias(self.outcome_name),
             vector_to_array(F.col("probability"))[1].alias(self.chance_name),
         )
 
-    def _examples(self, rooms: DataFrame) -> DataFrame:
-        tokens = [F.concat_ws("=", F.lit(name), value) for name, value in self.features().items()]
-        return self.population(rooms).withColumns(
-            {"tokens": F.array(tokens), "outcome": self.outcome()}
-        )
+    def _tokens(self) -> Column:
+        features = self.features().items()
+        return F.array([F.concat_ws("=", F.lit(name), value) for name, value in features])
 
 
 def _known_at_menu() -> dict[str, Column]:

@@ -7,6 +7,7 @@ from roomtally import schema
 from roomtally.functions import csv_text
 from roomtally.functions.measures import count_where, row_count
 from roomtally.functions.parsing import parse_time
+from roomtally.operators.groups import join_totals
 from roomtally.sources import exports
 from roomtally.sources.scratch import materialize
 
@@ -41,7 +42,7 @@ def check_files(files: DataFrame) -> DataFrame:
     )
     same_upload = ["clientid", "digest"]
     originals = checked.groupBy(same_upload).agg(F.min("file_id").alias("original"))
-    return checked.join(originals, same_upload).select(
+    return join_totals(checked, originals, same_upload).select(
         *described, *counts, F.nullif("original", "file_id").alias("copy_of")
     )
 

@@ -7,6 +7,7 @@ from roomtally import schema
 from roomtally.functions.labels import has_roomcode
 from roomtally.functions.measures import row_count
 from roomtally.operators.components import connected_components
+from roomtally.operators.groups import join_totals
 
 
 def linked_ids(raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -27,11 +28,11 @@ def linked_ids(raw: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.min("userid").alias("lowest"), row_count().alias("ids"))
         .where(F.col("ids") > 1)
     )
-    links = in_rooms.join(shared_rooms, "roomcode").select("userid", "lowest")
+    links = join_totals(in_rooms, shared_rooms, ["roomcode"]).select("userid", "lowest")
     people = connected_components(links).toDF("userid", "person_id")
 
     sizes = people.groupBy("person_id").agg((row_count() + 1).alias("linked_ids"))
-    linked = people.join(sizes, "person_id").unionByName(
+    linked = join_totals(people, sizes, ["person_id"]).unionByName(
         sizes.withColumn("userid", F.col("person_id"))
     )
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roomtally import schema
 from roomtally.functions import labels
 from roomtally.functions.dates import month_of, months_up_to
+from roomtally.functions.evaluation import once
 from roomtally.functions.flows import last_step
 from roomtally.functions.parsing import PARSERS
 
@@ -55,21 +56,12 @@ def _typed_columns() -> dict[str, Column]:
     }
 
 
-def parsed_once(rooms: DataFrame, column: str) -> DataFrame:
-    """The same rows, but with filters on a typed column staying above its parser.
-
-    Spark would push such a filter below the parser, which then runs twice for each row. It
-    does not push one through ``explode``.
-    """
-    return rooms.withColumn(column, F.explode(F.array(column)))
-
-
 def having(rooms: DataFrame, *columns: str) -> DataFrame:
     """The rows in which all the given typed columns are not null."""
     for column in columns:
         if _TEXT_COLUMNS[column] in rooms.columns:
             rooms = rooms.where(F.col(_TEXT_COLUMNS[column]).isNotNull())
-        rooms = parsed_once(rooms, column).where(F.col(column).isNotNull())
+        rooms = rooms.withColumn(column, once(column)).where(F.col(column).isNotNull())
     return rooms
 
 
@@ -80,7 +72,7 @@ def in_month_numbers(rooms: DataFrame, numbers: Sequence[int]) -> DataFrame:
 
 
 def in_period(rooms: DataFrame, last_month: date, months: int, time: str = "ended_at") -> DataFrame:
-    """The rooms whose typed ``time`` lies in the ``months`` calendar months up to ``last_month``."""
+    """The rooms whose ``time`` lies in the ``months`` calendar months up to ``last_month``."""
     period = months_up_to(last_month, months)
     candidates = _month_written_as(rooms, time, [f"{day.month:02}-{day.year:04}" for day in period])
     return candidates.where(month_of(F.col(time)).isin(period))
@@ -118,4 +110,4 @@ def _month_written_as(rooms: DataFrame, time: str, texts: Sequence[str]) -> Data
     if _TEXT_COLUMNS[time] not in rooms.columns:
         return rooms
     after_day = F.substring(_TEXT_COLUMNS[time], len("dd-") + 1, len(texts[0]))
-    return parsed_once(rooms.where(after_day.isin(*texts)), time)
+    return rooms.where(after_day.isin(*texts)).withColumn(time, once(time))

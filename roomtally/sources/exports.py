@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.functions import csv_text
+from roomtally.functions.evaluation import once
+from roomtally.functions.measures import count_where
 
 log = logging.getLogger(__name__)
 
@@ -56,8 +58,7 @@ def split_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The records of all accepted files, and one more row per file, from a single read.
 
     A record has the room columns, bound by header name. The row of a file has its verdict in
-    the struct ``file`` instead. ``only_records`` and ``only_verdicts`` tell them apart. Both
-    kinds have the file's columns named in ``keep``.
+    the struct ``file`` instead. Both kinds have the file's columns named in ``keep``.
     """
     accepted = F.col("status") == ACCEPTED
     verdict = F.struct("file_path", "status", "missing_columns", "menu_column")
@@ -72,21 +73,23 @@ def split_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .select("*", F.posexplode_outer(csv_text.records(F.col("content"))).alias("line", "record"))
     )
     is_record = F.coalesce(F.col("line") > 0, F.lit(False))
-    values = [
-        csv_text.value(F.get("fields", F.col("positions")[index])).alias(name)
-        for index, name in enumerate(schema.ROOM_COLUMNS)
-    ]
-    return lines.withColumn("fields", F.when(is_record, csv_text.fields(F.col("record")))).select(
-        *keep, F.when(~is_record, F.col("file")).alias("file"), *values
+    fields = once(F.when(is_record, csv_text.fields(F.col("record"))))
+    # An expression for each column would make the generated code too long for the JIT compiler.
+    values = F.transform("positions", lambda position: csv_text.value(F.get("fields", position)))
+    return (
+        lines.withColumn("fields", fields)
+        .withColumn("values", values)
+        .select(
+            *keep,
+            F.when(~is_record, F.col("file")).alias("file"),
+            *(F.get("values", index).alias(name) for index, name in enumerate(schema.ROOM_COLUMNS)),
+        )
     )
 
 
 def only_records(split: DataFrame) -> DataFrame:
-    return split.where(F.col("file.status").isNull()).drop("file")
-
-
-def only_verdicts(split: DataFrame) -> DataFrame:
-    return split.where(F.col("file.status").isNotNull()).select("file.*")
+    """The rooms, without the rows of the files."""
+    return split.where(_is_record()).drop("file")
 
 
 def read_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -94,9 +97,14 @@ def read_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return only_records(split_files(files, keep))
 
 
-def supplies_menu() -> Column:
-    """Whether an inspected file is accepted and has a menu column."""
-    return (F.col("status") == ACCEPTED) & F.col("menu_column").isNotNull()
+def input_summary() -> list[Column]:
+    """Aggregates of split files: ``accepted_files``, their ``input_rows``, and ``has_menu``."""
+    accepted = F.col("file.status") == ACCEPTED
+    return [
+        count_where(accepted).alias("accepted_files"),
+        count_where(_is_record()).alias("input_rows"),
+        (count_where(accepted & F.col("file.menu_column").isNotNull()) > 0).alias("has_menu"),
+    ]
 
 
 def rejections(split: DataFrame) -> DataFrame:
@@ -110,7 +118,7 @@ def as_tables(split: DataFrame) -> DataFrame:
     A write that is partitioned by it stores both from one read of the exports. A rejected file
     has a ``reason``.
     """
-    table = F.when(F.col("file").isNull(), RAW_ROOMS).otherwise(FILES)
+    table = F.when(_is_record(), RAW_ROOMS).otherwise(FILES)
     return split.select("*", _reason(), table.alias(TABLE)).drop("file")
 
 
@@ -123,6 +131,10 @@ def log_rejections(rejected: DataFrame) -> None:
         log.warning("rejected %d files in all", rejected.count())
 
 
+def _is_record() -> Column:
+    return F.col("file.status").isNull()
+
+
 def _reason() -> Column:
     missing = F.concat(F.lit("missing columns: "), "file.missing_columns")
     return F.when(F.col("file.status") == EMPTY, "no header").otherwise(missing).alias("reason")

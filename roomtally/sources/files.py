@@ -1,6 +1,7 @@
 """The few direct file operations that the jobs need, on any file system Spark can reach."""
 
 import re
+from functools import lru_cache
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that system takes it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    root = re.match(r"(?:[\w+.-]+:(?://[^/]*)?)?", path)[0]
+    return _file_system(spark, f"{root}/"), _as_hadoop_path(spark, path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -112,3 +113,13 @@ def plain_path(uri: Column) -> Column:
     """A file's URI from a scan or a listing as an ordinary path, without percent-encoding."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(decoded, "^([^:/]+):///", "$1:/")
+
+
+@lru_cache
+def _file_system(spark: SparkSession, root: str):
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return _as_hadoop_path(spark, root).getFileSystem(settings)
+
+
+def _as_hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -4,27 +4,35 @@ Exports are many, small and differently laid out, so one scan reads each of them
 that are too large for that go through Spark's CSV reader, in one scan for each layout.
 """
 
+import csv
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally import schema
-from roomtally.concurrency import side_by_side
 from roomtally.rooms import MissingColumnsError, bind_columns
 from roomtally.sources import exports, files
 from roomtally.sources.tables import file_stream, local_table, on_all_cores
 
 Paths = str | list[str]
-Header = tuple[str, ...]
 
-# The largest file that a task holds in memory.
-MAX_WHOLE_BYTES = 64 * 1024 * 1024
+# The most text that a task holds in memory, and how much of it a compressed byte may stand for.
+MAX_WHOLE_BYTES = 32 * 1024 * 1024
+COMPRESSION_RATIO = 10
 
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 _WHOLE_FILES = {"format": "text", "wholetext": True, "recursiveFileLookup": True}
-_DIALECT = {"multiLine": True, "escape": '"'}
+
+# Whole lines as text, from files that are never divided among tasks.
+_UNSPLIT_LINES = {"multiLine": True, "sep": "\x1f", "quote": ""}
+
+# Left to detect CRLF line ends itself, the CSV reader would also change those inside values.
+_DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n"}
 
 
 def read_folder(
@@ -38,31 +46,38 @@ def read_folder(
     Rows are laid out as by ``exports.split_files``. Each has its ``file_path``, and the
     ``labels`` that are computed from it.
     """
-    size = F.col("_metadata.file_size")
+    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), COMPRESSION_RATIO).otherwise(1)
+    is_large = F.col("_metadata.file_size") * growth > max_whole_bytes
     listing = _listing(spark, paths)
-    layouts = _by_header(listing.where(size > max_whole_bytes))
-    whole = _as_files(spark.read.load(paths, **_WHOLE_FILES).where(size <= max_whole_bytes))
-    judged = whole.unionByName(_unscanned(listing)).unionByName(_headers_only(spark, layouts))
+    headers = _headers(listing.where(is_large))
+    # A large file is judged like all others, with its header standing in for its content.
+    judged = (
+        _as_files(spark.read.load(paths, **_WHOLE_FILES).where(~is_large))
+        .unionByName(_unscanned(listing))
+        .unionByName(local_table(spark, file_path=[*headers], content=[*headers.values()]))
+    )
 
     labels = {"file_path": F.col("file_path"), **(labels or {})}
     split = exports.split_files(judged.withColumns(labels), keep=list(labels))
-    for header, large_files in layouts.items():
-        # The verdict on the header already says why such files give no rooms.
-        with suppress(MissingColumnsError):
-            records = _streamed_records(spark, header, large_files).withColumns(labels)
-            split = split.unionByName(records, allowMissingColumns=True)
+    for records in _streamed_layouts(spark, headers):
+        split = split.unionByName(records.withColumns(labels), allowMissingColumns=True)
     return split
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``file_path`` and ``content`` of the files that land in a folder, but for the empty ones."""
-    reader = file_stream(spark, files_per_batch)
-    return _as_files(reader.load(files.literal(folder), **_WHOLE_FILES))
+    """``file_path``, ``modified_at`` and ``content`` of the files that land in a folder.
+
+    Every file is read whole, and those of zero bytes do not appear.
+    """
+    scan = file_stream(spark, files_per_batch).load(files.literal(folder), **_WHOLE_FILES)
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return _as_files(scan, modified.alias("modified_at"))
 
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``content`` of the files of zero bytes."""
-    return _unscanned(_listing(spark, files.literal(folder)))
+    """The files of zero bytes, which ``stream_folder`` misses."""
+    empty = _unscanned(_listing(spark, files.literal(folder)))
+    return empty.withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
 
 
 def restore_files(archive: DataFrame, folder: str, labels: Sequence[str] = ()) -> None:
@@ -91,8 +106,8 @@ def _file_path() -> Column:
     return files.plain_path(F.col("_metadata.file_path")).alias("file_path")
 
 
-def _as_files(scan: DataFrame) -> DataFrame:
-    return scan.select(_file_path(), F.col("value").alias("content"))
+def _as_files(scan: DataFrame, *details: Column) -> DataFrame:
+    return scan.select(_file_path(), *details, F.col("value").alias("content"))
 
 
 def _listing(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -106,34 +121,49 @@ def _unscanned(listing: DataFrame) -> DataFrame:
     return missed.withColumn("content", F.lit(""))
 
 
-def _by_header(listing: DataFrame) -> dict[Header, list[str]]:
-    """The paths of the listed files under each of their headers. Only that record is read."""
-    spark = listing.sparkSession
+def _headers(listing: DataFrame) -> dict[str, str]:
+    """The header line of each listed file, by path; empty text if it has none.
+
+    Every task stops at its first line. A file that lay behind another in its task is read in
+    the next pass.
+    """
+    headers = {file.file_path: "" for file in listing.select(_file_path()).collect()}
+    while unread := [files.literal(path) for path, header in headers.items() if not header]:
+        lines = _as_files(listing.sparkSession.read.csv(unread, "value string", **_UNSPLIT_LINES))
+        found = lines.mapInArrow(_first_row, lines.schema).collect()
+        if not found:
+            break
+        headers.update(map(tuple, found))
+    return headers
 
-    def header(path: str) -> Header:
-        first = spark.read.csv(files.literal(path), **_DIALECT).first()
-        return tuple(name or "" for name in first or ())
 
-    paths = [file.file_path for file in listing.select(_file_path()).collect()]
-    layouts = defaultdict(list)
-    for path, names in zip(paths, side_by_side(spark, header, paths)):
-        layouts[names].append(path)
-    return layouts
+def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in islice(batches, 1):
+        yield batch.slice(0, 1)
 
 
-def _headers_only(spark: SparkSession, layouts: Mapping[Header, list[str]]) -> DataFrame:
-    """Large files with just their header as ``content``, to be judged like all others."""
-    contents = {
-        path: ",".join('"' + name.replace('"', '""') + '"' for name in header)
-        for header, paths in layouts.items()
-        for path in paths
-    }
-    return local_table(spark, file_path=list(contents), content=list(contents.values()))
+def _streamed_layouts(spark: SparkSession, headers: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The records of the files of each acceptable header."""
+    layouts = defaultdict(list)
+    for path, header in headers.items():
+        layouts[header].append(path)
+    layouts.pop("", None)
+    for header, paths in layouts.items():
+        with suppress(MissingColumnsError):
+            yield _streamed_records(spark, next(csv.reader([header])), paths)
 
 
-def _streamed_records(spark: SparkSession, header: Header, paths: Sequence[str]) -> DataFrame:
+def _streamed_records(spark: SparkSession, header: list[str], paths: list[str]) -> DataFrame:
     positions = ", ".join(f"_{position} string" for position in range(len(header)))
     scan = spark.read.csv([*map(files.literal, paths)], positions, header=True, **_DIALECT)
-    named = bind_columns(scan.select(_file_path(), "*").toDF("file_path", *header))
+    records = scan.where(~F.col("_0").eqNullSafe("\r")).select(_file_path(), "*")
+    named = bind_columns(records.toDF("file_path", *header))
     present = [name for name in schema.ROOM_COLUMNS if name in named.columns]
-    return named.select("file_path", *(F.nullif(name, F.lit("")).alias(name) for name in present))
+    return named.select("file_path", *(_without_line_end(name).alias(name) for name in present))
+
+
+def _without_line_end(column: str) -> Column:
+    """A streamed value without the carriage return that may end it; null if it is empty."""
+    value = F.col(column)
+    text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return F.when(~value.isin("", "\r"), text)

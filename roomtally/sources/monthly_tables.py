@@ -40,6 +40,11 @@ def in_periods(periods: Collection[str]) -> Column:
     return F.col(PERIOD).isin(list(periods))
 
 
+def replace_all(rows: DataFrame, path: str) -> None:
+    """Make ``rows`` the whole content of the table at ``path``."""
+    write_table(_by_period(rows), path, partition_by=[PERIOD])
+
+
 def replace_periods(rows: DataFrame, path: str, periods: Collection[str]) -> None:
     """Make ``rows`` the whole content of the given partitions of the table at ``path``.
 
@@ -51,9 +56,14 @@ def replace_periods(rows: DataFrame, path: str, periods: Collection[str]) -> Non
     spark = rows.sparkSession
     folders = [f"{path}/{PERIOD}={period}" for period in periods]
     before = [files.any_file_in(spark, folder) for folder in folders]
-    writer = rows.write.options(compression="snappy", partitionOverwriteMode="dynamic")
+    writer = _by_period(rows).write.options(compression="snappy", partitionOverwriteMode="dynamic")
     writer.mode("overwrite").partitionBy(PERIOD).parquet(path)
     # Spark replaces only the partitions that got rows. The others still have their old files.
     for folder, old_file in zip(folders, before):
         if old_file and files.exists(spark, old_file):
             write_table(empty_table(spark, rows.drop(PERIOD).schema), folder)
+
+
+def _by_period(rows: DataFrame) -> DataFrame:
+    """Gather each month in tasks of even size. Otherwise every task writes a sliver of each."""
+    return rows.hint("rebalance", PERIOD)

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roomtally.functions import labels
 from roomtally.functions.measures import count_where, row_count
-from roomtally.schema import ROOM_DDL
+from roomtally.schema import STORED_DDL
 from roomtally.sources import exports
 from roomtally.sources.exports import FILES, RAW_ROOMS, TABLE
 from roomtally.sources.landing import client_of_file, empty_files
 from roomtally.streaming.job import StreamJob
 
-_ORIGIN = "clientid string, file_path string"
-
 
 class ExportIngest(StreamJob):
     """Appends the records of each file below ``landing`` to the raw rooms, exactly once.
@@ -26,16 +25,20 @@ class ExportIngest(StreamJob):
         self.landing = landing
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        files = stream.withColumn("clientid", client_of_file(self.spark, self.landing))
-        return exports.as_tables(exports.split_files(files, keep=["clientid", "file_path"]))
+        origin = {
+            "clientid": client_of_file(self.spark, self.landing),
+            "exported_at": F.col("modified_at"),
+        }
+        split = exports.split_files(stream.withColumns(origin), keep=[*origin, "file_path"])
+        return exports.as_tables(split)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.append("loaded", batch, batch_id, TABLE)
         exports.log_rejections(stored.where((F.col(TABLE) == FILES) & F.col("reason").isNotNull()))
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         self.list_empty_files()
-        return super().catch_up(stream)
+        return super().start(stream, every)
 
     def list_empty_files(self) -> None:
         """List the files of zero bytes, which no batch ever holds, as batch -1."""
@@ -44,12 +47,12 @@ class ExportIngest(StreamJob):
             self.apply(self.prepare(empty), -1)
 
     def rooms(self) -> DataFrame:
-        """The raw rooms that have been loaded so far."""
-        return self._loaded(RAW_ROOMS, f"{_ORIGIN}, {ROOM_DDL}")
+        """The raw rooms so far. Their ``exported_at`` is the time at which their file landed."""
+        return self._loaded(RAW_ROOMS, f"{STORED_DDL}, file_path string")
 
     def files(self) -> DataFrame:
         """Every file that has landed so far, with a ``reason`` if it was rejected."""
-        return self._loaded(FILES, f"{_ORIGIN}, reason string")
+        return self._loaded(FILES, "clientid string, file_path string, reason string")
 
     def result(self) -> DataFrame:
         """Per client, the files that were accepted and rejected and the rows that are stored."""

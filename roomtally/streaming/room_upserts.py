@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roomtally.functions.labels import has_roomcode
 from roomtally.functions.measures import row_count
 from roomtally.jobs.versions.current import newest_updates
+from roomtally.operators.groups import join_totals
 from roomtally.sources.monthly_tables import PERIOD, period_of, replace_periods
 from roomtally.sources.scratch import staged
 from roomtally.streaming.job import StreamJob
@@ -36,7 +37,7 @@ class RoomUpserts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with staged(batch.distinct()) as delivered:
-            placed = delivered.join(self._homes(delivered, batch_id), "roomcode")
+            placed = join_totals(delivered, self._homes(delivered, batch_id), ["roomcode"])
             updates = self.log("updates", placed, batch_id)
         rooms = newest_updates(updates.so_far.distinct(), row_count().alias("update_count"))
         replace_periods(rooms, self.path("rooms"), updates.periods)
@@ -51,7 +52,6 @@ class RoomUpserts(StreamJob):
         stored = (
             self.read("logs/updates", f"roomcode string, {PERIOD} string, batch bigint")
             .where(F.col("batch") < batch_id)
-            .join(arrivals, "roomcode", "left_semi")
             .select("roomcode", PERIOD)
             .distinct()
         )

@@ -3,17 +3,24 @@
 import csv
 import gzip
 import io
+import re
 from pathlib import Path
 
 import pytest
 
 from roomtally.jobs.ingest import load
+from roomtally.rooms import typed_rooms
 from roomtally.schema import MANDATORY_COLUMNS, MENU_HEADERS, ROOM_COLUMNS
 from roomtally.sources import exports, landing
 from roomtally.sources.tables import load_table
 from tests import samples
 from tests.support import assert_rows, rows_of
 
+# The JVM only interprets methods with more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8000
+
+any_size = pytest.mark.parametrize("max_whole_bytes", [landing.MAX_WHOLE_BYTES, 1])
+
 
 def read_by_hand(content: str) -> list[tuple] | None:
     """The rooms of one file by Python's CSV reader; None if the file is to be rejected."""
@@ -35,7 +42,7 @@ def landed(tmp_path_factory) -> tuple[Path, dict[str, list[tuple] | None]]:
     return folder, {f"file:{folder}/{f['file_path']}": read_by_hand(f["content"]) for f in files}
 
 
-@pytest.mark.parametrize("max_whole_bytes", [landing.MAX_WHOLE_BYTES, 1000])
+@any_size
 def test_columns_bind_by_header_whatever_the_size_of_a_file(spark, landed, max_whole_bytes):
     folder, rooms_by_file = landed
     split = landing.read_folder(spark, str(folder), max_whole_bytes=max_whole_bytes)
@@ -46,12 +53,14 @@ def test_columns_bind_by_header_whatever_the_size_of_a_file(spark, landed, max_w
     assert {"no header", "missing columns: roomcode,userid"} < set(reasons.values())
 
 
-def test_compressed_files_and_lists_of_patterns_are_read(spark, tmp_path):
+@any_size
+def test_compressed_files_and_lists_of_patterns_are_read(spark, tmp_path, max_whole_bytes):
     content = samples.csv_text([samples.room(userid="007")])
     (tmp_path / "one.csv.gz").write_bytes(gzip.compress(content.encode()))
     (tmp_path / "two.csv").write_text(content)
     (tmp_path / "other.txt").write_text(content)
-    split = landing.read_folder(spark, [f"{tmp_path}/*.gz", f"{tmp_path}/two.csv"])
+    paths = [f"{tmp_path}/*.gz", f"{tmp_path}/two.csv"]
+    split = landing.read_folder(spark, paths, max_whole_bytes=max_whole_bytes)
     assert_rows(exports.only_records(split).select("userid"), [("007",)] * 2)
 
 
@@ -68,6 +77,13 @@ def test_loading_stores_rooms_and_files_and_logs_both(spark, landed, tmp_path, c
     assert all(path in caplog.text for path, rooms in rooms_by_file.items() if rooms is None)
 
 
+def test_parsing_exports_generates_no_method_too_long_to_compile(spark, data_dir, capsys):
+    split = exports.split_files(load_table(spark, data_dir, "export_files"))
+    typed_rooms(split).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
 def test_clean_and_quarantined_rows_are_the_input_unchanged(spark, awkward_dir, tmp_path):
     raw = load_table(spark, awkward_dir, "chat_rooms")
     faulty = load.quarantine(raw, str(tmp_path))

@@ -60,6 +60,10 @@ def test_a_run_writes_its_folder_and_the_next_one_replaces_it(spark, exports, tm
     assert stored(folder, "hourly_metrics") == [{"hour": 10, "total_chats": 1}]
     assert stored(folder, "menu_metrics") == []
 
+    with pytest.raises(monthly.NoInputError):
+        run_command(spark, f"{command} --base-path {exports}/full/notes.csv")
+    assert stored(folder, "hourly_metrics") == [{"hour": 10, "total_chats": 1}]
+
 
 def test_without_an_export_path_the_reports_are_shown_whole(spark, exports, tmp_path, capsys):
     run_command(spark, f"report --clientid acme --last-month 3 --base-path {exports}/full")
@@ -85,10 +89,13 @@ def test_the_report_month_has_a_default_and_a_range():
 
 def test_queries_can_be_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
-    assert "peak_hours: The three busiest hours" in capsys.readouterr().out
-    run_command(spark, f"query peak_hours {awkward_dir} --output {tmp_path}/result")
-    result = spark.read.parquet(f"{tmp_path}/result")
-    assert_rows(result, sql_rows("FROM {{peak_hours}}", awkward_dir))
+    assert "monthly_digest(month): Each client's month at a glance" in capsys.readouterr().out
+    run_command(spark, f"query monthly_digest {awkward_dir} month=2024-01-01 --save {tmp_path}/it")
+    january = "SELECT clientid, count(*) FROM {{chats}} WHERE month = '2024-01-01' GROUP BY ALL"
+    saved = spark.read.parquet(f"{tmp_path}/it")
+    assert_rows(saved.select("clientid", "chats"), sql_rows(january, awkward_dir))
+    with pytest.raises(SystemExit):
+        cli.parse(["query", "monthly_digest", awkward_dir, "year=2024"])
 
 
 def test_a_resumed_run_finishes_only_what_is_missing(spark, awkward_dir, tmp_path):

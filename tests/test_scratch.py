@@ -1,4 +1,4 @@
-"""Shared working space, size-checked broadcasts and safe folder names."""
+"""Shared working space, size-checked broadcasts, skewed joins and safe folder names."""
 
 from pathlib import Path, PurePosixPath
 from unittest.mock import Mock
@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from roomtally.operators.groups import join_totals
 from roomtally.sources import scratch
 from roomtally.sources.files import safe_relative
 from tests.support import configured, physical_plan
@@ -39,6 +40,19 @@ def test_only_a_small_lookup_table_is_broadcast(spark):
         assert "Broadcast" not in plan(scratch.BROADCAST_ROWS + 1)
 
 
+def test_a_hot_group_is_split_when_it_is_joined_with_its_totals(spark):
+    like_a_large_table = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
+    with configured(spark, like_a_large_table):
+        joined = join_totals(rows, rows.groupBy("key").count(), ["key"])
+        assert joined.toArrow().num_rows == 100_000
+        assert "skew=true" in physical_plan(joined)
+
+
 @given(NAMES, NAMES)
 def test_names_from_the_data_neither_escape_nor_collide(one, other):
     path = PurePosixPath(safe_relative(one))

@@ -10,7 +10,7 @@ from roomtally import schema
 from roomtally.concurrency import side_by_side
 from roomtally.functions.evaluation import once
 from roomtally.plans.quality.faults import with_faults
-from roomtally.rooms import typed_rooms
+from roomtally.rooms import has_menu, typed_rooms
 from roomtally.sources import exports, landing
 from roomtally.sources.tables import write_table
 
@@ -44,13 +44,13 @@ def load_exports(
     folder: str,
     labels: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Write the records of CSV exports to ``<folder>/table=raw_rooms``, and return that table.
+    """Write the records of CSV exports to ``<folder>/loaded/table=raw_rooms``, and return them.
 
-    ``<folder>/table=files`` lists all files, with a ``reason`` for those that were rejected.
+    ``table=files`` beside it lists all files, with a ``reason`` for those that were rejected.
     Both have the ``file_path``, and the ``labels`` that are computed from it.
     """
     loaded = exports.as_tables(landing.read_folder(spark, paths, labels))
-    stored = write_table(loaded, folder, partition_by=[exports.TABLE])
+    stored = write_table(loaded, f"{folder}/loaded", partition_by=[exports.TABLE])
     table = F.col(exports.TABLE)
     exports.log_rejections(stored.where((table == exports.FILES) & F.col("reason").isNotNull()))
     rooms = stored.where(table == exports.RAW_ROOMS).drop(exports.TABLE, "reason")
@@ -61,7 +61,7 @@ def load_exports(
 def store_typed(raw: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the typed rooms. All ten reports can run on it."""
     rooms = typed_rooms(raw)
-    if schema.MENU_COLUMN not in rooms.columns:
+    if not has_menu(rooms):
         rooms = rooms.withColumn(schema.MENU_COLUMN, F.lit(None).cast("string"))
     return write_table(rooms.select(*NORMALIZED_COLUMNS), path)
 

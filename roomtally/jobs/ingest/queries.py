@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.jobs.ingest import load
 from roomtally.sources import landing
+from roomtally.sources.archive import restore_files
 from roomtally.sources.scratch import new_folder, scratch_folder
 from roomtally.sources.tables import load_table, with_session_timestamps
 
@@ -14,8 +15,7 @@ from roomtally.sources.tables import load_table, with_session_timestamps
 def read_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the archived exports to a folder of CSV files, and load it into one raw table."""
     folder = scratch_folder(spark)
-    archive = load_table(spark, data_dir, "export_files")
-    landing.restore_files(archive, folder, labels=["clientid", "file_id"])
+    restore_files(load_table(spark, data_dir, "export_files"), folder)
     labels = {
         "file_id": landing.path_label("file_id").cast("bigint"),
         "clientid": landing.path_label("clientid"),

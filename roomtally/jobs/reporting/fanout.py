@@ -1,28 +1,31 @@
 """Many report runs at once: for every client, or for every month.
 
-Each report is computed and written by one job for all runs. What is left for a run is to move
-its tables to its own folder, so the work on the rooms does not grow with the number of runs.
+One pass over the rooms computes the reports of all runs, and one job writes each report for all
+of them. What is left for a run is to move its tables to its own folder.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomtally import schema
 from roomtally.concurrency import side_by_side
-from roomtally.jobs.reporting.monthly import MONTHS, report_month
-from roomtally.plans.reports.catalog import MENU_REPORT, Report, report_input, reports_for
+from roomtally.jobs.reporting.monthly import MONTHS, Tables, report_month
+from roomtally.operators.tallies import Tally, all_rows, tally_together
+from roomtally.plans.reports.catalog import MENU_REPORT, REPORTS, report_tallies, reports_for
+from roomtally.rooms import has_menu
 from roomtally.sources import report_folders
 from roomtally.sources.report_folders import run_folder
-from roomtally.sources.scratch import scratch_folder, staged
+from roomtally.sources.scratch import scratch_folder
 from roomtally.sources.tables import local_table, write_table
 
 log = logging.getLogger(__name__)
 
+_MONTH = "report_month"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -33,49 +36,66 @@ class Run:
     folder: str | None
     has_menu: bool = True
 
+    @property
+    def reports(self) -> list[str]:
+        return [report.name for report in reports_for(self.has_menu)]
+
 
 class FailedRunsError(RuntimeError):
     """Some runs could not be published. All others were."""
 
 
-def run_for_each_client(rooms: DataFrame, export_path: str, month: int | None) -> dict[str, str]:
-    """Publish every client's reports from its own rooms. Returns the folder of each client."""
-    month = report_month(month)
-    has_menu = schema.MENU_COLUMN in rooms.columns
+def run_for_each_client(rooms: DataFrame, export_path: str, month: int | None) -> Tables:
+    """Publish every client's reports from its own rooms.
+
+    Returns each report as stored in all folders, with the ``clientid``.
+    """
+    spark, month, menu = rooms.sparkSession, report_month(month), has_menu(rooms)
     sourced = rooms.withColumn("source", F.col("clientid"))
-    with staged(report_input(sourced, keep=["source"])) as rows:
-        clients = [row.source for row in rows.select("source").distinct().collect()]
-        folders = {client: run_folder(export_path, client, month) for client in clients}
-        runs = [Run(client, month, folder, has_menu) for client, folder in folders.items()]
-        _require_all(publish_runs(rows, runs))
-    return folders
-
-
-def run_for_each_month(rooms: DataFrame, client: str, export_path: str) -> dict[int, str]:
-    """Publish one client's reports for all twelve report months. Returns the folder of each."""
-    has_menu = schema.MENU_COLUMN in rooms.columns
-    folders = {month: run_folder(export_path, client, month) for month in MONTHS}
-    runs = [Run(client, month, folder, has_menu) for month, folder in folders.items()]
-    with staged(report_input(rooms)) as rows:
-        _require_all(publish_runs(rows.withColumn("source", F.lit(client)), runs))
-    return folders
-
-
-def publish_runs(rooms: DataFrame, runs: Sequence[Run]) -> list[Run]:
-    """Publish runs from typed rooms that have a ``source`` column. Returns those that failed."""
-    if not runs:
-        return []
-    spark = rooms.sparkSession
+    tables = reports_by_source(sourced, [month], menu, sizes=all_rows())
+    clients = [size.source for size in tables.pop("sizes").collect()]
+    folders = {client: run_folder(export_path, client, month) for client in clients}
+    runs = [Run(client, month, folder, menu) for client, folder in folders.items()]
+    _require_all(publish_runs(spark, tables, runs))
+    return _read_back(spark, tables, folders, "clientid")
+
+
+def run_for_each_month(rooms: DataFrame, client: str, export_path: str) -> Tables:
+    """Publish one client's reports for all twelve report months.
+
+    Returns each one-month report as stored in all folders, with the ``report_month`` as text.
+    """
+    spark, menu = rooms.sparkSession, has_menu(rooms)
+    tables = reports_by_source(rooms.withColumn("source", F.lit(client)), MONTHS, menu)
+    runs = [Run(client, month, run_folder(export_path, client, month), menu) for month in MONTHS]
+    _require_all(publish_runs(spark, tables, runs))
+    one_month = {name: table for name, table in tables.items() if REPORTS[name].one_month}
+    return _read_back(spark, one_month, {str(run.month): run.folder for run in runs}, _MONTH)
+
+
+def reports_by_source(
+    rooms: DataFrame, months: Sequence[int], menu: bool = True, **others: Tally
+) -> Tables:
+    """The reports and ``others`` for each ``source`` of typed rooms, and each ``report_month``."""
+    tallies = {
+        name: tally.split_by(_MONTH, F.month("ended_at")) if REPORTS[name].one_month else tally
+        for name, tally in report_tallies(months, menu).items()
+    }
+    return tally_together(rooms, tallies | others, by=["source"])
+
+
+def publish_runs(spark: SparkSession, tables: Tables, runs: Sequence[Run]) -> list[Run]:
+    """Publish runs from ``reports_by_source``. Returns those that failed."""
     staging = scratch_folder(spark)
-    tables = _stage_reports(rooms, runs, staging)
+    staged = _stage(spark, tables, runs, staging)
+    columns = {name: _report_columns(table) for name, table in tables.items()}
 
     def publish(number: int) -> bool:
         run = runs[number]
         try:
-            for report in reports_for(run.has_menu):
-                part = f"{staging}/{report.name}/run={number}"
-                columns = StructType(tables[report].schema.fields[1:])
-                report_folders.adopt_report(spark, part, columns, run.folder, report.name)
+            for name in run.reports:
+                part = f"{staging}/{name}/run={number}"
+                report_folders.adopt_report(spark, part, columns[name], run.folder, name)
             if not run.has_menu:
                 report_folders.clear_report(spark, run.folder, MENU_REPORT.name)
         except Exception:
@@ -88,31 +108,40 @@ def publish_runs(rooms: DataFrame, runs: Sequence[Run]) -> list[Run]:
         if not run.folder:
             log.info("preview of the reports of %s for month %d", run.source, run.month)
             own = F.col("run") == str(number)
-            reports = reports_for(run.has_menu)
-            report_folders.preview({r.name: tables[r].where(own).drop("run") for r in reports})
+            report_folders.preview({n: staged[n].where(own).drop("run") for n in run.reports})
     writes = [number for number, run in enumerate(runs) if run.folder]
     return [runs[n] for n, done in zip(writes, side_by_side(spark, publish, writes)) if not done]
 
 
-def _stage_reports(rooms: DataFrame, runs: Sequence[Run], staging: str) -> dict[Report, DataFrame]:
+def _stage(spark: SparkSession, tables: Tables, runs: Sequence[Run], staging: str) -> Tables:
     """Write each report to ``<staging>/<report>/run=<position in runs>``."""
-    spark = rooms.sparkSession
-    months = sorted({run.month for run in runs})
-    dated = rooms.withColumn("report_month", F.month("ended_at"))
     wanted = local_table(
         spark,
         run=[str(number) for number in range(len(runs))],
         source=[run.source for run in runs],
         report_month=[str(run.month) for run in runs],
-    ).withColumn("report_month", F.col("report_month").cast("int"))
+    ).withColumn(_MONTH, F.col(_MONTH).cast("int"))
+
+    def stage(name: str) -> DataFrame:
+        by = ["source", _MONTH] if REPORTS[name].one_month else ["source"]
+        table = wanted.select("run", *by).join(tables[name], by).drop(*by)
+        return write_table(table, f"{staging}/{name}", partition_by=["run"])
+
+    return dict(zip(tables, side_by_side(spark, stage, tables)))
+
+
+def _read_back(
+    spark: SparkSession, tables: Tables, folders: Mapping[str, str], label: str
+) -> Tables:
+    def read(name: str) -> DataFrame:
+        columns = _report_columns(tables[name])
+        return report_folders.read_across(spark, folders, name, columns, label)
+
+    return dict(zip(tables, side_by_side(spark, read, tables)))
 
-    def stage(report: Report) -> DataFrame:
-        by = ["source", "report_month"] if report.one_month else ["source"]
-        table = wanted.select("run", *by).join(report.build(dated, months, by), by).drop(*by)
-        return write_table(table, f"{staging}/{report.name}", partition_by=["run"])
 
-    reports = reports_for(any(run.has_menu for run in runs))
-    return dict(zip(reports, side_by_side(spark, stage, reports)))
+def _report_columns(table: DataFrame) -> StructType:
+    return StructType([field for field in table.schema if field.name not in ("source", _MONTH)])
 
 
 def _require_all(failed: Sequence[Run]) -> None:

@@ -1,25 +1,25 @@
 """One report run: the ten tables of one client and report month.
 
-The input is read and parsed once, into a narrow Parquet copy. The reports then run side by
-side on that copy, each reading only its own columns, and all see the same rooms.
+The input is read, parsed and aggregated in a single pass, so all tables see the same rooms and
+no copy of them is kept. The tables are then written side by side.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roomtally import schema
 from roomtally.concurrency import side_by_side
 from roomtally.functions.dates import month_of, months_up_to
-from roomtally.jobs.reporting.progress import Progress
-from roomtally.plans.reports.catalog import MENU_REPORT, report_input, reports_for
-from roomtally.rooms import in_period, typed_rooms
+from roomtally.jobs.reporting.progress import Progress, finished_reports
+from roomtally.operators.tallies import Tally, all_rows, tally_together
+from roomtally.plans.reports.catalog import MENU_REPORT, REPORTS, report_tallies
+from roomtally.rooms import has_menu, typed_rooms
 from roomtally.sources import exports, landing, report_folders
 from roomtally.sources.report_folders import run_folder
-from roomtally.sources.scratch import staged
 from roomtally.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -55,19 +55,24 @@ def run_from_exports(
     with _logged(client):
         month = report_month(month)
         folder = _folder(export_path, client, month)
-        split = landing.read_folder(spark, base_path)
-        with staged(report_input(typed_rooms(split), keep=["file"])) as rows:
-            rejected = exports.rejections(rows)
-            if folder:
-                rejected = write_table(rejected.hint("rebalance"), f"{folder}/rejected_files")
-            exports.log_rejections(rejected)
-            found = rows.agg(*exports.input_summary()).first()
-            if not (found.accepted_files or allow_empty):
-                raise NoInputError(f"no acceptable export lies below {base_path}")
-            rooms = exports.only_records(rows)
-            if not found.has_menu:
-                rooms = rooms.drop(schema.MENU_COLUMN)
-            return publish(build_reports(rooms, month), folder, resume)
+        tables = tally_together(
+            typed_rooms(landing.read_folder(spark, base_path)),
+            {
+                **_due(spark, report_tallies([month]), folder, resume),
+                "input": exports.input_tally(),
+                "rejected": exports.rejection_tally(),
+            },
+        )
+        rejected, found = tables.pop("rejected"), tables.pop("input").first()
+        exports.log_rejections(rejected)
+        if not (allow_empty or (found and found.accepted_files)):
+            raise NoInputError(f"no acceptable export lies below {base_path}")
+        log.info("read %d input rows", found.input_rows if found else 0)
+        if folder:
+            write_table(rejected, f"{folder}/rejected_files")
+        if not (found and found.menu_files):
+            tables.pop(MENU_REPORT.name, None)
+        return publish(spark, tables, folder, resume)
 
 
 def run_from_rooms(
@@ -80,13 +85,15 @@ def run_from_rooms(
     """Publish the reports of typed rooms to ``<export_path>/<client>/<month>/output/<report>``.
 
     Earlier tables are replaced. With ``resume``, those that the folder's latest run finished
-    are left as they are. Without an export path, ten rows of each report are shown instead.
+    are neither computed nor written again. Without an export path, ten rows of each report are
+    shown instead.
     """
+    spark = rooms.sparkSession
     with _logged(client):
         month = report_month(month)
         folder = _folder(export_path, client, month)
-        with staged(report_input(rooms)) as rows:
-            return publish(build_reports(rows, month), folder, resume)
+        due = _due(spark, report_tallies([month], has_menu(rooms)), folder, resume)
+        return publish(spark, build_reports(rooms, due), folder, resume)
 
 
 def run_for_period(
@@ -105,15 +112,11 @@ def run_for_period(
             raise ValueError(f"a period has 1 to 12 months, not {months}")
         folder = _folder(export_path, client, f"{last_month:%Y-%m}")
         period = months_up_to(last_month, months)
-        ended, asked = (month_of(rooms[time]) for time in ("ended_at", "csat_triggered_at"))
-        with staged(report_input(rooms.where(ended.isin(period) | asked.isin(period)))) as rows:
-            tables = {
-                report.name: report.build(
-                    in_period(rows, last_month, months, report.dated_by), last_month.month
-                )
-                for report in reports_for(schema.MENU_COLUMN in rows.columns)
-            }
-            return publish(tables, folder)
+        tallies = {
+            name: tally.only(month_of(F.col(REPORTS[name].dated_by)).isin(period))
+            for name, tally in report_tallies([last_month.month], has_menu(rooms)).items()
+        }
+        return publish(rooms.sparkSession, build_reports(rooms, tallies), folder)
 
 
 def report_month(month: int | None, today: date | None = None) -> int:
@@ -125,39 +128,52 @@ def report_month(month: int | None, today: date | None = None) -> int:
     return month
 
 
-def build_reports(rooms: DataFrame, month: int) -> Tables:
-    """The reports of one run, not yet computed."""
-    log.info("reporting on %d input rows for month %d", rooms.count(), month)
-    reports = reports_for(schema.MENU_COLUMN in rooms.columns)
-    return {report.name: report.build(rooms, month) for report in reports}
+def build_reports(rooms: DataFrame, tallies: Mapping[str, Tally]) -> Tables:
+    """Compute reports in one pass over typed rooms, and log how many rooms there were."""
+    tables = tally_together(rooms, {**tallies, "input": all_rows()})
+    log.info("read %d input rows", sum(total.rows for total in tables.pop("input").collect()))
+    return tables
 
 
-def publish(tables: Tables, folder: str | None, resume: bool = False) -> Tables:
-    """Write reports to the folder of a run and return them as stored; without one, show them."""
+def publish(
+    spark: SparkSession, tables: Tables, folder: str | None, resume: bool = False
+) -> Tables:
+    """Write reports to the folder of a run, and return all that the run has stored by now.
+
+    Without a folder they are shown instead.
+    """
     if not folder:
         return report_folders.preview(tables)
-    spark = next(iter(tables.values())).sparkSession
     progress = Progress.begin(spark, folder, resume)
+    kept = finished_reports(spark, folder) if resume else {}
 
     def write(name: str) -> DataFrame:
-        if attempt := progress.finished_by(name):
-            log.info("%s was finished by attempt %d", name, attempt)
-            return report_folders.read_report(spark, folder, name)
         stored = report_folders.write_report(tables[name], folder, name)
         progress.finish(name)
         return stored
 
-    if MENU_REPORT.name not in tables:
+    if MENU_REPORT.name not in (*tables, *kept):
         report_folders.clear_report(spark, folder, MENU_REPORT.name)
-    return dict(zip(tables, side_by_side(spark, write, tables)))
+    written = dict(zip(tables, side_by_side(spark, write, tables)))
+    return {name: report_folders.read_report(spark, folder, name) for name in kept} | written
 
 
 def _folder(export_path: str | None, client: str, month: int | str) -> str | None:
     if not client:
         raise ValueError("the client id must not be empty")
+    log.info("reporting on month %s for client %r", month, client)
     return run_folder(export_path, client, month) if export_path else None
 
 
+def _due(
+    spark: SparkSession, tallies: Mapping[str, Tally], folder: str | None, resume: bool
+) -> dict[str, Tally]:
+    finished = finished_reports(spark, folder) if folder and resume else {}
+    for name, attempt in finished.items():
+        log.info("%s was finished by attempt %d", name, attempt)
+    return {name: tally for name, tally in tallies.items() if name not in finished}
+
+
 @contextmanager
 def _logged(client: str) -> Iterator[None]:
     try:

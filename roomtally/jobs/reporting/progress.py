@@ -54,16 +54,22 @@ class Progress:
         files.write_note(self.spark, f"{self.folder}/progress/{name}", note)
 
 
+def finished_reports(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The tables that a folder's latest run has finished, with the attempt that did so."""
+    progress = Progress.latest(spark, folder)
+    attempts = {name: progress and progress.finished_by(name) for name in REPORTS}
+    return {name: attempt for name, attempt in attempts.items() if attempt}
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The finished tables of a folder's latest run, as they are stored.
 
     ``total`` is the volume that a table reports, and ``attempt`` the one that finished it.
     """
     summary = empty_table(spark, "report string, row_count bigint, total bigint, attempt int")
-    progress = Progress.latest(spark, folder)
-    for name, report in REPORTS.items():
-        if attempt := progress and progress.finished_by(name):
-            total = F.zeroifnull(F.sum(report.volume)) if report.volume else F.lit(None)
-            stored = read_report(spark, folder, name)
-            summary = summary.union(stored.agg(F.lit(name), row_count(), total, F.lit(attempt)))
+    for name, attempt in finished_reports(spark, folder).items():
+        volume = REPORTS[name].volume
+        total = F.zeroifnull(F.sum(volume)) if volume else F.lit(None)
+        stored = read_report(spark, folder, name)
+        summary = summary.union(stored.agg(F.lit(name), row_count(), total, F.lit(attempt)))
     return summary

@@ -9,13 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtally import schema
 from roomtally.jobs.reporting import fanout, monthly
 from roomtally.jobs.reporting.requests import run_requests
 from roomtally.plans.defaults import LAST_MONTH, REPORT_MONTH
-from roomtally.plans.reports.catalog import REPORTS, report_cells, reports_for
-from roomtally.sources.landing import restore_files
-from roomtally.sources.report_folders import DEFAULT_CLIENT, read_across
+from roomtally.plans.reports.catalog import report_cells
+from roomtally.sources.archive import restore_files
+from roomtally.sources.report_folders import DEFAULT_CLIENT
 from roomtally.sources.scratch import new_folder, scratch_folder
 from roomtally.sources.tables import load_rooms, load_table
 
@@ -50,13 +49,7 @@ def client_report_fanout(
 ) -> DataFrame:
     """Publish the reports of every client to a folder of its own."""
     rooms = load_rooms(spark, data_dir)
-    folders = fanout.run_for_each_client(rooms, export_path or new_folder(spark, "reports"), month)
-    tables = {
-        report.name: read_across(
-            spark, folders, report.name, report.build(rooms, month).schema, "clientid"
-        )
-        for report in reports_for(schema.MENU_COLUMN in rooms.columns)
-    }
+    tables = fanout.run_for_each_client(rooms, export_path or new_folder(spark, "reports"), month)
     return report_cells(tables, by=["clientid"])
 
 
@@ -66,13 +59,7 @@ def report_month_backfill(
     """Rebuild the folders of all twelve report months. Returns the five one-month reports."""
     rooms = load_rooms(spark, data_dir)
     export_path = export_path or new_folder(spark, "reports")
-    written = fanout.run_for_each_month(rooms, DEFAULT_CLIENT, export_path)
-    folders = {str(month): folder for month, folder in written.items()}
-    tables = {
-        name: read_across(spark, folders, name, report.build(rooms, 1).schema, "report_month")
-        for name, report in REPORTS.items()
-        if report.one_month
-    }
+    tables = fanout.run_for_each_month(rooms, DEFAULT_CLIENT, export_path)
     cells = report_cells(tables, by=["report_month"], value_type="bigint")
     return cells.withColumn("report_month", F.col("report_month").cast("int"))
 

@@ -21,7 +21,8 @@ WITH requests AS (
     FROM requests LEFT JOIN inputs USING (request_id)
 ), placed AS (
     SELECT *,
-           row_number() OVER (PARTITION BY folder ORDER BY requested_at DESC, request_id DESC) AS age
+           row_number() OVER (PARTITION BY folder ORDER BY requested_at DESC, request_id DESC)
+               AS age
     FROM judged
 )
 SELECT request_id, report_month,

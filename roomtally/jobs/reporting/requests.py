@@ -14,13 +14,13 @@ A request has the arguments of one run: ``clientid``, ``base_path``, ``export_pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtally.jobs.reporting.fanout import Run, publish_runs
+from roomtally.jobs.reporting.fanout import Run, publish_runs, reports_by_source
 from roomtally.jobs.reporting.monthly import DEFAULT_LAG_DAYS, MONTHS
-from roomtally.plans.reports.catalog import report_input, reports_for
+from roomtally.plans.reports.catalog import REPORTS
 from roomtally.rooms import typed_rooms
 from roomtally.sources import exports
 from roomtally.sources.files import safe_relative
-from roomtally.sources.scratch import lookup_table, materialize, staged
+from roomtally.sources.scratch import lookup_table, materialize
 
 
 def run_requests(requests: DataFrame, files: DataFrame, output_root: str) -> DataFrame:
@@ -30,23 +30,24 @@ def run_requests(requests: DataFrame, files: DataFrame, output_root: str) -> Dat
     once for the whole queue, and only those of valid requests are parsed.
     """
     checked = check_arguments(requests)
-    sources = lookup_table(checked.where("valid").select("source").distinct())
+    valid = checked.where("valid")
     wanted = files.withColumn("source", F.explode(_ancestors(F.col("file_path")))).join(
-        sources, "source", "left_semi"
+        lookup_table(valid.select("source").distinct()), "source", "left_semi"
     )
-    split = exports.split_files(wanted, keep=["source"])
-    with staged(report_input(typed_rooms(split), keep=["source", "file"])) as rows:
-        inputs = rows.groupBy("source").agg(*exports.input_summary())
-        outcomes = materialize(_decide(checked, inputs))
-        runs = {}
-        for due in outcomes.where(F.col("status").isin("written", "preview")).collect():
-            folder = due.run_folder and f"{output_root}/{safe_relative(due.run_folder)}"
-            runs[due.request_id] = Run(due.source, due.report_month, folder, due.has_menu)
-        failed = publish_runs(exports.only_records(rows), list(runs.values()))
+    rooms = typed_rooms(exports.split_files(wanted, keep=["source"]))
+    months = valid.agg(F.collect_set("report_month")).first()[0]
+    reports = reports_by_source(rooms, months, inputs=exports.input_tally())
+    outcomes = materialize(_decide(checked, reports.pop("inputs")))
+
+    runs = {}
+    for due in outcomes.where(F.col("status").isin("written", "preview")).collect():
+        folder = due.run_folder and f"{output_root}/{safe_relative(due.run_folder)}"
+        runs[due.request_id] = Run(due.source, due.report_month, folder, due.menu_files > 0)
+    failed = publish_runs(requests.sparkSession, reports, list(runs.values()))
 
     has_failed = F.col("request_id").isin([key for key, run in runs.items() if run in failed])
     written = (F.col("status") == "written") & ~has_failed
-    tables = F.when(F.col("has_menu"), len(reports_for(True))).otherwise(len(reports_for(False)))
+    tables = len(REPORTS) - (F.col("menu_files") == 0).cast("int")
     return outcomes.select(
         "request_id",
         "report_month",

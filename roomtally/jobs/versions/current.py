@@ -4,6 +4,7 @@ The table is partitioned by the month in which a room's chat ended. A merge comp
 and export times, and then rewrites the months in which a room changes.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,19 +72,24 @@ class Merge:
 
 @dataclass(frozen=True)
 class CurrentRooms:
-    """The table of current rooms at ``path``."""
+    """The table of current rooms at ``path``.
+
+    It may keep just some ``columns``, but always the code, client, end and export time.
+    """
 
     spark: SparkSession
     path: str
+    columns: Sequence[str] = STORED_COLUMNS
 
     def rebuild(self, raw: DataFrame) -> None:
         """Replace the table with the latest version of each raw room."""
-        latest = latest_versions(raw).select(*STORED_COLUMNS, _end_period().alias(PERIOD))
+        latest = latest_versions(raw).select(*self.columns, _end_period().alias(PERIOD))
         monthly_tables.replace_all(latest, self.path)
 
     def read(self, periods: list[str] | None = None) -> DataFrame:
         """The rooms and their ``period``; all of them, or those of some periods."""
-        rooms = read_table(self.spark, self.path, f"{STORED_DDL}, {PERIOD} string")
+        table = read_table(self.spark, self.path, f"{STORED_DDL}, {PERIOD} string")
+        rooms = table.select(*self.columns, PERIOD)
         return rooms if periods is None else rooms.where(monthly_tables.in_periods(periods))
 
     def prepare(self, updates: DataFrame) -> Merge:
@@ -97,7 +103,8 @@ class CurrentRooms:
             .when(F.col("exported_at") >= F.col("stored_exported_at"), UPDATED)
             .otherwise(STALE)
         )
-        compared = newest_updates(updates).join(stored, "roomcode", "left")
+        newest = newest_updates(updates.select("update_id", *self.columns))
+        compared = newest.join(stored, "roomcode", "left")
         return Merge(materialize(compared.withColumns({PERIOD: _end_period(), "action": action})))
 
     def apply(self, merge: Merge) -> None:

@@ -7,13 +7,25 @@ from pyspark.sql import functions as F
 
 from roomtally.functions import labels
 from roomtally.functions.measures import count_where, row_count
+from roomtally.functions.parsing import parse_time
 from roomtally.jobs.versions.current import CurrentRooms
-from roomtally.rooms import chats, typed_rooms
+from roomtally.rooms import chats
 from roomtally.sources import monthly_tables
 from roomtally.sources.monthly_tables import PERIOD
 from roomtally.sources.scratch import lookup_table, materialize
 from roomtally.sources.tables import read_table
 
+# What the table of current rooms must keep for the figures.
+COUNTED_COLUMNS = (
+    "roomcode",
+    "userid",
+    "roomstatus",
+    "closedby",
+    "chatendtime",
+    "clientid",
+    "exported_at",
+)
+
 _MEASURES = ("chats", "users", "bot")
 _COLUMNS = f"clientid string, month date, chats bigint, users bigint, bot bigint, {PERIOD} string"
 _PLACE = ["clientid", PERIOD]
@@ -54,7 +66,7 @@ class MonthlyFigures:
 
 def _figures(raw: DataFrame) -> DataFrame:
     figures = (
-        chats(typed_rooms(raw))
+        chats(raw.withColumn("ended_at", parse_time(F.col("chatendtime"))))
         .groupBy("clientid", "month")
         .agg(
             row_count().alias("chats"),

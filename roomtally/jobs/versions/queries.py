@@ -6,7 +6,7 @@ Without an output folder, a job takes a new one in the shared space.
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.jobs.versions.current import CurrentRooms, latest_versions
-from roomtally.jobs.versions.figures import MonthlyFigures
+from roomtally.jobs.versions.figures import COUNTED_COLUMNS, MonthlyFigures
 from roomtally.jobs.versions.restatements import restatements
 from roomtally.jobs.versions.status import reopen_rates, status_history
 from roomtally.plans.defaults import REPORT_MONTH
@@ -34,8 +34,9 @@ def incremental_report_refresh(
 ) -> DataFrame:
     """Store monthly figures and refresh those that the updates touch. Shows what was restated."""
     output = output or new_folder(spark, "figures")
-    figures = MonthlyFigures(CurrentRooms(spark, f"{output}/rooms"), f"{output}/figures")
-    figures.rooms.rebuild(load_table(spark, data_dir, "chat_rooms"))
+    rooms = CurrentRooms(spark, f"{output}/rooms", COUNTED_COLUMNS)
+    rooms.rebuild(load_table(spark, data_dir, "chat_rooms"))
+    figures = MonthlyFigures(rooms, f"{output}/figures")
     figures.rebuild()
     return figures.refresh(load_table(spark, data_dir, "room_updates"))
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.jobs.versions.current import current_versions
-from roomtally.plans.reports.catalog import REPORTS, report_cells, report_input
+from roomtally.operators.tallies import tally_together
+from roomtally.plans.reports.catalog import report_cells, report_tallies
 from roomtally.rooms import typed_rooms
-from roomtally.sources.scratch import materialize, staged
+from roomtally.schema import STORED_COLUMNS
 
 _STATES = ("published", "corrected")
 
@@ -18,14 +19,14 @@ def restatements(raw: DataFrame, updates: DataFrame, month: int) -> DataFrame:
     cell is null or its row does not exist.
     """
     published, corrected = (
-        report_input(typed_rooms(rooms)).withColumn("state", F.lit(state))
+        rooms.select(*STORED_COLUMNS, F.lit(state).alias("state"))
         for state, rooms in zip(_STATES, (raw, current_versions(raw, updates)))
     )
-    with staged(published.unionByName(corrected)) as rooms:
-        tables = {name: report.build(rooms, month, ["state"]) for name, report in REPORTS.items()}
-        cells = materialize(report_cells(tables, by=["state"]))
+    both = typed_rooms(published.unionByName(corrected))
+    tables = tally_together(both, report_tallies([month]), by=["state"])
     return (
-        cells.groupBy("report", "period", "label", "measure")
+        report_cells(tables, by=["state"])
+        .groupBy("report", "period", "label", "measure")
         .pivot("state", list(_STATES))
         .max("value")
         .where(~F.col("published").eqNullSafe(F.col("corrected")))

@@ -7,42 +7,43 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally import schema
-from roomtally.functions import labels
+from roomtally.operators.tallies import Tally
 from roomtally.plans.reports import metrics
-
-# The typed columns that the reports read, besides the room code. The menu may be absent.
-REPORT_COLUMNS = (
-    "userid",
-    "roomstatus",
-    "closedby",
-    *schema.TYPED_COLUMNS.values(),
-    "channel",
-    "device",
-    "last_step",
-    schema.MENU_COLUMN,
-    "recipename",
-    "closingcomment",
-)
+from roomtally.rooms import having, in_month_number
 
 
 @dataclass(frozen=True)
 class Report:
-    """One report table: how it is computed and what its columns mean."""
+    """One report table: how it is computed and what its columns mean.
+
+    ``period`` and ``label`` name its keys, and ``volume`` the count that sums to its total.
+    ``dated_by`` is the time that places a room. A report may cover just ``one_month`` of that
+    time, or take ``only_dated`` rooms.
+    """
 
-    plan: Callable[..., DataFrame]
+    plan: Callable[..., Tally]
     period: str | None = None
     label: str | None = None
     volume: str | None = "total_chats"
-    one_month: bool = False
     dated_by: str = "ended_at"
+    one_month: bool = False
+    only_dated: bool = False
 
     @property
     def name(self) -> str:
         return self.plan.__name__
 
-    def build(self, rooms: DataFrame, month: metrics.Months, by: Sequence[str] = ()) -> DataFrame:
-        return self.plan(rooms, month, by) if self.one_month else self.plan(rooms, by)
+    def tally(self, months: Sequence[int]) -> Tally:
+        return self.plan(*months) if self.one_month else self.plan()
+
+    def build(self, rooms: DataFrame, month: int, by: Sequence[str] = ()) -> DataFrame:
+        """This report alone, from typed rooms."""
+        # The tally would leave out the same rooms, but only after reading and parsing them.
+        if self.one_month:
+            rooms = in_month_number(rooms, month)
+        elif self.only_dated:
+            rooms = having(rooms, self.dated_by)
+        return self.tally([month]).of(rooms, by)
 
 
 MENU_REPORT = Report(metrics.menu_metrics, "month", "main_menu", volume="main_menu_chat_counts")
@@ -59,6 +60,7 @@ REPORTS = {
             "month",
             volume="total_triggered_csat",
             dated_by="csat_triggered_at",
+            only_dated=True,
         ),
         MENU_REPORT,
         Report(metrics.drops_metrics, label="drops_at", one_month=True),
@@ -69,20 +71,16 @@ REPORTS = {
 }
 
 
-def report_input(rooms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed rooms narrowed to what the reports read, and the columns in ``keep``.
-
-    The reports only ask whether a row has a room code, so the codes are blanked.
-    """
-    code = F.when(labels.has_roomcode(), "").alias("roomcode")
-    return rooms.select(*keep, code, *(name for name in REPORT_COLUMNS if name in rooms.columns))
-
-
 def reports_for(has_menu: bool) -> list[Report]:
     """The reports of a run: all of them, but for the menu report if the input has no menu."""
     return [report for report in REPORTS.values() if has_menu or report is not MENU_REPORT]
 
 
+def report_tallies(months: Sequence[int], has_menu: bool = True) -> dict[str, Tally]:
+    """The reports of a run by name, ready to be computed together."""
+    return {report.name: report.tally(months) for report in reports_for(has_menu)}
+
+
 def report_cells(
     tables: Mapping[str, DataFrame], by: Sequence[str] = (), value_type: str = "double"
 ) -> DataFrame:

@@ -1,24 +1,24 @@
-"""The ten monthly report tables, from typed rooms.
+"""What the ten monthly report tables count.
+
+Each is a tally of typed rooms: ``chat_metrics().of(rooms)`` is that table alone, and a report
+run computes all ten in one pass.
 
 ``month`` is always a month number, so the same month of different years falls together;
 filter the rooms first for a real period. Five reports cover all months, and five cover the
-report month or months. ``by`` names further grouping columns, such as the client, so that the
-reports of many runs come out of a single pass.
+report month or months.
 
 Chats are counted as rows with a room code: a room that was exported twice counts twice.
 """
 
-from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.functions import labels
-from roomtally.functions.measures import count_where, pooled_mean, round_half_up, row_count
-from roomtally.rooms import agent_rooms, having, in_month_numbers
-
-Months = int | list[int]
+from roomtally.functions.measures import round_half_up
+from roomtally.operators.tallies import MEMBERS, REPEATERS, Tally
 
 # The output column of each typed response time.
 RESPONSE_AVERAGES = {
@@ -28,137 +28,124 @@ RESPONSE_AVERAGES = {
 }
 
 
-def chat_metrics(rooms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def chat_metrics() -> Tally:
     """Resolved chats per month, with unique and recurring users and who closed them.
 
-    Users are counted from one row per month and user, so the rooms are read once and a
-    user with very many chats reaches the shuffle as one row per task.
+    The automatic assistant counts as an agent here.
     """
-    per_user = (
-        rooms.where(labels.is_resolved())
-        .groupBy(*by, _end_month(), "userid")
-        .agg(
-            F.count("roomcode").alias("chats"),
-            _chats_where(labels.closed_by_bot()).alias("by_bot"),
-            _chats_where(~labels.closed_by_bot()).alias("by_others"),
-        )
-    )
-    return per_user.groupBy(*by, "month").agg(
-        F.sum("chats").alias("incoming_chats"),
-        F.count("userid").alias("unique_users"),
-        F.when(F.col("month").isNotNull(), _recurring_users("chats")).alias("recurring_users"),
-        F.sum("by_bot").alias("closed_by_bot"),
-        F.sum("by_others").alias("closed_by_agent"),
+    chat, by_bot = labels.has_roomcode(), labels.closed_by_bot()
+    return Tally(
+        where=labels.is_resolved(),
+        keys={"month": F.month("ended_at")},
+        counts={
+            "incoming_chats": chat,
+            "closed_by_bot": chat & by_bot,
+            "closed_by_agent": chat & ~by_bot,
+        },
+        member=F.col("userid"),
+        columns=[
+            "incoming_chats",
+            F.col(MEMBERS).alias("unique_users"),
+            F.when(F.col("month").isNotNull(), F.col(REPEATERS)).alias("recurring_users"),
+            "closed_by_bot",
+            "closed_by_agent",
+        ],
     )
 
 
-def channel_metrics(rooms: DataFrame, month: Months, by: Sequence[str] = ()) -> DataFrame:
+def channel_metrics(*months: int) -> Tally:
     """Resolved chats of the report month per hour of day, by channel and by device family."""
     buckets = {"channel": schema.CHANNELS, "device": schema.DEVICE_PREFIXES}
-    counts = [
-        _chats_where(F.col(column) == name).alias(f"{column}_{name}")
+    in_buckets = {
+        f"{column}_{name}": labels.has_roomcode() & (F.col(column) == name)
         for column, names in buckets.items()
         for name in (*names, schema.OTHER)
-    ]
-    resolved = _ended_in(rooms.where(labels.is_resolved()), month)
-    return resolved.groupBy(*by, F.hour("ended_at").alias("hour")).agg(_total_chats(), *counts)
+    }
+    hourly = hourly_metrics(*months)
+    return replace(hourly, counts={**hourly.counts, **in_buckets})
 
 
-def hourly_metrics(rooms: DataFrame, month: Months, by: Sequence[str] = ()) -> DataFrame:
+def hourly_metrics(*months: int) -> Tally:
     """Resolved chats of the report month per hour of day."""
-    return channel_metrics(rooms, month, by).select(*by, "hour", "total_chats")
+    return _total_chats(labels.is_resolved() & _ended_in(months), hour=F.hour("ended_at"))
 
 
-def weekday_metrics(rooms: DataFrame, month: Months, by: Sequence[str] = ()) -> DataFrame:
+def weekday_metrics(*months: int) -> Tally:
     """Resolved chats of the report month per weekday, from Monday (0) to Sunday (6)."""
-    resolved = _ended_in(rooms.where(labels.is_resolved()), month)
-    return resolved.groupBy(*by, F.weekday("ended_at").alias("weekday")).agg(_total_chats())
+    return _total_chats(labels.is_resolved() & _ended_in(months), weekday=F.weekday("ended_at"))
 
 
-def csat_metrics(rooms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def csat_metrics() -> Tally:
     """Satisfaction questionnaires per month of sending: answers, who gave them, and the score.
 
     Rooms of any status count. ``month_`` repeats the month wherever somebody answered more
     than once; readers of the stored table expect that column.
     """
-    answered = labels.is_answered()
-    per_user = (
-        having(rooms, "csat_triggered_at")
-        .groupBy(*by, F.month("csat_triggered_at").alias("month"), "userid")
-        .agg(
-            row_count().alias("sent"),
-            count_where(answered).alias("answers"),
-            count_where(answered & labels.closed_by_bot()).alias("after_bot"),
-            count_where(answered & ~labels.closed_by_bot()).alias("after_others"),
-            F.sum(labels.rating()).alias("points"),
-            F.count(labels.rating()).alias("ratings"),
-        )
-    )
-    recurring = _recurring_users("answers")
-    return per_user.groupBy(*by, "month").agg(
-        F.sum("sent").alias("total_triggered_csat"),
-        F.sum("answers").alias("total_submitted_csat"),
-        _users_where(F.col("answers") > 0).alias("unique_user_submitted_csat"),
-        F.sum("after_bot").alias("bot_submitted_csat"),
-        F.sum("after_others").alias("agent_submitted_csat"),
-        round_half_up(pooled_mean("points", "ratings"), 2).alias("avg_csat_score"),
-        F.when(recurring.isNotNull(), F.col("month")).alias("month_"),
-        recurring.alias("recurring_user_submitted_csat"),
+    answered, by_bot = labels.is_answered(), labels.closed_by_bot()
+    return Tally(
+        where=F.col("csat_triggered_at").isNotNull(),
+        keys={"month": F.month("csat_triggered_at")},
+        counts={
+            "total_submitted_csat": answered,
+            "total_triggered_csat": F.lit(True),
+            "bot_submitted_csat": answered & by_bot,
+            "agent_submitted_csat": answered & ~by_bot,
+        },
+        means={"score": labels.rating()},
+        member=F.when(answered, F.col("userid")),
+        columns=[
+            "total_triggered_csat",
+            "total_submitted_csat",
+            F.col(MEMBERS).alias("unique_user_submitted_csat"),
+            "bot_submitted_csat",
+            "agent_submitted_csat",
+            round_half_up(F.col("score"), 2).alias("avg_csat_score"),
+            F.when(F.col(REPEATERS).isNotNull(), F.col("month")).alias("month_"),
+            F.col(REPEATERS).alias("recurring_user_submitted_csat"),
+        ],
     )
 
 
-def menu_metrics(rooms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def menu_metrics() -> Tally:
     """Resolved chats per month and main-menu entry."""
-    chosen = rooms.where(labels.is_resolved() & F.col(schema.MENU_COLUMN).isNotNull())
-    return chosen.groupBy(*by, _end_month(), schema.MENU_COLUMN).agg(
-        F.count("roomcode").alias("main_menu_chat_counts")
+    entry = F.col(schema.MENU_COLUMN)
+    return Tally(
+        where=labels.is_resolved() & entry.isNotNull(),
+        keys={"month": F.month("ended_at"), "main_menu": entry},
+        counts={"main_menu_chat_counts": labels.has_roomcode()},
     )
 
 
-def drops_metrics(rooms: DataFrame, month: Months, by: Sequence[str] = ()) -> DataFrame:
+def drops_metrics(*months: int) -> Tally:
     """Rooms of any status that the bot closed in the report month, per last step of the flow."""
-    dropped = _ended_in(rooms.where(labels.closed_by_bot()), month)
-    return dropped.groupBy(*by, F.col("last_step").alias("drops_at")).agg(_total_chats())
+    return _total_chats(labels.closed_by_bot() & _ended_in(months), drops_at=F.col("last_step"))
 
 
-def agent_metrics(rooms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def agent_metrics() -> Tally:
     """Mean response times per month, in seconds, over the resolved rooms that a person closed."""
-    means = [round_half_up(F.avg(time), 1).alias(name) for time, name in RESPONSE_AVERAGES.items()]
-    return agent_rooms(rooms).groupBy(*by, _end_month()).agg(*means)
+    return Tally(
+        where=labels.is_resolved() & labels.closed_by_human(),
+        keys={"month": F.month("ended_at")},
+        means={time: F.col(time) for time in RESPONSE_AVERAGES},
+        columns=[round_half_up(F.col(t), 1).alias(name) for t, name in RESPONSE_AVERAGES.items()],
+    )
 
 
-def recipe_metrics(rooms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def recipe_metrics() -> Tally:
     """Resolved chats per month and recipe (bot script) name."""
-    recipe = F.col("recipename").alias("RecipeName")
-    return rooms.where(labels.is_resolved()).groupBy(*by, _end_month(), recipe).agg(_total_chats())
+    month, recipe = F.month("ended_at"), F.col("recipename")
+    return _total_chats(labels.is_resolved(), month=month, RecipeName=recipe)
 
 
-def bot_closure_metrics(rooms: DataFrame, month: Months, by: Sequence[str] = ()) -> DataFrame:
+def bot_closure_metrics(*months: int) -> Tally:
     """Resolved chats that the bot closed in the report month, per closing comment."""
-    closed = _ended_in(rooms.where(labels.is_resolved() & labels.closed_by_bot()), month)
-    return closed.groupBy(*by, F.col("closingcomment").alias("closing_comment")).agg(_total_chats())
-
-
-def _end_month() -> Column:
-    return F.month("ended_at").alias("month")
-
-
-def _ended_in(rooms: DataFrame, month: Months) -> DataFrame:
-    return in_month_numbers(rooms, [month] if isinstance(month, int) else month)
-
-
-def _total_chats() -> Column:
-    return F.count("roomcode").alias("total_chats")
-
-
-def _chats_where(condition: Column) -> Column:
-    return count_where(condition & labels.has_roomcode())
+    closed = labels.is_resolved() & labels.closed_by_bot() & _ended_in(months)
+    return _total_chats(closed, closing_comment=F.col("closingcomment"))
 
 
-def _users_where(condition: Column) -> Column:
-    return count_where(condition & F.col("userid").isNotNull())
+def _ended_in(months: tuple[int, ...]) -> Column:
+    return F.month("ended_at").isin(list(months))
 
 
-def _recurring_users(count: str) -> Column:
-    """Users whose count exceeds 1: null if nobody repeats, 0 if only rows without a user do."""
-    return F.when(F.max(count) > 1, _users_where(F.col(count) > 1))
+def _total_chats(where: Column, **keys: Column) -> Tally:
+    return Tally(where, keys, counts={"total_chats": labels.has_roomcode()})

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.plans.defaults import REPORT_MONTH
-from roomtally.plans.reports import metrics
+from roomtally.plans.reports.catalog import MENU_REPORT, REPORTS
+from roomtally.rooms import has_menu
 from roomtally.sources.report_folders import DEFAULT_CLIENT, preview, run_folder, write_report
 from roomtally.sources.scratch import new_folder
 from roomtally.sources.tables import load_rooms
@@ -24,40 +25,35 @@ def chat_metrics(
     spark: SparkSession, data_dir: str, month: int = REPORT_MONTH, export_path: str | None = None
 ) -> DataFrame:
     """Monthly chat volume, with unique and recurring users and who closed the chats."""
-    table = metrics.chat_metrics(load_rooms(spark, data_dir))
-    return _export(table, "chat_metrics", month, export_path)
+    return _export(load_rooms(spark, data_dir), "chat_metrics", month, export_path)
 
 
 def channel_metrics(
     spark: SparkSession, data_dir: str, month: int = REPORT_MONTH, export_path: str | None = None
 ) -> DataFrame:
     """The report month's chats per hour of day, by channel and device family."""
-    table = metrics.channel_metrics(load_rooms(spark, data_dir), month)
-    return _export(table, "channel_metrics", month, export_path)
+    return _export(load_rooms(spark, data_dir), "channel_metrics", month, export_path)
 
 
 def hourly_metrics(
     spark: SparkSession, data_dir: str, month: int = REPORT_MONTH, export_path: str | None = None
 ) -> DataFrame:
     """The report month's load by hour of day."""
-    table = metrics.hourly_metrics(load_rooms(spark, data_dir), month)
-    return _export(table, "hourly_metrics", month, export_path)
+    return _export(load_rooms(spark, data_dir), "hourly_metrics", month, export_path)
 
 
 def weekday_metrics(
     spark: SparkSession, data_dir: str, month: int = REPORT_MONTH, export_path: str | None = None
 ) -> DataFrame:
     """The report month's load by day of the week."""
-    table = metrics.weekday_metrics(load_rooms(spark, data_dir), month)
-    return _export(table, "weekday_metrics", month, export_path)
+    return _export(load_rooms(spark, data_dir), "weekday_metrics", month, export_path)
 
 
 def csat_metrics(
     spark: SparkSession, data_dir: str, month: int = REPORT_MONTH, export_path: str | None = None
 ) -> DataFrame:
     """Satisfaction questionnaires sent and answered per month, and the mean score."""
-    table = metrics.csat_metrics(load_rooms(spark, data_dir))
-    return _export(table, "csat_metrics", month, export_path)
+    return _export(load_rooms(spark, data_dir), "csat_metrics", month, export_path)
 
 
 def menu_metrics(
@@ -65,51 +61,48 @@ def menu_metrics(
 ) -> DataFrame:
     """Chats per month and main-menu entry. Without a menu column, nothing is written."""
     rooms = load_rooms(spark, data_dir)
-    if schema.MENU_COLUMN not in rooms.columns:
+    if not has_menu(rooms):
         log.info("the rooms have no menu column; skipping menu_metrics")
-        return metrics.menu_metrics(rooms.withColumn(schema.MENU_COLUMN, F.lit("")).limit(0))
-    return _export(metrics.menu_metrics(rooms), "menu_metrics", month, export_path)
+        return MENU_REPORT.build(rooms.withColumn(schema.MENU_COLUMN, F.lit("")).limit(0), month)
+    return _export(rooms, "menu_metrics", month, export_path)
 
 
 def drops_metrics(
     spark: SparkSession, data_dir: str, month: int = REPORT_MONTH, export_path: str | None = None
 ) -> DataFrame:
     """The bot steps at which the report month's bot-closed chats ended."""
-    table = metrics.drops_metrics(load_rooms(spark, data_dir), month)
-    return _export(table, "drops_metrics", month, export_path)
+    return _export(load_rooms(spark, data_dir), "drops_metrics", month, export_path)
 
 
 def agent_metrics(
     spark: SparkSession, data_dir: str, month: int = REPORT_MONTH, export_path: str | None = None
 ) -> DataFrame:
     """The human agents' mean response times per month."""
-    table = metrics.agent_metrics(load_rooms(spark, data_dir))
-    return _export(table, "agent_metrics", month, export_path)
+    return _export(load_rooms(spark, data_dir), "agent_metrics", month, export_path)
 
 
 def recipe_metrics(
     spark: SparkSession, data_dir: str, month: int = REPORT_MONTH, export_path: str | None = None
 ) -> DataFrame:
     """Chats per month and recipe name."""
-    table = metrics.recipe_metrics(load_rooms(spark, data_dir))
-    return _export(table, "recipe_metrics", month, export_path)
+    return _export(load_rooms(spark, data_dir), "recipe_metrics", month, export_path)
 
 
 def bot_closure_metrics(
     spark: SparkSession, data_dir: str, month: int = REPORT_MONTH, export_path: str | None = None
 ) -> DataFrame:
     """The comments with which the bot closed the report month's chats."""
-    table = metrics.bot_closure_metrics(load_rooms(spark, data_dir), month)
-    return _export(table, "bot_closure_metrics", month, export_path)
+    return _export(load_rooms(spark, data_dir), "bot_closure_metrics", month, export_path)
 
 
 def report_preview(spark: SparkSession, data_dir: str, month: int = REPORT_MONTH) -> DataFrame:
     """Show the ten largest rows of the bot closure report, without writing it."""
-    table = metrics.bot_closure_metrics(load_rooms(spark, data_dir), month)
+    table = REPORTS["bot_closure_metrics"].build(load_rooms(spark, data_dir), month)
     largest_first = table.orderBy(F.desc("total_chats"), "closing_comment")
     return preview({"bot_closure_metrics": largest_first})["bot_closure_metrics"]
 
 
-def _export(table: DataFrame, report: str, month: int, export_path: str | None) -> DataFrame:
-    export_path = export_path or new_folder(table.sparkSession, "reports")
+def _export(rooms: DataFrame, report: str, month: int, export_path: str | None) -> DataFrame:
+    export_path = export_path or new_folder(rooms.sparkSession, "reports")
+    table = REPORTS[report].build(rooms, month)
     return write_report(table, run_folder(export_path, DEFAULT_CLIENT, month), report)

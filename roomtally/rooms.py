@@ -38,7 +38,7 @@ def bind_columns(raw: DataFrame) -> DataFrame:
     missing = [name for name in schema.MANDATORY_COLUMNS if name not in names]
     if missing:
         raise MissingColumnsError(f"mandatory columns are missing: {', '.join(missing)}")
-    return raw.toDF(*names)
+    return raw if names == raw.columns else raw.toDF(*names)
 
 
 def typed_rooms(raw: DataFrame) -> DataFrame:
@@ -56,6 +56,11 @@ def _typed_columns() -> dict[str, Column]:
     }
 
 
+def has_menu(rooms: DataFrame) -> bool:
+    """Whether typed rooms came with the optional menu column."""
+    return schema.MENU_COLUMN in rooms.columns
+
+
 def having(rooms: DataFrame, *columns: str) -> DataFrame:
     """The rows in which all the given typed columns are not null."""
     for column in columns:
@@ -65,17 +70,16 @@ def having(rooms: DataFrame, *columns: str) -> DataFrame:
     return rooms
 
 
-def in_month_numbers(rooms: DataFrame, numbers: Sequence[int]) -> DataFrame:
-    """The rooms that ended in one of the given months, from 1 to 12, of any year."""
-    candidates = _month_written_as(rooms, "ended_at", [f"{number:02}" for number in numbers])
-    return candidates.where(F.month("ended_at").isin(*numbers))
+def in_month_number(rooms: DataFrame, month: int) -> DataFrame:
+    """The rooms that ended in a month, from 1 to 12, of any year."""
+    return _end_month_written_as(rooms, [f"{month:02}"]).where(F.month("ended_at") == month)
 
 
-def in_period(rooms: DataFrame, last_month: date, months: int, time: str = "ended_at") -> DataFrame:
-    """The rooms whose ``time`` lies in the ``months`` calendar months up to ``last_month``."""
+def in_period(rooms: DataFrame, last_month: date, months: int) -> DataFrame:
+    """The rooms that ended in the ``months`` calendar months up to ``last_month``."""
     period = months_up_to(last_month, months)
-    candidates = _month_written_as(rooms, time, [f"{day.month:02}-{day.year:04}" for day in period])
-    return candidates.where(month_of(F.col(time)).isin(period))
+    candidates = _end_month_written_as(rooms, [f"{day.month:02}-{day.year:04}" for day in period])
+    return candidates.where(month_of(F.col("ended_at")).isin(period))
 
 
 def chats(rooms: DataFrame) -> DataFrame:
@@ -105,9 +109,9 @@ def rated_rooms(rooms: DataFrame) -> DataFrame:
     return having(rooms, "csat_submitted_at", "csat_score")
 
 
-def _month_written_as(rooms: DataFrame, time: str, texts: Sequence[str]) -> DataFrame:
+def _end_month_written_as(rooms: DataFrame, texts: Sequence[str]) -> DataFrame:
     """Leave out other months by a glance at the text, if it is there, before any parsing."""
-    if _TEXT_COLUMNS[time] not in rooms.columns:
+    if "chatendtime" not in rooms.columns:
         return rooms
-    after_day = F.substring(_TEXT_COLUMNS[time], len("dd-") + 1, len(texts[0]))
-    return rooms.where(after_day.isin(*texts)).withColumn(time, once(time))
+    after_day = F.substring("chatendtime", len("dd-") + 1, len(texts[0]))
+    return rooms.where(after_day.isin(*texts)).withColumn("ended_at", once("ended_at"))

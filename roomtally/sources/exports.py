@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roomtally import schema
 from roomtally.functions import csv_text
 from roomtally.functions.evaluation import once
-from roomtally.functions.measures import count_where
+from roomtally.operators.tallies import Tally
 
 log = logging.getLogger(__name__)
 
@@ -97,19 +97,21 @@ def read_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return only_records(split_files(files, keep))
 
 
-def input_summary() -> list[Column]:
-    """Aggregates of split files: ``accepted_files``, their ``input_rows``, and ``has_menu``."""
+def input_tally() -> Tally:
+    """Of split files: the ``accepted_files``, those of them with a menu, and their records."""
     accepted = F.col("file.status") == ACCEPTED
-    return [
-        count_where(accepted).alias("accepted_files"),
-        count_where(_is_record()).alias("input_rows"),
-        (count_where(accepted & F.col("file.menu_column").isNotNull()) > 0).alias("has_menu"),
-    ]
+    counts = {
+        "accepted_files": accepted,
+        "menu_files": accepted & F.col("file.menu_column").isNotNull(),
+        "input_rows": _is_record(),
+    }
+    return Tally(where=F.lit(True), counts=counts)
 
 
-def rejections(split: DataFrame) -> DataFrame:
-    """The ``file_path`` of each file that gives no rooms, and the ``reason``."""
-    return split.select("file.file_path", _reason()).where(F.col("reason").isNotNull())
+def rejection_tally() -> Tally:
+    """Of split files: the ``file_path`` of each that gives no rooms, and the ``reason``."""
+    keys = {"file_path": F.col("file.file_path"), "reason": _reason()}
+    return Tally(F.col("file.status") != ACCEPTED, keys, counts={"times_listed": F.lit(True)})
 
 
 def as_tables(split: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def as_tables(split: DataFrame) -> DataFrame:
     has a ``reason``.
     """
     table = F.when(_is_record(), RAW_ROOMS).otherwise(FILES)
-    return split.select("*", _reason(), table.alias(TABLE)).drop("file")
+    return split.withColumns({"reason": _reason(), TABLE: table}).drop("file")
 
 
 def log_rejections(rejected: DataFrame) -> None:
@@ -137,7 +139,7 @@ def _is_record() -> Column:
 
 def _reason() -> Column:
     missing = F.concat(F.lit("missing columns: "), "file.missing_columns")
-    return F.when(F.col("file.status") == EMPTY, "no header").otherwise(missing).alias("reason")
+    return F.when(F.col("file.status") == EMPTY, "no header").otherwise(missing)
 
 
 def _position(name: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Folders of CSV exports: reading them at once or as a stream, and restoring them from an archive.
+"""Reading folders of CSV exports, at once or as a stream.
 
 Exports are many, small and differently laid out, so one scan reads each of them whole. The few
 that are too large for that go through Spark's CSV reader, in one scan for each layout.
@@ -6,18 +6,16 @@ that are too large for that go through Spark's CSV reader, in one scan for each
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import suppress
-from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.rooms import MissingColumnsError, bind_columns
 from roomtally.sources import exports, files
-from roomtally.sources.tables import file_stream, local_table, on_all_cores
+from roomtally.sources.tables import file_stream, local_table
 
 Paths = str | list[str]
 
@@ -28,9 +26,6 @@ COMPRESSION_RATIO = 10
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 _WHOLE_FILES = {"format": "text", "wholetext": True, "recursiveFileLookup": True}
 
-# Whole lines as text, from files that are never divided among tasks.
-_UNSPLIT_LINES = {"multiLine": True, "sep": "\x1f", "quote": ""}
-
 # Left to detect CRLF line ends itself, the CSV reader would also change those inside values.
 _DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n"}
 
@@ -80,18 +75,9 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return empty.withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
 
 
-def restore_files(archive: DataFrame, folder: str, labels: Sequence[str] = ()) -> None:
-    """Write archived files to a landing folder, below a ``label=value`` folder for each label.
-
-    Each file gains a final line end, which does not change its records.
-    """
-    writer = on_all_cores(archive.select(*labels, "content")).write.mode("append")
-    writer.partitionBy(*labels).option("maxRecordsPerFile", 1).text(folder, lineSep="\r\n")
-
-
 def path_label(label: str) -> Column:
-    """The value of a ``label=value`` folder in ``file_path``; null if there is none."""
-    values = F.regexp_extract_all("file_path", F.lit(f"/{label}=([^/]+)(?=/)"))
+    """The value of a ``label=value`` part of ``file_path``; null if there is none."""
+    values = F.regexp_extract_all("file_path", F.lit(f"/{label}=([^/]*)"))
     value = F.replace(F.try_element_at(values, F.lit(-1)), F.lit("__HIVE_DEFAULT_PARTITION__"))
     return F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
 
@@ -122,24 +108,14 @@ def _unscanned(listing: DataFrame) -> DataFrame:
 
 
 def _headers(listing: DataFrame) -> dict[str, str]:
-    """The header line of each listed file, by path; empty text if it has none.
-
-    Every task stops at its first line. A file that lay behind another in its task is read in
-    the next pass.
-    """
+    """The first line of each listed file that is not blank, by path; empty text if it has none."""
     headers = {file.file_path: "" for file in listing.select(_file_path()).collect()}
-    while unread := [files.literal(path) for path, header in headers.items() if not header]:
-        lines = _as_files(listing.sparkSession.read.csv(unread, "value string", **_UNSPLIT_LINES))
-        found = lines.mapInArrow(_first_row, lines.schema).collect()
-        if not found:
-            break
-        headers.update(map(tuple, found))
-    return headers
-
-
-def _first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in islice(batches, 1):
-        yield batch.slice(0, 1)
+    if not headers:
+        return headers
+    lines = listing.sparkSession.read.text([*map(files.literal, headers)])
+    opening = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+    numbered = _as_files(opening, F.monotonically_increasing_id().alias("line"))
+    return headers | dict(numbered.groupBy("file_path").agg(F.min_by("content", "line")).collect())
 
 
 def _streamed_layouts(spark: SparkSession, headers: Mapping[str, str]) -> Iterator[DataFrame]:
@@ -159,11 +135,14 @@ def _streamed_records(spark: SparkSession, header: list[str], paths: list[str])
     records = scan.where(~F.col("_0").eqNullSafe("\r")).select(_file_path(), "*")
     named = bind_columns(records.toDF("file_path", *header))
     present = [name for name in schema.ROOM_COLUMNS if name in named.columns]
-    return named.select("file_path", *(_without_line_end(name).alias(name) for name in present))
+    # An expression for each column would make the generated code too long for the JIT compiler.
+    values = F.transform(F.array(present), _without_line_end)
+    return named.withColumn("_values", values).select(
+        "file_path", *(F.get("_values", index).alias(name) for index, name in enumerate(present))
+    )
 
 
-def _without_line_end(column: str) -> Column:
+def _without_line_end(value: Column) -> Column:
     """A streamed value without the carriage return that may end it; null if it is empty."""
-    value = F.col(column)
-    text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return F.when(~value.isin("", "\r"), text)
+    trimmed = F.when(value != "\r", F.left(value, F.length(value) - 1))
+    return F.when(value.endswith("\r"), trimmed).when(value != "", value)

@@ -8,9 +8,10 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roomtally.sources import files
-from roomtally.sources.tables import empty_table, write_table
+from roomtally.sources.tables import empty_table, write_partitions, write_table
 
 PERIOD = "period"
 UNDATED = "undated"
@@ -36,6 +37,20 @@ def stored_periods(spark: SparkSession, path: str) -> list[str]:
     return sorted(value for column, _, value in names if column == PERIOD)
 
 
+def period_folder(path: str, period: str) -> str:
+    return f"{path}/{PERIOD}={period}"
+
+
+def read_periods(
+    spark: SparkSession, path: str, columns: StructType, periods: Collection[str]
+) -> DataFrame:
+    """Some stored partitions of the table at ``path``. The others are not even listed."""
+    if not periods:
+        return empty_table(spark, columns)
+    folders = [files.literal(period_folder(path, period)) for period in periods]
+    return spark.read.schema(columns).option("basePath", path).parquet(*folders)
+
+
 def in_periods(periods: Collection[str]) -> Column:
     return F.col(PERIOD).isin(list(periods))
 
@@ -54,10 +69,9 @@ def replace_periods(rows: DataFrame, path: str, periods: Collection[str]) -> Non
     if not periods:
         return
     spark = rows.sparkSession
-    folders = [f"{path}/{PERIOD}={period}" for period in periods]
+    folders = [period_folder(path, period) for period in periods]
     before = [files.any_file_in(spark, folder) for folder in folders]
-    writer = _by_period(rows).write.options(compression="snappy", partitionOverwriteMode="dynamic")
-    writer.mode("overwrite").partitionBy(PERIOD).parquet(path)
+    write_partitions(_by_period(rows), path, [PERIOD])
     # Spark replaces only the partitions that got rows. The others still have their old files.
     for folder, old_file in zip(folders, before):
         if old_file and files.exists(spark, old_file):

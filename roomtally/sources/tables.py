@@ -42,12 +42,6 @@ def load_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rooms(load_table(spark, data_dir, "chat_rooms"))
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a small scan with costly rows over all cores. A large one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
-
-
 def with_session_timestamps(result: DataFrame) -> DataFrame:
     """A result with its wall-clock times as ordinary timestamps, which any client can read."""
     return _retyped(result, TimestampNTZType(), TimestampType())
@@ -63,6 +57,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(rows.columns) if partition_by else stored
 
 
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions for which there are rows, and leave the others as they are."""
+    writer = rows.write.options(compression="snappy", partitionOverwriteMode="dynamic")
+    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, columns: StructType | str) -> DataFrame:
     """The given columns of the table at ``path``; no rows if it has not been written yet."""
     row = _row_type(columns)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtally.sources.monthly_tables import PERIOD, in_periods, stored_periods
-from roomtally.sources.tables import read_table, write_table
+from roomtally.sources.files import exists
+from roomtally.sources.monthly_tables import PERIOD, period_folder, read_periods, stored_periods
+from roomtally.sources.tables import read_table, write_partitions, write_table
 
 
 @dataclass(frozen=True)
@@ -78,9 +79,13 @@ class StreamJob(ABC):
 
     def log(self, name: str, rows: DataFrame, batch_id: int) -> Logged:
         """Add a batch's rows, which have a ``period``, to one of the job's logs."""
-        self.append(f"logs/{name}", rows, batch_id, PERIOD)
-        entries = self.read(f"logs/{name}", f"{rows.schema.toNullable().toDDL()}, batch bigint")
-        new = entries.where(F.col("batch") == batch_id).drop("batch")
-        periods = stored_periods(self.spark, self.path(f"logs/{name}/batch={batch_id}"))
-        earlier = entries.where((F.col("batch") < batch_id) & in_periods(periods)).drop("batch")
-        return Logged(new, earlier, periods)
+        path, entries = self.path(f"logs/{name}"), rows.withColumn("batch", F.lit(batch_id))
+        write_partitions(entries, path, [PERIOD, "batch"])
+        periods = [
+            period
+            for period in stored_periods(self.spark, path)
+            if exists(self.spark, f"{period_folder(path, period)}/batch={batch_id}")
+        ]
+        stored, batch = read_periods(self.spark, path, entries.schema, periods), F.col("batch")
+        new, earlier = stored.where(batch == batch_id), stored.where(batch < batch_id)
+        return Logged(new.drop("batch"), earlier.drop("batch"), periods)

@@ -9,7 +9,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtally.sources.landing import restore_files, stream_folder
+from roomtally.sources.archive import restore_files
+from roomtally.sources.landing import stream_folder
 from roomtally.sources.scratch import new_folder, scratch_folder
 from roomtally.sources.tables import load_table, stream_table, with_session_timestamps
 from roomtally.streaming.chat_figures import ChatFigures
@@ -25,7 +26,7 @@ from roomtally.streaming.user_episodes import UserEpisodes
 def stream_export_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Restore the archived exports to a landing folder, and load them from it in batches."""
     archive, landing = load_table(spark, data_dir, "export_files"), scratch_folder(spark)
-    restore_files(archive, landing, labels=["clientid"])
+    restore_files(archive, landing)
     files_per_batch = max(1, math.ceil(archive.count() / batches))
     job = ExportIngest(spark, new_folder(spark, "stream"), landing)
     return job.catch_up(stream_folder(spark, landing, files_per_batch))

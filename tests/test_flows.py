@@ -12,9 +12,9 @@ from tests.support import assert_rows, rows_of, sql_rows
 
 def flows_by_recipe(folder: str) -> dict[str, list[tuple[list[str], bool]]]:
     recipes = defaultdict(list)
-    for recipe, *flow in sql_rows("SELECT recipeid, steps, closer = 'agent' FROM {{flows}}", folder):
-        if recipe is not None:
-            recipes[recipe].append(tuple(flow))
+    flows = "SELECT recipeid, steps, closer = 'agent' FROM {{flows}} WHERE recipeid IS NOT NULL"
+    for recipe, steps, by_agent in sql_rows(flows, folder):
+        recipes[recipe].append((steps, by_agent))
     return recipes
 
 
@@ -44,7 +44,11 @@ def test_a_very_long_loop_costs_no_accuracy(spark):
 
 
 def test_journeys_recover_the_paths_that_all_others_vary(spark):
-    typical = ["Hi->Order->Track->Map->Bye", "Hi->Bill->Card->Pay->Receipt", "Hi->Help->Wait->Agent"]
+    typical = [
+        "Hi->Order->Track->Map->Bye",
+        "Hi->Bill->Card->Pay->Receipt",
+        "Hi->Help->Wait->Agent",
+    ]
     rooms = []
     for size, path in zip((30, 20, 10), typical):
         variants = [f"{path}->Thanks", f"Hi->{path}", path.rpartition("->")[0]]

@@ -109,7 +109,7 @@ def test_csv_text_round_trips(spark):
         quoting = rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         line_end = rng.choice(["\n", "\r\n", "\n\n"])
         csv.writer(content, quoting=quoting, lineterminator=line_end).writerows(rows)
-        expected[rng.choice(["", "﻿"]) + content.getvalue()] = rows
+        expected[rng.choice(["", "\ufeff"]) + content.getvalue()] = rows
     check(spark, parsed_csv, expected)
 
 

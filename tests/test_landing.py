@@ -11,11 +11,13 @@ import pytest
 from roomtally.jobs.ingest import load
 from roomtally.rooms import typed_rooms
 from roomtally.schema import MANDATORY_COLUMNS, MENU_HEADERS, ROOM_COLUMNS
-from roomtally.sources import exports, landing
+from roomtally.sources import archive, exports, landing
 from roomtally.sources.tables import load_table
 from tests import samples
 from tests.support import assert_rows, rows_of
 
+ARCHIVE = "clientid string, file_id bigint, content string"
+
 # The JVM only interprets methods with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8000
 
@@ -24,7 +26,7 @@ any_size = pytest.mark.parametrize("max_whole_bytes", [landing.MAX_WHOLE_BYTES,
 
 def read_by_hand(content: str) -> list[tuple] | None:
     """The rooms of one file by Python's CSV reader; None if the file is to be rejected."""
-    lines = [line for line in csv.reader(io.StringIO(content.removeprefix("﻿"))) if line]
+    lines = [line for line in csv.reader(io.StringIO(content.removeprefix("\ufeff"))) if line]
     header = [name.lower() for name in (lines[0] if lines else [])]
     header = ["main_menu" if name in MENU_HEADERS else name for name in header]
     if not set(MANDATORY_COLUMNS) <= set(header):
@@ -48,7 +50,7 @@ def test_columns_bind_by_header_whatever_the_size_of_a_file(spark, landed, max_w
     split = landing.read_folder(spark, str(folder), max_whole_bytes=max_whole_bytes)
     expected = [(path, *room) for path, rooms in rooms_by_file.items() for room in rooms or []]
     assert_rows(exports.only_records(split), expected)
-    reasons = dict(rows_of(exports.rejections(split)))
+    reasons = {path: reason for path, reason, _ in rows_of(exports.rejection_tally().of(split))}
     assert set(reasons) == {path for path, rooms in rooms_by_file.items() if rooms is None}
     assert {"no header", "missing columns: roomcode,userid"} < set(reasons.values())
 
@@ -70,13 +72,26 @@ def test_loading_stores_rooms_and_files_and_logs_both(spark, landed, tmp_path, c
     load.load_exports(spark, str(folder), str(tmp_path))
 
     room_count = sum(len(rooms or []) for rooms in rooms_by_file.values())
-    assert spark.read.parquet(f"{tmp_path}/table=raw_rooms").count() == room_count
+    assert spark.read.parquet(f"{tmp_path}/loaded/table=raw_rooms").count() == room_count
     assert f"read {room_count} rows" in caplog.text
-    files = spark.read.parquet(f"{tmp_path}/table=files").selectExpr("file_path", "isnull(reason)")
-    assert_rows(files, [(path, rooms is not None) for path, rooms in rooms_by_file.items()])
+    files = spark.read.parquet(f"{tmp_path}/loaded/table=files")
+    accepted = [(path, rooms is not None) for path, rooms in rooms_by_file.items()]
+    assert_rows(files.selectExpr("file_path", "reason IS NULL"), accepted)
     assert all(path in caplog.text for path, rooms in rooms_by_file.items() if rooms is None)
 
 
+@pytest.mark.parametrize("restore", [archive.restore_files, archive.write_through_hadoop])
+def test_restored_files_keep_their_ids_and_rooms(spark, tmp_path, restore):
+    content = samples.csv_text([samples.room(closingcomment="last")]).rstrip("\n")
+    clients = ["", "../up", "_a b+c%20=:*", "Café"]
+    files = [(client, file_id, content) for file_id, client in enumerate(clients)]
+    restore(samples.table_of(spark, files, ARCHIVE), str(tmp_path))
+    labels = {label: landing.path_label(label) for label in ("clientid", "file_id")}
+    rooms = exports.only_records(landing.read_folder(spark, str(tmp_path), labels))
+    expected = [(client, str(file_id), "last") for client, file_id, _ in files]
+    assert_rows(rooms.select(*labels, "closingcomment"), expected)
+
+
 def test_parsing_exports_generates_no_method_too_long_to_compile(spark, data_dir, capsys):
     split = exports.split_files(load_table(spark, data_dir, "export_files"))
     typed_rooms(split).explain("codegen")

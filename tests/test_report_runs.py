@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roomtally import cli
 from roomtally.jobs.reporting import monthly, queries
 from roomtally.jobs.reporting.progress import run_summary
-from roomtally.plans.reports.catalog import REPORTS, report_cells
+from roomtally.plans.reports.catalog import REPORTS, report_cells, report_tallies
 from roomtally.schema import MANDATORY_COLUMNS
 from roomtally.sources.tables import load_rooms
 from tests import samples
@@ -100,10 +100,10 @@ def test_queries_can_be_listed_and_run_by_name(spark, awkward_dir, tmp_path, cap
 
 def test_a_resumed_run_finishes_only_what_is_missing(spark, awkward_dir, tmp_path):
     rooms, folder = load_rooms(spark, awkward_dir), tmp_path / "acme/3"
-    tables = monthly.build_reports(rooms, 3)
+    tables = monthly.build_reports(rooms, report_tallies([3]))
     tables["csat_metrics"] = tables["csat_metrics"].where(F.raise_error("power cut").isNull())
     with pytest.raises(Exception, match="power cut"):
-        monthly.publish(tables, str(folder))
+        monthly.publish(spark, tables, str(folder))
     finished = files_below(folder)
     # Half a file, made up for the test, as a killed writer might leave it.
     (folder / "output/csat_metrics").mkdir(exist_ok=True)

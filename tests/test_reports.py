@@ -38,7 +38,7 @@ def test_recurring_users_are_null_zero_or_counted(spark):
         (3, 2, 2, 1, 1, 0),
         (None, 2, 1, None, 2, 0),
     ]
-    assert_rows(metrics.chat_metrics(typed(spark, rooms)), expected)
+    assert_rows(metrics.chat_metrics().of(typed(spark, rooms)), expected)
 
 
 def test_null_channels_and_devices_are_in_no_bucket(spark):
@@ -48,12 +48,13 @@ def test_null_channels_and_devices_are_in_no_bucket(spark):
         room(chatchannel="livechat", useros="iPadOS"),
         ended(4, chatchannel="WHATSAPP"),
     ]
-    assert_rows(metrics.channel_metrics(typed(spark, rooms), 3), [(10, 3, 1, 0, 1, 1, 0, 0, 0, 1)])
+    found = metrics.channel_metrics(3).of(typed(spark, rooms))
+    assert_rows(found, [(10, 3, 1, 0, 1, 1, 0, 0, 0, 1)])
 
 
 def test_the_week_begins_on_monday(spark):
     rooms = [room(), room(chatendtime="10-03-2024 23:59:59", roomcode=None)]
-    assert_rows(metrics.weekday_metrics(typed(spark, rooms), 3), [(0, 1), (6, 0)])
+    assert_rows(metrics.weekday_metrics(3).of(typed(spark, rooms)), [(0, 1), (6, 0)])
 
 
 def test_scores_need_an_answer_and_halves_round_up(spark):
@@ -64,7 +65,7 @@ def test_scores_need_an_answer_and_halves_round_up(spark):
         answered("5", csatsubmittedat=None),
         answered("5", csattriggeredat=None),
     ]
-    assert_rows(metrics.csat_metrics(typed(spark, rooms)), [(3, 4, 3, 2, 1, 1, 1.01, 3, 1)])
+    assert_rows(metrics.csat_metrics().of(typed(spark, rooms)), [(3, 4, 3, 2, 1, 1, 1.01, 3, 1)])
 
 
 def test_each_response_time_skips_its_own_nulls(spark):
@@ -73,12 +74,12 @@ def test_each_response_time_skips_its_own_nulls(spark):
         room(closedby="Bo", firstagentfirstresponsetime="0:0:2", totalagentresponsetime="soon"),
         room(closedby="Dina", firstagentfirstresponsetime="9:0:0"),
     ]
-    assert_rows(metrics.agent_metrics(typed(spark, rooms)), [(3, 1.5, 90_000.0, None)])
+    assert_rows(metrics.agent_metrics().of(typed(spark, rooms)), [(3, 1.5, 90_000.0, None)])
 
 
 def test_the_first_spelling_of_the_menu_column_wins(spark):
     raw = frame(spark, [room(main_menu="second")]).selectExpr("'first' AS `MAIN-Menu`", "*")
-    assert_rows(metrics.menu_metrics(typed_rooms(raw)), [(3, "first", 1)])
+    assert_rows(metrics.menu_metrics().of(typed_rooms(raw)), [(3, "first", 1)])
 
 
 def test_the_menu_report_is_skipped_without_a_menu_column(spark, tmp_path):

@@ -27,12 +27,12 @@ def first_record(content: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    """The fields of a record, without their quoting."""
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(plain)
 
 
-def value(field: Column) -> Column:
-    """The text of a field without its quoting; null if it is empty."""
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.when(field != '""', unquoted)).when(field != "", field)
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

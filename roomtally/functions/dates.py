@@ -26,7 +26,11 @@ def hour_start(time: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """The seconds from ``start`` to ``end``, rounded down."""
-    return F.floor((end - start).cast("decimal(18,6)")).cast("bigint")
+    # The quick cast cuts towards zero, so a negative span takes the slow way through a decimal.
+    span = end - start
+    return F.when(end >= start, span.cast("bigint")).otherwise(
+        F.floor(span.cast("decimal(18,6)")).cast("bigint")
+    )
 
 
 def epoch_second(time: Column) -> Column:

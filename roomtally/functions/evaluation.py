@@ -1,4 +1,4 @@
-"""Keeping Spark from computing a costly expression several times for one row."""
+"""Expressions that change no value, but make Spark evaluate costly ones faster."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,12 @@ def once(value: Column | str) -> Column:
     ``explode``.
     """
     return F.explode(F.array(value))
+
+
+def compiled_apart(*columns: Column | str) -> Column:
+    """The same columns, to be selected as the only ones between two long projections.
+
+    Spark then generates a method for each projection. A single one could exceed the 8000 bytes
+    beyond which the JVM only interprets code.
+    """
+    return F.inline(F.array(F.struct(*columns)))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.concurrency import side_by_side
-from roomtally.functions.evaluation import once
 from roomtally.plans.quality.faults import with_faults
 from roomtally.rooms import has_menu, typed_rooms
 from roomtally.sources import exports, landing
@@ -67,22 +66,24 @@ def store_typed(raw: DataFrame, path: str) -> DataFrame:
 
 
 def quarantine(raw: DataFrame, folder: str) -> DataFrame:
-    """Split raw rooms into ``<folder>/clean`` and ``<folder>/quarantine``; return the latter.
+    """Split raw rooms into ``table=clean`` and ``table=quarantine`` below ``<folder>/checked``.
 
-    Rows stay whole and unchanged. Those in quarantine also name their ``faults``.
+    One pass writes both, and the rows stay whole and unchanged. Those in quarantine, which are
+    returned, also name their ``faults``.
     """
-    judged = with_faults(raw).withColumn("faults", once("faults"))
-    parts = {
-        "clean": judged.where(F.col("faults") == "").drop("faults"),
-        "quarantine": judged.where(F.col("faults") != ""),
-    }
-    clean, faulty = side_by_side(
-        raw.sparkSession, lambda name: write_table(parts[name], f"{folder}/{name}"), parts
+    faults = F.col("faults")
+    judged = with_faults(raw).withColumns(
+        {
+            "table": F.when(faults == "", "clean").otherwise("quarantine"),
+            "faults": F.when(faults != "", faults),
+        }
     )
+    stored = write_table(judged, f"{folder}/checked", partition_by=["table"])
+    clean, faulty = (stored.where(F.col("table") == name) for name in ("clean", "quarantine"))
     read, kept, set_aside = side_by_side(
         raw.sparkSession, lambda table: table.count(), [raw, clean, faulty]
     )
     if kept + set_aside != read:
         raise RowCountError(f"read {read} rows, but wrote {kept} clean and {set_aside} faulty")
     log.info("%d of %d rows are in quarantine", set_aside, read)
-    return faulty
+    return faulty.drop("table")

@@ -35,5 +35,5 @@ def quarantine_bad_rooms(
 ) -> DataFrame:
     """Store clean and faulty rooms apart. Returns each faulty row with all its faults."""
     raw = load_table(spark, data_dir, "chat_rooms")
-    faulty = load.quarantine(raw, output or new_folder(spark, "checked"))
+    faulty = load.quarantine(raw, output or new_folder(spark, "rooms"))
     return with_session_timestamps(faulty.select("roomcode", "clientid", "exported_at", "faults"))

@@ -5,7 +5,7 @@ no copy of them is kept. The tables are then written side by side.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, timedelta
 
@@ -69,7 +69,7 @@ def run_from_exports(
             raise NoInputError(f"no acceptable export lies below {base_path}")
         log.info("read %d input rows", found.input_rows if found else 0)
         if folder:
-            write_table(rejected, f"{folder}/rejected_files")
+            write_table(rejected.select("file_path", "reason"), f"{folder}/rejected_files")
         if not (found and found.menu_files):
             tables.pop(MENU_REPORT.name, None)
         return publish(spark, tables, folder, resume)
@@ -136,11 +136,16 @@ def build_reports(rooms: DataFrame, tallies: Mapping[str, Tally]) -> Tables:
 
 
 def publish(
-    spark: SparkSession, tables: Tables, folder: str | None, resume: bool = False
+    spark: SparkSession,
+    tables: Tables,
+    folder: str | None,
+    resume: bool = False,
+    writer: Callable[[DataFrame, str, str], DataFrame] = report_folders.write_report,
 ) -> Tables:
     """Write reports to the folder of a run, and return all that the run has stored by now.
 
-    Without a folder they are shown instead.
+    A table counts as finished once ``writer`` has returned it. Without a folder, the reports
+    are shown instead.
     """
     if not folder:
         return report_folders.preview(tables)
@@ -148,7 +153,7 @@ def publish(
     kept = finished_reports(spark, folder) if resume else {}
 
     def write(name: str) -> DataFrame:
-        stored = report_folders.write_report(tables[name], folder, name)
+        stored = writer(tables[name], folder, name)
         progress.finish(name)
         return stored
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roomtally.functions.measures import row_count
 from roomtally.plans.reports.catalog import REPORTS
 from roomtally.sources import files
-from roomtally.sources.report_folders import read_report
+from roomtally.sources.report_folders import read_report, report_path
 from roomtally.sources.tables import empty_table
 
 
@@ -45,7 +45,9 @@ class Progress:
         self._sign(report)
 
     def finished_by(self, report: str) -> int | None:
-        """The attempt of this run that finished a table, if any has."""
+        """The attempt of this run that finished a table, if any has and it is still there."""
+        if not files.exists(self.spark, report_path(self.folder, report)):
+            return None
         note = files.read_note(self.spark, f"{self.folder}/progress/{report}").split()
         return int(note[1]) if note[:1] == [self.run_id] else None
 

@@ -7,7 +7,8 @@ WITH mentions AS (
     WHERE roomstatus = 'RESOLVED' AND roomcode IS NOT NULL AND closer = 'agent'
 )
 SELECT clientid,
-       (row_number() OVER (PARTITION BY clientid ORDER BY count(*) DESC, term))::INTEGER AS position,
+       (row_number() OVER (PARTITION BY clientid ORDER BY count(*) DESC, term))::INTEGER
+           AS position,
        term, count(*) AS chats, avg(rating) AS avg_score
 FROM mentions
 GROUP BY clientid, term

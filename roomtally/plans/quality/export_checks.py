@@ -54,7 +54,7 @@ def layouts(files: DataFrame) -> DataFrame:
     """
     return (
         exports.inspect_files(files)
-        .groupBy("clientid", F.array_join("header", ",", "").alias("layout"), "status")
+        .groupBy("clientid", F.array_join("header", ",").alias("layout"), "status")
         .agg(
             row_count().alias("files"),
             F.min("modified_at").alias("first_seen_at"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.functions import csv_text
-from roomtally.functions.evaluation import once
+from roomtally.functions.evaluation import compiled_apart
 from roomtally.operators.tallies import Tally
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
     return (
         files.withColumn("_line", csv_text.first_record(F.col("content")))
-        .withColumn("_spelled", F.transform(csv_text.fields(F.col("_line")), csv_text.value))
+        .withColumn("_spelled", csv_text.fields(F.col("_line")))
         .withColumn("header", F.transform("_spelled", standard))
         .withColumn("status", status)
         .withColumns(
@@ -57,8 +57,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
 def split_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The records of all accepted files, and one more row per file, from a single read.
 
-    A record has the room columns, bound by header name. The row of a file has its verdict in
-    the struct ``file`` instead. Both kinds have the file's columns named in ``keep``.
+    A record has the room columns, bound by header name and null where empty. The row of a file
+    has its verdict in the struct ``file`` instead. Both have the file's columns named in ``keep``.
     """
     accepted = F.col("status") == ACCEPTED
     verdict = F.struct("file_path", "status", "missing_columns", "menu_column")
@@ -73,18 +73,16 @@ def split_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .select("*", F.posexplode_outer(csv_text.records(F.col("content"))).alias("line", "record"))
     )
     is_record = F.coalesce(F.col("line") > 0, F.lit(False))
-    fields = once(F.when(is_record, csv_text.fields(F.col("record"))))
-    # An expression for each column would make the generated code too long for the JIT compiler.
-    values = F.transform("positions", lambda position: csv_text.value(F.get("fields", position)))
-    return (
-        lines.withColumn("fields", fields)
-        .withColumn("values", values)
-        .select(
-            *keep,
-            F.when(~is_record, F.col("file")).alias("file"),
-            *(F.get("values", index).alias(name) for index, name in enumerate(schema.ROOM_COLUMNS)),
-        )
+    bound = lines.withColumn("fields", F.when(is_record, csv_text.fields(F.col("record")))).select(
+        *keep,
+        F.when(~is_record, F.col("file")).alias("file"),
+        *(
+            F.get("fields", F.get("positions", index)).alias(name)
+            for index, name in enumerate(schema.ROOM_COLUMNS)
+        ),
     )
+    filled = (F.when(F.col(name) != "", F.col(name)).alias(name) for name in schema.ROOM_COLUMNS)
+    return bound.select(compiled_apart(*keep, "file", *filled))
 
 
 def only_records(split: DataFrame) -> DataFrame:

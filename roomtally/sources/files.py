@@ -58,6 +58,11 @@ def listed(scan: DataFrame) -> DataFrame:
     return table.select(plain_path(F.col("value")).alias("file_path"))
 
 
+def listed_bytes(scan: DataFrame) -> int:
+    """The total size of the files that Spark has listed for a scan."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def move(spark: SparkSession, source: str, target: str) -> bool:
     """Give a folder a path that is still free. False if it is taken or on another file system."""
     system, origin = hadoop_path(spark, source)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally import schema
+from roomtally.functions.evaluation import compiled_apart
 from roomtally.rooms import MissingColumnsError, bind_columns
 from roomtally.sources import exports, files
 from roomtally.sources.tables import file_stream, local_table
@@ -23,6 +24,9 @@ Paths = str | list[str]
 MAX_WHOLE_BYTES = 32 * 1024 * 1024
 COMPRESSION_RATIO = 10
 
+# Small files are gathered into tasks of at least this size, as long as no core is left idle.
+MIN_TASK_BYTES = 8 * 1024 * 1024
+
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 _WHOLE_FILES = {"format": "text", "wholetext": True, "recursiveFileLookup": True}
 
@@ -48,6 +52,7 @@ def read_folder(
     # A large file is judged like all others, with its header standing in for its content.
     judged = (
         _as_files(spark.read.load(paths, **_WHOLE_FILES).where(~is_large))
+        .coalesce(_task_count(listing))
         .unionByName(_unscanned(listing))
         .unionByName(local_table(spark, file_path=[*headers], content=[*headers.values()]))
     )
@@ -101,9 +106,16 @@ def _listing(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
 
 
+def _task_count(listing: DataFrame) -> int:
+    """The most tasks that the files are worth. Spark would give a task only 32, however tiny."""
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return max(cores, files.listed_bytes(listing) // MIN_TASK_BYTES)
+
+
 def _unscanned(listing: DataFrame) -> DataFrame:
     """The files of zero bytes, which Spark lists but leaves out of every scan."""
-    missed = files.listed(listing).join(listing.select(_file_path()), "file_path", "left_anti")
+    scanned = listing.select(_file_path()).coalesce(_task_count(listing))
+    missed = files.listed(listing).join(scanned, "file_path", "left_anti")
     return missed.withColumn("content", F.lit(""))
 
 
@@ -135,14 +147,10 @@ def _streamed_records(spark: SparkSession, header: list[str], paths: list[str])
     records = scan.where(~F.col("_0").eqNullSafe("\r")).select(_file_path(), "*")
     named = bind_columns(records.toDF("file_path", *header))
     present = [name for name in schema.ROOM_COLUMNS if name in named.columns]
-    # An expression for each column would make the generated code too long for the JIT compiler.
-    values = F.transform(F.array(present), _without_line_end)
-    return named.withColumn("_values", values).select(
-        "file_path", *(F.get("_values", index).alias(name) for index, name in enumerate(present))
-    )
+    cleaned = named.withColumns({name: _without_line_end(F.col(name)) for name in present})
+    return cleaned.select(compiled_apart("file_path", *present))
 
 
 def _without_line_end(value: Column) -> Column:
-    """A streamed value without the carriage return that may end it; null if it is empty."""
-    trimmed = F.when(value != "\r", F.left(value, F.length(value) - 1))
-    return F.when(value.endswith("\r"), trimmed).when(value != "", value)
+    """A streamed value without the carriage return that may end it; null if that is all of it."""
+    return F.when(~value.endswith("\r"), value).when(value != "\r", F.rtrim(value, F.lit("\r")))

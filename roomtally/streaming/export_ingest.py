@@ -33,7 +33,7 @@ class ExportIngest(StreamJob):
         return exports.as_tables(split)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.append("loaded", batch, batch_id, TABLE)
+        stored = self.append("loaded", batch.hint("rebalance"), batch_id, TABLE)
         exports.log_rejections(stored.where((F.col(TABLE) == FILES) & F.col("reason").isNotNull()))
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:

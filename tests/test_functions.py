@@ -90,10 +90,7 @@ def test_months_up_to_cross_the_turn_of_the_year():
 
 
 def parsed_csv(content):
-    def values(record):
-        return F.transform(csv_text.fields(record), csv_text.value)
-
-    return F.transform(csv_text.records(content), values)
+    return F.transform(csv_text.records(content), csv_text.fields)
 
 
 def test_csv_text_round_trips(spark):
@@ -102,7 +99,7 @@ def test_csv_text_round_trips(spark):
     expected = {}
     for _ in range(400):
         rows = [
-            ["".join(rng.choices(pieces, k=rng.randrange(4))) or None for _ in range(3)]
+            ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(3)]
             for _ in range(rng.randrange(1, 5))
         ]
         content = io.StringIO()

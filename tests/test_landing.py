@@ -102,5 +102,6 @@ def test_parsing_exports_generates_no_method_too_long_to_compile(spark, data_dir
 def test_clean_and_quarantined_rows_are_the_input_unchanged(spark, awkward_dir, tmp_path):
     raw = load_table(spark, awkward_dir, "chat_rooms")
     faulty = load.quarantine(raw, str(tmp_path))
-    clean = spark.read.parquet(f"{tmp_path}/clean")
-    assert_rows(clean.unionByName(faulty.drop("faults")), rows_of(raw))
+    clean = spark.read.parquet(f"{tmp_path}/checked/table=clean")
+    assert clean.where("faults IS NOT NULL").isEmpty()
+    assert_rows(clean.unionByName(faulty).drop("faults"), rows_of(raw))

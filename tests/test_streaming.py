@@ -1,7 +1,10 @@
 """Streams give the result of their definitions, whatever the batches, their order and crashes."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -50,8 +53,8 @@ def crash_after_writing(job, run) -> None:
         run()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_restart_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, name):
+def check_restart(spark, awkward_dir: str, tmp_path: Path, name: str) -> None:
+    """Deliver the shuffled rows in two halves, and crash on the second."""
     tables = samples.awkward_tables()
 
     def deliver(half: int) -> None:
@@ -73,6 +76,19 @@ def test_a_restart_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, name)
         assert [(spark.read.parquet(f"{tmp_path}/job/{table}").count(),)] == expected
 
 
+@pytest.fixture(scope="module")
+def restarts(spark, awkward_dir, tmp_path_factory):
+    """The outcome of each job's restart. The jobs are small, so they run side by side."""
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        check = partial(pool.submit, check_restart, spark, awkward_dir)
+        return {name: check(tmp_path_factory.mktemp(name), name) for name in JOBS}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_restart_loses_and_repeats_nothing(restarts, name):
+    restarts[name].result()
+
+
 def test_a_late_chat_joins_episodes_across_the_turn_of_a_month(spark, tmp_path):
     def episodes_after(*ends: str):
         rooms = [room(chatendtime=end) for end in ends]

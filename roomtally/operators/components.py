@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.operators.groups import join_totals
-from roomtally.sources.scratch import materialize
+from roomtally.sources.scratch import LoopState
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    loop = LoopState()
+    links = loop.advance(links.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = loop.advance(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.operators.groups import by_group_size, join_totals
-from roomtally.sources.scratch import materialize
+from roomtally.sources.scratch import LoopState, materialize
 
 MAX_LOCAL_EDGES = 500_000
 
@@ -127,7 +127,7 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _spread_lowest(values: DataFrame, links: DataFrame, passed_on: Column) -> DataFrame:
     """The lowest ``value`` that reaches each node. Only values that just fell are passed on."""
-    state = values.withColumn("fell", F.lit(True))
+    loop, state = LoopState(), values.withColumn("fell", F.lit(True))
     while not state.where("fell").isEmpty():
         offers = (
             state.where("fell")
@@ -135,7 +135,7 @@ def _spread_lowest(values: DataFrame, links: DataFrame, passed_on: Column) -> Da
             .join(links, ["graph", "source"])
             .select("graph", F.col("target").alias("node"), passed_on.alias("value"), "fell")
         )
-        state = materialize(
+        state = loop.advance(
             state.withColumn("fell", F.lit(False))
             .unionByName(offers)
             .groupBy("graph", "node")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.operators.groups import by_group_size
-from roomtally.sources.scratch import lookup_table, materialize
+from roomtally.sources.scratch import LoopState, lookup_table, materialize
 
 # A dense matrix of this many unknowns takes 128 MB.
 MAX_DIRECT_UNKNOWNS = 4000
@@ -68,6 +68,7 @@ def _solve_iteratively(terms: DataFrame) -> DataFrame:
         .withColumn("residual", F.col("residual") / F.col("diagonal"))
         .withColumns(dict.fromkeys(("value", "direction", "direction_image"), F.lit(0.0)))
     )
+    loop = LoopState()
     for _ in range(MAX_PASSES):
         residuals = state.select(*problem, F.col("unknown").alias("other"), "residual")
         products = (
@@ -75,7 +76,7 @@ def _solve_iteratively(terms: DataFrame) -> DataFrame:
             .groupBy(*problem, "unknown")
             .agg(F.sum(F.col("coefficient") * F.col("residual")).alias("image"))
         )
-        state = materialize(
+        state = loop.advance(
             state.join(products, [*problem, "unknown"]).withColumn(
                 "image", F.col("image") / F.col("diagonal")
             )

@@ -65,8 +65,22 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield stored
     finally:
-        system, location = files.hadoop_path(rows.sparkSession, folder)
-        system.delete(location, True)
+        _remove(rows.sparkSession, folder)
+
+
+class LoopState:
+    """The state of an iteration, of which only the latest copy is kept."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state, and then remove the one before."""
+        previous = self._folder
+        stored, self._folder = _store(rows)
+        if previous:
+            _remove(rows.sparkSession, previous)
+        return stored
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -85,3 +99,9 @@ def _store(rows: DataFrame) -> tuple[DataFrame, str]:
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(files.literal(folder)), folder
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that ``_store`` has made."""
+    system, location = files.hadoop_path(spark, own_folder)
+    system.delete(location, True)

@@ -23,6 +23,14 @@ def test_a_staged_copy_lies_in_the_shared_folder_until_the_block_ends(spark):
     assert not file.parent.exists()
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    loop = scratch.LoopState()
+    first = loop.advance(spark.range(3))
+    first_file = Path(urlparse(first.inputFiles()[0]).path)
+    assert loop.advance(first.where("id > 0")).count() == 2
+    assert not first_file.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

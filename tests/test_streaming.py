@@ -10,7 +10,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roomtally import cli
 from roomtally.definitions import definition
+from roomtally.rooms import typed_rooms
 from roomtally.sources.landing import stream_folder
 from roomtally.streaming import queries
 from roomtally.streaming.chat_figures import ChatFigures
@@ -114,3 +116,13 @@ def test_each_landed_file_is_loaded_exactly_once(spark, awkward_dir, tmp_path):
     samples.land_files(tmp_path, files[1::2])
     crash_after_writing(ExportIngest, run)
     assert_matches_sql(run(), definition("stream_export_ingest"), awkward_dir)
+
+
+def test_the_ingest_command_loads_rooms_that_the_analyses_can_read(spark, tmp_path):
+    file = {"file_path": "landing/acme/rooms.csv", "content": samples.csv_text([room()])}
+    samples.land_files(tmp_path, [file])
+    given = cli.parse(["ingest", f"{tmp_path}/landing", f"{tmp_path}/job"])
+    given.action(spark, given)
+    rooms = typed_rooms(ExportIngest(spark, given.folder, given.landing).rooms())
+    found = rooms.selectExpr("clientid", "ended_at", "exported_at > ended_at")
+    assert_rows(found, [("acme", datetime(2024, 3, 4, 10), True)])

@@ -19,7 +19,7 @@ from roomtally.operators.tallies import Tally, all_rows, tally_together
 from roomtally.plans.reports.catalog import MENU_REPORT, REPORTS, report_tallies
 from roomtally.rooms import has_menu, typed_rooms
 from roomtally.sources import exports, landing, report_folders
-from roomtally.sources.report_folders import run_folder
+from roomtally.sources.report_folders import is_run_output, run_folder
 from roomtally.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def run_from_exports(
             {
                 **_due(spark, report_tallies([month]), folder, resume),
                 "input": exports.input_tally(),
-                "rejected": exports.rejection_tally(),
+                "rejected": exports.rejection_tally().only(~is_run_output(F.col("file.file_path"))),
             },
         )
         rejected, found = tables.pop("rejected"), tables.pop("input").first()

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,11 @@ def report_path(folder: str, report: str) -> str:
     return f"{folder}/output/{report}"
 
 
+def is_run_output(file_path: Column) -> Column:
+    """Whether a file is one that a run left in its folder, which may lie among the exports."""
+    return file_path.rlike("/[0-9-]+/(output/[a-z_]+|progress|rejected_files)/[^/]+$")
+
+
 def write_report(table: DataFrame, folder: str, report: str) -> DataFrame:
     """Replace one report of a run and return it as stored. An empty one stays readable."""
     log.info("writing %s", report_path(folder, report))

@@ -66,6 +66,15 @@ def test_compressed_files_and_lists_of_patterns_are_read(spark, tmp_path, max_wh
     assert_rows(exports.only_records(split).select("userid"), [("007",)] * 2)
 
 
+def test_a_file_beyond_the_size_limit_is_read_in_full(spark, tmp_path):
+    comment = 'a "long", long\r\nnote ' * 500
+    count = landing.MAX_WHOLE_BYTES // len(comment) + 1
+    content = samples.csv_text([samples.room(closingcomment=comment)] * count, ROOM_COLUMNS[::-1])
+    samples.land_files(tmp_path, [{"file_path": "large.csv", "content": content}])
+    rooms = exports.only_records(landing.read_folder(spark, str(tmp_path)))
+    assert_rows(rooms.groupBy("roomcode", "closingcomment").count(), [("r1", comment, count)])
+
+
 def test_loading_stores_rooms_and_files_and_logs_both(spark, landed, tmp_path, caplog):
     folder, rooms_by_file = landed
     caplog.set_level("INFO", "roomtally")

@@ -65,6 +65,14 @@ def test_a_run_writes_its_folder_and_the_next_one_replaces_it(spark, exports, tm
     assert stored(folder, "hourly_metrics") == [{"hour": 10, "total_chats": 1}]
 
 
+def test_reports_may_be_published_among_their_own_exports(spark, exports):
+    for _ in range(2):
+        monthly.run_from_exports(spark, "acme", str(exports), str(exports), 3)
+    assert stored(exports / "acme/3", "hourly_metrics") == [{"hour": 10, "total_chats": 3}]
+    rejected = pq.read_table(exports / "acme/3/rejected_files")["file_path"].to_pylist()
+    assert rejected == [f"file:{exports}/full/notes.csv"]
+
+
 def test_without_an_export_path_the_reports_are_shown_whole(spark, exports, tmp_path, capsys):
     run_command(spark, f"report --clientid acme --last-month 3 --base-path {exports}/full")
     shown = capsys.readouterr().out

@@ -1,4 +1,4 @@
-"""All queries by name: the public functions of the package's ``queries`` modules."""
+"""The queries on chat rooms by name: the public functions of their ``queries`` modules."""
 
 import importlib
 import inspect
@@ -7,18 +7,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import roomtally
+from roomtally import jobs, plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Each query takes a session and a data folder, and returns its result."""
-    modules = pkgutil.walk_packages(roomtally.__path__, "roomtally.")
-    homes = [module.name for module in modules if module.name.endswith(".queries")]
     return {
         name: query
-        for home in homes
+        for package in (jobs, plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        if module.name.endswith(".queries")
+        for name, query in queries_in(module.name).items()
+    }
+
+
+def queries_in(home: str) -> dict[str, Query]:
+    """The public functions that the module of this name defines."""
+    return {
+        name: query
         for name, query in inspect.getmembers(importlib.import_module(home), inspect.isfunction)
         if query.__module__ == home and not name.startswith("_")
     }

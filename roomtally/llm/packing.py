@@ -81,6 +81,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     return pooled.applyInArrow(lambda pool: _pack_pool(pool, packing), columns)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """The pieces with ``ids_crc32``, by which a loader can check their tokens."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
+
+
 def pack_tiers(lengths: list[int], packing: Packing) -> dict[int, list[list[Piece]]]:
     """The sequences of each tier, for documents of these lengths."""
     longest = packing.tiers[-1]

@@ -1,14 +1,34 @@
-"""The corpus operators, applied to the whole tables of a data folder."""
+"""The corpus operators, applied to the whole tables of a data folder.
+
+They read ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``pages`` (page_id, url,
+html) and ``embeddings`` (vec_id, embedding). ``tokenizers`` is the folder of the vocabulary files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtally.llm import bpe, minhash, packing
-from roomtally.llm.passages import dedup
+from roomtally.llm import bpe, minhash, packing, sharding
+from roomtally.llm.embeddings import dedup as embeddings
+from roomtally.llm.extraction import main_text
+from roomtally.llm.licenses.scan import scan_licenses
+from roomtally.llm.passages import dedup as passages
+from roomtally.llm.quality import rules, weak_labels
 from roomtally.llm.support.codec import tokenizer_file
 from roomtally.sources.tables import load_table
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, by a model trained on the pages that mark theirs."""
+    pages = load_table(spark, data_dir, "pages")
+    model = main_text.train_extractor(main_text.label_by_markup(pages))
+    return main_text.extract_main_text(pages, model)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the most restrictive of them."""
+    return scan_licenses(_documents(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded text."""
     docs, path = _documents(spark, data_dir), tokenizer_file("word_bpe_49k.json", tokenizers)
@@ -22,15 +42,34 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None =
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one has."""
-    return dedup.repeated_passages(_documents(spark, data_dir))
+    return passages.repeated_passages(_documents(spark, data_dir))
+
+
+def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, by a classifier that heuristics have taught."""
+    docs = _documents(spark, data_dir)
+    return weak_labels.classify(docs, weak_labels.train_weak_classifier(docs))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in training sequences of up to 1024 tokens."""
     docs, path = _documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json", tokenizers)
-    pieces = packing.pack_documents(docs, path).withColumn("ids_crc32", F.crc32("token_ids"))
-    place = ["sequence_id", "offset", "context", "step_id", "device"]
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", *place)
+    return packing.with_checksums(packing.pack_documents(docs, path)).drop("token_ids")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of vectors within a cosine of 0.95 that each embedding belongs to."""
+    return embeddings.near_duplicate_vectors(load_table(spark, data_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """The shard and slot of each document. Shards are even in bytes, and copies lie together."""
+    placed = sharding.shard_documents(_documents(spark, data_dir), sharding.Sharding(shards))
+    # Adding a shard means balancing anew, so no row has a foreseeable place in a grown layout.
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFrame:
@@ -38,5 +77,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str, percent: int =
     return minhash.near_duplicates(_documents(spark, data_dir), minhash.MinHash(percent))
 
 
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of each document, and whether it passes the base rules and the trained model."""
+    docs = _documents(spark, data_dir)
+    weights = rules.train_quality_model(docs, load_table(spark, data_dir, "labels"))
+    return rules.apply_rules(docs, weights)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "documents")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -44,13 +45,23 @@ def column(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
-def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """A repeatable sample of narrow rows that stand for texts, marked for broadcast.
+@dataclass(frozen=True)
+class SampleBound:
+    """The most ``rows`` and ``text_bytes`` that a model is fitted on."""
 
-    The rows have a hash ``key`` and the ``size`` of their text. Those of the lowest keys are
-    taken, up to ``max_rows`` of them and ``max_bytes`` of text.
-    """
-    lowest = rows.where(F.col("size") <= max_bytes).distinct().orderBy("key").limit(max_rows)
-    drawn = lowest.toArrow()
-    fitting = np.searchsorted(np.cumsum(drawn["size"].to_numpy()), max_bytes, "right")
-    return F.broadcast(rows.sparkSession.createDataFrame(drawn.slice(0, fitting), rows.schema))
+    rows: int = 20_000
+    text_bytes: int = 12 * 1024 * 1024
+
+    def draw(self, table: DataFrame, text: str) -> DataFrame:
+        """A repeatable sample with distinct, non-null values of ``text``: those of lowest hash.
+
+        Hashes and sizes are ranked first, so that only the texts of the sample are shuffled.
+        """
+        key, size = F.xxhash64(text).alias("key"), F.octet_length(text).alias("size")
+        sizes = table.select(key, size).where(F.col("size") <= self.text_bytes).distinct()
+        lowest = sizes.orderBy("key").limit(self.rows).toArrow()
+        fitting = lowest.filter(np.cumsum(lowest["size"].to_numpy()) <= self.text_bytes)
+        keys = F.broadcast(table.sparkSession.createDataFrame(fitting, sizes.schema))
+        rows = table.where(F.col(text).isNotNull()).select(key, F.struct("*").alias("row"))
+        drawn = rows.join(keys, "key", "left_semi").groupBy("key").agg(F.min("row").alias("row"))
+        return drawn.select("row.*")

@@ -125,7 +125,8 @@ def _links(vectors: DataFrame, search: Search, store: Store) -> DataFrame:
     outside = found.groupBy("id").agg(F.sum("links").alias("links"))
     n_links = F.col("size") - 1 + F.coalesce("links", F.lit(0))
     results = distinct.join(outside, "id", "left").join(components, "party", "left")
-    results = results.select("digest", n_links.alias("n_links"), "component")
+    component = F.coalesce("component", "party").alias("component")
+    results = results.select("digest", n_links.alias("n_links"), component)
     return coded.select("id", "digest").join(results, "digest")
 
 

@@ -18,6 +18,10 @@ SKETCH_BITS = 128
 _AXES = 128
 _ROTATION_STEPS = 30
 _TRIAL_PAIRS = 8000
+_LONGEST_MEAN = 0.75
+
+# In few dimensions all starts lead to the same rotation. So any beyond these stay random.
+_LEARNT_ROTATIONS = 16
 
 
 @dataclass(frozen=True)
@@ -38,17 +42,20 @@ class Quantiser:
     def fit(cls, sample: np.ndarray, key_bits: int, cosine: float, recall: float) -> "Quantiser":
         """Learn rotations on a sample of unit vectors, until there are enough tables.
 
-        That is when they find the share ``recall`` of trial pairs at exactly the ``cosine``.
+        That is when they find the share ``recall`` of trial pairs at exactly the ``cosine``,
+        which are made from a held-out half of the sample.
         """
         random = np.random.default_rng(0)
-        # The mean of a small sample could fall between near vectors, and so it is shrunk.
-        mean = sample.sum(axis=0) / (len(sample) + 100)
-        centred = sample - mean
+        # A mean close to the sphere could fall between near vectors, and so it is drawn in.
+        mean = sample.mean(axis=0)
+        mean /= max(np.linalg.norm(mean) / _LONGEST_MEAN, 1)
+        centred, held_out = sample[::2] - mean, sample[min(1, len(sample) - 1) :: 2]
         axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_AXES:]
-        ones, others = (side - mean for side in _trial_pairs(sample, cosine, random))
+        ones, others = (side - mean for side in _trial_pairs(held_out, cosine, random))
         projections, flips = [], np.empty((len(ones), 0), bool)
         while True:
-            projection = axes @ best_rotation(centred @ axes, random)
+            steps = _ROTATION_STEPS if len(projections) < _LEARNT_ROTATIONS else 0
+            projection = axes @ best_rotation(centred @ axes, random, steps)
             projections.append(projection)
             flips = np.hstack([flips, (ones @ projection > 0) != (others @ projection > 0)])
             agree = ~_substrings(flips, flips.shape[1] // key_bits, key_bits).any(axis=2)
@@ -65,10 +72,10 @@ class Quantiser:
         return keys.view(np.int64), np.packbits(bits[:, :SKETCH_BITS], axis=1).view(np.int64)
 
 
-def best_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def best_rotation(points: np.ndarray, random: np.random.Generator, steps: int) -> np.ndarray:
     """Alternate between taking the signs and the rotation that brings the points nearest them."""
     rotation = np.linalg.qr(random.standard_normal((points.shape[1],) * 2)).Q
-    for _ in range(_ROTATION_STEPS):
+    for _ in range(steps):
         left, _, right = np.linalg.svd(points.T @ np.where(points @ rotation > 0, 1.0, -1.0))
         rotation = left @ right
     return rotation
@@ -88,7 +95,7 @@ def _substrings(bits: np.ndarray, count: int, width: int) -> np.ndarray:
 def _trial_pairs(
     sample: np.ndarray, cosine: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs at the given cosine. They lie beside the sample, which the rotations suit too well."""
+    """Pairs at the given cosine, in the neighbourhood of the sample."""
 
     def turned(units: np.ndarray) -> np.ndarray:
         along_data = unit_rows(random.choice(sample, len(units)) - random.choice(sample, len(units)))
@@ -96,5 +103,5 @@ def _trial_pairs(
         aside = unit_rows(aside - units * (aside * units).sum(axis=1, keepdims=True))
         return unit_rows(cosine * units + np.sqrt(1 - cosine**2) * aside)
 
-    ones = turned(turned(random.choice(sample, _TRIAL_PAIRS)))
+    ones = turned(random.choice(sample, _TRIAL_PAIRS))
     return ones, turned(ones)

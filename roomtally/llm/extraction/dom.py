@@ -34,6 +34,7 @@ ROLE_WORDS = {
 _BLOCKS = frozenset(BLOCK_TAGS) - {"body"}
 _ROLES = {role: frozenset(words.split()) for role, words in ROLE_WORDS.items()}
 _HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+_INLINE = frozenset(["span", "a", "label", "i", "b", "em", "strong", "small"])
 _UNSEEN = frozenset(
     "title script style template noscript iframe svg canvas object audio video button select "
     "textarea datalist".split()
@@ -124,12 +125,14 @@ class _Parser(HTMLParser):
             self._open[tag] += 1
         elif tag in ("br", "hr"):
             self._end_text()
-        elif tag in _UNSEEN or (tag in ("span", "a", "label") and _hides(attrs)):
+        elif tag in _UNSEEN or (tag in _INLINE and _hides(attrs)):
             self._unseen_tag, self._unseen_depth = tag, 1
         elif tag == "a":
             self._link_block = self._block if "href" in dict(attrs) else None
 
     def handle_endtag(self, tag: str) -> None:
+        if self._unseen_tag in _INLINE and self._open[tag]:
+            self._unseen_depth = 0
         if self._unseen_depth:
             self._unseen_depth -= tag == self._unseen_tag
         elif tag == "a":

@@ -46,7 +46,7 @@ _VERSION = r"(?: license)?(?: version| v)? ?"
 
 # The licences that one sentence grants by name: what the name looks like, and the category.
 _NAMED = {
-    "MIT": (r"\bmit( license|$| or | and | style)", "permissive"),
+    "MIT": (r"((?<=identifier )mit\b|\bmit( license|$| or | and | style))", "permissive"),
     "ISC": (r"\bisc( license|$)", "permissive"),
     "Zlib": (r"\bzlib( libpng)?( license|$)", "permissive"),
     "Apache-2.0": (rf"\bapache( software)?{_VERSION}2\b", "permissive"),

@@ -7,6 +7,7 @@ of one table.
 """
 
 from dataclasses import dataclass
+from itertools import chain, islice, repeat
 
 import numpy as np
 
@@ -52,22 +53,28 @@ class Quantiser:
         centred, held_out = sample[::2] - mean, sample[min(1, len(sample) - 1) :: 2]
         axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_AXES:]
         ones, others = (side - mean for side in _trial_pairs(held_out, cosine, random))
-        projections, flips = [], np.empty((len(ones), 0), bool)
-        while True:
-            steps = _ROTATION_STEPS if len(projections) < _LEARNT_ROTATIONS else 0
-            projection = axes @ best_rotation(centred @ axes, random, steps)
-            projections.append(projection)
-            flips = np.hstack([flips, (ones @ projection > 0) != (others @ projection > 0)])
-            agree = ~_substrings(flips, flips.shape[1] // key_bits, key_bits).any(axis=2)
-            enough = np.logical_or.accumulate(agree, axis=1).mean(axis=0) >= recall
-            if enough.any() and flips.shape[1] >= SKETCH_BITS:
-                radius = int(flips[:, :SKETCH_BITS].sum(axis=1).max())
-                return cls(mean, np.hstack(projections), key_bits, int(enough.argmax()) + 1, radius)
+        planes = chain.from_iterable(
+            (axes @ best_rotation(centred @ axes, random, steps)).T
+            for steps in chain([_ROTATION_STEPS] * _LEARNT_ROTATIONS, repeat(0))
+        )
+
+        def flips(normals: list[np.ndarray]) -> np.ndarray:
+            return (np.inner(ones, normals) > 0) != (np.inner(others, normals) > 0)
+
+        used, found = [], np.zeros(len(ones), bool)
+        while found.mean() < recall:
+            used += islice(planes, key_bits)
+            found |= ~flips(used[-key_bits:]).any(axis=1)
+        tables = len(used) // key_bits
+        used += islice(planes, max(SKETCH_BITS - len(used), 0))
+        radius = int(flips(used[:SKETCH_BITS]).sum(axis=1).max())
+        return cls(mean, np.transpose(used), key_bits, tables, radius)
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The key of each vector in each table, and its sketch in 64-bit words."""
         bits = (units - self.mean) @ self.projection > 0
-        values = _substrings(bits, self.tables, self.key_bits) @ (1 << np.arange(self.key_bits))
+        substrings = bits[:, : self.tables * self.key_bits].reshape(-1, self.tables, self.key_bits)
+        values = substrings @ (1 << np.arange(self.key_bits))
         keys = arrays.mix(values + (np.arange(self.tables) << self.key_bits))
         return keys.view(np.int64), np.packbits(bits[:, :SKETCH_BITS], axis=1).view(np.int64)
 
@@ -88,10 +95,6 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
-def _substrings(bits: np.ndarray, count: int, width: int) -> np.ndarray:
-    return bits[:, : count * width].reshape(len(bits), count, width)
-
-
 def _trial_pairs(
     sample: np.ndarray, cosine: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -39,10 +39,10 @@ _GRANT = (
     r"(?<!\bnot )(?<!\bnot be )(?<!n t )(?<!\bnever )(?<!\bno longer )\b"
     r"((licensed|released|distributed|available|provided|published|covered|governed|modify it)"
     r" (to you )?(under|by)|licenses this file to you under|subject to the terms of"
-    r"|modify this document under|license identifier|^license)"
+    r"|modify this document under|license identifier)"
 )
 
-_VERSION = r"(?: license)?(?: version| v)? ?"
+_VERSION = r"(?: license)?(?: version| ?v)? ?"
 
 # The licences that one sentence grants by name: what the name looks like, and the category.
 _NAMED = {
@@ -126,7 +126,7 @@ def _grants() -> Iterator[tuple[str, str, str]]:
             yield f"CC-{kind}-{version}", name, category
 
 
-GRANTS = {name: rf"{_GRANT}.{{0,100}}{pattern}" for name, pattern, _ in _grants()}
+GRANTS = {name: rf"(^license|{_GRANT}).{{0,100}}{pattern}" for name, pattern, _ in _grants()}
 
 SENTENCES = _CLAUSES | GRANTS
 

@@ -127,11 +127,11 @@ def _requests(placed: DataFrame, arcs: DataFrame, number: int, sharding: Shardin
     """Each node with the ``target`` that most of its neighbours are in, and its request's ``rank``.
 
     Neighbours that moved to each other's shard would stay apart. So a node gets no rank, and waits,
-    if its inertia exceeds that of the neighbours it follows. Inertia is the degree times a factor
-    between one and two, which is drawn anew in each pass.
+    if its inertia exceeds that of the neighbours it follows. Inertia is the degree times a random
+    factor between one and two. Every second pass reverses it, and those that waited get their turn.
     """
-    draw = F.pmod(F.xxhash64("id", F.lit(number)), F.lit(1 << 40))
-    nodes = placed.withColumn("inertia", F.col("degree") * (1 + draw / (1 << 40)))
+    draw = F.pmod(F.xxhash64("id", F.lit(number // 2)), F.lit(1 << 40))
+    nodes = placed.withColumn("inertia", (-1) ** number * F.col("degree") * (1 + draw / (1 << 40)))
     ends = nodes.selectExpr("id AS neighbour", "shard AS target", "inertia AS pull")
     votes = arcs.join(ends, "neighbour").groupBy("id", "target")
     votes = votes.agg(F.count("*").alias("votes"), F.avg("pull").alias("pull"))

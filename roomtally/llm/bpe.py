@@ -71,7 +71,7 @@ def encode_documents(
     ``decode_documents`` would give. A null text is empty, and texts of any length are taken
     whole. Repeated rows and null ids pass through, and other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     table = docs.sparkSession.sparkContext.broadcast(shared_chunks(texts, tokenizer, chunking))
 

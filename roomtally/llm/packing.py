@@ -75,7 +75,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     # A row counts for some bytes of its own, so that pools of empty texts are bounded too.
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 64
     pools = (texts.agg(F.sum(size)).first()[0] or 0) // packing.pool_bytes + 1
-    tokens = texts.mapInArrow(tokenize, "doc_id long, ids binary")
+    valid = texts.withColumn("text", F.make_valid_utf8("text"))
+    tokens = valid.mapInArrow(tokenize, "doc_id long, ids binary")
     pooled = tokens.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools))).groupBy("pool")
     columns = ", ".join([*(f"{name} long" for name in _NUMBERS), "token_ids binary"])
     return pooled.applyInArrow(lambda pool: _pack_pool(pool, packing), columns)

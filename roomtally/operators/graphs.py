@@ -1,24 +1,27 @@
 """Depths and strongly connected components of many directed graphs.
 
-A graph that fits into one task is searched there in linear time. A larger one stays spread
-over the cluster, and lowest values are passed along its edges until nothing changes.
+A graph that fits into one task is searched there. A larger one is contracted until it does, in a
+logarithmic number of rounds however deep it is. Only a core that is both too large and too well
+connected for that stays on the cluster, where lowest values are passed along its short paths.
 """
 
-from collections import defaultdict, deque
+import heapq
+from collections import defaultdict
 from collections.abc import Container, Iterable, Mapping
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.operators.groups import by_group_size, join_totals
+from roomtally.operators.contraction import NODE, Layer, contract
+from roomtally.operators.groups import Method, by_group_size, join_totals
 from roomtally.sources.scratch import LoopState, materialize
 
 MAX_LOCAL_EDGES = 500_000
 
-_RESULT = "graph string, node string, depth int, component string, size int, on_cycle boolean"
-
-Neighbours = Mapping[str, list[str]]
+# The neighbours of each node, with the length of the link.
+Neighbours = Mapping[str | None, dict[str, int]]
 
 
 def describe_nodes(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
@@ -29,47 +32,57 @@ def describe_nodes(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) ->
     are reached by this one, and ``size`` their number. ``on_cycle`` says whether a path leads
     from the node back to itself.
     """
-    return by_group_size(
-        edges.select("graph", "source", "target"),
-        ["graph"],
-        F.count("*"),
-        max_local_edges,
-        small=lambda rows: rows.groupBy("graph").applyInPandas(_describe_in_task, _RESULT),
-        large=_describe_by_joins,
+    length = F.col("source").isNotNull().cast("int").alias("weight")
+    links = materialize(edges.select("graph", "source", "target", length))
+    placed = _by_size(links, max_local_edges, partial(_place_contracted, limit=max_local_edges))
+    placed = materialize(placed)
+    components = placed.groupBy("graph", "member").agg(
+        F.min("node").alias("component"), F.count("*").cast("int").alias("size")
+    )
+    loops = links.where(F.col("source") == F.col("target")).withColumnRenamed("target", "node")
+    on_cycle = (F.col("size") > 1) | F.col("source").isNotNull()
+    return join_totals(placed.join(loops, NODE, "left"), components, ["graph", "member"]).select(
+        *NODE, "depth", "component", "size", on_cycle.alias("on_cycle")
     )
 
 
-def _describe_in_task(edges: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search for the depths, and Kosaraju's two searches for the components."""
-    forward, backward, entries = defaultdict(list), defaultdict(list), []
-    for source, target in zip(edges["source"], edges["target"]):
+def _by_size(links: DataFrame, limit: int, large: Method) -> DataFrame:
+    """The ``depth`` of each node, and one ``member`` that stands for its whole component."""
+
+    def in_task(rows: DataFrame) -> DataFrame:
+        columns = "graph string, node string, depth int, member string"
+        return rows.groupBy("graph").applyInPandas(_place_in_task, columns)
+
+    return by_group_size(links, ["graph"], F.count("*"), limit, in_task, large)
+
+
+def _place_in_task(links: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra's search for the depths, and Kosaraju's two searches for the components."""
+    forward, backward = defaultdict(dict), defaultdict(dict)
+    for source, target, length in zip(links["source"], links["target"], links["weight"]):
         if pd.isna(source):
-            entries.append(target)
+            forward[None][target] = length
         else:
-            forward[source].append(target)
-            backward[target].append(source)
+            forward[source][target] = backward[target][source] = length
 
-    graph, depths = edges["graph"][0], _distances(entries, forward)
-    described: dict[str, tuple] = {}
-    for root in reversed(_finishing_order(entries, forward)):
-        if root not in described:
-            members = _distances([root], backward, avoid=described)
-            component = (min(members), len(members), len(members) > 1 or root in forward[root])
-            described.update({node: (graph, node, depths[node], *component) for node in members})
-    return pd.DataFrame(described.values())
+    graph, depths = links["graph"][0], _distances(forward[None], forward)
+    members: dict[str, str] = {}
+    for root in reversed(_finishing_order(forward[None], forward)):
+        members |= dict.fromkeys(_distances({root: 0}, backward, avoid=members), root)
+    return pd.DataFrame((graph, node, depths[node], member) for node, member in members.items())
 
 
 def _distances(
-    starts: Iterable[str], neighbours: Neighbours, avoid: Container[str] = ()
+    starts: dict[str, int], neighbours: Neighbours, avoid: Container[str] = ()
 ) -> dict[str, int]:
-    distances = dict.fromkeys(starts, 0)
-    queue = deque(distances)
+    distances: dict[str, int] = {}
+    queue = sorted((distance, node) for node, distance in starts.items())
     while queue:
-        node = queue.popleft()
-        for neighbour in neighbours[node]:
-            if neighbour not in distances and neighbour not in avoid:
-                distances[neighbour] = distances[node] + 1
-                queue.append(neighbour)
+        distance, node = heapq.heappop(queue)
+        if node not in distances and node not in avoid:
+            distances[node] = distance
+            for neighbour, length in neighbours[node].items():
+                heapq.heappush(queue, (distance + length, neighbour))
     return distances
 
 
@@ -88,20 +101,30 @@ def _finishing_order(starts: Iterable[str], neighbours: Neighbours) -> list[str]
     return order
 
 
-def _describe_by_joins(edges: DataFrame) -> DataFrame:
-    node = ["graph", "node"]
-    targets = edges.withColumnRenamed("target", "node")
-    links = materialize(edges.where(F.col("source").isNotNull()))
-    entries = targets.where(F.col("source").isNull()).select(*node, F.lit(0).alias("value"))
-    depths = _spread_lowest(entries, links, F.col("value") + 1).withColumnRenamed("value", "depth")
-    members = _components(depths.select(node), links)
-    sizes = members.groupBy("graph", "component").agg(F.count("*").cast("int").alias("size"))
-    loops = targets.where(F.col("source") == F.col("node"))
-    on_cycle = (F.col("size") > 1) | F.col("source").isNotNull()
-    described = depths.join(members, node).join(loops, node, "left")
-    return join_totals(described, sizes, ["graph", "component"]).select(
-        *node, "depth", "component", "size", on_cycle.alias("on_cycle")
-    )
+def _place_contracted(links: DataFrame, limit: int) -> DataFrame:
+    core, layers = contract(links, F.col("first") + F.col("weight"), F.min, limit)
+    loop = LoopState()
+    placed = loop.advance(_by_size(core, limit, _place_by_joins))
+    for layer in layers:
+        placed = loop.advance(placed.union(_put_back(layer, placed)))
+    return placed
+
+
+def _put_back(layer: Layer, placed: DataFrame) -> DataFrame:
+    """A node is in the component that it has a link both from and to, and otherwise alone."""
+    sources, targets = (placed.withColumnRenamed("node", end) for end in ("source", "target"))
+    before = layer.incoming.join(sources, ["graph", "source"], "left")
+    after = layer.outgoing.join(targets, ["graph", "target"])
+    around = before.select(*NODE, "member").intersect(after.select(*NODE, "member"))
+    depths = before.groupBy(NODE).agg(F.min(F.zeroifnull("depth") + F.col("weight")).alias("depth"))
+    return depths.join(around, NODE, "left").select(*NODE, "depth", F.coalesce("member", "node"))
+
+
+def _place_by_joins(links: DataFrame) -> DataFrame:
+    inner = materialize(links.where(F.col("source").isNotNull()))
+    entries = links.where(F.col("source").isNull()).select("graph", "target", "weight")
+    depths = _spread_lowest(entries.toDF(*NODE, "value"), inner, F.col("value") + F.col("weight"))
+    return depths.toDF(*NODE, "depth").join(_components(depths.select(NODE), inner), NODE)
 
 
 def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -110,15 +133,15 @@ def _components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     The nodes of a component share their lowest ancestor and their lowest descendant, so a link
     whose ends differ in either can go. Once the two are equal, they name the component.
     """
-    own = nodes.withColumn("value", F.col("node"))
+    own, loop = nodes.withColumn("value", F.col("node")), LoopState()
     while True:
         reverse = links.select("graph", "target", "source").toDF("graph", "source", "target")
         ancestors = _spread_lowest(own, links, F.col("value")).toDF("graph", "node", "up")
         descendants = _spread_lowest(own, reverse, F.col("value")).toDF("graph", "node", "down")
         labels = ancestors.join(descendants, ["graph", "node"])
         if labels.where(F.col("up") != F.col("down")).isEmpty():
-            return ancestors.withColumnRenamed("up", "component")
-        links = materialize(
+            return ancestors.withColumnRenamed("up", "member")
+        links = loop.advance(
             links.join(labels.withColumnRenamed("node", "source"), ["graph", "source"])
             .join(labels.withColumnRenamed("node", "target"), ["graph", "target", "up", "down"])
             .select("graph", "source", "target")

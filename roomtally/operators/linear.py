@@ -1,75 +1,116 @@
 """Solving many sparse, diagonally dominant systems of linear equations.
 
-Small systems are solved directly, each in one task. Larger ones stay spread over the cluster
-and are solved with conjugate residual steps (Orthomin(1); Eisenstat, Elman and Schultz, 1983),
-which converge for any matrix whose symmetric part is positive definite.
+Unknowns with few neighbours are eliminated exactly: in one task if the system fits, and otherwise
+in a logarithmic number of rounds of joins until it does. Only a core that is both too large and
+too well connected for that is iterated on the cluster, with conjugate residual steps (Orthomin(1);
+Eisenstat, Elman and Schultz, 1983). They converge for any matrix whose symmetric part is positive
+definite, and the faster the better it is connected.
 """
 
-import numpy as np
-import pandas as pd
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.operators.groups import by_group_size
+from roomtally.operators.contraction import NODE, contract
+from roomtally.operators.elimination import solve_system
+from roomtally.operators.groups import Method, by_group_size, join_totals
 from roomtally.sources.scratch import LoopState, lookup_table, materialize
 
-# A dense matrix of this many unknowns takes 128 MB.
-MAX_DIRECT_UNKNOWNS = 4000
-
-# Iteration ends when no equation, divided by its diagonal, is off by more than this.
-TOLERANCE = 1e-13
+# A system of so many terms takes a task about 300 MB.
+MAX_TASK_TERMS = 500_000
 
-# A system that takes more passes than this fails the job instead of running for ever.
-MAX_PASSES = 10_000
+# Iteration ends when every value is within this share of the truth, or both are negligible.
+TOLERANCE = 1e-5
+NEGLIGIBLE = 1e-9
 
 
-def solve(terms: DataFrame, max_direct_unknowns: int = MAX_DIRECT_UNKNOWNS) -> DataFrame:
+def solve(terms: DataFrame, max_task_terms: int = MAX_TASK_TERMS) -> DataFrame:
     """Solve ``A x = b`` for every ``system``, with one or more right-hand sides.
 
     Each row of ``terms`` adds ``coefficient`` to ``A[unknown, other]`` and the array
     ``constants`` to ``b[unknown]``. Systems and unknowns are named by non-null text. The
     result has ``system``, ``unknown`` and the array ``solution``.
     """
-    return by_group_size(
-        terms.select("system", "unknown", "other", "coefficient", "constants"),
-        ["system"],
-        F.count_distinct("unknown"),
-        max_direct_unknowns,
-        small=lambda rows: rows.groupBy("system").applyInPandas(
-            _solve_directly, "system string, unknown string, solution array<double>"
-        ),
-        large=_solve_iteratively,
-    )
+    return _by_size(terms, max_task_terms, partial(_solve_by_contraction, limit=max_task_terms))
+
 
+def _by_size(terms: DataFrame, limit: int, large: Method) -> DataFrame:
+    def in_task(rows: DataFrame) -> DataFrame:
+        columns = "system string, unknown string, solution array<double>"
+        return rows.groupBy("system").applyInPandas(solve_system, columns)
 
-def _solve_directly(terms: pd.DataFrame) -> pd.DataFrame:
-    unknowns = pd.Index(sorted(set(terms["unknown"])))
-    rows, columns = unknowns.get_indexer(terms["unknown"]), unknowns.get_indexer(terms["other"])
-    constants = np.stack(terms["constants"])
-    matrix = np.zeros((len(unknowns), len(unknowns)))
-    sides = np.zeros((len(unknowns), constants.shape[1]))
-    np.add.at(matrix, (rows, columns), terms["coefficient"].to_numpy())
-    np.add.at(sides, rows, constants)
-    solution = list(np.linalg.solve(matrix, sides))
-    return pd.DataFrame({"system": terms["system"][0], "unknown": unknowns, "solution": solution})
+    terms = terms.select("system", "unknown", "other", "coefficient", "constants")
+    return by_group_size(terms, ["system"], F.count("*"), limit, in_task, large)
+
+
+def _solve_by_contraction(terms: DataFrame, limit: int) -> DataFrame:
+    """Each right-hand side is a graph, where a value is the weighted sum of those it links to."""
+    through = F.col("weight") / (1 - F.zeroifnull("loop"))
+    core, layers = contract(_as_links(terms), F.col("first") * through, F.sum, limit)
+    solved = _by_size(_as_terms(core), limit, _solve_iteratively)
+    loop = LoopState()
+    values = solved.select("system", "unknown", F.col("solution")[0])
+    values = loop.advance(values.toDF(*NODE, "value"))
+    for layer in layers:
+        targets = values.withColumnRenamed("node", "target")
+        known = layer.outgoing.join(targets, ["graph", "target"], "left")
+        substituted = known.groupBy(NODE).agg(F.sum(through * F.coalesce("value", F.lit(1.0))))
+        values = loop.advance(values.union(substituted))
+
+    name = F.split("graph", ":", 2)
+    sides = F.sort_array(F.collect_list(F.struct(name[0].cast("int"), "value")))
+    unknowns = values.groupBy(name[1].alias("system"), F.col("node").alias("unknown"))
+    return unknowns.agg(sides["value"].alias("solution"))
+
+
+def _as_links(terms: DataFrame) -> DataFrame:
+    """Each equation solved for its own unknown. Its constant links to the outside, of value 1."""
+    graph = F.concat_ws(":", "side", "system").alias("graph")
+    sided = terms.select("*", F.posexplode("constants").alias("side", "constant"))
+    rows = sided.select(graph, F.col("unknown").alias("source"), "other", "coefficient", "constant")
+    own = F.col("source") == F.col("other")
+    equations = rows.groupBy("graph", "source").agg(
+        F.sum(F.when(own, F.col("coefficient"))).alias("diagonal"), F.sum("constant").alias("total")
+    )
+    outside = equations.selectExpr("graph", "source", "string(NULL)", "total / diagonal")
+    inside = join_totals(rows.where(~own), equations, ["graph", "source"])
+    links = outside.union(inside.selectExpr("graph", "source", "other", "-coefficient / diagonal"))
+    return links.toDF("graph", "source", "target", "weight")
+
+
+def _as_terms(links: DataFrame) -> DataFrame:
+    outside, weight = F.col("target").isNull(), F.col("weight")
+    return links.select(
+        F.col("graph").alias("system"),
+        F.col("source").alias("unknown"),
+        F.coalesce("target", "source").alias("other"),
+        F.when(outside, 1.0).otherwise(-weight).alias("coefficient"),
+        F.array(F.when(outside, weight).otherwise(0.0)).alias("constants"),
+    )
 
 
 def _solve_iteratively(terms: DataFrame) -> DataFrame:
-    """One matrix-vector product per pass. Each right-hand ``side`` is a problem of its own."""
+    """One matrix-vector product per pass, for terms with a unit diagonal and one right-hand side.
+
+    A second ``side`` of ones is solved along with it. Its solution is the factor by which a
+    residual can grow into an error.
+    """
     problem = ["system", "side"]
     on_diagonal = F.when(F.col("unknown") == F.col("other"), F.col("coefficient"))
+    both_sides = F.array_append("constants", F.zeroifnull(on_diagonal))
     matrix = materialize(
         terms.groupBy("system", "unknown", "other").agg(F.sum("coefficient").alias("coefficient"))
     )
     state = (
-        terms.select("*", F.posexplode("constants").alias("side", "constant"))
+        terms.select("*", F.posexplode(both_sides).alias("side", "constant"))
         .groupBy(*problem, "unknown")
         .agg(F.sum(on_diagonal).alias("diagonal"), F.sum("constant").alias("residual"))
         .withColumn("residual", F.col("residual") / F.col("diagonal"))
         .withColumns(dict.fromkeys(("value", "direction", "direction_image"), F.lit(0.0)))
     )
     loop = LoopState()
-    for _ in range(MAX_PASSES):
+    while True:
         residuals = state.select(*problem, F.col("unknown").alias("other"), "residual")
         products = (
             matrix.join(residuals, ["system", "other"])
@@ -81,14 +122,21 @@ def _solve_iteratively(terms: DataFrame) -> DataFrame:
                 "image", F.col("image") / F.col("diagonal")
             )
         )
-        if state.where(F.abs("residual") > TOLERANCE).isEmpty():
-            break
+        if _is_accurate(state):
+            solved = state.where(F.col("side") == 0)
+            return solved.select("system", "unknown", F.array("value").alias("solution"))
         state = _step(state, problem)
-    else:
-        raise ArithmeticError(f"the equations are not solved after {MAX_PASSES} passes")
 
-    sides = F.sort_array(F.collect_list(F.struct("side", "value")))
-    return state.groupBy("system", "unknown").agg(sides["value"].alias("solution"))
+
+def _is_accurate(state: DataFrame) -> bool:
+    def size(side: int, name: str) -> Column:
+        return F.when(F.col("side") == side, F.abs(name))
+
+    # With residuals of at most a half, the true growth is at most twice its estimate.
+    error = 2 * F.max(size(1, "value")) * F.max(size(0, "residual"))
+    allowed = TOLERANCE * F.greatest(F.min(size(0, "value")), F.lit(NEGLIGIBLE))
+    accurate = (F.max(size(1, "residual")) <= 0.5) & (error <= allowed)
+    return state.groupBy("system").agg(accurate.alias("accurate")).where("NOT accurate").isEmpty()
 
 
 def _step(state: DataFrame, problem: list[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Figures for each agent."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions import labels
@@ -47,50 +47,47 @@ def adjusted_scores(rooms: DataFrame, penalty: float = 10.0) -> DataFrame:
     For each client, a ridge regression explains a rating as the client's mean plus an effect
     of the agent plus an effect of the menu entry. ``penalty`` draws effects with few ratings
     towards 0. The fit needs only the count and sum of the ratings of each agent and entry.
+
+    Given the entries' effects, each agent's follows from its own ratings. Putting that into the
+    equations leaves one per menu entry, so the solution is exact for any number of agents.
     """
+    agent, ratings = ["clientid", "agent"], F.col("ratings")
+    # A null entry needs a name too, and one that differs from that of empty text.
+    entry = F.concat_ws(":", F.lit("menu"), "main_menu").alias("entry")
     cells = materialize(
         rated_rooms(agent_rooms(rooms))
         .where(labels.is_on_scale(F.col("csat_score")))
-        .groupBy("clientid", F.col("closedby").alias("agent"), "main_menu")
+        .groupBy("clientid", F.col("closedby").alias("agent"), entry)
         .agg(row_count().alias("ratings"), F.sum("csat_score").alias("points"))
     )
     mean = pooled_mean("points", "ratings")
     clients = lookup_table(cells.groupBy("clientid").agg(mean.alias("client_mean")))
-    effects = solve(_normal_equations(cells.join(clients, "clientid"), penalty))
-    agents = cells.groupBy("clientid", "agent").agg(
-        F.sum("ratings").alias("ratings"), mean.alias("avg_score")
-    )
-    adjusted = F.col("client_mean") + F.col("solution")[0]
-    return (
-        agents.withColumns({"system": F.col("clientid"), "unknown": _effect_of("agent")})
-        .join(effects, ["system", "unknown"])
-        .join(clients, "clientid")
-        .select(*agents.columns, adjusted.alias("adjusted_score"))
+    surplus = F.col("points") - ratings * F.col("client_mean")
+    cells = cells.join(clients, "clientid").withColumn("surplus", surplus)
+
+    effects = solve(_entry_equations(cells, penalty))
+    effects = lookup_table(effects.toDF("clientid", "entry", "effect"))
+    own_effect = F.sum(F.col("surplus") - ratings * F.col("effect")[0]) / (F.sum(ratings) + penalty)
+    return cells.join(effects, ["clientid", "entry"]).groupBy(agent).agg(
+        F.sum(ratings).alias("ratings"),
+        mean.alias("avg_score"),
+        (F.max("client_mean") + own_effect).alias("adjusted_score"),
     )
 
 
-def _normal_equations(cells: DataFrame, penalty: float) -> DataFrame:
-    """A cell ties its agent's and its entry's effects together; each effect has the penalty."""
-    both = F.array(_effect_of("agent"), _effect_of("main_menu"))
-    surplus = F.col("points") - F.col("ratings") * F.col("client_mean")
-    fit = cells.withColumn("unknown", F.explode(both)).select(
-        F.col("clientid").alias("system"),
-        "unknown",
-        F.explode(both).alias("other"),
-        F.col("ratings").cast("double").alias("coefficient"),
-        surplus.alias("surplus"),
-    )
-    own = F.when(F.col("unknown") == F.col("other"), F.col("surplus"))
-    ridge = (
-        fit.select("system", "unknown")
-        .distinct()
-        .withColumns({"other": F.col("unknown"), "coefficient": F.lit(float(penalty))})
+def _entry_equations(cells: DataFrame, penalty: float) -> DataFrame:
+    """The normal equations with the agents eliminated. An agent ties together its own entries."""
+    agents = cells.groupBy("clientid", "agent").agg(
+        F.collect_list(F.struct("entry", "ratings", "surplus")).alias("cells"),
+        (F.sum("ratings") + penalty).alias("inertia"),
+        F.sum("surplus").alias("surplus"),
     )
-    return fit.unionByName(ridge, allowMissingColumns=True).withColumn(
-        "constants", F.array(F.coalesce(own, F.lit(0.0)))
+    pairs = agents.withColumn("one", F.explode("cells")).withColumn("two", F.explode("cells"))
+    share, own = F.col("one.ratings") / F.col("inertia"), F.col("one.entry") == F.col("two.entry")
+    coefficient = F.when(own, F.col("one.ratings")).otherwise(0) - share * F.col("two.ratings")
+    constant = F.when(own, F.col("one.surplus") - share * F.col("surplus")).otherwise(0.0)
+    names = {"clientid": "system", "one.entry": "unknown", "two.entry": "other"}
+    return pairs.groupBy(*(F.col(column).alias(name) for column, name in names.items())).agg(
+        (F.sum(coefficient) + penalty * F.max(own.cast("int"))).alias("coefficient"),
+        F.array(F.sum(constant)).alias("constants"),
     )
-
-
-def _effect_of(column: str) -> Column:
-    """The name of an effect. A null value has one too, which differs from that of empty text."""
-    return F.concat_ws(":", F.lit(column), F.col(column))

@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from roomtally.functions.measures import row_count
 from roomtally.operators.graphs import describe_nodes
 from roomtally.operators.kmodes import cluster_sets
-from roomtally.operators.linear import solve
+from roomtally.operators.linear import NEGLIGIBLE, solve
 from roomtally.plans.flows.paths import counted_moves, counted_paths
 from roomtally.sources.scratch import materialize
 
-# Solutions smaller than this are what floating-point arithmetic leaves of a zero.
-_NOISE = 1e-9
-
 
 def handover_probability(rooms: DataFrame) -> DataFrame:
     """From each step: the chance of ending with an agent, and the expected steps still to come.
@@ -35,7 +32,7 @@ def handover_probability(rooms: DataFrame) -> DataFrame:
     onward_terms = moves.where(goes_on).select(*equation, "to_step", -count, F.lit([0.0, 0.0]))
 
     chance, steps = (
-        F.when(F.col("solution")[side] < _NOISE, 0.0).otherwise(F.col("solution")[side])
+        F.when(F.col("solution")[side] < NEGLIGIBLE, 0.0).otherwise(F.col("solution")[side])
         for side in (0, 1)
     )
     return (

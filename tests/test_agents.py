@@ -55,3 +55,17 @@ def test_adjusted_scores_equal_a_ridge_regression_on_single_ratings(spark, reque
             figures = (int(own.sum()), scores[own].mean(), scores.mean() + effect)
             expected.append((client, str(agent), *figures))
     assert_rows(queries.agent_adjusted_csat(spark, folder), expected)
+
+
+def test_ten_thousand_agents_get_their_exact_scores(spark):
+    # Every agent has a rating under both entries. By symmetry the mean is 3, and an agent's
+    # effect is its surplus of two points over its two ratings plus the penalty of ten.
+    rated = {"csatsubmittedat": "04-03-2024 10:01:00"}
+    rooms = [
+        room(closedby=f"a{agent}", main_menu=menu, csatscore=str(score + 2 * (agent % 2)), **rated)
+        for agent in range(10_000)
+        for menu, score in (("Hard", 1), (None, 3))
+    ]
+    signs = [(agent, 1.0 if agent % 2 else -1.0) for agent in range(10_000)]
+    expected = [("acme", f"a{agent}", 2, 3 + sign, 3 + sign * 2 / 12) for agent, sign in signs]
+    assert_rows(performance.adjusted_scores(typed(spark, rooms)), expected)

@@ -1,16 +1,23 @@
 """The graph and equation operators against brute force, inside a task and spread over many."""
 
 import random
+from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from roomtally.operators.components import connected_components
+from roomtally.operators.contraction import contract
+from roomtally.operators.elimination import solve_system
 from roomtally.operators.graphs import describe_nodes
 from roomtally.operators.linear import solve
 from tests.samples import table_of
 from tests.support import assert_rows
 
+EDGES = "graph string, source string, target string"
+
 
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(3).sample(range(40), 40)
@@ -20,11 +27,11 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert_rows(found, [*((node, 0) for node in range(1, 40)), *star])
 
 
-@pytest.mark.parametrize("max_local_edges", [100, 3], ids=["in_task", "by_joins"])
+@pytest.mark.parametrize("max_local_edges", [100, 3], ids=["in_task", "contracted"])
 def test_depths_and_cycles(spark, max_local_edges):
     links = [(None, "m"), "mc", "cd", "dc", "da", "ab", "ba", "mz", "zz"]
     edges = [("big", *link) for link in links] + [("small", None, ""), ("small", "", "x")]
-    table = table_of(spark, edges, "graph string, source string, target string")
+    table = table_of(spark, edges, EDGES)
     expected = [
         ("big", "m", 0, "m", 1, False),
         ("big", "c", 1, "c", 2, True),
@@ -38,13 +45,55 @@ def test_depths_and_cycles(spark, max_local_edges):
     assert_rows(describe_nodes(table, max_local_edges), expected)
 
 
-@pytest.mark.parametrize("max_direct_unknowns", [100, 1], ids=["direct", "iterative"])
-def test_linear_systems(spark, max_direct_unknowns):
+@pytest.mark.parametrize("max_task_terms", [100, 1], ids=["in_task", "contracted"])
+def test_linear_systems(spark, max_task_terms):
     systems = {
         "single": ([[4.0]], [[2.0, 0.0]]),
-        "symmetric": ([[5.0, 2, 1], [2, 6, 3], [1, 3, 9]], [[1.0, 0], [-2, 0], [3, 0]]),
+        "sym:metric": ([[5.0, 2, 1], [2, 6, 3], [1, 3, 9]], [[1.0, 0], [-2, 0], [3, 0]]),
         "one_sided": ([[200.0, -1, 0], [0, 300, -2], [-1, 0, 100]], [[1.0, 5], [0, 6], [2, 7]]),
     }
+    check_systems(spark, systems, max_task_terms, tolerance=1e-9)
+
+
+def test_a_system_too_dense_to_contract_is_iterated_to_the_tolerance(spark):
+    rng = np.random.default_rng(1)
+    matrix, sides = 20 * np.eye(5) - rng.random((5, 5)), rng.random((5, 2))
+    check_systems(spark, {"dense": (matrix, sides)}, max_task_terms=1, tolerance=1e-5)
+
+
+def test_a_graph_too_dense_to_contract_is_searched_by_joins(spark):
+    links = [(None, "w"), "za", *product("abcd", repeat=2), *product("wxyz", repeat=2)]
+    table = table_of(spark, [("g", *link) for link in links], EDGES)
+    depths = dict(zip("wxyzabcd", (0, 1, 1, 1, 2, 3, 3, 3)))
+    expected = [("g", node, far, "w" if far < 2 else "a", 4, True) for node, far in depths.items()]
+    assert_rows(describe_nodes(table, max_local_edges=3), expected)
+
+
+def test_a_deep_graph_takes_few_rounds(spark):
+    chain = [(None, "0000"), *((f"{n:04}", f"{n + 1:04}") for n in range(2999)), ("2000", "1000")]
+    table = table_of(spark, [("g", *link) for link in chain], EDGES)
+    _, layers = contract(table.withColumn("weight", F.lit(1)), F.col("weight"), F.min, limit=700)
+    assert len(layers) <= 5
+    circling = range(1000, 2001)
+    expected = [
+        ("g", f"{n:04}", n, *(("1000", 1001, True) if n in circling else (f"{n:04}", 1, False)))
+        for n in range(3000)
+    ]
+    assert_rows(describe_nodes(table, max_local_edges=700), expected)
+
+
+def test_a_large_tangled_system_is_solved_in_one_task():
+    rng, count = np.random.default_rng(2), 6000
+    truth, others = rng.random((count, 2)), rng.integers(0, count, (count, 10))
+    sides = 10.01 * truth - truth[others].sum(axis=1)
+    terms = [("s", row, row, 10.01, sides[row]) for row in range(count)]
+    terms += [("s", row, other, -1.0, np.zeros(2)) for row in range(count) for other in others[row]]
+    columns = ["system", "unknown", "other", "coefficient", "constants"]
+    found = solve_system(pd.DataFrame(terms, columns=columns))
+    assert np.allclose(np.stack(found["solution"]), truth, rtol=0, atol=1e-10)
+
+
+def check_systems(spark, systems: dict, max_task_terms: int, tolerance: float) -> None:
     terms, expected = [], []
     for name, (matrix, sides) in systems.items():
         for (row, column), coefficient in np.ndenumerate(matrix):
@@ -53,6 +102,6 @@ def test_linear_systems(spark, max_direct_unknowns):
         solution = np.linalg.solve(matrix, sides).tolist()
         expected += [(name, f"x{row}", *values) for row, values in enumerate(solution)]
     columns = "system string, unknown string, other string, coefficient double"
-    table = table_of(spark, terms, f"{columns}, constants array<double>")
-    found = solve(table, max_direct_unknowns)
-    assert_rows(found.selectExpr("system", "unknown", "solution[0]", "solution[1]"), expected)
+    found = solve(table_of(spark, terms, f"{columns}, constants array<double>"), max_task_terms)
+    values = found.selectExpr("system", "unknown", "solution[0]", "solution[1]")
+    assert_rows(values, expected, tolerance)

@@ -16,10 +16,12 @@ from roomtally.operators.frequent import frequent_values
 CHUNK = "_chunk"
 DELEGATE = "_delegate"
 
-# A key is hot if it has one in so many of all rows, and at least so many rows.
-HOT_ONE_IN = 2000
+# A key is hot if it has half the rows of an even shuffle partition, and at least so many rows.
 HOT_ROWS = 500
 
+# However few or many the partitions, a key with one in so many rows is always hot, or never.
+HOT_ONE_IN, FINEST_ONE_IN = 2000, 80_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -30,8 +32,10 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "HotKeys":
-        """Find them in one scan of that column. There are at most twice ``HOT_ONE_IN``."""
-        hot = frequent_values(rows, column, HOT_ONE_IN).where(F.col("approx_rows") >= HOT_ROWS)
+        """Find them in one scan of that column. There are at most twice ``FINEST_ONE_IN``."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        one_in = min(max(2 * partitions, HOT_ONE_IN), FINEST_ONE_IN)
+        hot = frequent_values(rows, column, one_in).where(F.col("approx_rows") >= HOT_ROWS)
         return cls(column, [row[column] for row in hot.collect()])
 
     def apply(self, rows: DataFrame, method: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:

@@ -15,13 +15,13 @@ from roomtally.sources.scratch import lookup_table, materialize
 
 
 def cluster_sets(
-    rows: DataFrame, keys: Sequence[str], items: str, weight: str, count: int, refinements: int = 2
+    rows: DataFrame, keys: Sequence[str], items: str, weight: str, count: int
 ) -> DataFrame:
     """Add each row's ``cluster``, one of ``count`` per group, and its ``distance`` to the centre.
 
     ``items`` is an array without repeats or nulls. Keys are not null. The first centre is the
-    heaviest row, and each further one the row that is served worst so far. Each refinement then
-    moves the centres to the middle of their clusters.
+    heaviest row, and each further one the row that is served worst so far. The centres then move
+    to the middle of their clusters until they stand still. Groups that do are left alone.
     """
     keys = list(keys)
     rows = materialize(rows).withColumns({"_items": F.col(items), "_weight": F.col(weight)})
@@ -29,8 +29,13 @@ def cluster_sets(
     centres = lookup_table(heaviest.select(*keys, F.array("_items").alias("_centres")))
     for _ in range(count - 1):
         centres = lookup_table(_with_worst_served(_assign(rows, centres, keys), keys))
-    for _ in range(refinements):
-        centres = lookup_table(_majority_items(_assign(rows, centres, keys), keys))
+    moving = centres
+    while not moving.isEmpty():
+        moved = _majority_items(_assign(rows, moving, keys), keys).toDF(*keys, "_moved")
+        latest = F.coalesce("_moved", "_centres")
+        steps = {"_centres": latest, "_moved": latest != F.sort_array("_centres")}
+        stepped = lookup_table(centres.join(moved, keys, "left").withColumns(steps))
+        centres, moving = stepped.drop("_moved"), stepped.where("_moved").drop("_moved")
     return _assign(rows, centres, keys).drop("_items", "_weight", "_centres")
 
 

@@ -4,22 +4,25 @@ Comments are short and mostly stock phrases, which a topic model would find firs
 
 1. Terms that agents use alike under every menu entry are set aside as stock wording.
 2. The remaining subject terms are clustered by the subject terms that stand next to them.
-3. Each comment goes to the topic that has most of its subject terms.
+3. Each comment goes to the topic that has most of its subject terms. One whose own words are all
+   too rare to judge goes to the main topic of its client's menu entry.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions import text
+from roomtally.functions.measures import most_frequent, sum_where
+from roomtally.operators.groups import join_totals
 from roomtally.operators.kmeans import with_clusters
 from roomtally.operators.ranking import top_per_group
 from roomtally.plans.comments.wording import counted_comments
 from roomtally.rooms import agent_chats
 from roomtally.sources.scratch import lookup_table, materialize
 
-# A term is judged only if this many chats, and this share of them, use it.
+# A term is judged if this many chats use it, or this share of any one client's.
 MIN_TERM_CHATS = 10
-MIN_TERM_SHARE = 0.001
+MIN_CLIENT_SHARE = 0.1
 
 # How much a subject term must tell about the menu entry, in nats.
 MIN_INFORMATION = 0.5
@@ -27,36 +30,49 @@ MIN_INFORMATION = 0.5
 CONTEXT_SLOTS = 1024
 LABEL_TERMS = 5
 
+_ENTRY = ["clientid", "entry"]
+
 
 def monthly_topics(rooms: DataFrame, count: int = 10) -> DataFrame:
     """Each client's commented agent chats per month and topic, with the topic's main terms.
 
-    Topics are shared by all clients and numbered from the largest. Comments without a subject
-    term are counted under a null topic, so the shares of a client's month sum to 1.
+    Topics are shared by all clients and numbered from the largest. Comments in stock wording
+    alone are counted under a null topic, so the shares of a client's month sum to 1.
     """
     commented = agent_chats(rooms.where(F.col("closingcomment").isNotNull()))
-    place = ["clientid", "month", "main_menu"]
+    entry, terms = F.coalesce("main_menu", F.lit("")), text.terms(F.col("folded"))
     comments = materialize(
-        counted_comments(commented, place).select(
-            *place, text.terms(F.col("folded")).alias("terms"), "chats"
+        counted_comments(commented, ["clientid", "month", "main_menu"]).select(
+            "clientid", "month", entry.alias("entry"), terms.alias("terms"), "chats"
         )
     )
     wordings = comments.groupBy("terms").agg(F.sum("chats").alias("chats"))
     mentions = materialize(
         wordings.select(_wording(), "chats", F.posexplode("terms").alias("position", "term")).join(
-            _subject_terms(comments), "term"
+            _own_terms(comments), "term"
         )
     )
-    topics = lookup_table(_topics(mentions, count))
+    topics = lookup_table(_topics(mentions.where(~F.col("rare")), count))
     votes = (
-        mentions.join(topics, "term")
+        mentions.join(topics, "term", "left")
         .groupBy("wording")
-        .agg(F.mode("topic", deterministic=True).alias("topic"))
+        .agg(F.mode("topic", deterministic=True).alias("topic"), F.bool_or("rare").alias("rare"))
+    )
+    voted = materialize(
+        join_totals(comments.withColumn("wording", _wording()), votes, ["wording"], "left")
+        .groupBy(*_ENTRY, "month", "topic", "rare")
+        .agg(F.sum("chats").alias("chats"))
+    )
+    main_topics = (
+        voted.groupBy(*_ENTRY, "topic")
+        .agg(F.sum("chats").alias("chats"))
+        .groupBy(_ENTRY)
+        .agg(most_frequent("topic", "chats").alias("main_topic"))
     )
     month_total = F.sum("chats").over(Window.partitionBy("clientid", "month"))
     return (
-        comments.select("clientid", "month", "chats", _wording())
-        .join(votes, "wording", "left")
+        voted.join(main_topics, _ENTRY)
+        .withColumn("topic", F.coalesce("topic", F.when(F.col("rare"), F.col("main_topic"))))
         .groupBy("clientid", "month", "topic")
         .agg(F.sum("chats").alias("chats"))
         .join(topics.select("topic", "top_terms").distinct(), "topic", "left")
@@ -70,29 +86,35 @@ def _wording() -> Column:
     return F.md5(F.array_join("terms", " ")).alias("wording")
 
 
-def _subject_terms(comments: DataFrame) -> DataFrame:
-    """The common terms whose chats spread over the menu entries unlike those of all terms.
+def _own_terms(comments: DataFrame) -> DataFrame:
+    """The terms that are not stock wording: the subject terms, and those too ``rare`` to judge.
 
-    If none does, as when there are no menus, all common terms are subject terms.
+    The chats of a subject term spread over the clients' menu entries unlike those of all terms.
+    A client with a single entry gives no such evidence, so terms that mostly such clients use are
+    subject terms as well.
     """
     total = comments.agg(F.sum("chats")).first()[0] or 0
-    entry = F.coalesce("main_menu", F.lit("")).alias("entry")
-    entries = comments.groupBy(entry).agg((F.sum("chats") / total).alias("entry_share"))
-    uses, chats = F.col("uses"), F.sum("uses")
-    divergence = F.sum(uses * F.ln(uses / F.col("entry_share"))) / chats - F.ln(chats)
-    # Few chats spread unevenly by chance alone, by about one nat for each entry that they touch.
-    by_chance = F.count("*") / chats
-    common = materialize(
-        comments.select(entry, "chats", F.explode("terms").alias("term"))
-        .groupBy("term", "entry")
+    client, uses, chats = Window.partitionBy("clientid"), F.col("uses"), F.sum("uses")
+    entries = comments.groupBy(_ENTRY).agg(F.sum("chats").alias("entry_chats")).withColumns(
+        {"client_chats": F.sum("entry_chats").over(client), "sole": F.count("*").over(client) == 1}
+    )
+    by_client = (
+        comments.select(*_ENTRY, "chats", F.explode("terms").alias("term"))
+        .groupBy("term", *_ENTRY)
         .agg(F.sum("chats").alias("uses"))
-        .join(entries, "entry")
-        .groupBy("term")
-        .agg(chats.alias("chats"), (divergence - by_chance).alias("information"))
-        .where(F.col("chats") >= max(MIN_TERM_CHATS, MIN_TERM_SHARE * total))
+        .join(lookup_table(entries), _ENTRY)
+        .groupBy("term", "clientid", "client_chats", "sole")
+        .agg(
+            chats.alias("uses"),
+            # Few chats spread unevenly by chance alone, by about one nat per entry that they touch.
+            F.sum(uses * F.ln(uses / F.col("entry_chats") * total) - 1).alias("surprise"),
+        )
     )
-    telling = common.where(F.col("information") >= MIN_INFORMATION)
-    return lookup_table((common if telling.isEmpty() else telling).select("term"))
+    telling = F.sum("surprise") / chats - F.ln(chats) >= MIN_INFORMATION
+    unjudged = 2 * sum_where(F.col("sole"), uses) > chats
+    rare = (chats < MIN_TERM_CHATS) & (F.max(uses / F.col("client_chats")) < MIN_CLIENT_SHARE)
+    terms = by_client.groupBy("term").agg((telling | unjudged).alias("subject"), rare.alias("rare"))
+    return lookup_table(terms.where("subject OR rare").drop("subject"))
 
 
 def _topics(mentions: DataFrame, count: int) -> DataFrame:

@@ -18,9 +18,6 @@ REFITS = 4
 # Each weekday starts with this many imagined chats, which flattens a small client's profile.
 PROFILE_PRIOR = 10
 
-# Quiet days are filled in this far back. Before that, their weight in the level is below 1e-7.
-_FILLED_DAYS = 24 * HALF_LIFE_DAYS
-
 
 def daily_forecast(rooms: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` on, from the chats before it only.
@@ -63,13 +60,11 @@ def _weekday_sum(chats: Column) -> Column:
 def _with_quiet_days(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The days of the clients that began before ``first_day``, with zeros up to ``last_day``."""
     began = F.array_min(F.map_keys("counts"))
-    filled_from = F.greatest(began, F.lit(first_day - timedelta(days=_FILLED_DAYS)))
-    all_days = F.array_union(F.map_keys("counts"), F.sequence(filled_from, F.lit(last_day)))
     return (
         daily.where(F.col("day") <= last_day)
         .groupBy("clientid")
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "chats"))).alias("counts"))
         .where(began < first_day)
-        .withColumn("day", F.explode(all_days))
+        .withColumn("day", F.explode(F.sequence(began, F.lit(last_day))))
         .select("clientid", "day", F.zeroifnull(F.col("counts")[F.col("day")]).alias("chats"))
     )

@@ -5,8 +5,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from roomtally.operators.kmodes import cluster_sets
 from roomtally.plans.flows import queries, structure
-from tests.samples import room, typed
+from tests.samples import room, table_of, typed
 from tests.support import assert_rows, rows_of, sql_rows
 
 
@@ -43,6 +44,29 @@ def test_a_very_long_loop_costs_no_accuracy(spark):
     assert_rows(structure.handover_probability(typed(spark, rooms)), expected, tolerance=1e-7)
 
 
+@pytest.mark.parametrize("steps, laps", [(4001, 1), (20_000, 3)], ids=["chain", "loop"])
+def test_very_many_steps_are_solved_exactly(spark, steps, laps):
+    names = [f"s{number}" for number in range(steps)]
+    flow = "->".join(names * laps)
+    rooms = [room(recipeid="1", recipeflow=flow, closedby=closer) for closer in ("Ann", "System")]
+    further = [laps * steps - 1.0 - passed for passed in range(steps)]
+    expected = [("1", name, 2 * laps, 0.5, to_come) for name, to_come in zip(names, further)]
+    assert_rows(structure.handover_probability(typed(spark, rooms)), expected, tolerance=1e-7)
+
+
+def test_one_more_refinement_would_change_no_cluster(spark):
+    rng = np.random.default_rng(1)
+    held, weights = rng.random((300, 12)) < 0.45, rng.integers(1, 9, 300)
+    rows = [("g", n, np.flatnonzero(own).tolist(), int(weights[n])) for n, own in enumerate(held)]
+    table = table_of(spark, rows, "g string, n int, items array<int>, weight int")
+    found = cluster_sets(table, ["g"], "items", "weight", count=4).toArrow().sort_by("n")
+    clusters = found["cluster"].to_numpy()
+    centres = [np.average(held[clusters == c], 0, weights[clusters == c]) > 0.5 for c in range(4)]
+    distances = (held[:, None] != np.array(centres)).sum(axis=2)
+    assert (distances.argmin(axis=1) == clusters).all()
+    assert (distances.min(axis=1) == found["distance"].to_numpy()).all()
+
+
 def test_journeys_recover_the_paths_that_all_others_vary(spark):
     typical = [
         "Hi->Order->Track->Map->Bye",

@@ -125,6 +125,24 @@ def test_topics_are_the_subjects_and_not_the_stock_phrases(spark):
     assert topics == list(zip(map(set, subjects.values()), (150, 100, 50)))
 
 
+def test_a_small_client_keeps_its_subject_beside_one_ten_thousand_times_its_size(spark):
+    # Agents' comments, made up for the test, with the number of chats that have each.
+    comments = [
+        ("big", "Delivery", "parcel courier", 80_000),
+        ("big", "Billing", "invoice refund", 80_000),
+        ("small", "Clinic", "kitten vaccine", 15),
+        ("small", "Clinic", "axolotl", 1),
+    ]
+    rooms = [
+        room(clientid=client, main_menu=menu, closingcomment=f"Asked about {words}")
+        | {"closedby": "Ann", "recipeid": str(chats)}
+        for client, menu, words, chats in comments
+    ]
+    copied = typed(spark, rooms).withColumn("copy", F.expr("explode(sequence(1, int(recipeid)))"))
+    found = monthly_topics(copied, count=3).where("clientid = 'small'")
+    assert_rows(found.select("top_terms", "chats"), [("kitten, vaccine", 16)])
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_every_commented_chat_is_counted_under_one_topic(spark, request, folder):
     folder = request.getfixturevalue(folder)

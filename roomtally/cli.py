@@ -72,10 +72,11 @@ def _ingest_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("landing", help="folder in which each client has a folder of CSV files")
     command.add_argument("folder", help="where the loaded rooms and the checkpoint are kept")
     command.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    command.add_argument("--client-depth", type=int, default=1, help="folders in a client's name")
 
 
 def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
-    job = ExportIngest(spark, given.folder, given.landing)
+    job = ExportIngest(spark, given.folder, given.landing, given.client_depth)
     job.start(stream_folder(spark, given.landing), given.every).awaitTermination()
 
 

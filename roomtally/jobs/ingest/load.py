@@ -1,17 +1,18 @@
 """From a landing folder to stored tables of raw, typed and clean rooms."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.concurrency import side_by_side
+from roomtally.functions.dates import month_of
 from roomtally.plans.quality.faults import with_faults
 from roomtally.rooms import has_menu, typed_rooms
-from roomtally.sources import exports, landing
-from roomtally.sources.tables import write_table
+from roomtally.sources import exports, files, landing
+from roomtally.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -46,23 +47,47 @@ def load_exports(
     """Write the records of CSV exports to ``<folder>/loaded/table=raw_rooms``, and return them.
 
     ``table=files`` beside it lists all files, with a ``reason`` for those that were rejected.
-    Both have the ``file_path``, and the ``labels`` that are computed from it.
+    Both have ``file_path`` and ``modified_at``, and the ``labels`` that are computed from them.
     """
-    loaded = exports.as_tables(landing.read_folder(spark, paths, labels))
-    stored = write_table(loaded, f"{folder}/loaded", partition_by=[exports.TABLE])
-    table = F.col(exports.TABLE)
-    exports.log_rejections(stored.where((table == exports.FILES) & F.col("reason").isNotNull()))
+    path, table = f"{folder}/loaded", F.col(exports.TABLE)
+    split = landing.read_folder(spark, paths, labels)
+    stored = write_table(exports.as_tables(split), path, partition_by=[exports.TABLE])
+    list_unread(files.listed(split), stored, path, labels or {})
     rooms = stored.where(table == exports.RAW_ROOMS).drop(exports.TABLE, "reason")
     log.info("read %d rows", rooms.count())
     return rooms
 
 
+def loaded_files(spark: SparkSession, folder: str, labels: Sequence[str] = ()) -> DataFrame:
+    """The text ``labels``, ``file_path`` and ``reason`` of the files that were loaded."""
+    columns = ", ".join(f"{name} string" for name in (*labels, "file_path", "reason"))
+    return read_table(spark, f"{folder}/loaded/{exports.TABLE}={exports.FILES}", columns)
+
+
+def list_unread(
+    listed: DataFrame, stored: DataFrame, path: str, labels: Mapping[str, Column]
+) -> None:
+    """Add the ``listed`` files without a line to the exports just ``stored`` at ``path``.
+
+    They and all other rejected files are logged.
+    """
+    judged = stored.where(F.col(exports.TABLE) == exports.FILES)
+    unread = exports.as_tables(landing.unread_files(listed, judged).withColumns(labels))
+    unread.select(stored.columns).write.mode("append").partitionBy(exports.TABLE).parquet(path)
+    rejected = (F.col(exports.TABLE) == exports.FILES) & F.col("reason").isNotNull()
+    exports.log_rejections(read_table(stored.sparkSession, path, stored.schema).where(rejected))
+
+
 def store_typed(raw: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with the typed rooms. All ten reports can run on it."""
+    """Replace the table at ``path`` with the typed rooms. All ten reports can run on it.
+
+    It is partitioned by the month of the chat's end, so a one-month report reads only its own.
+    """
     rooms = typed_rooms(raw)
     if not has_menu(rooms):
         rooms = rooms.withColumn(schema.MENU_COLUMN, F.lit(None).cast("string"))
-    return write_table(rooms.select(*NORMALIZED_COLUMNS), path)
+    dated = rooms.select(*NORMALIZED_COLUMNS, month_of(F.col("ended_at")).alias(schema.END_MONTH))
+    return write_table(dated, path, partition_by=[schema.END_MONTH]).drop(schema.END_MONTH)
 
 
 def quarantine(raw: DataFrame, folder: str) -> DataFrame:

@@ -4,8 +4,12 @@ Without an output folder, a job takes a new one in the shared space.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roomtally.functions.dates import month_of
 from roomtally.jobs.ingest import load
+from roomtally.jobs.ingest.compact import compact_exports
+from roomtally.schema import ROOM_COLUMNS
 from roomtally.sources import landing
 from roomtally.sources.archive import restore_files
 from roomtally.sources.scratch import new_folder, scratch_folder
@@ -21,7 +25,19 @@ def read_export_files(spark: SparkSession, data_dir: str, output: str | None = N
         "clientid": landing.path_label("clientid"),
     }
     rooms = load.load_exports(spark, folder, output or new_folder(spark, "exports"), labels)
-    return rooms.drop("file_path")
+    return rooms.select(*labels, *ROOM_COLUMNS)
+
+
+def compact_export_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Restore the archived exports, and rewrite those of each client and month as gzip files."""
+    folder, groups = scratch_folder(spark), ["clientid", "month"]
+    archive = load_table(spark, data_dir, "export_files")
+    restore_files(archive.withColumn("month", month_of(F.col("modified_at"))), folder, groups)
+    labels = {name: landing.path_label(name) for name in groups}
+    counts = compact_exports(spark, folder, output or new_folder(spark, "compacted"), labels)
+    return counts.withColumn("month", F.col("month").cast("date"))
 
 
 def normalize_rooms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,8 +17,8 @@ from roomtally.functions.dates import month_of, months_up_to
 from roomtally.jobs.reporting.progress import Progress, finished_reports
 from roomtally.operators.tallies import Tally, all_rows, tally_together
 from roomtally.plans.reports.catalog import MENU_REPORT, REPORTS, report_tallies
-from roomtally.rooms import has_menu, typed_rooms
-from roomtally.sources import exports, landing, report_folders
+from roomtally.rooms import has_menu, maybe_in_months, typed_rooms
+from roomtally.sources import exports, files, landing, report_folders
 from roomtally.sources.report_folders import is_run_output, run_folder
 from roomtally.sources.tables import write_table
 
@@ -55,21 +55,22 @@ def run_from_exports(
     with _logged(client):
         month = report_month(month)
         folder = _folder(export_path, client, month)
+        split = landing.read_folder(spark, base_path)
         tables = tally_together(
-            typed_rooms(landing.read_folder(spark, base_path)),
+            typed_rooms(split),
             {
                 **_due(spark, report_tallies([month]), folder, resume),
                 "input": exports.input_tally(),
-                "rejected": exports.rejection_tally().only(~is_run_output(F.col("file.file_path"))),
+                "files": exports.file_tally(),
             },
         )
-        rejected, found = tables.pop("rejected"), tables.pop("input").first()
+        rejected, found = _rejected(split, tables.pop("files")), tables.pop("input").first()
         exports.log_rejections(rejected)
         if not (allow_empty or (found and found.accepted_files)):
             raise NoInputError(f"no acceptable export lies below {base_path}")
         log.info("read %d input rows", found.input_rows if found else 0)
         if folder:
-            write_table(rejected.select("file_path", "reason"), f"{folder}/rejected_files")
+            write_table(rejected, f"{folder}/rejected_files")
         if not (found and found.menu_files):
             tables.pop(MENU_REPORT.name, None)
         return publish(spark, tables, folder, resume)
@@ -116,7 +117,8 @@ def run_for_period(
             name: tally.only(month_of(F.col(REPORTS[name].dated_by)).isin(period))
             for name, tally in report_tallies([last_month.month], has_menu(rooms)).items()
         }
-        return publish(rooms.sparkSession, build_reports(rooms, tallies), folder)
+        candidates = maybe_in_months(rooms, ["ended_at", "csat_triggered_at"], period)
+        return publish(rooms.sparkSession, build_reports(candidates, tallies), folder)
 
 
 def report_month(month: int | None, today: date | None = None) -> int:
@@ -163,6 +165,13 @@ def publish(
     return {name: report_folders.read_report(spark, folder, name) for name in kept} | written
 
 
+def _rejected(split: DataFrame, judged: DataFrame) -> DataFrame:
+    """The ``file_path`` and ``reason`` of the files that gave no rooms."""
+    unread = exports.as_tables(landing.unread_files(files.listed(split), judged))
+    verdicts = judged.select("file_path", "reason").union(unread.select("file_path", "reason"))
+    return verdicts.where(F.col("reason").isNotNull() & ~is_run_output(F.col("file_path")))
+
+
 def _folder(export_path: str | None, client: str, month: int | str) -> str | None:
     if not client:
         raise ValueError("the client id must not be empty")

@@ -1,7 +1,7 @@
 """The stored table with one current row per room, and merging updates into it.
 
-The table is partitioned by the month in which a room's chat ended. A merge compares only codes
-and export times, and then rewrites the months in which a room changes.
+A merge looks up the updated rooms and writes only those that change. It takes effect whole or
+not at all.
 """
 
 from collections.abc import Sequence
@@ -11,13 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.functions.measures import row_count
-from roomtally.functions.parsing import parse_time
 from roomtally.operators.ranking import greatest_per_key
 from roomtally.schema import STORED_COLUMNS, STORED_DDL
-from roomtally.sources import monthly_tables
-from roomtally.sources.monthly_tables import PERIOD
+from roomtally.sources.keyed_tables import KeyedTable
 from roomtally.sources.scratch import materialize
-from roomtally.sources.tables import read_table
 
 INSERTED, UPDATED, STALE, UNTOUCHED = "inserted", "updated", "stale", "untouched"
 
@@ -47,8 +44,8 @@ def current_versions(raw: DataFrame, updates: DataFrame) -> DataFrame:
 class Merge:
     """A merge that is worked out but not yet applied.
 
-    ``outcomes`` has the newest update of each room with its ``period`` and ``action``, and the
-    ``stored_clientid`` and ``stored_period`` that the room had before.
+    ``outcomes`` has the newest update of each room with its ``action``, and the struct ``stored``
+    with the client, end and export time that the room had before.
     """
 
     outcomes: DataFrame
@@ -58,16 +55,9 @@ class Merge:
         return self.outcomes.where(F.col("action") != STALE)
 
     def touched(self) -> DataFrame:
-        """Each ``clientid`` and ``period`` that a changed room leaves or enters."""
-        entered = self.changes.select("clientid", PERIOD)
-        left = self.changes.select("stored_clientid", "stored_period").dropna()
-        return entered.union(left).distinct()
-
-    def applied_to(self, stored: DataFrame) -> DataFrame:
-        """Stored rooms with the changed ones replaced and the new ones added."""
-        unchanged = stored.join(self.changes, "roomcode", "left_anti")
-        # A merge that was cut short can leave a room in two months, and so with two outcomes.
-        return unchanged.unionByName(self.changes.select(stored.columns).distinct())
+        """The ``clientid`` and ``chatendtime`` of the changed rooms, before and after."""
+        left = self.changes.select("stored.clientid", "stored.chatendtime")
+        return self.changes.select(left.columns).union(left)
 
 
 @dataclass(frozen=True)
@@ -81,45 +71,39 @@ class CurrentRooms:
     path: str
     columns: Sequence[str] = STORED_COLUMNS
 
+    @property
+    def table(self) -> KeyedTable:
+        declared = dict(zip(STORED_COLUMNS, STORED_DDL.split(", ")))
+        columns = ", ".join(declared[name] for name in self.columns)
+        return KeyedTable(self.spark, self.path, columns, ["roomcode"])
+
     def rebuild(self, raw: DataFrame) -> None:
         """Replace the table with the latest version of each raw room."""
-        latest = latest_versions(raw).select(*self.columns, _end_period().alias(PERIOD))
-        monthly_tables.replace_all(latest, self.path)
+        self.table.replace(latest_versions(raw))
 
-    def read(self, periods: list[str] | None = None) -> DataFrame:
-        """The rooms and their ``period``; all of them, or those of some periods."""
-        table = read_table(self.spark, self.path, f"{STORED_DDL}, {PERIOD} string")
-        rooms = table.select(*self.columns, PERIOD)
-        return rooms if periods is None else rooms.where(monthly_tables.in_periods(periods))
+    def read(self) -> DataFrame:
+        return self.table.read()
 
     def prepare(self, updates: DataFrame) -> Merge:
         """Compare updates with the table. One that is older than the stored row is stale."""
-        stored = self.read().select(
-            "roomcode",
-            *(F.col(name).alias(f"stored_{name}") for name in ("clientid", "exported_at", PERIOD)),
-        )
+        before = F.struct("clientid", "chatendtime", "exported_at").alias("stored")
         action = (
-            F.when(F.col("stored_exported_at").isNull(), INSERTED)
-            .when(F.col("exported_at") >= F.col("stored_exported_at"), UPDATED)
+            F.when(F.col("stored").isNull(), INSERTED)
+            .when(F.col("exported_at") >= F.col("stored.exported_at"), UPDATED)
             .otherwise(STALE)
         )
         newest = newest_updates(updates.select("update_id", *self.columns))
-        compared = newest.join(stored, "roomcode", "left")
-        return Merge(materialize(compared.withColumns({PERIOD: _end_period(), "action": action})))
+        with self.table.lookup(updates.select("roomcode")) as stored:
+            compared = newest.join(stored.select("roomcode", before), "roomcode", "left")
+            return Merge(materialize(compared.withColumn("action", action)))
 
     def apply(self, merge: Merge) -> None:
-        """Rewrite the months that a merge touches. Applying it again changes no room."""
-        periods = monthly_tables.periods_in(merge.touched())
-        monthly_tables.replace_periods(merge.applied_to(self.read(periods)), self.path, periods)
+        """Store the changed rooms. Applying a merge again changes no room."""
+        self.table.upsert(merge.changes)
 
     def merge(self, updates: DataFrame) -> DataFrame:
         """Merge updates into the table. Returns all its rooms, each with the ``action`` taken."""
         merge = self.prepare(updates)
         self.apply(merge)
-        actions = merge.outcomes.select("roomcode", "action").distinct()
-        rooms = self.read().drop(PERIOD)
-        return rooms.join(actions, "roomcode", "left").fillna(UNTOUCHED, "action")
-
-
-def _end_period() -> Column:
-    return monthly_tables.period_of(parse_time(F.col("chatendtime")))
+        actions = merge.outcomes.select("roomcode", "action")
+        return self.read().join(actions, "roomcode", "left").fillna(UNTOUCHED, "action")

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions import labels
+from roomtally.functions.dates import month_of
 from roomtally.functions.measures import count_where, row_count
 from roomtally.functions.parsing import parse_time
 from roomtally.jobs.versions.current import CurrentRooms
 from roomtally.rooms import chats
-from roomtally.sources import monthly_tables
-from roomtally.sources.monthly_tables import PERIOD
-from roomtally.sources.scratch import lookup_table, materialize
-from roomtally.sources.tables import read_table
+from roomtally.sources.keyed_tables import KeyedTable
+from roomtally.sources.scratch import materialize, staged, staged_lookup
 
 # What the table of current rooms must keep for the figures.
 COUNTED_COLUMNS = (
@@ -27,8 +26,8 @@ COUNTED_COLUMNS = (
 )
 
 _MEASURES = ("chats", "users", "bot")
-_COLUMNS = f"clientid string, month date, chats bigint, users bigint, bot bigint, {PERIOD} string"
-_PLACE = ["clientid", PERIOD]
+_COLUMNS = "clientid string, month date, chats bigint, users bigint, bot bigint"
+_PLACE = ["clientid", "month"]
 
 
 @dataclass(frozen=True)
@@ -38,43 +37,48 @@ class MonthlyFigures:
     rooms: CurrentRooms
     path: str
 
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.rooms.spark, self.path, _COLUMNS, _PLACE)
+
     def rebuild(self) -> None:
         """Compute all figures from the current rooms."""
-        monthly_tables.replace_all(_figures(self.rooms.read()), self.path)
+        self.table.replace(_figures(_dated(self.rooms.read())))
 
     def read(self) -> DataFrame:
-        return read_table(self.rooms.spark, self.path, _COLUMNS)
+        return self.table.read()
 
     def refresh(self, updates: DataFrame) -> DataFrame:
-        """Merge updates into the rooms, and recompute the clients and months that they touch.
+        """Merge updates into the rooms, and store anew only the clients and months they touch.
 
         Returns all figures before and after, and whether they were ``restated``.
         """
-        before = materialize(self.read())
-        merge = self.rooms.prepare(updates)
-        touched = lookup_table(merge.touched())
-        periods = monthly_tables.periods_in(touched)
-
-        affected = self.rooms.read(periods).join(touched, _PLACE, "left_semi")
-        kept = before.where(monthly_tables.in_periods(periods)).join(touched, _PLACE, "left_anti")
-        recomputed = _figures(merge.applied_to(affected))
-        # Figures first: once the rooms are merged, a rerun can no longer tell where they were.
-        monthly_tables.replace_periods(recomputed.unionByName(kept), self.path, periods)
+        before, merge = materialize(self.read()), self.rooms.prepare(updates)
+        with (
+            staged_lookup(_dated(merge.touched()).select(_PLACE).dropna().distinct()) as touched,
+            staged_lookup(merge.changes.select("roomcode")) as changed,
+        ):
+            affected = _dated(self.rooms.read()).join(touched, _PLACE, "left_semi")
+            staying = affected.join(changed, "roomcode", "left_anti")
+            after = staying.union(_dated(merge.changes).select(staying.columns))
+            # Figures first: once the rooms are merged, a rerun can no longer tell where they were.
+            with staged(_figures(after)) as recomputed:
+                self.table.upsert(recomputed, removed=touched)
         self.rooms.apply(merge)
         return _compare(before, self.read())
 
 
-def _figures(raw: DataFrame) -> DataFrame:
-    figures = (
-        chats(raw.withColumn("ended_at", parse_time(F.col("chatendtime"))))
-        .groupBy("clientid", "month")
-        .agg(
-            row_count().alias("chats"),
-            F.count_distinct("userid").alias("users"),
-            count_where(labels.closed_by_bot()).alias("bot"),
-        )
+def _dated(raw: DataFrame) -> DataFrame:
+    ended = raw.withColumn("ended_at", parse_time(F.col("chatendtime")))
+    return ended.withColumn("month", month_of(F.col("ended_at")))
+
+
+def _figures(rooms: DataFrame) -> DataFrame:
+    return chats(rooms).groupBy(_PLACE).agg(
+        row_count().alias("chats"),
+        F.count_distinct("userid").alias("users"),
+        count_where(labels.closed_by_bot()).alias("bot"),
     )
-    return monthly_tables.with_period(figures, "month")
 
 
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:

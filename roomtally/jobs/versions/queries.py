@@ -5,6 +5,7 @@ Without an output folder, a job takes a new one in the shared space.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomtally.jobs.versions.backlog import daily_backlog
 from roomtally.jobs.versions.current import CurrentRooms, latest_versions
 from roomtally.jobs.versions.figures import COUNTED_COLUMNS, MonthlyFigures
 from roomtally.jobs.versions.restatements import restatements
@@ -52,6 +53,11 @@ def room_reopen_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reopen_rates(materialize(status_history(*_rooms_and_updates(spark, data_dir))))
 
 
+def open_room_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's daily backlog of unfinished rooms: its size, inflow, outflow and age."""
+    return daily_backlog(*_rooms_and_updates(spark, data_dir))
+
+
 def report_restatements(spark: SparkSession, data_dir: str, month: int = REPORT_MONTH) -> DataFrame:
     """The report figures that change once re-exports count once and late updates are applied."""
     return restatements(*_rooms_and_updates(spark, data_dir), month)

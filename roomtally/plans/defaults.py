@@ -5,6 +5,9 @@ from datetime import date
 LAST_MONTH = date(2024, 3, 1)
 REPORT_MONTH = LAST_MONTH.month
 
+# Rooms are kept from the first of the six reported months on.
+KEEP_FROM = date(2023, 10, 1)
+
 # The models learn from the chats before these days.
 PREDICT_FROM = date(2024, 1, 1)
 FORECAST_FROM = date(2024, 3, 4)

@@ -4,9 +4,10 @@
 so Spark drops the parsers that a query does not use and reads just the text they need.
 """
 
+import operator
 from collections.abc import Sequence
 from datetime import date
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def bind_columns(raw: DataFrame) -> DataFrame:
     """
     names: list[str] = []
     for position, header in enumerate(raw.columns):
-        name = schema.MENU_COLUMN if header.lower() in schema.MENU_HEADERS else header.lower()
+        name = schema.standard_name(header)
         names.append(f"{name}_{position}" if name in names else name)
     missing = [name for name in schema.MANDATORY_COLUMNS if name not in names]
     if missing:
@@ -42,7 +43,12 @@ def bind_columns(raw: DataFrame) -> DataFrame:
 
 
 def typed_rooms(raw: DataFrame) -> DataFrame:
-    """Raw rooms with their times, durations, score and buckets added; malformed ones are null."""
+    """Raw rooms with their times, durations, score and buckets added; malformed ones are null.
+
+    Rooms that are typed already are returned as they are.
+    """
+    if _typed_columns().keys() <= set(raw.columns):
+        return raw
     return bind_columns(raw).withColumns(_typed_columns())
 
 
@@ -72,16 +78,31 @@ def having(rooms: DataFrame, *columns: str) -> DataFrame:
 
 def in_month_number(rooms: DataFrame, month: int) -> DataFrame:
     """The rooms that ended in a month, from 1 to 12, of any year."""
+    if schema.END_MONTH in rooms.columns:
+        return rooms.where(F.month(schema.END_MONTH) == month)
     return _end_month_written_as(rooms, [f"{month:02}"]).where(F.month("ended_at") == month)
 
 
 def in_period(rooms: DataFrame, last_month: date, months: int) -> DataFrame:
     """The rooms that ended in the ``months`` calendar months up to ``last_month``."""
     period = months_up_to(last_month, months)
-    candidates = _end_month_written_as(rooms, [f"{day.month:02}-{day.year:04}" for day in period])
+    if schema.END_MONTH in rooms.columns:
+        return rooms.where(F.col(schema.END_MONTH).isin(period))
+    candidates = _end_month_written_as(rooms, _as_written(period))
     return candidates.where(month_of(F.col("ended_at")).isin(period))
 
 
+def maybe_in_months(rooms: DataFrame, times: Sequence[str], months: Sequence[date]) -> DataFrame:
+    """Leave out, before any parsing, the rooms with none of the typed ``times`` in the months."""
+
+    def maybe(time: str) -> Column:
+        if _TEXT_COLUMNS[time] in rooms.columns:
+            return _month_written_as(_TEXT_COLUMNS[time], _as_written(months))
+        return month_of(F.col(time)).isin(*months)
+
+    return rooms.where(reduce(operator.or_, map(maybe, times)))
+
+
 def chats(rooms: DataFrame) -> DataFrame:
     """Resolved rooms with a code and a valid end, dated by the ``day`` and ``month`` of it."""
     ended = having(rooms.where(labels.is_resolved() & labels.has_roomcode()), "ended_at")
@@ -113,5 +134,13 @@ def _end_month_written_as(rooms: DataFrame, texts: Sequence[str]) -> DataFrame:
     """Leave out other months by a glance at the text, if it is there, before any parsing."""
     if "chatendtime" not in rooms.columns:
         return rooms
-    after_day = F.substring("chatendtime", len("dd-") + 1, len(texts[0]))
-    return rooms.where(after_day.isin(*texts)).withColumn("ended_at", once("ended_at"))
+    candidates = rooms.where(_month_written_as("chatendtime", texts))
+    return candidates.withColumn("ended_at", once("ended_at"))
+
+
+def _month_written_as(time: str, texts: Sequence[str]) -> Column:
+    return F.substring(time, len("dd-") + 1, len(texts[0])).isin(*texts)
+
+
+def _as_written(months: Sequence[date]) -> list[str]:
+    return [f"{month.month:02}-{month.year:04}" for month in months]

@@ -46,13 +46,17 @@ DURATION_COLUMNS = {
 SCORE_COLUMNS = {"csatscore": "csat_score"}
 TYPED_COLUMNS = {**TIME_COLUMNS, **SCORE_COLUMNS, **DURATION_COLUMNS}
 
+# The partition column of stored typed rooms: the first day of the month in which a chat ended.
+END_MONTH = "end_month"
+
 # The status of a finished chat, and the two closers that are not people.
 RESOLVED = "RESOLVED"
 BOT = "System"
 ASSISTANT = "Dina"
 
 # The statuses of a chat that is still going on.
-OPEN_STATUSES = ("ACTIVE", "QUEUED")
+QUEUED = "QUEUED"
+OPEN_STATUSES = ("ACTIVE", QUEUED)
 
 # The user id that unidentified visitors share.
 GUEST = "guest"
@@ -72,3 +76,8 @@ FLOW_ARROW = "->"
 # The scale of the satisfaction (CSAT) score, and the highest score that counts as bad.
 WORST_SCORE, BEST_SCORE = 1, 5
 LOW_SCORE = 2
+
+
+def standard_name(header: str) -> str:
+    """The name by which the column under this header is known."""
+    return MENU_COLUMN if header.lower() in MENU_HEADERS else header.lower()

@@ -1,40 +1,45 @@
 """Restoring archived exports, one table row each, to a landing folder of CSV files."""
 
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from functools import partial
 from pathlib import Path
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from roomtally.sources.files import qualified
 
 
-def restore_files(archive: DataFrame, folder: str) -> None:
+def restore_files(archive: DataFrame, folder: str, by: Sequence[str] = ("clientid",)) -> None:
     """Write each file's ``content`` to or below ``<folder>/clientid=<id>/file_id=<id>``.
 
-    ``landing.path_label`` reads the two ids back from a path.
+    ``by`` names the columns that make the subfolders; ``landing.path_label`` reads them back. As
+    for any Spark output, a ``file:`` folder must be a mount that all machines share.
     """
-    files = archive.select("clientid", "file_id", "content")
+    files = archive.select(*by, "file_id", "content")
     scheme, _, path = qualified(archive.sparkSession, folder).partition(":")
     if scheme == "file":
         # On a mounted folder Hadoop may start two processes for every file that it creates.
-        files.foreachPartition(partial(_write_mounted, Path(path)))
+        files.mapInArrow(partial(_write_mounted, Path(path)), "file_id long").count()
     else:
         write_through_hadoop(files, folder)
 
 
 def write_through_hadoop(files: DataFrame, folder: str) -> None:
     """Restore to any file system. Each file gains a final line end, which adds no record."""
-    files.write.mode("append").partitionBy("clientid", "file_id").text(folder, lineSep="\r\n")
+    files.write.mode("append").partitionBy(*files.columns[:-1]).text(folder, lineSep="\r\n")
 
 
-def _write_mounted(folder: Path, files: Iterable[Row]) -> None:
+def _write_mounted(folder: Path, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file appears whole, by a rename, so a task can be repeated or run twice at once."""
-    for client, file_id, content in files:
-        home = folder / f"clientid={quote(client, safe='')}"
-        home.mkdir(parents=True, exist_ok=True)
-        hidden = home / f".{uuid4().hex}"
-        hidden.write_bytes(content.encode())
-        hidden.replace(home / f"file_id={file_id}")
+    for batch in batches:
+        for labels, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+            parts = (f"{name}={quote(str(value), safe='')}" for name, value in labels.items())
+            path = folder.joinpath(*parts)
+            path.parent.mkdir(parents=True, exist_ok=True)
+            hidden = path.with_name(f".{uuid4().hex}")
+            hidden.write_bytes(content.as_buffer())
+            hidden.replace(path)
+        yield batch.select(["file_id"])

@@ -1,7 +1,7 @@
 """The platform's CSV exports: checking their headers and reading their rooms.
 
-Files are passed around as a table with one row per file and its whole text in ``content``.
-That table comes from a landing folder, or from an archive such as ``export_files``.
+An archive such as ``export_files`` has one row per file with its whole text in ``content``.
+``split_files`` turns those into records and verdicts, as ``landing`` does for files in a folder.
 """
 
 import logging
@@ -14,10 +14,10 @@ from roomtally import schema
 from roomtally.functions import csv_text
 from roomtally.functions.evaluation import compiled_apart
 from roomtally.operators.tallies import Tally
+from roomtally.sources.csv_records import ACCEPTED, EMPTY, REJECTED
 
 log = logging.getLogger(__name__)
 
-ACCEPTED, REJECTED, EMPTY = "accepted", "rejected", "empty"
 LOGGED_REJECTIONS = 100
 
 # The partition column of loaded exports, and its two values.
@@ -106,10 +106,10 @@ def input_tally() -> Tally:
     return Tally(where=F.lit(True), counts=counts)
 
 
-def rejection_tally() -> Tally:
-    """Of split files: the ``file_path`` of each that gives no rooms, and the ``reason``."""
+def file_tally() -> Tally:
+    """Of split files: the ``file_path`` of each, with a ``reason`` if it gives no rooms."""
     keys = {"file_path": F.col("file.file_path"), "reason": _reason()}
-    return Tally(F.col("file.status") != ACCEPTED, keys, counts={"times_listed": F.lit(True)})
+    return Tally(~_is_record(), keys, counts={"times_listed": F.lit(True)})
 
 
 def as_tables(split: DataFrame) -> DataFrame:

@@ -26,15 +26,6 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in entries}
 
 
-def any_file_in(spark: SparkSession, folder: str) -> str | None:
-    """The path of one of the things in a folder; none if it is empty or does not exist."""
-    system, location = hadoop_path(spark, folder)
-    if not system.exists(location):
-        return None
-    entries = system.listStatus(location)
-    return entries[0].getPath().toString() if len(entries) else None
-
-
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = hadoop_path(spark, path)
     return system.getContentSummary(location).getLength()
@@ -47,14 +38,15 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def listed(scan: DataFrame) -> DataFrame:
-    """The ``file_path`` of all files that Spark has listed for a scan.
+    """The ``file_path`` of all files that Spark has listed for a scan, empty ones included.
 
-    ``DataFrame.inputFiles`` would fetch them into Python one by one.
+    Spark's own listing is dealt out to the executors. None of it enters Python or a query plan.
     """
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    spark, scala = scan.sparkSession, scan.sparkSession._jvm.scala
+    listing = scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsc.parallelize(scala.jdk.javaapi.CollectionConverters.asJava(listing))
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    table = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    table = DataFrame(spark._jsparkSession.createDataset(uris.rdd(), as_text).toDF(), spark)
     return table.select(plain_path(F.col("value")).alias("file_path"))
 
 

@@ -1,83 +1,62 @@
 """Reading folders of CSV exports, at once or as a stream.
 
-Exports are many, small and differently laid out, so one scan reads each of them whole. The few
-that are too large for that go through Spark's CSV reader, in one scan for each layout.
+Files of every size, layout and compression take the same way: one listing, and one scan in which a
+task streams the lines of whole files through ``csv_records``.
 """
 
-import csv
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from contextlib import suppress
+from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally import schema
-from roomtally.functions.evaluation import compiled_apart
-from roomtally.rooms import MissingColumnsError, bind_columns
-from roomtally.sources import exports, files
-from roomtally.sources.tables import file_stream, local_table
+from roomtally.sources import csv_records, files
+from roomtally.sources.tables import empty_table, file_stream
 
 Paths = str | list[str]
 
-# The most text that a task holds in memory, and how much of it a compressed byte may stand for.
-MAX_WHOLE_BYTES = 32 * 1024 * 1024
-COMPRESSION_RATIO = 10
+# Small files are gathered into tasks of about this size, as long as no core is left idle.
+TASK_BYTES = 8 * 1024 * 1024
 
-# Small files are gathered into tasks of at least this size, as long as no core is left idle.
-MIN_TASK_BYTES = 8 * 1024 * 1024
+# With these settings Spark splits no file, and gives each a partition of its own.
+_WHOLE_FILES = dict.fromkeys(
+    ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], str(1 << 44)
+)
 
-_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
-_WHOLE_FILES = {"format": "text", "wholetext": True, "recursiveFileLookup": True}
-
-# Left to detect CRLF line ends itself, the CSV reader would also change those inside values.
-_DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n"}
+# Only LF ends a line, so that every CR reaches the parser.
+_LINES = {"format": "text", "lineSep": "\n", "recursiveFileLookup": True}
 
 
 def read_folder(
-    spark: SparkSession,
-    paths: Paths,
-    labels: Mapping[str, Column] | None = None,
-    max_whole_bytes: int = MAX_WHOLE_BYTES,
+    spark: SparkSession, paths: Paths, labels: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """The records and verdicts of all files in and below the given folders or patterns.
 
-    Rows are laid out as by ``exports.split_files``. Each has its ``file_path``, and the
-    ``labels`` that are computed from it.
+    Rows are laid out as by ``exports.split_files``. Each has its file's ``file_path`` and
+    ``modified_at``, and the ``labels`` that are computed from them. Files without a single line
+    give no row; ``unread_files`` names them.
     """
-    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), COMPRESSION_RATIO).otherwise(1)
-    is_large = F.col("_metadata.file_size") * growth > max_whole_bytes
-    listing = _listing(spark, paths)
-    headers = _headers(listing.where(is_large))
-    # A large file is judged like all others, with its header standing in for its content.
-    judged = (
-        _as_files(spark.read.load(paths, **_WHOLE_FILES).where(~is_large))
-        .coalesce(_task_count(listing))
-        .unionByName(_unscanned(listing))
-        .unionByName(local_table(spark, file_path=[*headers], content=[*headers.values()]))
-    )
-
-    labels = {"file_path": F.col("file_path"), **(labels or {})}
-    split = exports.split_files(judged.withColumns(labels), keep=list(labels))
-    for records in _streamed_layouts(spark, headers):
-        split = split.unionByName(records.withColumns(labels), allowMissingColumns=True)
-    return split
+    scan = _unsplitting(spark).read.load(paths, **_LINES)
+    tasks = max(spark.sparkContext.defaultParallelism, files.listed_bytes(scan) // TASK_BYTES)
+    lines = _with_origin(scan)
+    # A union belongs to the session of its first table, while the scan keeps its own settings.
+    in_own_session = empty_table(spark, lines.schema).limit(0).union(lines)
+    return _parsed(in_own_session.coalesce(tasks)).withColumns(labels or {})
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``file_path``, ``modified_at`` and ``content`` of the files that land in a folder.
-
-    Every file is read whole, and those of zero bytes do not appear.
-    """
-    scan = file_stream(spark, files_per_batch).load(files.literal(folder), **_WHOLE_FILES)
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return _as_files(scan, modified.alias("modified_at"))
+    """The rows of ``read_folder`` for the files that land in a folder."""
+    scan = file_stream(_unsplitting(spark), files_per_batch).load(files.literal(folder), **_LINES)
+    return _parsed(_with_origin(scan).coalesce(spark.sparkContext.defaultParallelism))
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of zero bytes, which ``stream_folder`` misses."""
-    empty = _unscanned(_listing(spark, files.literal(folder)))
-    return empty.withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
+def unread_files(listed: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of the ``listed`` files that are not among the ``judged``, as they have no line."""
+    unread = listed.join(judged.select("file_path"), "file_path", "left_anti")
+    nothing = empty_table(listed.sparkSession, csv_records.PARSED_DDL)
+    rows = nothing.unionByName(unread, allowMissingColumns=True)
+    return _laid_out(rows.withColumn("status", F.lit(csv_records.EMPTY)))
 
 
 def path_label(label: str) -> Column:
@@ -87,70 +66,43 @@ def path_label(label: str) -> Column:
     return F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
 
 
-def client_of_file(spark: SparkSession, landing: str) -> Column:
-    """The client of ``file_path``: its ``clientid=`` folder, or its folder below ``landing``."""
-    relative = F.substr("file_path", F.lit(len(files.qualified(spark, landing)) + 2))
-    return F.coalesce(path_label("clientid"), F.regexp_extract(relative, "^(.*)/", 1))
-
-
-def _file_path() -> Column:
-    return files.plain_path(F.col("_metadata.file_path")).alias("file_path")
-
+def client_of_file(spark: SparkSession, landing: str, depth: int = 1) -> Column:
+    """The client of ``file_path``: its ``clientid=`` folder, or its first folders in ``landing``.
 
-def _as_files(scan: DataFrame, *details: Column) -> DataFrame:
-    return scan.select(_file_path(), *details, F.col("value").alias("content"))
-
-
-def _listing(spark: SparkSession, paths: Paths) -> DataFrame:
-    """A scan that opens no file as long as only its metadata is selected."""
-    return spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-
-
-def _task_count(listing: DataFrame) -> int:
-    """The most tasks that the files are worth. Spark would give a task only 32, however tiny."""
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    return max(cores, files.listed_bytes(listing) // MIN_TASK_BYTES)
+    Up to ``depth`` folders make the name. Any below them, such as dated ones, are the client's own.
+    """
+    relative = F.substr("file_path", F.lit(len(files.qualified(spark, landing)) + 2))
+    folders = F.regexp_extract(relative, "(?s)^(.*)/", 1)
+    return F.coalesce(path_label("clientid"), F.substring_index(folders, "/", depth))
 
 
-def _unscanned(listing: DataFrame) -> DataFrame:
-    """The files of zero bytes, which Spark lists but leaves out of every scan."""
-    scanned = listing.select(_file_path()).coalesce(_task_count(listing))
-    missed = files.listed(listing).join(scanned, "file_path", "left_anti")
-    return missed.withColumn("content", F.lit(""))
+def _unsplitting(spark: SparkSession) -> SparkSession:
+    """A session like the caller's in which one task reads a file from its header to its end."""
+    session = _twin(spark)
+    before = session.conf.getAll
+    for name, value in (spark.conf.getAll | _WHOLE_FILES).items():
+        if before.get(name) != value:
+            session.conf.set(name, value)
+    return session
 
 
-def _headers(listing: DataFrame) -> dict[str, str]:
-    """The first line of each listed file that is not blank, by path; empty text if it has none."""
-    headers = {file.file_path: "" for file in listing.select(_file_path()).collect()}
-    if not headers:
-        return headers
-    lines = listing.sparkSession.read.text([*map(files.literal, headers)])
-    opening = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-    numbered = _as_files(opening, F.monotonically_increasing_id().alias("line"))
-    return headers | dict(numbered.groupBy("file_path").agg(F.min_by("content", "line")).collect())
+@lru_cache
+def _twin(spark: SparkSession) -> SparkSession:
+    return spark.newSession()
 
 
-def _streamed_layouts(spark: SparkSession, headers: Mapping[str, str]) -> Iterator[DataFrame]:
-    """The records of the files of each acceptable header."""
-    layouts = defaultdict(list)
-    for path, header in headers.items():
-        layouts[header].append(path)
-    layouts.pop("", None)
-    for header, paths in layouts.items():
-        with suppress(MissingColumnsError):
-            yield _streamed_records(spark, next(csv.reader([header])), paths)
+def _with_origin(scan: DataFrame) -> DataFrame:
+    split = F.raise_error(F.concat(F.lit("an export was split: "), "_metadata.file_path"))
+    line = F.when(F.col("_metadata.file_block_start") > 0, split).otherwise(F.col("value"))
+    modified = F.unix_millis("_metadata.file_modification_time").alias("modified_at")
+    return scan.select(F.col("_metadata.file_path").alias("uri"), modified, line.alias("line"))
 
 
-def _streamed_records(spark: SparkSession, header: list[str], paths: list[str]) -> DataFrame:
-    positions = ", ".join(f"_{position} string" for position in range(len(header)))
-    scan = spark.read.csv([*map(files.literal, paths)], positions, header=True, **_DIALECT)
-    records = scan.where(~F.col("_0").eqNullSafe("\r")).select(_file_path(), "*")
-    named = bind_columns(records.toDF("file_path", *header))
-    present = [name for name in schema.ROOM_COLUMNS if name in named.columns]
-    cleaned = named.withColumns({name: _without_line_end(F.col(name)) for name in present})
-    return cleaned.select(compiled_apart("file_path", *present))
+def _parsed(lines: DataFrame) -> DataFrame:
+    return _laid_out(lines.mapInArrow(csv_records.parse_files, csv_records.PARSED_DDL))
 
 
-def _without_line_end(value: Column) -> Column:
-    """A streamed value without the carriage return that may end it; null if that is all of it."""
-    return F.when(~value.endswith("\r"), value).when(value != "\r", F.rtrim(value, F.lit("\r")))
+def _laid_out(parsed: DataFrame) -> DataFrame:
+    verdict = F.when(F.col("status").isNotNull(), F.struct("file_path", *csv_records.VERDICT))
+    modified = F.timestamp_millis("modified_at").cast("timestamp_ntz").alias("modified_at")
+    return parsed.select("file_path", modified, verdict.alias("file"), *schema.ROOM_COLUMNS)

@@ -5,8 +5,9 @@ branches of a plan share one computation, and survives the loss of any executor.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all machines share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roomtally-"))
-        folder = spark.sparkContext.getCheckpointDir()
+        folder = _local_folder()
     return folder.rstrip("/")
 
 
@@ -68,6 +68,15 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         _remove(rows.sparkSession, folder)
 
 
+@contextmanager
+def safety_copy(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[str]:
+    """The folder of a new copy of ``rows``. It is removed only if the block succeeds."""
+    folder = new_folder(rows.sparkSession, "copy")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    yield folder
+    _remove(rows.sparkSession, folder)
+
+
 class LoopState:
     """The state of an iteration, of which only the latest copy is kept."""
 
@@ -88,12 +97,30 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
     A larger table is joined by shuffle, where adaptive execution splits the hot keys.
     """
+    return _marked_if_small(*_store(rows))
+
+
+@contextmanager
+def staged_lookup(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``lookup_table`` that is removed at the end of the block."""
     stored, folder = _store(rows)
-    size = files.size_in_bytes(rows.sparkSession, folder)
+    try:
+        yield _marked_if_small(stored, folder)
+    finally:
+        _remove(rows.sparkSession, folder)
+
+
+def _marked_if_small(stored: DataFrame, folder: str) -> DataFrame:
+    size = files.size_in_bytes(stored.sparkSession, folder)
     small = size <= TINY_BYTES or (size <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS)
     return F.broadcast(stored) if small else stored
 
 
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='roomtally-')}"
+
+
 def _store(rows: DataFrame) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
@@ -102,6 +129,6 @@ def _store(rows: DataFrame) -> tuple[DataFrame, str]:
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:
-    """Remove a folder that ``_store`` has made."""
+    """Remove a folder that this module has just made."""
     system, location = files.hadoop_path(spark, own_folder)
     system.delete(location, True)

@@ -38,7 +38,7 @@ def stream_table(
 
 
 def load_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed rooms of a data folder."""
+    """The typed rooms of a data folder, whose ``chat_rooms`` may be raw or typed already."""
     return typed_rooms(load_table(spark, data_dir, "chat_rooms"))
 
 
@@ -57,12 +57,6 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(rows.columns) if partition_by else stored
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions for which there are rows, and leave the others as they are."""
-    writer = rows.write.options(compression="snappy", partitionOverwriteMode="dynamic")
-    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
-
-
 def read_table(spark: SparkSession, path: str, columns: StructType | str) -> DataFrame:
     """The given columns of the table at ``path``; no rows if it has not been written yet."""
     row = _row_type(columns)

@@ -6,56 +6,55 @@ from pyspark.sql import functions as F
 from roomtally.functions import labels
 from roomtally.functions.measures import count_where, row_count, sums
 from roomtally.rooms import chats, typed_rooms
-from roomtally.sources.monthly_tables import PERIOD, replace_periods, with_period
+from roomtally.sources.keyed_tables import PERIOD, KeyedTable, period_of
+from roomtally.sources.scratch import staged
 from roomtally.streaming.job import StreamJob
 
-_MONTH = [PERIOD, "clientid", "month"]
-_USER = [*_MONTH, "userid"]
+_MONTH = ["clientid", "month"]
+_USER = [PERIOD, *_MONTH, "userid"]
 _COUNTS = ("incoming_chats", "unique_users", "recurring_users", "closed_by_bot", "closed_by_agent")
+_USERS = f"{PERIOD} string, clientid string, month date, userid string, chats_so_far bigint"
 
 
 class ChatFigures(StreamJob):
     """Maintains ``figures``.
 
-    A batch looks up how many chats its users had before. That tells who is new and who has
-    just become recurring, which turns even the user counts into sums over batches.
+    A batch looks up in ``users`` how many chats its users had before. That tells who is new and
+    who has just become recurring, which turns even the user counts into sums over batches.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_period(chats(typed_rooms(stream)), "month").select(*_USER, "closedby")
+        dated = chats(typed_rooms(stream)).withColumn(PERIOD, period_of(F.col("month")))
+        return dated.select(*_USER, "closedby")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        users = self.keyed("users", _USERS, _USER)
         per_user = batch.groupBy(_USER).agg(
             row_count().alias("incoming_chats"),
             count_where(labels.closed_by_bot()).alias("closed_by_bot"),
             count_where(~labels.closed_by_bot()).alias("closed_by_agent"),
         )
-        users = self.log("users", per_user, batch_id)
-        before = (
-            users.earlier.join(users.new, _USER, "left_semi")
-            .groupBy(_USER)
-            .agg(F.sum("incoming_chats").alias("chats_before"))
-        )
-        growth = (
-            users.new.join(before, _USER, "left")
-            .groupBy(_MONTH)
-            .agg(
+        with staged(per_user) as new, users.lookup(new.select(_USER)) as before:
+            compared = new.join(before, _USER, "left").fillna(0, "chats_so_far")
+            growth = compared.groupBy(_MONTH).agg(
                 *sums("incoming_chats", "closed_by_bot", "closed_by_agent"),
                 _users_reaching(1).alias("unique_users"),
                 _users_reaching(2).alias("recurring_users"),
             )
-        )
-        changes = self.log("growth", growth, batch_id)
-        figures = changes.so_far.groupBy(_MONTH).agg(*sums(*_COUNTS))
-        replace_periods(figures, self.path("figures"), changes.periods)
+            self._figures().add(growth, batch_id)
+            total = F.col("chats_so_far") + F.col("incoming_chats")
+            users.upsert(compared.dropna().withColumn("chats_so_far", total), batch=batch_id)
 
     def result(self) -> DataFrame:
+        return self._figures().read()
+
+    def _figures(self) -> KeyedTable:
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-        return self.read("figures", f"clientid string, month date, {counts}")
+        return self.keyed("figures", f"clientid string, month date, {counts}", _MONTH)
 
 
 def _users_reaching(chat_count: int) -> Column:
     """The users whose chats of the month reach a number with this batch."""
-    before = F.zeroifnull("chats_before")
+    before = F.col("chats_so_far")
     reaches = (before < chat_count) & (before + F.col("incoming_chats") >= chat_count)
     return count_where(F.col("userid").isNotNull() & reaches)

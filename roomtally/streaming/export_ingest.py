@@ -1,50 +1,42 @@
 """Loading CSV exports as they land."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from roomtally.functions import labels
 from roomtally.functions.measures import count_where, row_count
+from roomtally.jobs.ingest.load import list_unread
 from roomtally.schema import STORED_DDL
 from roomtally.sources import exports
 from roomtally.sources.exports import FILES, RAW_ROOMS, TABLE
-from roomtally.sources.landing import client_of_file, empty_files
+from roomtally.sources.files import literal, plain_path, read_note
+from roomtally.sources.landing import client_of_file
 from roomtally.streaming.job import StreamJob
 
 
 class ExportIngest(StreamJob):
     """Appends the records of each file below ``landing`` to the raw rooms, exactly once.
 
-    A batch reads its files once and stores their rooms and their listing in a single write,
-    to ``loaded``. Files must appear whole, by a rename or an object upload.
+    A batch reads its files once and stores their rooms and their listing in ``loaded``. Files
+    must appear whole, by a rename or an object upload. The first ``client_depth`` folders below
+    ``landing`` name the client.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, landing: str):
+    def __init__(self, spark: SparkSession, folder: str, landing: str, client_depth: int = 1):
         super().__init__(spark, folder)
-        self.landing = landing
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        origin = {
-            "clientid": client_of_file(self.spark, self.landing),
+        self.origin = {
+            "clientid": client_of_file(spark, landing, client_depth),
             "exported_at": F.col("modified_at"),
         }
-        split = exports.split_files(stream.withColumns(origin), keep=[*origin, "file_path"])
-        return exports.as_tables(split)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.append("loaded", batch.hint("rebalance"), batch_id, TABLE)
-        exports.log_rejections(stored.where((F.col(TABLE) == FILES) & F.col("reason").isNotNull()))
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        self.list_empty_files()
-        return super().start(stream, every)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return exports.as_tables(stream.withColumns(self.origin).drop("modified_at"))
 
-    def list_empty_files(self) -> None:
-        """List the files of zero bytes, which no batch ever holds, as batch -1."""
-        empty = empty_files(self.spark, self.landing)
-        if not empty.isEmpty():
-            self.apply(self.prepare(empty), -1)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        stored = self.append("loaded", batch, batch_id, TABLE)
+        list_unread(self._taken_up(batch_id), stored, self.part("loaded", batch_id), self.origin)
 
     def rooms(self) -> DataFrame:
         """The raw rooms so far. Their ``exported_at`` is the time at which their file landed."""
@@ -72,3 +64,20 @@ class ExportIngest(StreamJob):
     def _loaded(self, table: str, columns: str) -> DataFrame:
         loaded = self.read("loaded", f"{columns}, {TABLE} string")
         return loaded.where(F.col(TABLE) == table).drop(TABLE)
+
+    def _taken_up(self, batch_id: int) -> DataFrame:
+        """The files of a batch by Spark's checkpoint, which also names those that give no row."""
+        first, last = self._log_offset(batch_id - 1) + 1, self._log_offset(batch_id)
+        names = ",".join(f"{entry},{entry}.compact" for entry in range(first, last + 1))
+        logs = f"{literal(self.path('checkpoint/sources/0'))}/{{{names}}}"
+        entries = self.spark.read.json(logs, "path string, timestamp long, batchId long")
+        return entries.where(F.col("batchId").between(first, last)).distinct().select(
+            plain_path(F.col("path")).alias("file_path"), F.col("timestamp").alias("modified_at")
+        )
+
+    def _log_offset(self, batch_id: int) -> int:
+        """The last entry of the source's log of files that a batch covers."""
+        if batch_id < 0:
+            return -1
+        offsets = read_note(self.spark, self.path(f"checkpoint/offsets/{batch_id}"))
+        return json.loads(offsets.splitlines()[-1])["logOffset"]

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from roomtally import schema
 from roomtally.functions.dates import hour_start
 from roomtally.functions.labels import channel_bucket
-from roomtally.functions.measures import count_where, sums
+from roomtally.functions.measures import count_where
 from roomtally.rooms import chats, typed_rooms
-from roomtally.sources.monthly_tables import PERIOD, replace_periods, with_period
+from roomtally.sources.keyed_tables import PERIOD, KeyedTable, period_of
+from roomtally.sources.scratch import staged
 from roomtally.streaming.job import StreamJob
 
 # A chat that is exported longer than this after its end is late.
 LATE_AFTER = timedelta(hours=72)
 
 _CHAT = [PERIOD, "clientid", "roomcode", "ended_at", "chatchannel", "late"]
-_HOUR = [PERIOD, "clientid", "hour_start"]
+_SEEN = (
+    f"{PERIOD} string, clientid string, roomcode string, ended_at timestamp_ntz, "
+    "chatchannel string, late boolean"
+)
+_HOUR = ["clientid", "hour_start"]
 _CHANNELS = {f"channel_{name}": name for name in (*schema.CHANNELS, schema.OTHER)}
 _COUNTS = ("total_chats", *_CHANNELS, "late_chats")
 
@@ -30,31 +35,34 @@ class HourlyChannels(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         late = F.col("exported_at") > F.col("ended_at") + F.lit(LATE_AFTER)
-        return with_period(chats(typed_rooms(stream)), "month").withColumn("late", late)[_CHAT]
+        dating = {PERIOD: period_of(F.col("month")), "late": late}
+        return chats(typed_rooms(stream)).withColumns(dating).select(_CHAT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.log("chats", batch.distinct(), batch_id)
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"earlier.{name}")) for name in _CHAT]
-        fresh = seen.new.alias("new").join(seen.earlier.alias("earlier"), same, "left_anti")
-        self.append("late_chats", fresh.where("late").drop("late", PERIOD), batch_id)
-
-        in_time, bucket = ~F.col("late"), channel_bucket(F.col("chatchannel"))
-        growth = (
-            fresh.withColumn("hour_start", hour_start(F.col("ended_at")))
-            .groupBy(_HOUR)
-            .agg(
-                count_where(in_time).alias("total_chats"),
-                *(
-                    count_where(in_time & (bucket == name)).alias(column)
-                    for column, name in _CHANNELS.items()
-                ),
-                count_where(~in_time).alias("late_chats"),
-            )
-        )
-        changes = self.log("growth", growth, batch_id)
-        hours = changes.so_far.groupBy(_HOUR).agg(*sums(*_COUNTS))
-        replace_periods(hours, self.path("hours"), changes.periods)
+        seen = self.keyed("chats", _SEEN, _CHAT)
+        with (
+            staged(batch.distinct()) as delivered,
+            seen.lookup(delivered) as repeated,
+            staged(delivered.subtract(repeated)) as fresh,
+        ):
+            # Once the chats are on record as seen, a repeated batch would find none of them fresh.
+            if seen.manifest().batch != batch_id:
+                self.append("late_chats", fresh.where("late").drop("late", PERIOD), batch_id)
+                self._hours().add(_counted(fresh), batch_id)
+                seen.upsert(fresh, batch=batch_id)
 
     def result(self) -> DataFrame:
+        return self._hours().read()
+
+    def _hours(self) -> KeyedTable:
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-        return self.read("hours", f"clientid string, hour_start timestamp_ntz, {counts}")
+        return self.keyed("hours", f"clientid string, hour_start timestamp_ntz, {counts}", _HOUR)
+
+
+def _counted(fresh: DataFrame) -> DataFrame:
+    in_time, bucket = ~F.col("late"), channel_bucket(F.col("chatchannel"))
+    return fresh.groupBy("clientid", hour_start(F.col("ended_at")).alias("hour_start")).agg(
+        count_where(in_time).alias("total_chats"),
+        *(count_where(in_time & (bucket == kind)).alias(name) for name, kind in _CHANNELS.items()),
+        count_where(~in_time).alias("late_chats"),
+    )

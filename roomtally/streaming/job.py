@@ -1,35 +1,21 @@
 """What the streaming jobs share: running from a checkpoint, and counting each batch once."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtally.sources.files import exists
-from roomtally.sources.monthly_tables import PERIOD, period_folder, read_periods, stored_periods
-from roomtally.sources.tables import read_table, write_partitions, write_table
-
-
-@dataclass(frozen=True)
-class Logged:
-    """What a batch added to a log, and what earlier batches added in the same ``periods``."""
-
-    new: DataFrame
-    earlier: DataFrame
-    periods: list[str]
-
-    @property
-    def so_far(self) -> DataFrame:
-        return self.earlier.unionByName(self.new)
+from roomtally.sources.keyed_tables import KeyedTable
+from roomtally.sources.tables import read_table, write_table
 
 
 class StreamJob(ABC):
     """A stream that maintains tables in ``folder``, next to its checkpoint.
 
-    After a stop, Spark hands the unfinished batch to ``apply`` again. That is harmless because
-    a batch only overwrites its own part of a log, and tables are derived from the logs.
+    After a stop, Spark hands the unfinished batch to ``apply`` again. That is harmless: a batch
+    overwrites its own part of an appended table, and a keyed table takes each batch only once.
+    Where one keyed table is computed from another's earlier state, it is changed first.
     """
 
     output_mode = "append"
@@ -73,19 +59,12 @@ class StreamJob(ABC):
     def read(self, table: str, columns: str) -> DataFrame:
         return read_table(self.spark, self.path(table), columns)
 
+    def part(self, table: str, batch_id: int) -> str:
+        return self.path(f"{table}/batch={batch_id}")
+
     def append(self, table: str, rows: DataFrame, batch_id: int, *partitions: str) -> DataFrame:
         """Make ``rows`` the part of a table that one batch adds, and return it as stored."""
-        return write_table(rows, self.path(f"{table}/batch={batch_id}"), partitions)
-
-    def log(self, name: str, rows: DataFrame, batch_id: int) -> Logged:
-        """Add a batch's rows, which have a ``period``, to one of the job's logs."""
-        path, entries = self.path(f"logs/{name}"), rows.withColumn("batch", F.lit(batch_id))
-        write_partitions(entries, path, [PERIOD, "batch"])
-        periods = [
-            period
-            for period in stored_periods(self.spark, path)
-            if exists(self.spark, f"{period_folder(path, period)}/batch={batch_id}")
-        ]
-        stored, batch = read_periods(self.spark, path, entries.schema, periods), F.col("batch")
-        new, earlier = stored.where(batch == batch_id), stored.where(batch < batch_id)
-        return Logged(new.drop("batch"), earlier.drop("batch"), periods)
+        return write_table(rows, self.part(table, batch_id), partitions)
+
+    def keyed(self, table: str, columns: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(table), columns, keys)

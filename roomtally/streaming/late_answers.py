@@ -10,13 +10,22 @@ from roomtally.functions.dates import seconds_between
 from roomtally.operators.chunks import HotKeys
 from roomtally.operators.sequences import with_next_event
 from roomtally.rooms import having, typed_rooms
-from roomtally.sources.monthly_tables import PERIOD, period_of, replace_periods
+from roomtally.sources.keyed_tables import PERIOD, KeyedTable, period_of
+from roomtally.sources.scratch import staged
 from roomtally.streaming.job import StreamJob
 
 # An answer counts up to this long after the questionnaire was sent.
 ANSWER_WITHIN = timedelta(hours=72)
 
 _ROOM = [PERIOD, "roomcode"]
+_ANSWER = (
+    f"{PERIOD} string, roomcode string, at timestamp_ntz, "
+    "answer struct<update_id bigint, csat_score double>"
+)
+_QUESTIONNAIRE = (
+    f"{PERIOD} string, roomcode string, triggered_at timestamp_ntz, submitted_at timestamp_ntz, "
+    "delay_sec bigint, score double"
+)
 
 
 def csat_events(raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -40,8 +49,9 @@ def csat_events(raw: DataFrame, updates: DataFrame) -> DataFrame:
 class LateAnswers(StreamJob):
     """Maintains ``questionnaires`` from ``csat_events``: each open one with its first answer.
 
-    An answer is logged under every month in which its questionnaire can have been sent. So the
-    two always meet within one month's log, whichever arrives first.
+    ``answers`` keeps each answer under every month in which its questionnaire can have been sent.
+    So the two always meet within one month, whichever arrives first. A batch looks up its own
+    rooms, and writes the questionnaires that it changes.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -51,25 +61,37 @@ class LateAnswers(StreamJob):
         return stream.withColumn(PERIOD, F.explode(periods))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        logged = self.log("events", batch, batch_id)
-        events, is_answer = logged.so_far, F.col("answer").isNotNull()
-        questions, answers = events.where(~is_answer).drop("answer"), events.where(is_answer)
-        sent, answered = F.col("at"), F.col("next.at")
-        matched = with_next_event(
-            questions, answers, _ROOM, "at", HotKeys.of(events, "roomcode"), inclusive=True
-        ).withColumn("next", F.when(answered <= sent + F.lit(ANSWER_WITHIN), F.col("next")))
-        questionnaires = matched.select(
-            *_ROOM,
-            sent.alias("triggered_at"),
-            answered.alias("submitted_at"),
-            seconds_between(sent, answered).alias("delay_sec"),
-            F.col("next.answer.csat_score").alias("score"),
-        )
-        replace_periods(questionnaires, self.path("questionnaires"), logged.periods)
+        answers = self.keyed("answers", _ANSWER, batch.columns)
+        is_answer = F.col("answer").isNotNull()
+        with (
+            staged(batch.distinct()) as new,
+            answers.lookup(new.select(_ROOM)) as earlier,
+            self._questionnaires().lookup(new.select(_ROOM)) as stored,
+        ):
+            asked = stored.select(*_ROOM, F.col("triggered_at").alias("at"))
+            events = new.unionByName(earlier).unionByName(asked, allowMissingColumns=True)
+            with staged(events) as events:
+                self._questionnaires().upsert(_matched(events).subtract(stored), batch=batch_id)
+            answers.upsert(new.where(is_answer), batch=batch_id)
 
     def result(self) -> DataFrame:
-        return self.read(
-            "questionnaires",
-            "roomcode string, triggered_at timestamp_ntz, submitted_at timestamp_ntz, "
-            "delay_sec bigint, score double",
-        )
+        return self._questionnaires().read().drop(PERIOD)
+
+    def _questionnaires(self) -> KeyedTable:
+        return self.keyed("questionnaires", _QUESTIONNAIRE, [*_ROOM, "triggered_at"])
+
+
+def _matched(events: DataFrame) -> DataFrame:
+    """Each questionnaire among the events, with its first answer in time."""
+    is_answer, sent, answered = F.col("answer").isNotNull(), F.col("at"), F.col("next.at")
+    questions, answers = events.where(~is_answer).drop("answer"), events.where(is_answer)
+    matched = with_next_event(
+        questions, answers, _ROOM, "at", HotKeys.of(events, "roomcode"), inclusive=True
+    ).withColumn("next", F.when(answered <= sent + F.lit(ANSWER_WITHIN), F.col("next")))
+    return matched.select(
+        *_ROOM,
+        sent.alias("triggered_at"),
+        answered.alias("submitted_at"),
+        seconds_between(sent, answered).alias("delay_sec"),
+        F.col("next.answer.csat_score").alias("score"),
+    )

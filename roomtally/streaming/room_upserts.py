@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.labels import has_roomcode
-from roomtally.functions.measures import row_count
 from roomtally.jobs.versions.current import newest_updates
-from roomtally.operators.groups import join_totals
-from roomtally.sources.monthly_tables import PERIOD, period_of, replace_periods
+from roomtally.sources.keyed_tables import KeyedTable
 from roomtally.sources.scratch import staged
 from roomtally.streaming.job import StreamJob
 
@@ -23,37 +21,36 @@ _STATE = {
     "csatscore": "string",
     "exported_at": "timestamp_ntz",
 }
+_ROOMS = ", ".join([*(f"{name} {kind}" for name, kind in _STATE.items()), "update_count bigint"])
+_DELIVERY = ["roomcode", "update_id"]
 
 
 class RoomUpserts(StreamJob):
     """Maintains ``rooms``: each room's newest update, and how many different ones it has had.
 
-    A room stays in the month in which it was first seen, so all its updates lie together and
-    a batch rewrites only the months of its own rooms.
+    ``deliveries`` has the updates seen so far, so that a redelivery counts once. A batch writes
+    only the rooms for which it brings a new update.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(has_roomcode()).select(*_STATE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(batch.distinct()) as delivered:
-            placed = join_totals(delivered, self._homes(delivered, batch_id), ["roomcode"])
-            updates = self.log("updates", placed, batch_id)
-        rooms = newest_updates(updates.so_far.distinct(), row_count().alias("update_count"))
-        replace_periods(rooms, self.path("rooms"), updates.periods)
+        deliveries = self.keyed("deliveries", "roomcode string, update_id bigint", _DELIVERY)
+        with (
+            staged(batch.distinct()) as delivered,
+            deliveries.lookup(delivered.select(_DELIVERY)) as seen,
+            staged(delivered.join(seen, _DELIVERY, "left_anti")) as new,
+            self._rooms().lookup(new.select("roomcode")) as stored,
+        ):
+            counted = stored.withColumnRenamed("update_count", "updates")
+            versions = counted.unionByName(new.withColumn("updates", F.lit(1)))
+            rooms = newest_updates(versions, F.sum("updates").alias("update_count"))
+            self._rooms().upsert(rooms, batch=batch_id)
+            deliveries.upsert(new, batch=batch_id)
 
     def result(self) -> DataFrame:
-        state = ", ".join(f"{name} {kind}" for name, kind in _STATE.items())
-        return self.read("rooms", f"{state}, update_count bigint")
-
-    def _homes(self, delivered: DataFrame, batch_id: int) -> DataFrame:
-        """The period of each delivered room: the one it is stored in, or that of its export."""
-        arrivals = delivered.groupBy("roomcode").agg(F.min("exported_at").alias("exported_at"))
-        stored = (
-            self.read("logs/updates", f"roomcode string, {PERIOD} string, batch bigint")
-            .where(F.col("batch") < batch_id)
-            .select("roomcode", PERIOD)
-            .distinct()
-        )
-        home = F.coalesce(PERIOD, period_of(F.col("exported_at")))
-        return arrivals.join(stored, "roomcode", "left").select("roomcode", home.alias(PERIOD))
+        return self._rooms().read()
+
+    def _rooms(self) -> KeyedTable:
+        return self.keyed("rooms", _ROOMS, ["roomcode"])

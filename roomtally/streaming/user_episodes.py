@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions import labels
 from roomtally.functions.measures import count_where, row_count
 from roomtally.operators.spans import merge_spans
 from roomtally.rooms import typed_rooms, user_chats
-from roomtally.sources.monthly_tables import PERIOD, period_of, replace_periods, with_period
+from roomtally.sources.keyed_tables import PERIOD, KeyedTable, period_of
 from roomtally.sources.scratch import staged
 from roomtally.streaming.job import StreamJob
 
@@ -19,44 +19,58 @@ MAX_GAP = timedelta(minutes=30)
 _USER = ["clientid", "userid"]
 _EPISODE = (
     "clientid string, userid string, first_chat_at timestamp_ntz, last_chat_at timestamp_ntz, "
-    "chats bigint, agent_chats bigint"
+    f"chats bigint, agent_chats bigint, {PERIOD} string"
 )
+
+# The period of the few episodes that a chat of more than one month could join.
 _BETWEEN_MONTHS = "between-months"
 
 
 class UserEpisodes(StreamJob):
     """Maintains ``episodes``. A late chat can extend an episode or join two into one.
 
-    Episodes are formed month by month. The few that come close to the turn of a month are kept
-    in ``open_ends`` too, and joined up in a partition of their own.
+    A batch looks up the episodes of its users on the days of their chats, and writes those that
+    it changes.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = with_period(user_chats(typed_rooms(stream)), "month")
-        return dated.select(PERIOD, *_USER, "ended_at", "closedby")
+        return user_chats(typed_rooms(stream)).select(*_USER, "ended_at", "closedby")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ended = F.col("ended_at")
-        instants = batch.groupBy(
-            PERIOD, *_USER, ended.alias("first_chat_at"), ended.alias("last_chat_at")
-        ).agg(
-            row_count().alias("chats"), count_where(labels.closed_by_human()).alias("agent_chats")
-        )
-        logged = self.log("chats", instants, batch_id)
-        is_open = period_of(F.col("first_chat_at") - F.lit(MAX_GAP)) != period_of(
-            F.col("last_chat_at") + F.lit(MAX_GAP)
-        )
-        with staged(_merged(logged.so_far, [PERIOD, *_USER])) as monthly:
-            replace_periods(monthly.where(is_open), self.path("open_ends"), logged.periods)
-            joined = _merged(self.read("open_ends", _EPISODE), _USER)
-            episodes = monthly.where(~is_open).unionByName(
-                joined.withColumn(PERIOD, F.lit(_BETWEEN_MONTHS))
-            )
-            replace_periods(episodes, self.path("episodes"), [*logged.periods, _BETWEEN_MONTHS])
+        ended, first = F.col("ended_at"), F.col("first_chat_at")
+        instants = batch.groupBy(*_USER, ended.alias("first_chat_at"), ended.alias("last_chat_at"))
+        by_agent = count_where(labels.closed_by_human()).alias("agent_chats")
+        periods = F.explode(F.array(period_of(first), F.lit(_BETWEEN_MONTHS))).alias(PERIOD)
+        with (
+            staged(instants.agg(row_count().alias("chats"), by_agent)) as chats,
+            self._episodes().lookup(chats.select(periods, *_USER)) as stored,
+            staged(_on_days_of(stored, chats)) as near,
+            staged(_merged(near.drop(PERIOD).unionByName(chats))) as merged,
+        ):
+            self._episodes().upsert(merged.subtract(near), near.subtract(merged), batch_id)
 
     def result(self) -> DataFrame:
-        return self.read("episodes", _EPISODE)
+        return self._episodes().read().drop(PERIOD)
+
+    def _episodes(self) -> KeyedTable:
+        return self.keyed("episodes", _EPISODE, [PERIOD, *_USER, "first_chat_at"])
+
+
+def _reach() -> tuple[Column, Column]:
+    """The earliest and the latest time at which a chat would join an episode."""
+    return F.col("first_chat_at") - F.lit(MAX_GAP), F.col("last_chat_at") + F.lit(MAX_GAP)
+
+
+def _on_days_of(episodes: DataFrame, chats: DataFrame) -> DataFrame:
+    """The episodes that reach into a day on which their user has one of the chats."""
+    days = F.explode(F.sequence(*(time.cast("date") for time in _reach())))
+    chat_days = chats.select(*_USER, F.col("first_chat_at").cast("date").alias("day")).distinct()
+    near = episodes.withColumn("day", days).join(chat_days, [*_USER, "day"], "left_semi")
+    return near.select(episodes.columns).distinct()
 
 
-def _merged(spans: DataFrame, keys: list[str]) -> DataFrame:
-    return merge_spans(spans, keys, "first_chat_at", "last_chat_at", MAX_GAP)
+def _merged(spans: DataFrame) -> DataFrame:
+    earliest, latest = map(period_of, _reach())
+    episodes = merge_spans(spans, _USER, "first_chat_at", "last_chat_at", MAX_GAP)
+    period = F.when(earliest == latest, latest).otherwise(_BETWEEN_MONTHS)
+    return episodes.withColumn(PERIOD, period)

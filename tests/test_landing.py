@@ -6,22 +6,51 @@ import io
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from roomtally.jobs.ingest import load
+from roomtally.jobs.ingest import compact, load
 from roomtally.rooms import typed_rooms
 from roomtally.schema import MANDATORY_COLUMNS, MENU_HEADERS, ROOM_COLUMNS
-from roomtally.sources import archive, exports, landing
+from roomtally.sources import archive, csv_records, exports, landing
+from roomtally.sources.files import listed
 from roomtally.sources.tables import load_table
+from roomtally.streaming.export_ingest import ExportIngest
 from tests import samples
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, configured, in_order, physical_plan, rows_of
 
 ARCHIVE = "clientid string, file_id bigint, content string"
 
 # The JVM only interprets methods with more bytes of code than this.
 LONGEST_COMPILED_METHOD = 8000
 
-any_size = pytest.mark.parametrize("max_whole_bytes", [landing.MAX_WHOLE_BYTES, 1])
+HEADER = ",".join(ROOM_COLUMNS)
+GAP = "," * (len(ROOM_COLUMNS) - 1)
+
+# A header, the records that follow it, and the code and closing comment of their rooms.
+TRICKY = {
+    "broken_header": (f'"Note\nfor us",{HEADER}\n', f"x,r1{GAP}ok\n", [("r1", "ok")]),
+    "blank_first": (
+        f"\r\n{HEADER}\r\n",
+        f"r1{GAP}ok\r\n\r\nr2{GAP}\r\n",
+        [("r1", "ok"), ("r2", None)],
+    ),
+    "return_first": (f"{HEADER}\n", f'"\r"{GAP}ok\n', [("\r", "ok")]),
+    "return_last": (
+        f"\ufeff{HEADER}\n",
+        f'r1{GAP}"done\r"\nr2{GAP}"\r"\r\nr\r3{GAP}"a ""b""\n\n\r\nc\\"\n',
+        [("r1", "done\r"), ("r2", "\r"), ("r\r3", 'a "b"\n\n\r\nc\\')],
+    ),
+}
+
+# As if the files were huge: Spark would split them, and hands on their lines in many batches.
+LIKE_LARGE_FILES = {
+    "spark.sql.files.maxPartitionBytes": "1k",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
 
 
 def read_by_hand(content: str) -> list[tuple] | None:
@@ -35,6 +64,13 @@ def read_by_hand(content: str) -> list[tuple] | None:
     return [tuple(values.get(name) or None for name in ROOM_COLUMNS) for values in first_wins]
 
 
+def parsed_rooms(content: str, batch_size: int) -> list[tuple]:
+    lines = [{"uri": "f", "modified_at": 0, "line": line} for line in content.split("\n")[:-1]]
+    batches = csv_records.parse_files(pa.Table.from_pylist(lines).to_batches(batch_size))
+    _, *rooms = pa.Table.from_batches(batches).select(ROOM_COLUMNS).to_pylist()
+    return [tuple(room.values()) for room in rooms]
+
+
 @pytest.fixture(scope="module")
 def landed(tmp_path_factory) -> tuple[Path, dict[str, list[tuple] | None]]:
     """A folder of awkward files, and the rooms that each of them holds."""
@@ -44,35 +80,71 @@ def landed(tmp_path_factory) -> tuple[Path, dict[str, list[tuple] | None]]:
     return folder, {f"file:{folder}/{f['file_path']}": read_by_hand(f["content"]) for f in files}
 
 
-@any_size
-def test_columns_bind_by_header_whatever_the_size_of_a_file(spark, landed, max_whole_bytes):
+@pytest.mark.parametrize("settings", [{}, LIKE_LARGE_FILES], ids=["small", "large"])
+def test_columns_bind_by_header_whatever_the_size_of_a_file(spark, landed, settings):
     folder, rooms_by_file = landed
-    split = landing.read_folder(spark, str(folder), max_whole_bytes=max_whole_bytes)
     expected = [(path, *room) for path, rooms in rooms_by_file.items() for room in rooms or []]
-    assert_rows(exports.only_records(split), expected)
-    reasons = {path: reason for path, reason, _ in rows_of(exports.rejection_tally().of(split))}
+    with configured(spark, settings):
+        split = landing.read_folder(spark, str(folder))
+        assert_rows(exports.only_records(split).drop("modified_at"), expected)
+        all_files = split.union(landing.unread_files(listed(split), split))
+        reasons = {path: why for path, why, _ in rows_of(exports.file_tally().of(all_files)) if why}
     assert set(reasons) == {path for path, rooms in rooms_by_file.items() if rooms is None}
     assert {"no header", "missing columns: roomcode,userid"} < set(reasons.values())
 
 
-@any_size
-def test_compressed_files_and_lists_of_patterns_are_read(spark, tmp_path, max_whole_bytes):
+@pytest.fixture(scope="module")
+def tricky(tmp_path_factory) -> tuple[str, list[tuple]]:
+    """Each tricky file small, compressed and at 35 MB, and how often it has each of its rooms."""
+    folder, expected = tmp_path_factory.mktemp("tricky"), []
+    for case, (header, records, rooms) in TRICKY.items():
+        padding = f"{',' * 30}{'x' * 10_000}\n"
+        for name, times in ((f"{case}.csv", 1), (f"{case}.csv.gz", 400), (f"{case}.large", 3500)):
+            content = (header + (records + padding) * times).encode()
+            (folder / name).write_bytes(gzip.compress(content) if "gz" in name else content)
+            expected += [(name, *room, times) for room in (*rooms, (None, None))]
+    return str(folder), expected
+
+
+@pytest.mark.parametrize("way", ["batch", "stream"])
+def test_line_breaks_are_read_alike_in_small_large_and_gzip_files(spark, tricky, tmp_path, way):
+    folder, expected = tricky
+    rooms = exports.only_records(landing.read_folder(spark, folder))
+    if way == "stream":
+        job = ExportIngest(spark, str(tmp_path), folder)
+        job.catch_up(landing.stream_folder(spark, folder))
+        rooms = job.rooms()
+    name = F.substring_index("file_path", "/", -1)
+    assert_rows(rooms.groupBy(name, "roomcode", "closingcomment").count(), expected)
+
+
+@given(
+    st.lists(st.lists(st.text('a é,"\r\n\\', max_size=6), min_size=1, max_size=20), max_size=6),
+    st.sampled_from(["\n", "\r\n"]),
+    st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
+    st.integers(1, 5),
+)
+def test_any_records_survive_any_batch_size(records, line_end, quoting, batch_size):
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end, quoting=quoting).writerows([ROOM_COLUMNS, *records])
+    assert parsed_rooms(text.getvalue(), batch_size) == read_by_hand(text.getvalue())
+
+
+@pytest.mark.parametrize("limit", [20, 1000])
+def test_a_quote_that_is_never_closed_swallows_no_record(monkeypatch, limit):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", limit)
+    rooms = parsed_rooms(f'{HEADER}\n"open,u1\n' + "r2,u2\n" * 10, batch_size=2)
+    assert [room[:2] for room in rooms] == [('"open', "u1"), *[("r2", "u2")] * 10]
+
+
+def test_compressed_files_and_lists_of_patterns_are_read_in_one_scan(spark, tmp_path):
     content = samples.csv_text([samples.room(userid="007")])
     (tmp_path / "one.csv.gz").write_bytes(gzip.compress(content.encode()))
     (tmp_path / "two.csv").write_text(content)
     (tmp_path / "other.txt").write_text(content)
-    paths = [f"{tmp_path}/*.gz", f"{tmp_path}/two.csv"]
-    split = landing.read_folder(spark, paths, max_whole_bytes=max_whole_bytes)
+    split = landing.read_folder(spark, [f"{tmp_path}/*.gz", f"{tmp_path}/two.csv"])
     assert_rows(exports.only_records(split).select("userid"), [("007",)] * 2)
-
-
-def test_a_file_beyond_the_size_limit_is_read_in_full(spark, tmp_path):
-    comment = 'a "long", long\r\nnote ' * 500
-    count = landing.MAX_WHOLE_BYTES // len(comment) + 1
-    content = samples.csv_text([samples.room(closingcomment=comment)] * count, ROOM_COLUMNS[::-1])
-    samples.land_files(tmp_path, [{"file_path": "large.csv", "content": content}])
-    rooms = exports.only_records(landing.read_folder(spark, str(tmp_path)))
-    assert_rows(rooms.groupBy("roomcode", "closingcomment").count(), [("r1", comment, count)])
+    assert physical_plan(split).count("Scan") == 1 and split.sparkSession is spark
 
 
 def test_loading_stores_rooms_and_files_and_logs_both(spark, landed, tmp_path, caplog):
@@ -114,3 +186,19 @@ def test_clean_and_quarantined_rows_are_the_input_unchanged(spark, awkward_dir,
     clean = spark.read.parquet(f"{tmp_path}/checked/table=clean")
     assert clean.where("faults IS NOT NULL").isEmpty()
     assert_rows(clean.unionByName(faulty).drop("faults"), rows_of(raw))
+
+
+def test_compacting_replaces_its_files_and_a_loss_fails_it(spark, landed, tmp_path, monkeypatch):
+    folder, rooms_by_file = landed
+    groups = {"clientid": landing.client_of_file(spark, f"{folder}/landing")}
+    for _ in range(2):
+        compact.compact_exports(spark, str(folder), str(tmp_path), groups)
+    written = [gzip.decompress(file.read_bytes()).decode() for file in tmp_path.rglob("*.csv.gz")]
+    expected = [room for rooms in rooms_by_file.values() for room in rooms or []]
+    assert len(written) == 3 and in_order(sum(map(read_by_hand, written), [])) == in_order(expected)
+    rejected = [(path,) for path, rooms in rooms_by_file.items() if rooms is None]
+    assert_rows(spark.read.parquet(f"{tmp_path}/rejected_files").select("file_path"), rejected)
+
+    monkeypatch.setitem(compact._DIALECT, "ignoreTrailingWhiteSpace", True)
+    with pytest.raises(load.RowCountError):
+        compact.compact_exports(spark, str(folder), str(tmp_path), groups)

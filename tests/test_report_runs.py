@@ -1,7 +1,9 @@
 """Publishing reports: folders, reruns, failures, many runs at once and the command line."""
 
+import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,12 +13,13 @@ from pyspark.sql import functions as F
 from roomtally import cli
 from roomtally.jobs.reporting import monthly, queries
 from roomtally.jobs.reporting.progress import run_summary
+from roomtally.operators import tallies
 from roomtally.plans.reports.catalog import REPORTS, report_cells, report_tallies
 from roomtally.schema import MANDATORY_COLUMNS
 from roomtally.sources.tables import load_rooms
 from tests import samples
 from tests.samples import csv_text, room
-from tests.support import assert_rows, files_below, rows_of, sql_rows
+from tests.support import assert_rows, files_below, physical_plan, rows_of, sql_rows
 
 
 def stored(folder: Path, report: str) -> list[dict]:
@@ -188,3 +191,10 @@ def test_requests_stay_below_the_root_and_one_failure_stops_no_other(spark, awkw
     from_all_files = "WITH chat_rooms AS {{read_export_files}} FROM {{chat_metrics}}"
     written = spark.read.parquet(f"{root}/out/%2E%2E/all/1/output/chat_metrics")
     assert_rows(written, sql_rows(from_all_files, awkward_dir))
+
+
+def test_a_period_run_leaves_out_other_months_at_the_scan(spark, awkward_dir, tmp_path):
+    with patch.object(tallies, "materialize", wraps=tallies.materialize) as shared_pass:
+        queries.period_report_run(spark, awkward_dir, export_path=str(tmp_path))
+    below_expand = physical_plan(shared_pass.call_args.args[0]).partition("Expand")[2]
+    assert re.search(r"Filter .*substring\(chatendtime.*\n.*FileScan", below_expand)

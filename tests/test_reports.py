@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from roomtally.concurrency import side_by_side
 from roomtally.jobs.ingest import load
+from roomtally.jobs.ingest.queries import normalize_rooms
 from roomtally.plans.reports import metrics, queries
 from roomtally.plans.reports.catalog import REPORTS, report_cells
 from roomtally.rooms import MissingColumnsError, typed_rooms
 from roomtally.sources.tables import load_rooms, load_table
-from tests.samples import frame, room, typed
+from tests.samples import frame, room, typed, write_data_folder
 from tests.support import assert_rows, configured, physical_plan, sql_rows
 
 
@@ -108,3 +110,29 @@ def test_a_report_is_one_narrow_filtered_scan_without_joins(spark, data_dir, nam
     assert "PushedFilters: []" not in plan
     assert plan.count("Exchange") <= (2 if name in ("chat_metrics", "csat_metrics") else 1)
     assert not re.search("Join|Python|SortAggregate", plan)
+
+
+def test_each_single_report_writes_its_folder_and_replaces_it(spark, tmp_path):
+    def write_all(folder: str) -> list[int]:
+        def write(name: str) -> int:
+            getattr(queries, name)(spark, folder, export_path=f"{tmp_path}/out")
+            return spark.read.parquet(f"{tmp_path}/out/default/3/output/{name}").count()
+
+        return side_by_side(spark, write, REPORTS)
+
+    rooms = [answered("4", closedby=closer, main_menu="Orders") for closer in ("System", "Ann")]
+    assert write_all(write_data_folder(tmp_path / "two", {"chat_rooms": rooms})) == [1] * 10
+    assert write_all(write_data_folder(tmp_path / "none", {})) == [0] * 10
+
+
+def test_a_one_month_report_reads_one_partition_of_the_typed_table(spark, awkward_dir, tmp_path):
+    typed_dir = f"{tmp_path}/typed"
+    rooms = [ended(2), ended(3, 2023), ended(3), room(chatendtime="")]
+    for source in (awkward_dir, write_data_folder(tmp_path, {"chat_rooms": rooms})):
+        stored = normalize_rooms(spark, source, output=f"{typed_dir}/chat_rooms.parquet")
+    assert stored.count() == len(rooms)
+    monthly = queries.chat_metrics(spark, typed_dir).select("month", "incoming_chats")
+    assert_rows(monthly, [(2, 1), (3, 2), (None, 1)])
+    assert_rows(queries.hourly_metrics(spark, typed_dir), [(10, 2)])
+    plan = physical_plan(REPORTS["hourly_metrics"].build(load_rooms(spark, typed_dir), 3))
+    assert re.search(r"PartitionFilters: \[[^]]*month\(end_month", plan)

@@ -1,18 +1,22 @@
 """Streams give the result of their definitions, whatever the batches, their order and crashes."""
 
+import gzip
 import random
+from codecs import BOM_UTF8
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roomtally import cli
 from roomtally.definitions import definition
 from roomtally.rooms import typed_rooms
+from roomtally.sources.keyed_tables import KeyedTable
 from roomtally.sources.landing import stream_folder
 from roomtally.streaming import queries
 from roomtally.streaming.chat_figures import ChatFigures
@@ -24,7 +28,7 @@ from roomtally.streaming.room_upserts import RoomUpserts
 from roomtally.streaming.user_episodes import UserEpisodes
 from tests import samples
 from tests.samples import room
-from tests.support import assert_matches_sql, assert_rows, sql_rows
+from tests.support import assert_matches_sql, assert_rows, files_below, sql_rows
 
 JOBS = {
     "stream_chat_metrics": ChatFigures,
@@ -48,15 +52,29 @@ def crash_after_writing(job, run) -> None:
 
     def crashing(self, batch, batch_id):
         apply(self, batch, batch_id)
-        if batch_id >= 0:
-            raise RuntimeError("power cut")
+        raise RuntimeError("power cut")
 
     with patch.object(job, "apply", crashing), pytest.raises(StreamingQueryException):
         run()
 
 
+def crash_between_tables(job, run) -> None:
+    """Stop a job after a batch has changed the first of its keyed tables."""
+
+    class Crashing(KeyedTable):
+        def upsert(self, *rows, **named):
+            super().upsert(*rows, **named)
+            raise RuntimeError("power cut")
+
+    def keyed(self, table, columns, keys):
+        return Crashing(self.spark, self.path(table), columns, keys)
+
+    with patch.object(job, "keyed", keyed), pytest.raises(StreamingQueryException):
+        run()
+
+
 def check_restart(spark, awkward_dir: str, tmp_path: Path, name: str) -> None:
-    """Deliver the shuffled rows in two halves, and crash on the second."""
+    """Deliver shuffled rows in two halves and crash on the second. One more row costs little."""
     tables = samples.awkward_tables()
 
     def deliver(half: int) -> None:
@@ -70,12 +88,22 @@ def check_restart(spark, awkward_dir: str, tmp_path: Path, name: str) -> None:
     deliver(0)
     run()
     deliver(1)
+    if name != "stream_csat_alerts":
+        crash_between_tables(JOBS[name], run)
     crash_after_writing(JOBS[name], run)
     assert_matches_sql(run(), definition(name), awkward_dir)
     if name in SIDE_TABLES:
         table, size = SIDE_TABLES[name]
         expected = sql_rows(f"SELECT {size} FROM ({definition(name)})", awkward_dir)
         assert [(spark.read.parquet(f"{tmp_path}/job/{table}").count(),)] == expected
+    if name != "stream_csat_alerts":
+        before, one_more = files_below(tmp_path / "job"), room(roomcode="last", update_id=-1)
+        one_more["csattriggeredat"] = one_more["chatendtime"]
+        for table in ("chat_rooms", "room_updates"):
+            samples.write_rows(tmp_path / f"data/{table}.parquet/last.parquet", [one_more], table)
+        run()
+        written = files_below(tmp_path / "job").keys() - before.keys()
+        assert 1 <= sum(pq.read_metadata(file).num_rows for file in written) <= 3
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +154,20 @@ def test_the_ingest_command_loads_rooms_that_the_analyses_can_read(spark, tmp_pa
     rooms = typed_rooms(ExportIngest(spark, given.folder, given.landing).rooms())
     found = rooms.selectExpr("clientid", "ended_at", "exported_at > ended_at")
     assert_rows(found, [("acme", datetime(2024, 3, 4, 10), True)])
+
+
+def test_a_running_ingest_rejects_empty_files_and_ignores_dated_folders(spark, tmp_path):
+    landing, content = tmp_path / "landing", samples.csv_text([room()])
+    samples.land_files(landing, [{"file_path": "acme/2024/03/x.csv", "content": content}])
+    job = ExportIngest(spark, f"{tmp_path}/job", str(landing))
+    stream = job.start(stream_folder(spark, str(landing)), every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        empty = {"zero bytes.csv": b"", "mark.csv": BOM_UTF8, "none.gz": gzip.compress(b"")}
+        for rejected, (name, nothing) in enumerate(empty.items(), 1):
+            (tmp_path / name).write_bytes(nothing)
+            (tmp_path / name).rename(landing / "acme" / name)
+            stream.processAllAvailable()
+            assert_rows(job.result(), [("acme", 1, rejected, 1, 1, 1)])
+    finally:
+        stream.stop()

@@ -1,12 +1,19 @@
 """Keeping the stored rooms and their monthly figures current."""
 
+import random
 from datetime import datetime
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from roomtally.jobs.versions.backlog import daily_backlog
 from roomtally.jobs.versions.current import CurrentRooms
 from roomtally.jobs.versions.figures import MonthlyFigures
-from tests.samples import frame, room, write_rows
+from roomtally.sources import files
+from roomtally.sources.keyed_tables import MAX_PARTS, KeyedTable
+from tests.samples import frame, room, table_of
 from tests.support import assert_rows, files_below, rows_of
 
 LATER = datetime(2024, 4, 1)
@@ -14,13 +21,25 @@ STORED = [
     room(roomcode="january", chatendtime="10-01-2024 10:00:00"),
     room(roomcode="moves", chatendtime="10-02-2024 10:00:00"),
     room(roomcode="stays"),
+    room(roomcode="other", clientid="beta"),
 ]
 UPDATES = [
     room(roomcode="moves", update_id=1, exported_at=LATER, userid="u2"),
     room(roomcode="stays", update_id=2, exported_at=datetime(2024, 1, 1), closedby="Ann"),
     *[room(roomcode="new", update_id=3, exported_at=LATER, chatendtime=None)] * 2,
 ]
-MERGED = [("january", "2024-01"), ("moves", "2024-03"), ("new", "undated"), ("stays", "2024-03")]
+MERGED = [("january", "01"), ("moves", "03"), ("new", None), ("stays", "03"), ("other", "03")]
+
+
+def months(rooms: CurrentRooms):
+    return rooms.read().selectExpr("roomcode", "substr(chatendtime, 4, 2)")
+
+
+def added(folder, before: dict[str, int], column: str) -> list:
+    """A column of the files that are new below a folder, whose earlier ones must be untouched."""
+    now = files_below(folder)
+    assert before and before.items() <= now.items()
+    return sorted(pq.read_table(list(now.keys() - before.keys()))[column].to_pylist())
 
 
 @pytest.fixture
@@ -35,33 +54,77 @@ def updates(spark):
     return frame(spark, UPDATES, "room_updates")
 
 
-def test_a_merge_rewrites_only_its_months_and_can_be_repeated(rooms, updates, tmp_path):
-    january = files_below(tmp_path / "rooms/period=2024-01")
-    actions = {"january": "untouched", "moves": "updated", "new": "inserted", "stays": "stale"}
+def test_a_merge_writes_only_the_changed_rooms_and_can_be_repeated(rooms, updates, tmp_path):
+    before = files_below(tmp_path)
+    actions = dict.fromkeys(["january", "other"], "untouched")
+    actions |= {"moves": "updated", "new": "inserted", "stays": "stale"}
     assert_rows(rooms.merge(updates).select("roomcode", "action"), actions.items())
-    assert january and files_below(tmp_path / "rooms/period=2024-01") == january
-    assert_rows(rooms.read().select("roomcode", "period"), MERGED)
+    assert added(tmp_path, before, "roomcode") == ["moves", "new"]
+    assert_rows(months(rooms), MERGED)
 
     merged = rows_of(rooms.read())
     rooms.merge(updates)
     assert_rows(rooms.read(), merged)
 
 
-def test_merging_again_repairs_a_merge_that_was_cut_short(rooms, updates, tmp_path):
-    # The room has reached its new month but not yet left the old one.
-    write_rows(tmp_path / "rooms/period=2024-03/arrived.parquet", UPDATES[:1])
-    assert_rows(rooms.merge(updates).select("roomcode"), [(code,) for code, _ in MERGED])
-    assert_rows(rooms.read().select("roomcode", "period"), MERGED)
+def test_a_merge_that_stops_inside_its_commit_loses_no_room(rooms, updates):
+    before, write_note = rows_of(rooms.read()), files.write_note
+
+    def torn(spark, path: str, text: str) -> None:
+        write_note(spark, path, text[: len(text) // 2])
+        raise OSError("power cut")
+
+    with patch.object(files, "write_note", torn), pytest.raises(OSError):
+        rooms.merge(updates)
+    assert_rows(rooms.read(), before)
+    rooms.merge(updates)
+    assert_rows(months(rooms), MERGED)
 
 
-def test_a_refresh_restates_touched_months_once(rooms, updates, tmp_path):
+def test_a_refresh_restates_touched_clients_and_months_once(rooms, updates, tmp_path):
     figures = MonthlyFigures(rooms, f"{tmp_path}/figures")
     figures.rebuild()
-    january = files_below(tmp_path / "figures/period=2024-01")
-    outline = ["month(month)", "chats_before", "chats_after", "users_after", "restated"]
+    before = files_below(tmp_path / "figures")
+    outline = ["clientid", "month(month)", "chats_before", "chats_after", "users_after", "restated"]
+    untouched = [("acme", 1, 1, 1, 1, False), ("beta", 3, 1, 1, 1, False)]
 
     first = figures.refresh(updates).selectExpr(outline)
-    assert_rows(first, [(1, 1, 1, 1, False), (2, 1, 0, 0, True), (3, 1, 2, 2, True)])
-    assert january and files_below(tmp_path / "figures/period=2024-01") == january
+    assert_rows(first, [*untouched, ("acme", 2, 1, 0, 0, True), ("acme", 3, 1, 2, 2, True)])
+    assert added(tmp_path / "figures", before, "clientid") == ["acme", "acme"]
     second = figures.refresh(updates).selectExpr(outline)
-    assert_rows(second, [(1, 1, 1, 1, False), (3, 2, 2, 2, False)])
+    assert_rows(second, [*untouched, ("acme", 3, 2, 2, 2, False)])
+
+
+def test_a_keyed_table_follows_a_dictionary_and_merges_only_its_small_parts(spark, tmp_path):
+    columns, rng = "key int, value int", random.Random(1)
+    table = KeyedTable(spark, str(tmp_path), columns, ["key"])
+    expected = dict.fromkeys(range(500), 0)
+    table.replace(table_of(spark, list(expected.items()), columns))
+    first_part = files_below(tmp_path)
+    for batch in range(2 * MAX_PARTS):
+        changed, removed = rng.choices([None, *range(6)], k=2)
+        rows, gone = (table_of(spark, [(key, batch)], columns) for key in (changed, removed))
+        table.upsert(rows, gone, batch)
+        table.upsert(gone, batch=batch)
+        expected.pop(removed, None)
+        expected[changed] = batch
+    assert_rows(table.read(), expected.items())
+    with table.lookup(table_of(spark, [(None,), (3,), (77,)], "key int")) as found:
+        assert_rows(found, [row for row in expected.items() if row[0] in (None, 3, 77)])
+    assert first_part.items() <= files_below(tmp_path).items()
+    assert len(table.manifest().parts) <= MAX_PARTS
+    # Besides those, the part that was one too many, the merged one and the next are kept apart.
+    assert len(list(tmp_path.glob("part-*"))) <= MAX_PARTS + 3
+
+
+def test_the_backlog_follows_rooms_through_states_and_clients(spark):
+    def version(day: int, status: str, **values) -> dict:
+        return room(exported_at=datetime(2024, 3, day), roomstatus=status, update_id=day, **values)
+
+    raw = frame(spark, [version(1, "QUEUED"), version(12, "RESOLVED", roomcode="r2")])
+    later = [version(2, "ACTIVE"), version(9, "ACTIVE", clientid="beta"), version(10, "RESOLVED")]
+    found = daily_backlog(raw, frame(spark, later, "room_updates"))
+    days = {1: (1, 1, 0, 1, 0), **dict.fromkeys(range(2, 8), (1, 0, 0, 0, 0)), 8: (1, 0, 1, 0, 0)}
+    moved = [("acme", 9, 0, 0, 0, 0, 1), ("beta", 9, 1, 0, 0, 1, 0), ("beta", 10, 0, 0, 0, 0, 1)]
+    expected = [*(("acme", day, *counts) for day, counts in days.items()), *moved]
+    assert_rows(found.withColumn("day", F.dayofmonth("day")), expected)

@@ -126,7 +126,8 @@ def _components(texts: DataFrame, method: MinHash) -> DataFrame:
         firsts = filled.groupBy("fingerprint").agg(F.min("id").alias("node"))
         nodes = store(join_totals(signed, firsts, ["fingerprint"], "left").drop("fingerprint"))
         members = store(_groups(nodes.where(F.col("id") == F.col("node")), method))
-        components = _linked(members, texts, method, store)
+        wanted = texts.join(lookup_table(members.select("id").distinct()), "id", "left_semi")
+        components = _linked(members, wanted, method, store)
         named = nodes.join(components, "node", "left").select(
             F.col("id").alias("doc_id"),
             "n_shingles",

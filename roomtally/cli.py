@@ -18,9 +18,13 @@ _READERS = {int: int, date: date.fromisoformat}
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The cluster and its settings come from ``spark-submit``."""
-    given = parse(argv)
+    execute(parse(argv))
+
+
+def execute(given: argparse.Namespace) -> None:
+    """Carry out parsed arguments."""
     if given.command == "list":
-        for name, query in all_queries().items():
+        for name, query in given.queries.items():
             print(f"{name}({', '.join(_parameters(query))}): {purpose(query)}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -35,12 +39,20 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
     commands = parser.add_subparsers(dest="command", required=True)
     _report_arguments(commands.add_parser("report", help="publish the reports of CSV exports"))
     _ingest_arguments(commands.add_parser("ingest", help="load new CSV exports, each file once"))
-    _query_arguments(commands.add_parser("query", help="run a query on stored tables"))
+    return parse_with_queries(parser, commands, all_queries(), argv)
+
+
+def parse_with_queries(
+    parser: argparse.ArgumentParser, commands, queries: dict[str, Query], argv: Sequence[str] | None
+) -> argparse.Namespace:
+    """Add ``query`` and ``list`` for these queries to a parser's ``commands``, and parse."""
+    parser.set_defaults(queries=queries)
+    _query_arguments(commands.add_parser("query", help="run a query on stored tables"), queries)
     commands.add_parser("list", help="name all queries, their parameters and their purpose")
     given = parser.parse_args(argv)
     if given.command == "query":
         try:
-            given.settings = _typed_settings(all_queries()[given.name], given.settings)
+            given.settings = _typed_settings(queries[given.name], given.settings)
         except ValueError as error:
             parser.error(str(error))
     return given
@@ -80,16 +92,16 @@ def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
     job.start(stream_folder(spark, given.landing), given.every).awaitTermination()
 
 
-def _query_arguments(command: argparse.ArgumentParser) -> None:
+def _query_arguments(command: argparse.ArgumentParser, queries: dict[str, Query]) -> None:
     command.set_defaults(action=_query)
-    command.add_argument("name", choices=all_queries(), metavar="name", help="see: roomtally list")
+    command.add_argument("name", choices=queries, metavar="name", help="see the command: list")
     command.add_argument("data_dir", help="folder with chat_rooms.parquet and the other tables")
     command.add_argument("settings", nargs="*", metavar="parameter=value", help="such as month=5")
     command.add_argument("--save", help="new folder for the result; without it, rows are shown")
 
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
-    result = all_queries()[given.name](spark, given.data_dir, **given.settings)
+    result = given.queries[given.name](spark, given.data_dir, **given.settings)
     if given.save:
         result.write.parquet(given.save)
     else:

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from roomtally.llm.passages import windows
 from roomtally.llm.passages.windows import TOKEN_TYPE, Passages
 from roomtally.llm.support import arrays
-from roomtally.llm.support.frames import Store, column, identified_texts, one_per_id, workspace
+from roomtally.llm.support.frames import (
+    Store,
+    column,
+    identified_texts,
+    one_per_id,
+    releasing_shuffles,
+    workspace,
+)
 from roomtally.llm.support.texts import Texts, binary_array, slices, text_function
 from roomtally.operators.groups import join_totals
 from roomtally.sources.scratch import lookup_table
@@ -58,7 +65,7 @@ def drop_repeated_passages(docs: DataFrame, method: Passages = Passages()) -> Da
 
 def _cleaned(texts: DataFrame, method: Passages) -> DataFrame:
     """The rows with their cleaned ``text``, its ``passages`` and whether it is ``emptied``."""
-    with workspace() as store:
+    with workspace() as store, releasing_shuffles(texts.sparkSession):
         cuts = _cuts(texts.select("doc_id", "text"), method, store)
         cuts = lookup_table(_per_document(cuts, "cuts"))
     # Marked as nondeterministic so that a filter on the result does not run it a second time.
@@ -140,8 +147,8 @@ def _with_earliest(rows: DataFrame, store: Store) -> DataFrame:
     Most keys occur once, and a single shuffle weeds them out. Of the rows of a key, one per batch
     goes to the key's task. The rest are known to be repeats, and are spread evenly.
     """
-    spread = F.when(F.col("copy") == 2, F.xxhash64("key", "doc_id")).otherwise(F.col("key"))
-    counted = rows.withColumn("n", F.count("*").over(Window.partitionBy(spread)))
+    salt = F.when(F.col("copy") == 2, F.col("doc_id"))
+    counted = rows.withColumn("n", F.count("*").over(Window.partitionBy("key", salt)))
     repeated = store(counted.where((F.col("n") > 1) | (F.col("copy") > 0)).drop("n", "copy"))
     keys = repeated.groupBy("key").agg(
         F.min(F.struct("doc_id", "centre")).alias("earliest"), F.max("doc_id").alias("latest")

@@ -5,13 +5,15 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.sources.scratch import staged
 
 Store = Callable[[DataFrame], DataFrame]
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @contextmanager
 def workspace() -> Iterator[Store]:
@@ -20,6 +22,20 @@ def workspace() -> Iterator[Store]:
         yield lambda rows: stack.enter_context(staged(rows))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In this block, Spark frees a query's shuffle space when it ends, not at some later time.
+
+    That suits steps whose results are stored, since nothing is ever recomputed from their shuffles.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The rows as operators need them that refer to rows by ``key``.
 

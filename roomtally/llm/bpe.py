@@ -95,7 +95,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(batches: Batches) -> Batches:
         codec = Codec(tokenizer.value)
         for part in slices(batches, "token_ids"):
-            yield pa.record_batch({"doc_id": part["doc_id"], "text": codec.decode(part["token_ids"])})
+            texts = codec.decode(part["token_ids"])
+            yield pa.record_batch({"doc_id": part["doc_id"], "text": texts})
 
     rows = encoded.select(F.col("doc_id").cast("long"), "token_ids")
     return rows.mapInArrow(decode, "doc_id long, text string")

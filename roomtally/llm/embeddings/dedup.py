@@ -111,7 +111,9 @@ def _links(vectors: DataFrame, search: Search, store: Store) -> DataFrame:
         F.count("*").alias("copies"),
         *(F.min_by(name, "id").alias(name) for name in ("crowd", "keys", "sketch")),
     )
-    crowds = distinct.groupBy("crowd").agg(F.min("id").alias("party"), F.sum("copies").alias("size"))
+    crowds = distinct.groupBy("crowd").agg(
+        F.min("id").alias("party"), F.sum("copies").alias("size")
+    )
     distinct = store(join_totals(distinct, crowds, ["crowd"]))
 
     shortlist = store(_shortlist(distinct, quantiser.radius, 2 * search.block_vectors))
@@ -140,7 +142,7 @@ def _units(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _coded(vectors: DataFrame, quantiser: Quantiser, spots: np.ndarray, reach: float) -> DataFrame:
-    """Each vector's ``digest``, code and ``crowd``, which names its dense spot or else its value."""
+    """Each vector's ``digest``, code and ``crowd``, which names its dense spot or its value."""
     width = len(quantiser.mean)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -101,7 +101,7 @@ def _trial_pairs(
     """Pairs at the given cosine, in the neighbourhood of the sample."""
 
     def turned(units: np.ndarray) -> np.ndarray:
-        along_data = unit_rows(random.choice(sample, len(units)) - random.choice(sample, len(units)))
+        along_data = unit_rows(np.subtract(*random.choice(sample, (2, len(units)))))
         aside = along_data + unit_rows(random.standard_normal(units.shape))
         aside = unit_rows(aside - units * (aside * units).sum(axis=1, keepdims=True))
         return unit_rows(cosine * units + np.sqrt(1 - cosine**2) * aside)

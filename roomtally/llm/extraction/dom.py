@@ -78,7 +78,7 @@ class Forest:
         forest = cls()
         for html in pages:
             parser = _Parser(forest)
-            parser.feed((html or "").removeprefix("﻿"))
+            parser.feed((html or "").removeprefix("\ufeff"))
             parser.close()
         return forest
 

@@ -15,7 +15,8 @@ _TAGS = {tag: code for code, tag in enumerate([TEXT, *BLOCK_TAGS])}
 _SECTIONING = [_TAGS[tag] for tag in "main article section nav aside header footer".split()]
 
 # From the third on, these roles are furniture.
-_ROLES = {role: code for code, role in enumerate(dict.fromkeys(["", "content", *ROLE_WORDS, HIDDEN]))}
+_ROLE_ORDER = dict.fromkeys(["", "content", *ROLE_WORDS, HIDDEN])
+_ROLES = {role: code for code, role in enumerate(_ROLE_ORDER)}
 _CONTENT_ROLE = _ROLES["content"]
 
 # Where a node lies, seen from the block that has most of the page's running text.
@@ -75,7 +76,7 @@ class Layout:
             "headline": self._headlines(),
         }
         columns = [
-            np.ravel_multi_index([attributes[name] for name in sizes], list(sizes.values())) + offset
+            offset + np.ravel_multi_index([attributes[name] for name in sizes], [*sizes.values()])
             for sizes, offset in zip(_TEMPLATES.values(), _OFFSETS)
         ]
         kinds = np.where(self._chars > 0, is_text, 2)
@@ -98,10 +99,11 @@ class Layout:
         return holds["main"] | (holds["h1"] & holds["p"] & most)
 
     def _in_article(self) -> np.ndarray:
-        """2 inside the page's article elements (or else its main one), 1 outside, 0 if it has none."""
+        """2 in the page's article elements (or else its main one), 1 outside, 0 if it has none."""
         found = np.zeros(len(self._tags), int)
         for tag in ("main", "article"):
-            marks = (self._tags == _TAGS[tag]) & (self._furniture == 0) & (self._chars > self._links)
+            has_prose = self._chars > self._links
+            marks = (self._tags == _TAGS[tag]) & (self._furniture == 0) & has_prose
             has_any = arrays.row_sums(marks, self.bounds)[self._pages] > 0
             found = np.where(has_any, 1 + self._hand_down(marks), found)
         return found
@@ -142,7 +144,7 @@ class Layout:
 
 
 def prior_model() -> TreeModel:
-    """What is believed before any page is seen: roles mean what they say, children follow parents."""
+    """What is believed before any page is seen: roles are true, and children follow parents."""
     nodes = np.zeros((_OFFSETS[-1], 3))
     weights = {
         name: nodes[start:stop].reshape(*sizes.values(), 3)

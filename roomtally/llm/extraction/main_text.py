@@ -59,7 +59,8 @@ def train_extractor(labelled: DataFrame, bound: SampleBound = TRAINING_PAGES) ->
                 yield pa.record_batch(nodes)
 
     columns = "back long, depth long, kind long, state long, features array<long>"
-    nodes = bound.draw(labelled.select("html", "text"), "html").mapInArrow(describe, columns).toArrow()
+    sample = bound.draw(labelled.select("html", "text"), "html")
+    nodes = sample.mapInArrow(describe, columns).toArrow()
     if not len(nodes):
         return prior_model()
     back, depths, kinds, states = (column.to_numpy() for column in nodes.columns[:4])

@@ -62,7 +62,8 @@ class TreeModel:
         """The model of highest posterior for the true ``states``, with this one as prior mean."""
         children = np.flatnonzero(trees.parents >= 0)
         edges = np.zeros_like(self.edges)
-        np.add.at(edges, (trees.kinds[children], states[trees.parents[children]], states[children]), 1)
+        above = states[trees.parents[children]]
+        np.add.at(edges, (trees.kinds[children], above, states[children]), 1)
         observed = self._counts(trees, np.eye(self.nodes.shape[1])[states], edges)
         prior = np.concatenate([self.nodes.ravel(), self.edges.ravel()])
 

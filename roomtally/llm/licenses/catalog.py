@@ -101,7 +101,7 @@ _CLAUSES = {
     "zlib_permission": r"permission is granted to anyone to use this software for any purpose",
     "zlib_origin": r"the origin of this software must not be misrepresented",
     "unencumbered": r"this is free and unencumbered software released into the public domain",
-    "dedication": r"(?<!\bnot )(released|placed|dedicated|this \w+ is) (in)?(to)? the public domain",
+    "dedication": r"(?<!not )(released|placed|dedicated|this \w+ is) (in)?(to)? the public domain",
     "as_is": r"\bprovided (by .{0,120})?as is .{0,40}warrant",
 }
 

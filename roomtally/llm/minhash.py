@@ -105,7 +105,8 @@ class ShingleSets:
 
     def _minima(self, hashes: int) -> np.ndarray:
         """The minimum of each set under multiply-add hash functions with odd factors."""
-        factors, terms = arrays.mix(np.arange(1, 2 * hashes + 1)).astype(np.uint32).reshape(2, -1, 1)
+        numbers = arrays.mix(np.arange(1, 2 * hashes + 1)).astype(np.uint32)
+        factors, terms = numbers.reshape(2, hashes, 1)
         keys, filled = self.values.astype(np.uint32), self.sizes > 0
         starts, step = self.bounds[:-1][filled], _CACHED_VALUES // (len(keys) + 1) + 1
         minima = []

@@ -131,11 +131,12 @@ def _windows(texts: DataFrame, method: Passages) -> DataFrame:
             parts = [windows.compact_windows(part, method) for part in slices([batch])]
             yield from _with_local_copies(pa.concat_tables(parts))
 
-    return texts.mapInArrow(find, "key long, doc_id long, first int, stop int, centre int, copy byte")
+    columns = "key long, doc_id long, first int, stop int, centre int, copy byte"
+    return texts.mapInArrow(find, columns)
 
 
 def _with_local_copies(rows: pa.Table) -> list[pa.RecordBatch]:
-    """Add ``copy``: 0 if a ``key`` is alone in these rows, else 1 for one row and 2 for the rest."""
+    """Add ``copy``: 0 if a ``key`` is alone in these rows, else 1 for one row and 2 for others."""
     repeated, surplus = arrays.repeats(rows["key"].to_numpy())
     marked = rows.append_column("copy", pa.array(repeated.astype(np.int8) + surplus))
     return marked.combine_chunks().to_batches(max_chunksize=1 << 16)
@@ -176,7 +177,10 @@ def _verified(candidates: DataFrame, tokens: DataFrame, method: Passages) -> Dat
         return F.col("tokens").substr(first * size + 1, count * size)
 
     source_passages = (F.length("tokens") / size).cast("int") - method.width + 1
-    inside = {"first": F.greatest("first", -shift), "stop": F.least("stop", source_passages - shift)}
+    inside = {
+        "first": F.greatest("first", -shift),
+        "stop": F.least("stop", source_passages - shift),
+    }
     pairs = (
         candidates.join(tokens.withColumnRenamed("doc_id", "source_id"), "source_id")
         .withColumns(inside)

@@ -56,6 +56,7 @@ def style_counts(texts: Texts, words: Words) -> dict[str, np.ndarray]:
     lettered = np.logical_or.reduceat(letters, words.starts)
     _, surplus = arrays.repeats(_within_text(words.hashes, words.bounds))
     nearest = np.searchsorted(_FUNCTION_HASHES[:-1], words.hashes)
+    functional = _FUNCTION_HASHES[nearest] == words.hashes
     echoed = ~arrays.run_starts(words.hashes, words.bounds)
     return {
         "n_letters": texts.count(letters),
@@ -65,7 +66,7 @@ def style_counts(texts: Texts, words: Words) -> dict[str, np.ndarray]:
         "n_lettered_words": arrays.row_sums(lettered, words.bounds),
         "n_distinct_words": arrays.row_sums(~surplus, words.bounds),
         "n_echoed_words": arrays.row_sums(echoed, words.bounds),
-        "n_function_words": arrays.row_sums(_FUNCTION_HASHES[nearest] == words.hashes, words.bounds),
+        "n_function_words": arrays.row_sums(functional, words.bounds),
     }
 
 

@@ -61,7 +61,9 @@ def shard_documents(docs: DataFrame, sharding: Sharding = Sharding()) -> DataFra
     return placed.withColumnRenamed("id", "doc_id")
 
 
-def balanced_shards(nodes: DataFrame, edges: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
+def balanced_shards(
+    nodes: DataFrame, edges: DataFrame, sharding: Sharding = Sharding()
+) -> DataFrame:
     """``nodes`` with their ``shard``, and their ``slot`` in it: from 0 on, in hash order.
 
     ``nodes`` has a unique ``id`` and a positive ``size``, and is read several times. ``edges``
@@ -82,7 +84,7 @@ def balanced_shards(nodes: DataFrame, edges: DataFrame, sharding: Sharding = Sha
         for rows in (loose.where(large), loose.where(~large)):
             placed = placed.union(store(_poured(rows, _loads(placed, sharding))))
         slots = _with_offset(placed, ["shard"], F.lit(1), max(_BUCKETS // sharding.shards, 1))
-        return materialize(nodes.join(slots.select("id", "shard", F.col("offset").alias("slot")), "id"))
+        return materialize(nodes.join(slots.selectExpr("id", "shard", "offset AS slot"), "id"))
 
 
 def grant(lots: Sequence[Row], loads: list[int], capacity: float) -> tuple[list[int], list[int]]:
@@ -107,7 +109,9 @@ def grant(lots: Sequence[Row], loads: list[int], capacity: float) -> tuple[list[
     return [own[-1].rank + 1 if own else 0 for own in admitted], after
 
 
-def _propagated(placed: DataFrame, arcs: DataFrame, capacity: float, sharding: Sharding) -> DataFrame:
+def _propagated(
+    placed: DataFrame, arcs: DataFrame, capacity: float, sharding: Sharding
+) -> DataFrame:
     loop, loads, idle = LoopState(), _loads(placed, sharding), 0
     for number in range(sharding.passes):
         requests = loop.advance(_requests(placed, arcs, number, sharding))
@@ -141,7 +145,8 @@ def _requests(placed: DataFrame, arcs: DataFrame, number: int, sharding: Shardin
         F.max(F.struct("votes", at_home, "pull", "target")).alias("best"),
         F.max(F.when(at_home, F.col("votes")).otherwise(0)).alias("home_votes"),
     )
-    gain_class = F.least(F.floor(F.log2(F.col("best.votes") - F.col("home_votes"))), F.lit(_TOP_GAIN))
+    gain = F.col("best.votes") - F.col("home_votes")
+    gain_class = F.least(F.floor(F.log2(gain)), F.lit(_TOP_GAIN))
     lots = max(_LOTS // sharding.shards**2, 1)
     lot = (_TOP_GAIN - gain_class) * lots + draw % lots
     rank = F.when(F.col("inertia") < F.col("best.pull"), lot * sharding.shards + F.col("shard"))

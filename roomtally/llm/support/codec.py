@@ -100,7 +100,8 @@ class RankEncoder:
         texts = Texts(words)
         starts = texts.bounds[:-1]
         after_blank = (texts.data[starts] == 0x20) | (texts.data[starts] == 0x0A)
-        filled = (np.diff(texts.bounds) > 1) & _NEVER_SPACE[texts.data.take(starts + 1, mode="clip")]
+        seconds = texts.data.take(starts + 1, mode="clip")
+        filled = (np.diff(texts.bounds) > 1) & _NEVER_SPACE[seconds]
         return after_blank & filled & (texts.count(self._unusual.take(texts.data)) == 0)
 
     def encode(self, words: pa.Array) -> pa.Array:
@@ -170,7 +171,8 @@ class Codec:
 
     def _tokenize(self, words: list[bytes]) -> list[bytes]:
         texts = [word.decode() for word in words]
-        rows = [row.ids for row in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        rows = [encoding.ids for encoding in encodings]
         ids = np.fromiter(chain.from_iterable(rows), ID_TYPE).tobytes()
         bounds = arrays.bounds_of(list(map(len, rows))) * ID_TYPE.itemsize
         return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]

@@ -88,7 +88,8 @@ def text_function(kernel: Callable[..., dict], columns: str) -> Callable[..., Co
 
     def apply(*arguments: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(arguments), [str(place) for place in range(len(arguments))])
-        parts = [pa.record_batch(kernel(*part.columns), schema=schema) for part in slices([batch], "0")]
+        results = (kernel(*part.columns) for part in slices([batch], "0"))
+        parts = [pa.record_batch(result, schema=schema) for result in results]
         return pa.concat_batches(parts).to_struct_array()
 
     return F.arrow_udf(apply, row)

@@ -42,10 +42,11 @@ def cross_tiles(members: DataFrame, limit: int) -> DataFrame:
     )
     in_core, spread = F.col("party").eqNullSafe(F.col("core")), F.xxhash64("id")
     core, rest, block, other = map(F.col, ("core_blocks", "rest_blocks", "block", "other"))
+    partners = F.when(in_core, rest).otherwise(rest + core)
     placed = join_totals(members, layouts.where(F.col("parties") > 1), ["group"]).select(
         *members.columns,
         F.when(in_core, rest + F.pmod(spread, core)).otherwise(F.pmod(spread, rest)).alias("block"),
-        F.explode(F.sequence(F.lit(0), rest - 1 + F.when(in_core, 0).otherwise(core))).alias("other"),
+        F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
     )
     tile = F.shiftleft(F.least(block, other), 32) + F.greatest(block, other)
     side = F.signum(block - other).cast("int")

@@ -73,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each is stored as Parquet for the next to read."""
+    """Apply the stages to the folder's documents. Each is stored as Parquet for the next."""
     docs, stored = load_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
         docs = stored.advance(stage(spark, docs, sf_dir))

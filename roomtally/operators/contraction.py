@@ -1,8 +1,8 @@
 """Shrinking large directed graphs by taking out the nodes that have few links.
 
-A node is replaced by shortcuts from its predecessors to its successors. Each round takes out many
-nodes at once, of which no two are neighbours. A chain thus loses a third of its length per round,
-and the rounds grow with the logarithm of a graph's size instead of with its depth.
+A node is replaced by shortcuts from its predecessors to its successors. Each pass takes out many
+nodes at once, of which no two are neighbours. A chain thus loses a third of its length per pass,
+and the passes grow with the logarithm of a graph's size instead of with its depth.
 
 Links are rows with a ``graph``, a ``source``, a ``target`` and a ``weight``. A null end stands for
 the world outside the graph.
@@ -20,13 +20,13 @@ from roomtally.sources.scratch import LoopState, materialize, staged_lookup
 NODE = ["graph", "node"]
 _ENDS = ("source", "target")
 
-# A round that leaves more than this share of the links has reached the graph's dense core.
+# A pass that leaves more than this share of the links has reached the graph's dense core.
 _LEAST_PROGRESS = 0.95
 
 
 @dataclass(frozen=True)
 class Layer:
-    """The ``links`` of the nodes that one round took out, each with that ``node``."""
+    """The ``links`` of the nodes that one pass took out, each with that ``node``."""
 
     links: DataFrame
 
@@ -48,7 +48,7 @@ def contract(
     """The links of the cores, and the layers that were taken out, from the last to the first.
 
     ``shortcut`` is the weight of a way through a node, from its links ``first``, ``loop`` and
-    ``weight``. The aggregate ``combine`` merges parallel links. Rounds go on until every graph
+    ``weight``. The aggregate ``combine`` merges parallel links. Passes go on until every graph
     has at most ``limit`` links, or those that have more hardly shrink.
     """
     loop, layers = LoopState(), []

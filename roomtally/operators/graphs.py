@@ -1,7 +1,7 @@
 """Depths and strongly connected components of many directed graphs.
 
 A graph that fits into one task is searched there. A larger one is contracted until it does, in a
-logarithmic number of rounds however deep it is. Only a core that is both too large and too well
+logarithmic number of passes however deep it is. Only a core that is both too large and too well
 connected for that stays on the cluster, where lowest values are passed along its short paths.
 """
 

@@ -1,7 +1,7 @@
 """Solving many sparse, diagonally dominant systems of linear equations.
 
 Unknowns with few neighbours are eliminated exactly: in one task if the system fits, and otherwise
-in a logarithmic number of rounds of joins until it does. Only a core that is both too large and
+in a logarithmic number of passes of joins until it does. Only a core that is both too large and
 too well connected for that is iterated on the cluster, with conjugate residual steps (Orthomin(1);
 Eisenstat, Elman and Schultz, 1983). They converge for any matrix whose symmetric part is positive
 definite, and the faster the better it is connected.
@@ -47,8 +47,9 @@ def _by_size(terms: DataFrame, limit: int, large: Method) -> DataFrame:
 def _solve_by_contraction(terms: DataFrame, limit: int) -> DataFrame:
     """Each right-hand side is a graph, where a value is the weighted sum of those it links to."""
     through = F.col("weight") / (1 - F.zeroifnull("loop"))
-    core, layers = contract(_as_links(terms), F.col("first") * through, F.sum, limit)
-    solved = _by_size(_as_terms(core), limit, _solve_iteratively)
+    links, diagonals = _as_links(terms)
+    core, layers = contract(links, F.col("first") * through, F.sum, limit)
+    solved = _by_size(_as_terms(core, diagonals), limit, _solve_iteratively)
     loop = LoopState()
     values = solved.select("system", "unknown", F.col("solution")[0])
     values = loop.advance(values.toDF(*NODE, "value"))
@@ -64,8 +65,8 @@ def _solve_by_contraction(terms: DataFrame, limit: int) -> DataFrame:
     return unknowns.agg(sides["value"].alias("solution"))
 
 
-def _as_links(terms: DataFrame) -> DataFrame:
-    """Each equation solved for its own unknown. Its constant links to the outside, of value 1."""
+def _as_links(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each equation divided by its diagonal, and those. Constants link to the outside, worth 1."""
     graph = F.concat_ws(":", "side", "system").alias("graph")
     sided = terms.select("*", F.posexplode("constants").alias("side", "constant"))
     rows = sided.select(graph, F.col("unknown").alias("source"), "other", "coefficient", "constant")
@@ -76,22 +77,23 @@ def _as_links(terms: DataFrame) -> DataFrame:
     outside = equations.selectExpr("graph", "source", "string(NULL)", "total / diagonal")
     inside = join_totals(rows.where(~own), equations, ["graph", "source"])
     links = outside.union(inside.selectExpr("graph", "source", "other", "-coefficient / diagonal"))
-    return links.toDF("graph", "source", "target", "weight")
+    return links.toDF("graph", "source", "target", "weight"), equations
 
 
-def _as_terms(links: DataFrame) -> DataFrame:
-    outside, weight = F.col("target").isNull(), F.col("weight")
-    return links.select(
+def _as_terms(links: DataFrame, diagonals: DataFrame) -> DataFrame:
+    """The equations at their first scale, which keeps the symmetric part positive definite."""
+    outside, weight = F.col("target").isNull(), F.col("weight") * F.col("diagonal")
+    return join_totals(links, diagonals, ["graph", "source"]).select(
         F.col("graph").alias("system"),
         F.col("source").alias("unknown"),
         F.coalesce("target", "source").alias("other"),
-        F.when(outside, 1.0).otherwise(-weight).alias("coefficient"),
+        F.when(outside, F.col("diagonal")).otherwise(-weight).alias("coefficient"),
         F.array(F.when(outside, weight).otherwise(0.0)).alias("constants"),
     )
 
 
 def _solve_iteratively(terms: DataFrame) -> DataFrame:
-    """One matrix-vector product per pass, for terms with a unit diagonal and one right-hand side.
+    """One matrix-vector product per pass, for terms with one right-hand side.
 
     A second ``side`` of ones is solved along with it. Its solution is the factor by which a
     residual can grow into an error.

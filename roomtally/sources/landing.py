@@ -81,7 +81,8 @@ def _unsplitting(spark: SparkSession) -> SparkSession:
     session = _twin(spark)
     before = session.conf.getAll
     for name, value in (spark.conf.getAll | _WHOLE_FILES).items():
-        if before.get(name) != value:
+        for_hadoop = not name.startswith("spark.")
+        if before.get(name) != value and (for_hadoop or session.conf.isModifiable(name)):
             session.conf.set(name, value)
     return session
 

@@ -57,7 +57,9 @@ def test_linear_systems(spark, max_task_terms):
 
 def test_a_system_too_dense_to_contract_is_iterated_to_the_tolerance(spark):
     rng = np.random.default_rng(1)
-    matrix, sides = 20 * np.eye(5) - rng.random((5, 5)), rng.random((5, 2))
+    moves, sides = rng.random((5, 5)), rng.random((5, 2))
+    moves[:, 0] *= 50
+    matrix = 4 * np.diag(moves.sum(axis=0) + moves.sum(axis=1)) - moves
     check_systems(spark, {"dense": (matrix, sides)}, max_task_terms=1, tolerance=1e-5)
 
 
@@ -69,7 +71,7 @@ def test_a_graph_too_dense_to_contract_is_searched_by_joins(spark):
     assert_rows(describe_nodes(table, max_local_edges=3), expected)
 
 
-def test_a_deep_graph_takes_few_rounds(spark):
+def test_a_deep_graph_takes_few_passes(spark):
     chain = [(None, "0000"), *((f"{n:04}", f"{n + 1:04}") for n in range(2999)), ("2000", "1000")]
     table = table_of(spark, [("g", *link) for link in chain], EDGES)
     _, layers = contract(table.withColumn("weight", F.lit(1)), F.col("weight"), F.min, limit=700)

@@ -1,17 +1,15 @@
 """Byte-pair encoding that reuses the chunks which documents share.
 
 A rolling hash cuts texts into chunks by their content, so a copied passage gives the same chunks
-wherever it stands. Spark counts the chunks of the whole corpus by fingerprint and encodes the
-shared ones once. A document is then put together from its chunks. A cut may fall inside a token,
-so the text around each join is encoded again until it agrees with both sides.
-
-Only fingerprints and shared chunks are shuffled, never the corpus. The ids are exactly those of
-encoding each whole text.
+wherever it stands. Spark groups the chunks of the whole corpus by fingerprint, encodes each shared
+one once, and joins its ids to the documents that use it. A document is then put together from its
+chunks. A cut may fall inside a token, so the text around each join is encoded again until it agrees
+with both sides. The ids are exactly those of encoding each whole text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +20,9 @@ from xxhash import xxh3_128_digest as fingerprint
 
 from roomtally.llm.support import arrays
 from roomtally.llm.support.codec import ENCODE_BYTES, ID_TYPE, Codec, share_tokenizer, word_breaks
+from roomtally.llm.support.frames import releasing_shuffles, with_rare, workspace
 from roomtally.llm.support.texts import Texts, slices
+from roomtally.sources.scratch import lookup_table, materialize
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,17 +34,10 @@ _BYTE_VALUES = arrays.mix(np.arange(1, 257)).astype(np.uint32)
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks have ``mean_bytes`` on average and, unless they end a text, ``min_bytes`` at least.
-
-    The table of encoded chunks goes to every task. It takes the most used ones, up to
-    ``table_chunks`` of them and ``table_bytes`` of text. Any others are encoded where they occur,
-    with the same result.
-    """
+    """Chunks have ``mean_bytes`` on average and, inside a text, ``min_bytes`` at least."""
 
     mean_bytes: int = 1024
     min_bytes: int = 64
-    table_chunks: int = 100_000
-    table_bytes: int = 32 * 1024 * 1024
 
     def cuts(self, texts: Texts) -> np.ndarray:
         """The byte positions at which chunks start or end. None lies inside a character."""
@@ -56,11 +49,6 @@ class Chunking:
         marks = np.union1d(marks[texts.data[marks] & 0xC0 != 0x80], texts.bounds)
         return np.union1d(marks[1:][np.diff(marks) >= self.min_bytes], texts.bounds)
 
-    def chunks(self, values: pa.Array) -> list[bytes]:
-        texts = Texts(values)
-        cuts = self.cuts(texts)
-        return _spans(texts.data.tobytes(), cuts[:-1], cuts[1:])
-
 
 def encode_documents(
     docs: DataFrame, tokenizer_path: str, chunking: Chunking = Chunking(), decode: bool = False
@@ -73,19 +61,22 @@ def encode_documents(
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    table = docs.sparkSession.sparkContext.broadcast(shared_chunks(texts, tokenizer, chunking))
+    uses, encoded = shared_chunks(texts, tokenizer, chunking)
+    own = F.collect_list(F.struct("key", "ids")).alias("shared")
+    rows = with_rare(texts, uses.join(encoded, "key").groupBy("doc_id").agg(own), uses)
 
     def encode(batches: Batches) -> Batches:
         codec = None
         for part in slices(batches, limit=ENCODE_BYTES):
             codec = codec or Codec(tokenizer.value)
-            ids = encode_by_chunks(Texts(part["text"]), chunking, codec, table.value)
+            table = {chunk["key"]: chunk["ids"] for chunk in part["shared"].flatten().to_pylist()}
+            ids = encode_by_chunks(Texts(part["text"]), chunking, codec, table)
             counts = np.diff(Texts(ids).bounds) // ID_TYPE.itemsize
             columns = {"doc_id": part["doc_id"], "n_tokens": counts, "token_ids": ids}
             yield pa.record_batch(columns | ({"decoded": codec.decode(ids)} if decode else {}))
 
     columns = "doc_id long, n_tokens long, token_ids binary"
-    return texts.mapInArrow(encode, f"{columns}, decoded string" if decode else columns)
+    return rows.mapInArrow(encode, f"{columns}, decoded string" if decode else columns)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -102,32 +93,34 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.mapInArrow(decode, "doc_id long, text string")
 
 
-def shared_chunks(texts: DataFrame, tokenizer: Broadcast, chunking: Chunking) -> dict[bytes, bytes]:
-    """The ids of the chunks that occur most, and at least twice, by fingerprint."""
-    texts = texts.select("text")
-    wanted = texts.sparkSession.sparkContext.broadcast(_most_used(texts, chunking))
-    if not wanted.value:
-        return {}
-
-    def pick(batches: Batches) -> Batches:
-        missing = set(wanted.value)
-        for part in slices(batches):
-            chunks = {fingerprint(chunk): chunk for chunk in chunking.chunks(part["text"])}
-            found = missing.intersection(chunks)
-            missing -= found
-            yield pa.record_batch({"chunk": pa.array([chunks[key] for key in found], pa.binary())})
+def shared_chunks(
+    texts: DataFrame, tokenizer: Broadcast, chunking: Chunking
+) -> tuple[DataFrame, DataFrame]:
+    """For the ``key`` of each chunk that documents share: every ``doc_id``, and its ``ids``."""
 
     def encode(batches: Batches) -> Batches:
         codec = None
         for part in slices(batches, "chunk", ENCODE_BYTES):
             codec = codec or Codec(tokenizer.value)
-            keys = list(map(fingerprint, part["chunk"].to_pylist()))
+            keys = list(map(fingerprint, part["chunk"].cast(pa.binary()).to_pylist()))
             yield pa.record_batch({"key": keys, "ids": codec.encode(part["chunk"])})
 
-    distinct = texts.mapInArrow(pick, "chunk binary").distinct()
-    tasks = chunking.table_bytes // ENCODE_BYTES + 1
-    table = distinct.coalesce(tasks).mapInArrow(encode, "key binary, ids binary").toArrow()
-    return dict(zip(table["key"].to_pylist(), table["ids"].to_pylist()))
+    with workspace() as store, releasing_shuffles(texts.sparkSession):
+        places = store(_places(texts.dropna(), chunking))
+        chunks = places.groupBy("key").agg(
+            F.min(F.struct("doc_id", "start", "size")).alias("first"), F.max("doc_id").alias("last")
+        )
+        shared = store(chunks.where(F.col("first.doc_id") != F.col("last")))
+        uses = materialize(places.join(shared, "key", "left_semi").select("key", "doc_id"))
+
+        spans = shared.groupBy("first.doc_id").agg(F.collect_list("first").alias("spans"))
+        owners = lookup_table(spans.select("doc_id"))
+        sources = texts.join(owners, "doc_id", "left_semi").join(spans, "doc_id")
+        cut = sources.select(F.col("text").cast("binary"), F.inline("spans"))
+        chunk = F.substr("text", F.col("start") + 1, "size").cast("string").alias("chunk")
+        # Under an id that several texts have, a span may be cut from the wrong one, and go unused.
+        valid = cut.select(chunk).where(F.is_valid_utf8("chunk"))
+        return uses, materialize(valid.mapInArrow(encode, "key binary, ids binary"))
 
 
 def encode_by_chunks(
@@ -172,20 +165,24 @@ def encode_by_chunks(
     return pa.array([b"".join(mended[a:b]) for a, b in pairwise(firsts)], pa.binary())
 
 
-def _most_used(texts: DataFrame, chunking: Chunking) -> list[bytes]:
-    """The fingerprints of as many repeated chunks as the table takes."""
+def _places(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """The fingerprint ``key`` of every chunk, and which bytes of its document it is."""
 
     def describe(batches: Batches) -> Batches:
         for part in slices(batches):
-            chunks = chunking.chunks(part["text"])
-            keys = pa.array(map(fingerprint, chunks), pa.binary())
-            yield pa.record_batch({"key": keys, "size": pa.array(map(len, chunks), pa.int64())})
-
-    uses = texts.mapInArrow(describe, "key binary, size long").groupBy("key", "size").count()
-    repeated = uses.where((F.col("count") > 1) & (F.col("size") <= chunking.table_bytes))
-    top = repeated.orderBy(F.desc("count"), "key").limit(chunking.table_chunks).toArrow()
-    fits = np.cumsum(top["size"].to_numpy()) <= chunking.table_bytes
-    return list(compress(top["key"].to_pylist(), fits))
+            texts = Texts(part["text"])
+            cuts = chunking.cuts(texts)
+            rows = np.searchsorted(texts.bounds, cuts[:-1], "right") - 1
+            chunks = _spans(texts.data.tobytes(), cuts[:-1], cuts[1:])
+            columns = {
+                "key": pa.array(map(fingerprint, chunks), pa.binary()),
+                "doc_id": part["doc_id"].take(rows),
+                "start": cuts[:-1] - texts.bounds[rows],
+                "size": np.diff(cuts),
+            }
+            yield pa.record_batch(columns)
+
+    return texts.mapInArrow(describe, "key binary, doc_id long, start long, size long")
 
 
 def _spans(data: bytes, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:

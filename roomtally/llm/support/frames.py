@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtally.sources.scratch import staged
+from roomtally.sources.scratch import BROADCAST_ROWS, materialize, staged
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -56,6 +56,18 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return one_per_id(texts, "doc_id", "text")
 
 
+def with_rare(docs: DataFrame, extras: DataFrame, owners: DataFrame) -> DataFrame:
+    """The left join of ``docs`` with ``extras``, which only the ``doc_id`` in ``owners`` have.
+
+    While those ids are few enough to broadcast, all other documents stay where they lie.
+    """
+    ids = materialize(owners.select("doc_id").distinct())
+    if ids.count() > BROADCAST_ROWS:
+        return docs.join(extras, "doc_id", "left")
+    few, rest = (docs.join(F.broadcast(ids), "doc_id", how) for how in ("left_semi", "left_anti"))
+    return few.join(extras, "doc_id", "left").unionByName(rest, allowMissingColumns=True)
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col(f"`{name.replace('`', '``')}`")

@@ -13,10 +13,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
 from roomtally.llm import bpe, queries
+from roomtally.llm.support import frames
 from roomtally.llm.support.codec import Codec, share_tokenizer, tokenizer_file
 from roomtally.llm.support.texts import Texts
 from tests.llm import corpus
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, rows_of, sql_rows
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 any_vocabulary = pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
@@ -61,13 +62,15 @@ def test_every_common_character_is_encoded_as_the_library_does(name):
 
 
 @any_vocabulary
-@pytest.mark.parametrize("table_bytes", [1 << 20, 500], ids=["all_shared", "small_table"])
-def test_documents_are_encoded_and_decoded_whole(spark, name, table_bytes):
+@pytest.mark.parametrize("broadcast_rows", [1000, 1], ids=["few_sharing", "many_sharing"])
+def test_documents_are_encoded_and_decoded_whole(spark, monkeypatch, name, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     rng, path = random.Random(1), tokenizer_file(name)
     passage = corpus.prose(rng, 400)
     texts = [f"{corpus.prose(rng, count)} {passage} {corpus.prose(rng, 9)}" for count in range(30)]
     rows = corpus.with_odd_ids([*corpus.ODD_TEXTS * 2, corpus.prose(rng, 30_000), *texts])
-    chunking = bpe.Chunking(mean_bytes=100, min_bytes=8, table_bytes=table_bytes)
+    rows.append((19, "é" * 2000))
+    chunking = bpe.Chunking(mean_bytes=100, min_bytes=8)
     encoded = bpe.encode_documents(corpus.documents(spark, rows), path, chunking, decode=True)
     expected = [(doc_id, *round_trip(name, text)) for doc_id, text in rows]
     assert_rows(encoded, expected)
@@ -79,7 +82,10 @@ def test_a_shared_passage_is_not_encoded_again_where_it_is_used(spark, monkeypat
     passage = corpus.prose(rng, 8000)
     texts = [f"{corpus.prose(rng, count)} {passage}" for count in (3, 50)]
     tokenizer = share_tokenizer(spark, tokenizer_file(WORD_BPE))
-    table = bpe.shared_chunks(corpus.documents(spark, enumerate(texts)), tokenizer, chunking)
+    docs = corpus.documents(spark, enumerate(texts)).select("doc_id", "text")
+    uses, encoded = bpe.shared_chunks(docs, tokenizer, chunking)
+    table = dict(rows_of(encoded))
+    assert uses.count() == 2 * encoded.count() == 2 * len(table)
 
     def counted(values: pa.Array) -> pa.Array:
         sizes.append(len(Texts(values).data))

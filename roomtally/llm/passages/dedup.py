@@ -27,11 +27,12 @@ from roomtally.llm.support.frames import (
     identified_texts,
     one_per_id,
     releasing_shuffles,
+    with_rare,
     workspace,
 )
 from roomtally.llm.support.texts import Texts, binary_array, slices, text_function
 from roomtally.operators.groups import join_totals
-from roomtally.sources.scratch import lookup_table
+from roomtally.sources.scratch import lookup_table, materialize
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -67,12 +68,12 @@ def _cleaned(texts: DataFrame, method: Passages) -> DataFrame:
     """The rows with their cleaned ``text``, its ``passages`` and whether it is ``emptied``."""
     with workspace() as store, releasing_shuffles(texts.sparkSession):
         cuts = _cuts(texts.select("doc_id", "text"), method, store)
-        cuts = lookup_table(_per_document(cuts, "cuts"))
+        cuts = materialize(_per_document(cuts, "cuts"))
     # Marked as nondeterministic so that a filter on the result does not run it a second time.
     cut_out = text_function(windows.cut_out, f"text string, passages array<struct<{_CUT}>>")
     touched = F.col("cuts").isNotNull()
     result = cut_out.asNondeterministic()(F.when(touched, F.col("text")), F.col("cuts"))
-    return texts.join(cuts, "doc_id", "left").withColumn("result", result).withColumns(
+    return with_rare(texts, cuts, cuts).withColumn("result", result).withColumns(
         {
             "text": F.when(touched, F.col("result.text")).otherwise(F.col("text")),
             "passages": F.col("result.passages"),

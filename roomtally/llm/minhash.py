@@ -6,7 +6,7 @@
    lowest document form a group, so that a pair is not met once per band.
 3. Tasks compare groups in tiles of bounded size: first signatures, then the full sets. They emit
    a spanning forest of the links, not the pairs.
-4. Large-star and small-star rounds join the forests into components.
+4. Large-star and small-star passes join the forests into components.
 5. In groups that span several tiles, members that are still in different components are compared
    in further tiles. No candidate is passed over for being in a large bucket.
 """

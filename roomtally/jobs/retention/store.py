@@ -7,6 +7,7 @@ rewrites is thus finished by the next one.
 
 import json
 import logging
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,8 +45,9 @@ class RoomStore:
 
     def read(self) -> DataFrame:
         """All rows, once a rewrite that was stopped has been finished."""
-        if journal := files.read_note(self.spark, self._journal):
-            copy, partitions = json.loads(journal)
+        # Without a whole journal, no rewrite has begun.
+        with suppress(json.JSONDecodeError):
+            copy, partitions = json.loads(files.read_note(self.spark, self._journal))
             self._finish(copy, partitions)
             log.warning("finished a stopped rewrite; its copy %s can now be deleted", copy)
         return read_table(self.spark, f"{self.folder}/rooms", _COLUMNS)

@@ -28,6 +28,9 @@ PARSED_DDL = f"file_path string, modified_at long, {_VERDICT_DDL}, {schema.ROOM_
 # A quote that is not closed within so many bytes, or within its file, is an ordinary character.
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
+# The rooms of small files are handed on together, once they have this size.
+_BATCH_BYTES = 1024 * 1024
+
 _QUOTED = re.compile(rb'"(?<![^,\n]")[^"]*(?:""[^"]*)*(?:"|\Z)')
 _COMMA, _LF, _CR, _QUOTE = b',\n\r"'
 
@@ -87,14 +90,14 @@ def parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     The input has each ``line`` of some files in order, with their ``uri`` and ``modified_at``.
     """
-    waiting, rows = [], 0
+    waiting, size = [], 0
     for file, pieces in groupby(_pieces(batches), itemgetter(0)):
         for batch in _parse_file(file, map(itemgetter(1), pieces)):
             waiting.append(batch)
-            rows += len(batch)
-            if rows >= 4096:
+            size += batch.get_total_buffer_size()
+            if size >= _BATCH_BYTES:
                 yield pa.concat_batches(waiting)
-                waiting, rows = [], 0
+                waiting, size = [], 0
     if waiting:
         yield pa.concat_batches(waiting)
 

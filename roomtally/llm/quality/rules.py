@@ -39,11 +39,15 @@ def train_quality_model(
     known = known.where(F.col("target").isin(0, 1))
     drawn = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "target").limit(bound.rows))
     labelled = docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "target")
-    table = scorer.collect_examples(bound.draw(labelled, "text"))
-    held_out = np.arange(len(table)) % 4 == 3
-    weights = scorer.fit_weights(scorer.Examples.of(table.filter(~held_out)))
-    unseen = scorer.Examples.of(table.filter(held_out))
-    slope, shift = platt_scaling(unseen.margins(weights), unseen.targets)
+    return scorer.fit_on_sample(bound.draw(labelled, "text"), calibrated_weights)
+
+
+def calibrated_weights(sample: pa.Table) -> np.ndarray:
+    """Fit to the ``target`` of three in four texts, and calibrate on every fourth."""
+    examples, targets = scorer.Examples(sample), sample["target"].to_numpy()
+    held_out = np.arange(len(sample)) % 4 == 3
+    weights = scorer.fit_weights(examples, targets, used=~held_out)
+    slope, shift = platt_scaling(examples.margins(weights)[held_out], targets[held_out])
     weights *= slope
     weights[-1] += shift
     return weights

@@ -4,20 +4,21 @@ A text's features are the relative frequencies of its words, word pairs and byte
 is then one lookup per n-gram and one sum per text, and needs no vocabulary and no shuffle.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roomtally.llm.support import arrays
 from roomtally.llm.support.fitting import log_loss, minimize
-from roomtally.llm.support.texts import Texts, Words, text_function
+from roomtally.llm.support.texts import Texts, Words, slices
 
 BITS = 18
 
+_PENALTY = 0.05
+_WEIGHTS = (1 << BITS) + 1
+
 # Frequencies are scaled to feature vectors of about unit length. They are taken as if each text
 # had some more n-grams than it has, so that the few of a tiny text do not decide its score.
 _SCALE = 8
@@ -27,48 +28,54 @@ _UNSEEN = 20
 _ECHO, _END = 0, 1
 
 
-@dataclass(frozen=True)
 class Examples:
-    """A sparse matrix with a row per text, and the ``targets`` between 0 and 1."""
-
-    features: np.ndarray
-    values: np.ndarray
-    bounds: np.ndarray
-    targets: np.ndarray
+    """The sparse feature matrix of a table's ``text``, in blocks of rows."""
 
-    @classmethod
-    def of(cls, table: pa.Table) -> "Examples":
-        """From rows of ``collect_examples`` that have a ``target``."""
-        features, values = (table[name].combine_chunks() for name in ("features", "values"))
-        bounds = arrays.bounds_of(features.value_lengths().to_numpy())
-        flat = (column.flatten().to_numpy() for column in (features, values))
-        return cls(*flat, bounds, table["target"].to_numpy())
+    def __init__(self, table: pa.Table) -> None:
+        self._blocks = [_sparse_rows(Texts(part["text"])) for part in slices(table.to_batches())]
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
-        terms = weights.astype(np.float32).take(self.features) * self.values
-        return arrays.row_sums(terms, self.bounds, np.float64) + weights[-1]
+        """The log-odds of each row."""
+        sums = [
+            arrays.row_sums(weights.take(features) * values, bounds, np.float64)
+            for features, values, bounds in self._blocks
+        ]
+        return np.concatenate([[], *sums]) + weights[-1]
+
+    def gradient(self, errors: np.ndarray) -> np.ndarray:
+        """The sum of the rows, each times its error, and last that of the errors."""
+        gradient, first = np.append(np.zeros(1 << BITS), errors.sum()), 0
+        for features, values, bounds in self._blocks:
+            own = errors[first : first + len(bounds) - 1]
+            np.add.at(gradient, features, np.repeat(own, np.diff(bounds)) * values)
+            first += len(own)
+        return gradient
+
+
+def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
+    """The weights that a task fits to a bounded sample of distinct texts; zero if it is empty."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            weights = fit(pa.Table.from_batches(batches).sort_by("text"))
+            yield pa.record_batch({"weights": [weights.astype(np.float32).tobytes()]})
 
-def collect_examples(sample: DataFrame) -> pa.Table:
-    """The rows of a bounded sample in hash order, with features in place of their ``text``."""
-    sparse = text_function(_sparse_rows, "features array<int>, values array<float>")
-    rows = sample.withColumns({"key": F.xxhash64("text"), "row": sparse(F.col("text"))})
-    return rows.select("*", "row.*").drop("text", "row").toArrow().sort_by("key")
+    fitted = sample.repartition(1).mapInArrow(run, "weights binary").collect()
+    return np.frombuffer(fitted[0].weights, np.float32) if fitted else np.zeros(_WEIGHTS)
 
 
-def fit_weights(examples: Examples, penalty: float = 0.05) -> np.ndarray:
-    """The weight of each feature and, last, the bias. Without examples they are zero."""
-    counts = np.diff(examples.bounds)
+def fit_weights(
+    examples: Examples, targets: np.ndarray, used: np.ndarray | slice = slice(None)
+) -> np.ndarray:
+    """The weight of each feature and, last, the bias, from the ``used`` rows; zero without any."""
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, errors = log_loss(examples.margins(weights), examples.targets)
-        gradient = penalty * weights
-        pulls = np.repeat(errors, counts) * examples.values
-        gradient += np.bincount(examples.features, pulls, len(weights))
-        gradient[-1] += errors.sum()
-        return loss + penalty / 2 * weights @ weights, gradient
+        errors = np.zeros(len(targets))
+        loss, errors[used] = log_loss(examples.margins(weights)[used], targets[used])
+        pull = _PENALTY * weights
+        return loss + pull @ weights / 2, examples.gradient(errors) + pull
 
-    return minimize(objective, np.zeros((1 << BITS) + 1), tolerance=1e-3).astype(np.float32)
+    return minimize(objective, np.zeros(_WEIGHTS), tolerance=1e-3)
 
 
 def margins(texts: Texts, words: Words, weights: np.ndarray) -> np.ndarray:
@@ -100,17 +107,14 @@ def _unit(bounds: np.ndarray) -> np.ndarray:
     return _SCALE / (np.diff(bounds) + _UNSEEN)
 
 
-def _sparse_rows(values: pa.Array) -> dict[str, pa.Array]:
-    texts = Texts(values)
+def _sparse_rows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features that each text has, their values, and the bounds of both."""
     cells, amounts = [], []
     for features, bounds in _ngrams(texts, Words(texts)):
         rows = arrays.rows_of(bounds)
         cells.append(rows << BITS | features)
         amounts.append(_unit(bounds)[rows])
     distinct, places = np.unique(np.concatenate(cells), return_inverse=True)
-    sums = np.bincount(places, np.concatenate(amounts)).astype(np.float32)
-    bounds = np.searchsorted(distinct >> BITS, np.arange(len(values) + 1))
-    return {
-        "features": pa.ListArray.from_arrays(bounds, (distinct % (1 << BITS)).astype(np.int32)),
-        "values": pa.ListArray.from_arrays(bounds, sums),
-    }
+    values = np.bincount(places, np.concatenate(amounts)).astype(np.float32)
+    bounds = np.searchsorted(distinct >> BITS, np.arange(len(texts.bounds)))
+    return (distinct % (1 << BITS)).astype(np.int32), values, bounds

@@ -18,7 +18,6 @@ from roomtally.llm.quality import measures, scorer
 from roomtally.llm.support.fitting import sigmoid
 from roomtally.llm.support.frames import SampleBound
 from roomtally.llm.support.texts import Texts, Words, text_function
-from roomtally.sources.scratch import staged
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
@@ -106,11 +105,13 @@ def train_weak_classifier(
 ) -> np.ndarray:
     """The weights of a scorer that is trained on the posterior labels of a sample of ``docs``."""
     model = fit_label_model(docs, labellers)
-    # Storing the votes first keeps each task to one Python worker.
-    with staged(_with_votes(bound.draw(docs.select("text"), "text"), labellers)) as sample:
-        table = scorer.collect_examples(sample)
-    targets = pa.array(model.posterior(_vote_matrix(table, labellers)))
-    return scorer.fit_weights(scorer.Examples.of(table.append_column("target", targets)))
+
+    def fit(sample: pa.Table) -> np.ndarray:
+        targets = model.posterior(_vote_matrix(sample, labellers))
+        return scorer.fit_weights(scorer.Examples(sample), targets)
+
+    sample = bound.draw(docs.select("text"), "text")
+    return scorer.fit_on_sample(_with_votes(sample, labellers), fit)
 
 
 def classify(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> DataFrame:

@@ -178,25 +178,32 @@ def _linked(members: DataFrame, texts: DataFrame, method: MinHash, store: Store)
 
 
 def _spanning_forest(tile: pa.Table, method: MinHash) -> pa.Table:
-    """Link the parties of a tile. Pairs that are already connected are not looked at again."""
+    """Link the parties of a tile. Pairs that are already connected are not looked at.
+
+    Each text meets a few of those before it first. In a dense cluster that connects it to all the
+    others, and so the work stays linear.
+    """
     sets = ShingleSets(tile["text"].combine_chunks(), method)
     parties, sides = tile["party"].to_numpy(), tile["side"].to_numpy()
     vocabulary, codes = np.unique(sets.values, return_inverse=True)
     holder = np.full(len(vocabulary), -1, np.int32)
-    roots = parties.copy()
-    for one in range(1, len(tile)):
-        others = np.flatnonzero((roots[:one] != roots[one]) & (sides[:one] == -sides[one]))
+
+    def linked(one: int, others: np.ndarray) -> np.ndarray:
         others = others[(sets.bands[others] == sets.bands[one]).any(axis=1)]
         agreement = (sets.signatures[others] == sets.signatures[one]).sum(axis=1)
         others = others[agreement >= method.least_agreement]
-        if not len(others):
-            continue
         sizes = sets.sizes[others]
         holder[codes[sets.bounds[one] : sets.bounds[one + 1]]] = one
         held = holder[codes[arrays.ranges(sets.bounds[others], sizes)]] == one
         common = arrays.row_sums(held, arrays.bounds_of(sizes))
-        linked = others[100 * common >= method.percent * (sizes + sets.sizes[one] - common)]
-        merged = roots[np.append(linked, one)]
-        roots[np.isin(roots, merged)] = merged.min()
+        return others[100 * common >= method.percent * (sizes + sets.sizes[one] - common)]
+
+    roots = parties.copy()
+    for one in range(1, len(tile)):
+        waiting, count = np.flatnonzero(sides[:one] == -sides[one]), 4
+        while len(waiting := waiting[roots[waiting] != roots[one]]):
+            merged = roots[np.append(linked(one, waiting[:count]), one)]
+            roots[(roots[:, None] == merged).any(axis=1)] = merged.min()
+            waiting, count = waiting[count:], 8 * count
     moved = roots != parties
     return pa.table({"node": parties[moved], "component": roots[moved]})

@@ -1,4 +1,4 @@
-"""A ``tokenizers`` vocabulary for use in tasks, which encodes each distinct word only once.
+"""A ``tokenizers`` vocabulary for use in tasks, which encodes the distinct words of a batch.
 
 Token ids are handled as bytes: little-endian unsigned 32-bit integers, one after the other.
 """
@@ -11,12 +11,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from roomtally.llm.support import arrays
+from roomtally.llm.support.ranks import ranks_for
 from roomtally.llm.support.texts import Texts, binary_array
 
 ID_TYPE = np.dtype("<u4")
@@ -34,11 +34,6 @@ _WORDS_PER_CALL = 128
 # Bytes that cannot begin a white-space character in UTF-8.
 _NEVER_SPACE = np.array([b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
 
-# How byte-level BPE splits text before merging, and the character that it writes each byte as.
-_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_STAND_INS = dict(enumerate(sorted(set(range(256)).difference(_PRINTABLE)), 256))
-
 _PROBE = "It's 12  o'clock,\n\nsaid  \n Zoë.\nNew York\t ΟΔΟΣ 東京 "
 
 
@@ -66,51 +61,6 @@ def word_breaks(texts: Texts) -> np.ndarray:
     return np.flatnonzero(breaks)
 
 
-class RankEncoder:
-    """A quicker way to the ids of ordinary words, for plain byte-level vocabularies.
-
-    Their tokens spell the text, so many words can be encoded as one string and their ids told
-    apart by length.
-    """
-
-    def __init__(self, definition: dict) -> None:
-        vocabulary = definition["model"]["vocab"].items()
-        ranks = {token.translate(_STAND_INS).encode("latin-1"): rank for token, rank in vocabulary}
-        special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
-        )
-        self._lengths = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(int)
-        # Characters of three bytes or more may be classed differently by Unicode version.
-        self._unusual = np.arange(256) >= 0xE0
-        self._unusual[[token.encode()[0] for token in special]] = True
-
-    @staticmethod
-    def suits(definition: dict) -> bool:
-        """Whether a tokenizer is byte-level BPE alone, with its ids in the order of its merges."""
-        model, split = definition["model"], definition["pre_tokenizer"] or {}
-        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        if definition["normalizer"] or not plain.items() <= split.items() or model["type"] != "BPE":
-            return False
-        merged = [model["vocab"].get("".join(pair)) for pair in model["merges"]]
-        return bool(definition["added_tokens"]) and merged == list(range(256, len(model["vocab"])))
-
-    def takes(self, words: pa.Array) -> np.ndarray:
-        """Which words begin with a word break and hold no unusual character."""
-        texts = Texts(words)
-        starts = texts.bounds[:-1]
-        after_blank = (texts.data[starts] == 0x20) | (texts.data[starts] == 0x0A)
-        seconds = texts.data.take(starts + 1, mode="clip")
-        filled = (np.diff(texts.bounds) > 1) & _NEVER_SPACE[seconds]
-        return after_blank & filled & (texts.count(self._unusual.take(texts.data)) == 0)
-
-    def encode(self, words: pa.Array) -> pa.Array:
-        texts = Texts(words)
-        ids = self._encoding.encode_to_numpy(texts.data.tobytes().decode(), disallowed_special=())
-        bounds = np.searchsorted(arrays.bounds_of(self._lengths[ids]), texts.bounds)
-        return binary_array(ids, bounds * ID_TYPE.itemsize)
-
-
 class Codec:
     """Encodes and decodes Arrow arrays, without special tokens, truncation or padding."""
 
@@ -120,8 +70,7 @@ class Codec:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        parsed = json.loads(definition)
-        self._ranks = RankEncoder(parsed) if RankEncoder.suits(parsed) else None
+        self._ranks = ranks_for(self.tokenizer, json.loads(definition))
         self._known: dict[bytes, bytes] = {}
         self._tokens: pa.Array | None = None
 

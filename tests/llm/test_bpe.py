@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, decoders, normalizers
 
 from roomtally.llm import bpe, queries
 from roomtally.llm.support import frames
@@ -61,6 +61,15 @@ def test_every_common_character_is_encoded_as_the_library_does(name):
     assert codec(name).encode(pa.array(texts)).to_pylist() == expected
 
 
+@any_vocabulary
+def test_every_token_is_merged_with_its_neighbours_as_the_library_does(name):
+    spelled = (token.removesuffix("</w>") for token in sorted(library(name).get_vocab()))
+    tokens = [decoders.ByteLevel().decode([token]) for token in spelled]
+    others = random.Random(1).sample(tokens, len(tokens))
+    text = "".join(f" {token} {token}{other.strip()}" for token, other in zip(tokens, others))
+    assert codec(name).encode(pa.array([text])).to_pylist() == [round_trip(name, text)[1]]
+
+
 @any_vocabulary
 @pytest.mark.parametrize("broadcast_rows", [1000, 1], ids=["few_sharing", "many_sharing"])
 def test_documents_are_encoded_and_decoded_whole(spark, monkeypatch, name, broadcast_rows):

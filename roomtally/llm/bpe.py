@@ -34,7 +34,7 @@ _BYTE_VALUES = arrays.mix(np.arange(1, 257)).astype(np.uint32)
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks have ``mean_bytes`` on average and, inside a text, ``min_bytes`` at least."""
+    """Chunks have ``mean_bytes`` on average and, unless a whole text, ``min_bytes`` at least."""
 
     mean_bytes: int = 1024
     min_bytes: int = 64
@@ -47,7 +47,8 @@ class Chunking:
             span *= 2
         marks = np.flatnonzero(rolling < (1 << 32) // self.mean_bytes)
         marks = np.union1d(marks[texts.data[marks] & 0xC0 != 0x80], texts.bounds)
-        return np.union1d(marks[1:][np.diff(marks) >= self.min_bytes], texts.bounds)
+        apart = np.diff(marks) >= self.min_bytes
+        return np.union1d(marks[1:-1][apart[:-1] & apart[1:]], texts.bounds)
 
 
 def encode_documents(

@@ -32,58 +32,59 @@ MAX_RECORD_BYTES = 64 * 1024 * 1024
 _BATCH_BYTES = 1024 * 1024
 
 _QUOTED = re.compile(rb'"(?<![^,\n]")[^"]*(?:""[^"]*)*(?:"|\Z)')
-_COMMA, _LF, _CR, _QUOTE = b',\n\r"'
+_COMMA, _LF, _CR = b",\n\r"
 
 
 class Records:
-    """The whole records at the start of some lines, as bounds of their fields, and the ``rest``."""
+    """The whole records at the start of some lines, and the ``rest`` of those lines."""
 
     def __init__(self, lines: bytes, more_follows: bool) -> None:
-        data = np.frombuffer(lines, np.uint8)
-        quoted = [found.span() for found in _QUOTED.finditer(lines)]
-        if quoted and quoted[-1][1] == len(lines) and not more_follows:
-            quoted.pop()
-        ends = np.flatnonzero((data == _COMMA) | (data == _LF))
-        ends = ends[np.searchsorted(np.ravel(quoted), ends, "right") % 2 == 0]
-        lasts = np.flatnonzero(data[ends] == _LF)
+        data, quotes = np.frombuffer(lines, np.uint8), _quoted_spans(lines, more_follows)
+        ends = _separators(data, quotes)
+        lasts = np.flatnonzero(data.take(ends) == _LF)
         firsts = np.concatenate([[0], lasts + 1])
 
-        self._data, self._starts = data, np.concatenate([[0], ends + 1])
-        self._stops = ends
-        self._stops[lasts] -= data[ends[lasts] - 1] == _CR
-        filled = self._stops[lasts] > self._starts[firsts[:-1]]
+        # Every second span between these bounds is a field. The others hold separators and quotes.
+        bounds = np.zeros(2 * len(ends) + 1, np.int32)
+        starts, stops = bounds[::2], bounds[1::2]
+        starts[1:], stops[:] = ends + 1, ends
+        stops[lasts] -= data[ends[lasts] - 1] == _CR
+        filled = stops[lasts] > starts[firsts[:-1]]
         self._firsts, self._lasts = firsts[:-1][filled], lasts[filled]
-        self.rest = lines[self._starts[firsts[-1]] :]
+        self.rest = lines[starts[firsts[-1]] :]
+
+        fields = np.searchsorted(ends, quotes[::2])
+        fields = fields[fields < len(ends)]
+        fields = fields[stops[fields] == quotes[1::2][: len(fields)]]
+        starts[fields] += 1
+        stops[fields] -= 1
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        spans = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+        unescaped = pc.replace_substring(spans.take(2 * fields), '""', '"')
+        self._values = pa.concat_arrays([spans, unescaped])
+        # The place of each field among those values, or -1 if it is empty.
+        self._places = np.arange(0, len(spans), 2, np.int32)
+        self._places[fields] = np.arange(len(spans), len(self._values))
+        self._places[starts[:-1] == stops] = -1
 
     def __len__(self) -> int:
         return len(self._firsts)
 
     def pop_header(self) -> list[str]:
         """Remove the first record and return its fields."""
-        names = self._values(np.arange(self._firsts[0], self._lasts[0] + 1)).to_pylist()
+        places = self._places[self._firsts[0] : self._lasts[0] + 1]
         self._firsts, self._lasts = self._firsts[1:], self._lasts[1:]
+        names = self._values.take(pa.array(places, mask=places < 0)).to_pylist()
         return [(name or b"").decode(errors="replace") for name in names]
 
     def columns(self, positions: np.ndarray) -> list[pa.Array]:
         """The fields at these positions; null where empty, absent or at a negative position."""
         fields = self._firsts + positions[:, None]
-        fields[(fields > self._lasts) | (positions[:, None] < 0)] = -1
-        values = self._values(fields.ravel()).view(pa.string())
+        places = self._places.take(fields, mode="clip")
+        absent = (places < 0) | (fields > self._lasts) | (positions[:, None] < 0)
+        values = self._values.take(pa.array(places.ravel(), mask=absent.ravel())).view(pa.string())
         return [values.slice(place * len(self), len(self)) for place in range(len(positions))]
 
-    def _values(self, fields: np.ndarray) -> pa.Array:
-        starts, stops = self._starts[:-1], self._stops
-        quoted = (self._data[starts] == _QUOTE) & (self._data[stops - 1] == _QUOTE)
-        quoted &= stops - starts > 1
-        # Every second value of this array is a field; those between hold separators and quotes.
-        bounds = np.column_stack([starts + quoted, stops - quoted]).astype(np.int32)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self._data)]
-        spans = pa.Array.from_buffers(pa.binary(), bounds.size - 1, buffers)
-        empty = (fields < 0) | (bounds[:, 0] == bounds[:, 1])[fields]
-        values = spans.take(pa.array(2 * fields, mask=empty))
-        unescaped = pc.replace_substring(values.filter(quoted[fields]), '""', '"')
-        return pc.replace_with_mask(values, quoted[fields], unescaped)
-
 
 def parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The verdict on each file and, if it has the mandatory columns, its rooms.
@@ -102,6 +103,20 @@ def parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
+def _quoted_spans(lines: bytes, more_follows: bool) -> np.ndarray:
+    """Where the quoted values begin and end, in turn. The last may run on into the next lines."""
+    edges = np.fromiter(chain.from_iterable(map(re.Match.span, _QUOTED.finditer(lines))), np.int32)
+    never_closed = len(edges) and edges[-1] == len(lines) and not more_follows
+    return edges[:-2] if never_closed else edges
+
+
+def _separators(data: np.ndarray, quotes: np.ndarray) -> np.ndarray:
+    """The positions of the commas and line ends outside quoted values."""
+    found = np.flatnonzero((data == _COMMA) | (data == _LF)).astype(np.int32)
+    runs = np.diff(np.searchsorted(found, quotes), prepend=0, append=len(found))
+    return found[np.repeat(np.arange(len(runs)) % 2 == 0, runs)]
+
+
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
     """The text of consecutive lines of one file, each with its line end."""
     for batch in batches:

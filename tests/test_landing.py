@@ -130,6 +130,12 @@ def test_any_records_survive_any_batch_size(records, line_end, quoting, batch_si
     assert parsed_rooms(text.getvalue(), batch_size) == read_by_hand(text.getvalue())
 
 
+@given(st.text('aé,"\r\n', max_size=40), st.integers(1, 3))
+def test_even_broken_quoting_is_read_alike_in_any_batch_size(text, batch_size):
+    content = f"{HEADER}\n{text}\n"
+    assert parsed_rooms(content, batch_size) == parsed_rooms(content, 1000)
+
+
 @pytest.mark.parametrize("limit", [20, 1000])
 def test_a_quote_that_is_never_closed_swallows_no_record(monkeypatch, limit):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", limit)

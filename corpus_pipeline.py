@@ -5,6 +5,9 @@ documents still share. Each stage takes ``(spark, docs, sf_dir)``, where ``sf_di
 folder, and all but the last return the columns of ``docs``.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,25 @@ from roomtally.llm.support.codec import tokenizer_file
 from roomtally.sources.scratch import LoopState
 from roomtally.sources.tables import load_table
 
+# Spark's default of 64 MB is held several times over by every task, outside the heap.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Make a stage limit the session's Arrow batches, unless the user has chosen their size."""
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+            spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
 
+@in_small_batches
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that heuristics have taught on these documents.
 
@@ -24,6 +45,7 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return weak_labels.keep_good(docs, weak_labels.train_weak_classifier(docs))
 
 
+@in_small_batches
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, and those that the model of the labels rejects.
 
@@ -34,6 +56,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return rules.keep_passing(docs, rules.train_quality_model(*labelled))
 
 
+@in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of documents that share 80% of their shingles.
 
@@ -42,6 +65,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return minhash.drop_near_duplicates(docs)
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and bring ``n_chars`` up to date.
 
@@ -54,6 +78,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their tokens, in sequences of up to 1024.
 

@@ -70,7 +70,8 @@ def encode_documents(
         codec = None
         for part in slices(batches, limit=ENCODE_BYTES):
             codec = codec or Codec(tokenizer.value)
-            table = {chunk["key"]: chunk["ids"] for chunk in part["shared"].flatten().to_pylist()}
+            keys, shared = part["shared"].flatten().flatten()
+            table = dict(zip(keys.to_pylist(), codec.widened(shared).to_pylist()))
             ids = encode_by_chunks(Texts(part["text"]), chunking, codec, table)
             counts = np.diff(Texts(ids).bounds) // ID_TYPE.itemsize
             columns = {"doc_id": part["doc_id"], "n_tokens": counts, "token_ids": ids}
@@ -97,14 +98,14 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def shared_chunks(
     texts: DataFrame, tokenizer: Broadcast, chunking: Chunking
 ) -> tuple[DataFrame, DataFrame]:
-    """For the ``key`` of each chunk that documents share: every ``doc_id``, and its ``ids``."""
+    """For the ``key`` of each shared chunk: every ``doc_id``, and its narrowed ``ids``."""
 
     def encode(batches: Batches) -> Batches:
         codec = None
         for part in slices(batches, "chunk", ENCODE_BYTES):
             codec = codec or Codec(tokenizer.value)
             keys = list(map(fingerprint, part["chunk"].cast(pa.binary()).to_pylist()))
-            yield pa.record_batch({"key": keys, "ids": codec.encode(part["chunk"])})
+            yield pa.record_batch({"key": keys, "ids": codec.narrowed(codec.encode(part["chunk"]))})
 
     with workspace() as store, releasing_shuffles(texts.sparkSession):
         places = store(_places(texts.dropna(), chunking))

@@ -71,6 +71,7 @@ class Codec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._ranks = ranks_for(self.tokenizer, json.loads(definition))
+        self._narrow_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
         self._known: dict[bytes, bytes] = {}
         self._tokens: pa.Array | None = None
 
@@ -95,6 +96,13 @@ class Codec:
         rows = [ids[start:stop].tolist() for start, stop in pairwise(bounds)]
         return pa.array(self.tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string())
 
+    def narrowed(self, values: pa.Array) -> pa.Array:
+        """Rows of ids in as few bytes each as the vocabulary needs, for storing and shuffling."""
+        return _retyped(values, ID_TYPE, self._narrow_type)
+
+    def widened(self, values: pa.Array) -> pa.Array:
+        return _retyped(values, self._narrow_type, ID_TYPE)
+
     def _word_ids(self, words: pa.Array) -> pa.Array:
         if not self._ranks:
             return self._remembered_ids(words)
@@ -125,3 +133,8 @@ class Codec:
         ids = np.fromiter(chain.from_iterable(rows), ID_TYPE).tobytes()
         bounds = arrays.bounds_of(list(map(len, rows))) * ID_TYPE.itemsize
         return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+
+
+def _retyped(values: pa.Array, old: np.dtype, new: np.dtype) -> pa.Array:
+    rows = Texts(values)
+    return binary_array(rows.data.view(old).astype(new), rows.bounds // old.itemsize * new.itemsize)

@@ -93,7 +93,8 @@ def test_a_shared_passage_is_not_encoded_again_where_it_is_used(spark, monkeypat
     tokenizer = share_tokenizer(spark, tokenizer_file(WORD_BPE))
     docs = corpus.documents(spark, enumerate(texts)).select("doc_id", "text")
     uses, encoded = bpe.shared_chunks(docs, tokenizer, chunking)
-    table = dict(rows_of(encoded))
+    keys, narrowed = zip(*rows_of(encoded))
+    table = dict(zip(keys, codec(WORD_BPE).widened(pa.array(narrowed)).to_pylist()))
     assert uses.count() == 2 * encoded.count() == 2 * len(table)
 
     def counted(values: pa.Array) -> pa.Array:

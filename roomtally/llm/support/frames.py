@@ -5,7 +5,7 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomtally.sources.scratch import BROADCAST_ROWS, materialize, staged
@@ -40,14 +40,29 @@ def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The rows as operators need them that refer to rows by ``key``.
 
     Rows without a key are left out. Rows that share one are versions of one row, of which that
-    with the greatest ``value`` counts. Only keys are shuffled unless there are such versions.
+    with the greatest ``value`` counts. While the repeated keys are few enough to broadcast, all
+    other rows stay where they lie.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if not rows.groupBy(key).count().where(F.col("count") > 1).count():
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    count = repeated.count()
+    if not count:
         return rows
-    others = [column(name) for name in rows.columns if name not in (key, value)]
-    chosen = rows.groupBy(key).agg(F.max(F.struct(value, *others)).alias("row"))
-    return chosen.select(key, "row.*").select(*map(column, rows.columns))
+    if count > BROADCAST_ROWS:
+        return _greatest_versions(rows, key, value)
+    keys = F.broadcast(materialize(repeated))
+    versions, single = (rows.join(keys, key, how) for how in ("left_semi", "left_anti"))
+    chosen = single.unionByName(_greatest_versions(versions, key, value))
+    return chosen.select(*map(column, rows.columns))
+
+
+def _greatest_versions(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each task shuffles one version per key. Ties are settled as JSON, as maps have no order."""
+    others = F.struct(*(column(name) for name in rows.columns if name not in (key, value)))
+    order = Window.partitionBy(key).orderBy(F.desc(value), F.xxhash64(F.to_json("others")))
+    ranked = rows.select(key, value, others.alias("others"))
+    greatest = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == 1)
+    return greatest.select(key, value, "others.*").select(*map(column, rows.columns))
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -14,7 +15,7 @@ from roomtally.llm.support.texts import Texts, Words, slices
 from roomtally.llm.support.tiles import cross_tiles
 from tests.llm import corpus
 from tests.samples import table_of
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, physical_plan, rows_of
 
 TEXTS = st.lists(st.none() | st.text("abAÉé\0 \n\t\u00a0", max_size=40), min_size=1, max_size=6)
 
@@ -44,11 +45,17 @@ def test_the_minimum_of_an_ill_conditioned_bowl_is_found():
     assert np.allclose(minimize(bowl, np.zeros(20), tolerance=1e-12), lowest, atol=1e-3)
 
 
-def test_one_version_of_each_id_counts(spark):
-    docs = corpus.documents(spark, [(1, "a"), (1, "b"), (2, None), (2, None), (None, "c")])
+@pytest.mark.parametrize("broadcast_rows", [1, 2], ids=["many_repeats", "few_repeats"])
+def test_one_version_of_each_id_counts(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("roomtally.llm.support.frames.BROADCAST_ROWS", broadcast_rows)
+    rows = [("a", 1), ("b", 1), (None, 2), (None, 2), ("c", None), ("d", 3)]
+    docs = corpus.table(spark, rows, "text string, doc_id long")
+    docs = docs.selectExpr("*", "map('of', text) AS details")
     chosen = one_per_id(docs, "doc_id", "text")
     assert chosen.columns == docs.columns
-    assert_rows(chosen.select("doc_id", "text"), [(1, "b"), (2, None)])
+    assert ("LeftAnti" in physical_plan(chosen)) == (broadcast_rows == 2)
+    expected = [(1, "b", "b"), (2, None, None), (3, "d", "d")]
+    assert_rows(chosen.select("doc_id", "text", "details.of"), expected)
 
 
 def test_a_sample_keeps_both_bounds_in_any_row_order(spark):

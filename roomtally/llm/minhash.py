@@ -9,6 +9,9 @@
 4. Large-star and small-star passes join the forests into components.
 5. In groups that span several tiles, members that are still in different components are compared
    in further tiles. No candidate is passed over for being in a large bucket.
+
+Texts that merely share a template fill large buckets too. Before steps 3 and 5, an exact bound from
+counts of shingles rules them out, so that they are not compared pair by pair.
 """
 
 import math
@@ -86,13 +89,8 @@ class ShingleSets:
     """The shingle sets of some texts as a ragged array, with signatures and band keys."""
 
     def __init__(self, texts: pa.Array, method: MinHash) -> None:
-        words = Words(Texts(texts, fold_case=True))
-        shingles, bounds = words.shingles(method.shingle_words, keep_short=True)
-        for start, stop in pairwise(bounds):
-            shingles[start:stop].sort()
-        distinct = arrays.run_starts(shingles, bounds)
-        self.values, self.sizes = shingles[distinct], arrays.row_sums(distinct, bounds)
-        self.bounds = arrays.bounds_of(self.sizes)
+        self.values, self.bounds = _distinct_shingles(texts, method)
+        self.sizes = np.diff(self.bounds)
         self.signatures = self._minima(method.hashes)
 
         width = method.band_width
@@ -119,6 +117,16 @@ class ShingleSets:
         return signatures
 
 
+def _distinct_shingles(texts: pa.Array, method: MinHash) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of each text's distinct shingles, and their bounds."""
+    words = Words(Texts(texts, fold_case=True))
+    shingles, bounds = words.shingles(method.shingle_words, keep_short=True)
+    for start, stop in pairwise(bounds):
+        shingles[start:stop].sort()
+    distinct = arrays.run_starts(shingles, bounds)
+    return shingles[distinct], arrays.bounds_of(arrays.row_sums(distinct, bounds))
+
+
 def _components(texts: DataFrame, method: MinHash) -> DataFrame:
     texts = texts.withColumnRenamed("doc_id", "id")
     with workspace() as store:
@@ -165,18 +173,58 @@ def _linked(members: DataFrame, texts: DataFrame, method: MinHash, store: Store)
             lambda tile: _spanning_forest(tile, method), "node long, component long"
         )
 
-    ring = store(ring_tiles(members, method.block_shingles))
-    alone = ring.withColumns({"party": F.col("id"), "side": F.lit(0)})
-    components = connected_components(forests(alone))
+    alone = linkable(members.withColumn("party", F.col("id")), texts, method, store)
+    ring = store(ring_tiles(alone, method.block_shingles))
+    components = connected_components(forests(ring.withColumn("side", F.lit(0))))
     split = ring.where(F.col("blocks") > 2).select(members.columns)
     if split.isEmpty():
         return components
     parties = split.distinct().join(components, F.col("id") == F.col("node"), "left")
     parties = store(parties.select(*members.columns, F.coalesce("component", "id").alias("party")))
-    further = forests(cross_tiles(parties, method.block_shingles))
+    further = forests(cross_tiles(linkable(parties, texts, method, store), method.block_shingles))
     return connected_components(components.union(further))
 
 
+def linkable(members: DataFrame, texts: DataFrame, method: MinHash, store: Store) -> DataFrame:
+    """The members without those that provably link with no other ``party`` of their ``group``.
+
+    A shingle that only one party has is private. A text's own private shingles are missing from
+    its intersection with any other party's text, and those of that text add to their union. They
+    are counted where more than a tile lies outside the heaviest party, as tiles multiply there.
+    """
+    parties = members.groupBy("group", "party").agg(F.sum("weight").alias("weight"))
+    rests = parties.groupBy("group").agg((F.sum("weight") - F.max("weight")).alias("rest"))
+    large = lookup_table(rests.where(F.col("rest") > 2 * method.block_shingles).select("group"))
+    if large.isEmpty():
+        return members
+    crowded, others = (members.join(large, "group", how) for how in ("left_semi", "left_anti"))
+    owners = texts.join(lookup_table(crowded.select("id", "party").distinct()), "id")
+    counted = crowded.join(_private_counts(owners, method, store), "id", "left")
+    counted = store(counted.fillna({"private": 0}))
+    fewest = counted.groupBy("group").agg(F.min("private").alias("fewest"))
+    size = F.col("weight") - method.hashes
+    possible = 100 * (size - F.col("private")) >= method.percent * (size + F.col("fewest"))
+    left = join_totals(counted, fewest, ["group"]).where(possible).select(members.columns)
+    return left.unionByName(others)
+
+
+def _private_counts(texts: DataFrame, method: MinHash, store: Store) -> DataFrame:
+    """For each ``id``, how many of its shingles no other ``party`` has; no row if there is none."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            values, bounds = _distinct_shingles(part["text"], method)
+            sets = pa.ListArray.from_arrays(bounds, values.view(np.int64))
+            yield part.select(["id", "party"]).append_column("shingles", sets)
+
+    sets = store(texts.mapInArrow(shingle, "id long, party long, shingles array<long>"))
+    entries = sets.select("id", "party", F.explode("shingles").alias("shingle"))
+    holders = entries.groupBy("shingle").agg((F.min("party") != F.max("party")).alias("several"))
+    shared = lookup_table(holders.where("several").select("shingle"))
+    private = entries.join(shared, "shingle", "left_anti")
+    return private.groupBy("id").agg(F.count("*").alias("private"))
+
+
 def _spanning_forest(tile: pa.Table, method: MinHash) -> pa.Table:
     """Link the parties of a tile. Pairs that are already connected are not looked at.
 
@@ -185,18 +233,23 @@ def _spanning_forest(tile: pa.Table, method: MinHash) -> pa.Table:
     """
     sets = ShingleSets(tile["text"].combine_chunks(), method)
     parties, sides = tile["party"].to_numpy(), tile["side"].to_numpy()
-    vocabulary, codes = np.unique(sets.values, return_inverse=True)
-    holder = np.full(len(vocabulary), -1, np.int32)
+    _, codes, times = np.unique(sets.values, return_inverse=True, return_counts=True)
+    holder = np.full(len(times), -1, np.int32)
+    shared = arrays.row_sums(times[codes] > 1, sets.bounds)
+
+    def similar(one: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+        union = sets.sizes[others] + sets.sizes[one] - common
+        return others[100 * common >= method.percent * union]
 
     def linked(one: int, others: np.ndarray) -> np.ndarray:
+        others = similar(one, others, np.minimum(shared[others], shared[one]))
         others = others[(sets.bands[others] == sets.bands[one]).any(axis=1)]
         agreement = (sets.signatures[others] == sets.signatures[one]).sum(axis=1)
         others = others[agreement >= method.least_agreement]
         sizes = sets.sizes[others]
         holder[codes[sets.bounds[one] : sets.bounds[one + 1]]] = one
         held = holder[codes[arrays.ranges(sets.bounds[others], sizes)]] == one
-        common = arrays.row_sums(held, arrays.bounds_of(sizes))
-        return others[100 * common >= method.percent * (sizes + sets.sizes[one] - common)]
+        return similar(one, others, arrays.row_sums(held, arrays.bounds_of(sizes)))
 
     roots = parties.copy()
     for one in range(1, len(tile)):

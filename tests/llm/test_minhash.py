@@ -9,8 +9,10 @@ import pytest
 
 from roomtally.definitions import definition
 from roomtally.llm import queries
-from roomtally.llm.minhash import MinHash, ShingleSets, near_duplicates
+from roomtally.llm.minhash import MinHash, ShingleSets, linkable, near_duplicates
+from roomtally.sources.scratch import materialize
 from tests.llm import corpus
+from tests.samples import table_of
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -48,6 +50,36 @@ def test_components_equal_those_of_all_pairs(spark, texts, block_shingles):
     assert_rows(found, [*brute_force(texts[:-1], 85), alone])
 
 
+def on_one_template(own_words: list[int]) -> list[str]:
+    rng = random.Random(3)
+    template = corpus.prose(rng, 174)
+    return [
+        " ".join([template, *(f"own{number}x{place}" for place in range(count))])
+        for number, count in enumerate(own_words)
+    ]
+
+
+def test_texts_that_only_share_a_template_are_ruled_out_without_comparing(spark):
+    # The template has 170 shingles, so the first two texts are just at the threshold.
+    texts = on_one_template([10, 20, 21, *[40] * 50])
+    texts.append(f"{texts[-1]} more")
+    weights = [len(set(corpus.shingles_of(text))) + MinHash.hashes for text in texts]
+    crowd = [(0, number, weight, min(number, 52)) for number, weight in enumerate(weights)]
+    pair = [(7, *member[1:]) for member in crowd[7:9]]
+    members = table_of(spark, crowd + pair, "group long, id long, weight long, party long")
+    docs = table_of(spark, list(enumerate(texts)), "id long, text string")
+    left = linkable(members, docs, MinHash(85, block_shingles=4000), materialize)
+    assert_rows(left, crowd[:2] + pair)
+
+
+def test_the_few_links_among_texts_of_one_template_are_found(spark):
+    texts = on_one_template([15 if number % 40 == 39 else 16 for number in range(200)])
+    docs = corpus.documents(spark, enumerate(texts))
+    expected = brute_force(texts, 85)
+    assert sum(not kept for *_, kept in expected) == 4
+    assert_rows(near_duplicates(docs, MinHash(85, block_shingles=2000)), expected)
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap():
     rng = random.Random(2)
     originals = [corpus.prose(rng, 200) for _ in range(200)]

@@ -8,7 +8,8 @@ the sources. That is the only shuffle. In each pool:
 2. From the longest tier down, each is packed by best fit decreasing.
 3. The gaps that remain are filled from the shorter tiers, with whole pieces where one fits.
 4. The sequences of a tier are grouped into training steps, in which all devices get the same
-   number of tokens and about the same attention cost.
+   number of tokens and about the same attention cost. Short sequences that fill no whole step
+   are joined into long ones, so that at most one step of a pool leaves devices idle.
 """
 
 from bisect import bisect_left, insort
@@ -43,6 +44,10 @@ class Packing:
     tolerated_gap: int = 2
     pool_bytes: int = 2 * 1024 * 1024
 
+    def per_step(self, context: int) -> int:
+        """The sequences of this size that make a whole step."""
+        return self.devices * (self.tiers[-1] // context)
+
 
 class Piece(NamedTuple):
     """``length`` tokens of a pool's document number ``doc``, from ``start`` on."""
@@ -52,6 +57,10 @@ class Piece(NamedTuple):
     start: int
 
 
+# The sequences of each context size.
+Tiers = dict[int, list[list[Piece]]]
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Packing()) -> DataFrame:
     """One row per piece of a document. Every token lies in exactly one piece.
 
@@ -88,7 +97,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select(*pieces.columns[:3], checksum, *pieces.columns[3:])
 
 
-def pack_tiers(lengths: list[int], packing: Packing) -> dict[int, list[list[Piece]]]:
+def pack_tiers(lengths: list[int], packing: Packing) -> Tiers:
     """The sequences of each tier, for documents of these lengths."""
     longest = packing.tiers[-1]
     waiting = sorted(
@@ -96,7 +105,7 @@ def pack_tiers(lengths: list[int], packing: Packing) -> dict[int, list[list[Piec
         for doc, length in enumerate(lengths)
         for start in range(0, length, longest)
     )
-    packed: dict[int, list[list[Piece]]] = {context: [] for context in packing.tiers}
+    packed: Tiers = {context: [] for context in packing.tiers}
     for shorter, context in reversed(list(zip((0, *packing.tiers), packing.tiers))):
         first = bisect_left(waiting, (shorter + 1,))
         unfilled = sorted(_best_fit(waiting[first:], context), key=_tokens)
@@ -116,9 +125,25 @@ def pack_tiers(lengths: list[int], packing: Packing) -> dict[int, list[list[Piec
     return packed
 
 
-def step_groups(
-    packed: dict[int, list[list[Piece]]], packing: Packing
-) -> Iterator[tuple[list[Piece], int, int, int]]:
+def in_whole_steps(packed: Tiers, packing: Packing) -> Tiers:
+    """Join what the shorter tiers have beyond whole steps into sequences of the longest tier."""
+    *shorter, longest = packing.tiers
+    whole: Tiers = {longest: [list(sequence) for sequence in packed[longest]]}
+    least = packing.tiers[0]
+    roomy = [sequence for sequence in whole[longest] if _tokens(sequence) + least <= longest]
+    for context in reversed(shorter):
+        kept = len(packed[context]) // packing.per_step(context) * packing.per_step(context)
+        whole[context] = packed[context][:kept]
+        for spare in packed[context][kept:]:
+            host = next((one for one in roomy if _tokens(one) + context <= longest), [])
+            if not host:
+                roomy.append(host)
+                whole[longest].append(host)
+            host += spare
+    return whole
+
+
+def step_groups(packed: Tiers, packing: Packing) -> Iterator[tuple[list[Piece], int, int, int]]:
     """Each sequence with its context size, step and device.
 
     Sequences of like attention cost share a step, and are dealt to the devices back and forth.
@@ -126,7 +151,7 @@ def step_groups(
     step = 0
     for context, sequences in packed.items():
         ordered = sorted(sequences, key=lambda pieces: sum(piece.length**2 for piece in pieces))
-        per_step = packing.devices * (packing.tiers[-1] // context)
+        per_step = packing.per_step(context)
         for first in range(0, len(ordered), per_step):
             for place, sequence in enumerate(ordered[first : first + per_step]):
                 turn, seat = divmod(place, packing.devices)
@@ -140,7 +165,7 @@ def _pack_pool(pool: pa.Table, packing: Packing) -> pa.Table:
     end, width = np.array(packing.end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
     tokens = [ids + end for ids in pool["ids"].to_pylist()]
     lengths = [len(ids) // width for ids in tokens]
-    sequences = step_groups(pack_tiers(lengths, packing), packing)
+    sequences = step_groups(in_whole_steps(pack_tiers(lengths, packing), packing), packing)
     rows, piece_ids = [], []
     for sequence_id, (pieces, context, step, device) in enumerate(sequences, first_id):
         offset = 0

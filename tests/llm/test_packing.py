@@ -11,7 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from roomtally.llm.packing import Packing, pack_documents, pack_tiers, with_checksums
+from roomtally.llm.packing import (
+    Packing,
+    in_whole_steps,
+    pack_documents,
+    pack_tiers,
+    step_groups,
+    with_checksums,
+)
 from roomtally.llm.support.codec import tokenizer_file
 from tests.llm import corpus
 from tests.support import assert_rows
@@ -42,6 +49,21 @@ def test_long_gaps_are_filled_with_whole_short_documents():
     assert lengths == {128: [[100, 28]], 256: [], 512: [[300, 212]], 1024: [[1024], [1000, 24]]}
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 8) | st.integers(1, 40), max_size=80))
+def test_at_most_one_step_of_a_pool_is_short_of_sequences(lengths):
+    packing = Packing(tiers=(4, 8, 16), devices=2, tolerated_gap=0)
+    packed = pack_tiers(lengths, packing)
+    placed = list(step_groups(in_whole_steps(packed, packing), packing))
+    before = [piece for own in packed.values() for pieces in own for piece in pieces]
+    assert sorted(piece for pieces, *_ in placed for piece in pieces) == sorted(before)
+    gaps = [(size, size - sum(piece.length for piece in pieces)) for pieces, size, *_ in placed]
+    assert [size for size, gap in gaps if gap] in ([], [16], [16, 16])
+    assert all(gap >= 0 for _, gap in gaps) and sum(gap for _, gap in gaps) < 16
+    steps = Counter((step, size) for _, size, step, _ in placed)
+    assert sum(count != packing.per_step(size) for (_, size), count in steps.items()) <= 1
+
+
 @pytest.fixture(scope="module")
 def texts() -> list:
     rng = random.Random(1)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.llm.support.codec import ENCODE_BYTES, ID_TYPE, Codec, share_tokenizer
+from roomtally.llm.support.codec import ENCODE_BYTES, ID_TYPE, Codec, retyped, share_tokenizer
 from roomtally.llm.support.frames import identified_texts
 from roomtally.llm.support.texts import slices
 
@@ -79,13 +79,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
         codec = None
         for part in slices(batches, limit=ENCODE_BYTES):
             codec = codec or Codec(tokenizer.value)
-            yield pa.record_batch({"doc_id": part["doc_id"], "ids": codec.encode(part["text"])})
+            ids = codec.narrowed(codec.encode(part["text"]))
+            id_bytes = np.full(len(part), codec.narrow_type.itemsize, np.int8)
+            yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids, "id_bytes": id_bytes})
 
     # A row counts for some bytes of its own, so that pools of empty texts are bounded too.
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 64
     pools = (texts.agg(F.sum(size)).first()[0] or 0) // packing.pool_bytes + 1
     valid = texts.withColumn("text", F.make_valid_utf8("text"))
-    tokens = valid.mapInArrow(tokenize, "doc_id long, ids binary")
+    tokens = valid.mapInArrow(tokenize, "doc_id long, ids binary, id_bytes byte")
     pooled = tokens.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools))).groupBy("pool")
     columns = ", ".join([*(f"{name} long" for name in _NUMBERS), "token_ids binary"])
     return pooled.applyInArrow(lambda pool: _pack_pool(pool, packing), columns)
@@ -163,7 +165,9 @@ def _pack_pool(pool: pa.Table, packing: Packing) -> pa.Table:
     pool = pool.sort_by("doc_id")
     first_id, doc_ids = pool["pool"][0].as_py() << 32, pool["doc_id"].to_pylist()
     end, width = np.array(packing.end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
-    tokens = [ids + end for ids in pool["ids"].to_pylist()]
+    narrow = np.dtype(f"u{pool['id_bytes'][0].as_py()}")
+    widened = retyped(pool["ids"].combine_chunks(), narrow, ID_TYPE)
+    tokens = [ids + end for ids in widened.to_pylist()]
     lengths = [len(ids) // width for ids in tokens]
     sequences = step_groups(in_whole_steps(pack_tiers(lengths, packing), packing), packing)
     rows, piece_ids = [], []

@@ -71,7 +71,7 @@ class Codec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._ranks = ranks_for(self.tokenizer, json.loads(definition))
-        self._narrow_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
+        self.narrow_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
         self._known: dict[bytes, bytes] = {}
         self._tokens: pa.Array | None = None
 
@@ -98,10 +98,10 @@ class Codec:
 
     def narrowed(self, values: pa.Array) -> pa.Array:
         """Rows of ids in as few bytes each as the vocabulary needs, for storing and shuffling."""
-        return _retyped(values, ID_TYPE, self._narrow_type)
+        return retyped(values, ID_TYPE, self.narrow_type)
 
     def widened(self, values: pa.Array) -> pa.Array:
-        return _retyped(values, self._narrow_type, ID_TYPE)
+        return retyped(values, self.narrow_type, ID_TYPE)
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         if not self._ranks:
@@ -135,6 +135,7 @@ class Codec:
         return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
 
 
-def _retyped(values: pa.Array, old: np.dtype, new: np.dtype) -> pa.Array:
+def retyped(values: pa.Array, old: np.dtype, new: np.dtype) -> pa.Array:
+    """Rows of packed ``old`` numbers as rows of ``new`` ones."""
     rows = Texts(values)
     return binary_array(rows.data.view(old).astype(new), rows.bounds // old.itemsize * new.itemsize)

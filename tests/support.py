@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 
 import duckdb
 from pyspark import SparkConf
@@ -60,6 +62,33 @@ def many_partitions(spark: SparkSession):
     return configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession, every: int = 3) -> Iterator[None]:
+    """Make Spark forget all shuffle output, as on losing its executor, once in so many shuffles."""
+    tracker, done = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), Event()
+    statuses = tracker.shuffleStatuses()
+
+    def newest() -> int:
+        return max(map(int, statuses.keys().mkString(" ").split()), default=-1)
+
+    def lose(due: int) -> int:
+        losses = 0
+        while not done.wait(0.002):
+            status = statuses.get(shuffle := newest())
+            if shuffle >= due and status.isDefined() and status.get().numAvailableMapOutputs():
+                tracker.removeOutputsOnExecutor("driver")
+                due, losses = shuffle + every, losses + 1
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose, newest() + 1)
+        try:
+            yield
+        finally:
+            done.set()
+    assert losses.result(), "no shuffle output was lost"
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()

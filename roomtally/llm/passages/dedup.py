@@ -9,9 +9,12 @@
 5. The earliest holder of a min-hash may have only a fragment of a passage, and so hide its real
    source. Passages that are left although all their min-hashes occur elsewhere are therefore
    compared word for word, by hash. No verbatim repeat escapes.
+6. An edited copy can be hidden in the same way. What is still left is compared with more and more
+   holders of its min-hashes, until it is cut or has met them all. An exact bound, from the tokens
+   that occur in other documents at all, first rules out the passages that only share a line.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,9 @@ Batches = Iterator[pa.RecordBatch]
 
 _CUT = "first long, stop long, source_id long"
 
+# Each pass of the search for hidden sources tries so many times more holders than the one before.
+_WIDENING = 32
+
 
 def repeated_passages(docs: DataFrame, method: Passages = Passages()) -> DataFrame:
     """One row per document: ``doc_id``, its cleaned ``text``, ``removed_words`` and ``passages``.
@@ -87,7 +93,7 @@ def _cuts(texts: DataFrame, method: Passages, store: Store) -> DataFrame:
     shared = _with_earliest(_windows(texts, method), store)
     shift = F.col("earliest.centre") - F.col("centre")
     source = F.col("earliest.doc_id").alias("source_id")
-    matches = store(shared.select("doc_id", "first", "stop", source, shift.alias("shift")))
+    matches = store(shared.select("*", source, shift.alias("shift")).drop("earliest"))
 
     later = matches.where(F.col("doc_id") != F.col("source_id"))
     candidates = store(covered(later, ["doc_id", "source_id", "shift"], method.votes))
@@ -99,9 +105,164 @@ def _cuts(texts: DataFrame, method: Passages, store: Store) -> DataFrame:
     verified = store(_verified(candidates, tokens, method))
     left = suspects.join(_per_document(verified, "cuts"), "doc_id", "left").join(tokens, "doc_id")
     verbatim = _with_earliest(_passage_hashes(left, method), store).select(
-        "doc_id", "centre", F.col("centre") + method.words, source
+        "doc_id", "centre", (F.col("centre") + method.words).alias("stop"), source
+    )
+    cuts = verified.union(store(verbatim.where(F.col("doc_id") != F.col("source_id"))))
+    return _with_hidden_copies(cuts, matches, texts, method, store)
+
+
+def _with_hidden_copies(
+    cuts: DataFrame, matches: DataFrame, texts: DataFrame, method: Passages, store: Store
+) -> DataFrame:
+    """Add to ``cuts`` the matches with all other earlier holders of the windows in ``matches``.
+
+    A passage leaves the search once it is cut, so that a group of near copies forms few pairs.
+    """
+    gone = store(covered(cuts, ["doc_id"], 1))
+    held = store(_wanted_windows(matches, gone, method))
+    stretches = _with_shared_places(store(_stretches(texts, held, method)), store)
+    sources = store(_in_runs(held, _source_runs(stretches, method), F.min))
+    totals = store(
+        sources.groupBy("key").agg(F.count("*").alias("holders"), F.min("size").alias("fewest"))
     )
-    return verified.union(verbatim.where(F.col("doc_id") != F.col("source_id")))
+    involved = lookup_table(sources.select("doc_id").distinct())
+    tokens = store(_tokens(texts.join(involved, "doc_id", "left_semi"), method))
+    later = sources.where(F.col("doc_id") != F.col("source_id")).drop("size", "source_id")
+
+    # Holders are drawn by lot, as ranking them would gather a common key in one task.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    waiting, tried = involved, _WIDENING
+    while not waiting.isEmpty():
+        runs = _copy_runs(stretches.join(waiting, "doc_id", "left_semi"), gone, method)
+        copies = join_totals(_in_runs(later, runs, F.max), totals, ["key"])
+        copies = store(copies.where(F.col("fewest") <= F.col("size")))
+        drawn = join_totals(sources, totals, ["key"]).where(lot * F.col("holders") <= tried)
+        found = store(_verified(_aligned(copies, drawn, method), tokens, method))
+        cuts, gone = cuts.union(found), gone.union(found.drop("source_id"))
+        waiting = lookup_table(copies.where(F.col("holders") > tried).select("doc_id").distinct())
+        tried *= _WIDENING
+    return cuts
+
+
+def _wanted_windows(matches: DataFrame, gone: DataFrame, method: Passages) -> DataFrame:
+    """All windows of the keys that a later holder has in a passage with words not yet ``gone``."""
+    inside = (
+        (F.col("doc_id") == F.col("owner"))
+        & (F.col("first") >= F.col("begin"))
+        & (F.col("stop") + method.words - 1 <= F.col("end"))
+    )
+    later = matches.where(F.col("doc_id") != F.col("source_id"))
+    left = later.join(gone.toDF("owner", "begin", "end"), inside, "left_anti")
+    return matches.drop("shift").join(lookup_table(left.select("key").distinct()), "key")
+
+
+def _stretches(texts: DataFrame, held: DataFrame, method: Passages) -> DataFrame:
+    """The 64-bit ``tokens`` from ``first`` on, around the passages that enough windows cover."""
+    voted = covered(held, ["doc_id"], method.votes)
+    spans = lookup_table(_per_document(_with_margin(voted, ["doc_id"], method), "spans"))
+
+    def extract(batches: Batches) -> Batches:
+        for part in slices(batches):
+            tokens, bounds = method.tokens(part["text"])
+            rows = part["spans"].value_parent_indices().to_numpy()
+            first, stop = (ends.to_numpy() for ends in part["spans"].flatten().flatten())
+            counts = np.minimum(stop + method.width - 1, np.diff(bounds)[rows]) - first
+            taken = tokens[arrays.ranges(bounds[rows] + first, counts)]
+            packed = binary_array(taken, arrays.bounds_of(counts) * taken.itemsize)
+            columns = {"doc_id": part["doc_id"].take(rows), "first": first, "tokens": packed}
+            yield pa.record_batch(columns)
+
+    return texts.join(spans, "doc_id").mapInArrow(extract, "doc_id long, first int, tokens binary")
+
+
+def _with_shared_places(stretches: DataFrame, store: Store) -> DataFrame:
+    """Add where a stretch has tokens ``shared`` with other documents, and with ``earlier`` ones."""
+
+    def spread(batches: Batches) -> Batches:
+        for part in slices(batches, "tokens", limit=4 * 1024 * 1024):
+            packed = Texts(part["tokens"])
+            keys = packed.data.view(np.int64)
+            bounds = packed.bounds // keys.itemsize
+            rows = arrays.rows_of(bounds)
+            columns = {
+                "key": keys,
+                "doc_id": part["doc_id"].take(rows),
+                "first": part["first"].take(rows),
+                "centre": (np.arange(len(keys)) - bounds[rows]).astype(np.int32),
+            }
+            yield from _with_local_copies(pa.table(columns))
+
+    tokens = stretches.mapInArrow(spread, "key long, doc_id long, first int, centre int, copy byte")
+    earlier = F.when(F.col("earliest.doc_id") < F.col("doc_id"), F.col("centre"))
+    places = _with_earliest(tokens, store).repartition("doc_id").groupBy("doc_id", "first").agg(
+        F.collect_list("centre").alias("shared"),
+        F.sort_array(F.collect_list(earlier)).alias("earlier"),
+    )
+    return store(stretches.join(places, ["doc_id", "first"]))
+
+
+def _source_runs(stretches: DataFrame, method: Passages) -> DataFrame:
+    def find(tokens: np.ndarray, row: dict) -> list[tuple]:
+        return windows.possible_sources(tokens, row["shared"], method)
+
+    return _runs(stretches.drop("earlier"), find)
+
+
+def _copy_runs(stretches: DataFrame, gone: DataFrame, method: Passages) -> DataFrame:
+    def find(tokens: np.ndarray, row: dict) -> list[tuple]:
+        uncut, start = np.ones(len(tokens) + method.shingle_words - 1, bool), row["first"]
+        for cut in row["cuts"] or []:
+            uncut[max(cut["first"] - start, 0) : max(cut["stop"] - start, 0)] = False
+        return windows.possible_copies(tokens, row["earlier"], uncut, method) if uncut.any() else []
+
+    later = stretches.where(F.size("earlier") > 0).drop("shared")
+    return _runs(later.join(_per_document(gone, "cuts"), "doc_id", "left"), find)
+
+
+def _runs(stretches: DataFrame, find: Callable[[np.ndarray, dict], list[tuple]]) -> DataFrame:
+    """The passages ``begin`` to ``end`` of document ``owner``, and their ``size``, by ``find``."""
+
+    def search(batches: Batches) -> Batches:
+        for part in slices(batches, "tokens"):
+            runs = [
+                (row["doc_id"], row["first"] + first, row["first"] + stop, size)
+                for row in part.to_pylist()
+                for first, stop, size in find(np.frombuffer(row["tokens"], np.uint64), row)
+            ]
+            columns = np.array(runs, np.int64).reshape(-1, 4).T
+            yield pa.record_batch(list(columns), ["owner", "begin", "end", "size"])
+
+    return stretches.mapInArrow(search, "owner long, begin long, end long, size long")
+
+
+def _in_runs(held: DataFrame, runs: DataFrame, best: Callable[[str], Column]) -> DataFrame:
+    """The windows that overlap some of the ``runs``, with the ``best`` of their sizes."""
+    overlap = (
+        (F.col("doc_id") == F.col("owner"))
+        & (F.col("first") < F.col("end"))
+        & (F.col("stop") > F.col("begin"))
+    )
+    return held.join(runs, overlap).groupBy(held.columns).agg(best("size").alias("size"))
+
+
+def _aligned(copies: DataFrame, sources: DataFrame, method: Passages) -> DataFrame:
+    """The candidates for which a window of ``copies`` points to an earlier source.
+
+    One vote is enough here, as an added or dropped word splits the votes between two shifts.
+    """
+    offers = sources.select("key", "doc_id", "centre", "size")
+    pairs = copies.join(offers.toDF("key", "source_id", "place", "source_size"), "key").where(
+        (F.col("source_id") < F.col("doc_id")) & (F.col("source_size") <= F.col("size"))
+    )
+    keys = ["doc_id", "source_id", "shift"]
+    shifted = pairs.withColumn("shift", F.col("place") - F.col("centre"))
+    return _with_margin(shifted, keys, method)
+
+
+def _with_margin(spans: DataFrame, keys: Sequence[str], method: Passages) -> DataFrame:
+    """The spans of passages widened on both sides, and merged where they then meet."""
+    first, stop = F.col("first") - method.margin, F.col("stop") + method.margin
+    return covered(spans.withColumns({"first": F.greatest(first, F.lit(0)), "stop": stop}), keys, 1)
 
 
 def covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
@@ -177,10 +338,10 @@ def _verified(candidates: DataFrame, tokens: DataFrame, method: Passages) -> Dat
         count = F.col("stop") - F.col("first") + method.width - 1
         return F.col("tokens").substr(first * size + 1, count * size)
 
-    source_passages = (F.length("tokens") / size).cast("int") - method.width + 1
+    passages = (F.length("tokens") / size).cast("int") - method.width + 1
     inside = {
         "first": F.greatest("first", -shift),
-        "stop": F.least("stop", source_passages - shift),
+        "stop": F.least("stop", passages - shift),
     }
     pairs = (
         candidates.join(tokens.withColumnRenamed("doc_id", "source_id"), "source_id")
@@ -189,6 +350,7 @@ def _verified(candidates: DataFrame, tokens: DataFrame, method: Passages) -> Dat
         .withColumn("other", stretch(F.col("first") + shift))
         .drop("tokens")
         .join(tokens, "doc_id")
+        .where(F.col("first") < passages)
         .select("doc_id", "first", "source_id", stretch(F.col("first")).alias("own"), "other")
     )
 
@@ -197,7 +359,7 @@ def _verified(candidates: DataFrame, tokens: DataFrame, method: Passages) -> Dat
             cuts = []
             for doc_id, start, source_id, *both in zip(*part.to_pydict().values()):
                 own, other = (np.frombuffer(packed, TOKEN_TYPE) for packed in both)
-                spans = windows.matching_spans(own, other, method)
+                spans = windows.matching_spans(own, other[: len(own)], method)
                 cuts += [(doc_id, start + first, start + stop, source_id) for first, stop in spans]
             columns = np.array(cuts, np.int64).reshape(-1, 4).T
             yield pa.record_batch(list(columns), ["doc_id", "first", "stop", "source_id"])

@@ -36,6 +36,11 @@ class Passages:
         """The tokens in a passage."""
         return self.words - self.shingle_words + 1
 
+    @property
+    def margin(self) -> int:
+        """The passages on either side of a match that may be needed to give it its full length."""
+        return 2 * (self.width * (100 - self.percent) // 100)
+
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return Words(Texts(texts, fold_case=True)).shingles(self.shingle_words)
 
@@ -104,6 +109,39 @@ def matching_spans(own: np.ndarray, other: np.ndarray, method: Passages) -> list
     return [(first, stop) for first, stop in spans if stop - first >= method.words]
 
 
+def possible_sources(tokens: np.ndarray, shared: list[int], method: Passages) -> list[tuple]:
+    """The runs of passages that could match, if other texts have only the tokens at ``shared``.
+
+    Each comes with the fewest distinct tokens that one of its passages has.
+    """
+    sizes, known = _distinct_in_runs(tokens, shared, method.width)
+    runs = arrays.true_runs(100 * known >= method.percent * sizes)
+    return [(first, stop, sizes[first:stop].min()) for first, stop in runs]
+
+
+def possible_copies(
+    tokens: np.ndarray, earlier: list[int], uncut: np.ndarray, method: Passages
+) -> list[tuple]:
+    """The runs of passages whose match could remove one of the ``uncut`` words.
+
+    At best, one source has all the tokens at the sorted places ``earlier``. Each run comes with
+    the most distinct tokens that a passage of this source could have and still match.
+    """
+    sizes, known = _distinct_in_runs(tokens, earlier, method.width)
+    hopeful = 100 * known >= method.percent * sizes
+    room = np.minimum(100 * known // method.percent + known - sizes, method.width)
+    places, runs = np.array(earlier, np.int64), []
+    for size in np.unique(room[hopeful]):
+        for first, stop in arrays.true_runs(hopeful & (room >= size)):
+            low, high = np.searchsorted(places, [first, stop + method.width - 1])
+            begin, end = places[low], places[high - 1] + method.shingle_words
+            if end - begin >= method.words and uncut[begin:end].any():
+                gains = np.pad(uncut[begin:end], (begin - first, stop + method.words - 1 - end))
+                useful = arrays.true_runs(_run_sums(gains, method.words) > 0)
+                runs += [(first + left, first + right, size) for left, right in useful]
+    return runs
+
+
 def cut_out(values: pa.Array, cuts: pa.Array) -> dict[str, list]:
     """The ``text`` without the words of its sorted cuts, and those merged into ``passages``.
 
@@ -142,6 +180,21 @@ def _run_sums(flags: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] - totals[:-width]
 
 
+def _distinct_in_runs(tokens: np.ndarray, places: list[int], width: int) -> list[np.ndarray]:
+    """The distinct tokens in each run of ``width``: all, and those that stand at ``places``."""
+    count, order = len(tokens), np.argsort(tokens, kind="stable")
+    again = np.flatnonzero(~arrays.run_starts(tokens[order]))
+    # A token counts for the runs that hold it and start after its previous occurrence.
+    every, previous = np.arange(count), np.full(count, -1)
+    previous[order[again]] = order[again - 1]
+    opens = np.maximum(previous, every - width) + 1
+    steps = (
+        np.bincount(opens[at], minlength=count + 1) - np.bincount(at + 1, minlength=count + 1)
+        for at in (every, np.array(places, np.int64))
+    )
+    return [np.cumsum(step[: count - width + 1]) for step in steps]
+
+
 def _distinct(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows, axis=1)
     return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)

@@ -9,7 +9,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from roomtally.llm.passages.dedup import covered, repeated_passages
-from roomtally.llm.passages.windows import Passages, compact_windows, tree_nodes
+from roomtally.llm.passages.windows import (
+    Passages,
+    compact_windows,
+    possible_copies,
+    possible_sources,
+    tree_nodes,
+)
 from roomtally.llm.support.arrays import true_runs
 from tests.llm import corpus
 from tests.samples import table_of
@@ -110,5 +116,63 @@ def test_no_verbatim_repeat_escapes_behind_earlier_fragments(spark):
         shingles.update(own_shingles)
 
 
+def words_to_cut(texts: list[str]) -> list[set[int]]:
+    """Brute force: each text against each earlier one, at every shift that aligns a shingle."""
+    rows, places, cuts = [corpus.shingles_of(text) for text in texts], {}, []
+    for number, own in enumerate(rows):
+        cuts.append(set())
+        shifts = {(row, to - at) for at, one in enumerate(own) for row, to in places.get(one, [])}
+        for row, shift in shifts:
+            other, matching = rows[row], np.zeros(len(own), bool)
+            for at in range(max(0, -shift), min(len(own), len(other) - shift) - 45):
+                ours, theirs = set(own[at : at + 46]), set(other[at + shift : at + shift + 46])
+                matching[at] = 5 * len(ours & theirs) >= 4 * len(ours | theirs)
+            for first, stop in true_runs(matching):
+                shared = [at for at in range(first, stop + 45) if own[at] in other]
+                if shared[-1] + 5 - shared[0] >= 50:
+                    cuts[-1].update(range(shared[0], shared[-1] + 5))
+        for at, one in enumerate(own):
+            places.setdefault(one, []).append((number, at))
+    return cuts
+
+
+def words_cut(spark, texts: list[str]) -> list[set[int]]:
+    found = repeated_passages(corpus.documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    return [{at for cut in row.passages for at in range(cut.first, cut.stop)} for row in found]
+
+
+def test_edited_copies_are_found_behind_earlier_fragments(spark):
+    # The passages and their edits are made up for the test.
+    rng, texts = random.Random(4), []
+    for number in range(90):
+        words = corpus.random_words(rng, 70)
+        edit = [["changed"], ["added", words[35]], []][number % 3]
+        fragments = [words[at : at + 30] for at in (0, 20, 40)]
+        for part in (*fragments, words, [*words[:35], *edit, *words[36:]]):
+            before, after = (corpus.random_words(rng, rng.choice([0, 3, 40])) for _ in range(2))
+            texts.append(" ".join([*before, *part, *after]))
+    expected, found = words_to_cut(texts), words_cut(spark, texts)
+    assert sum(map(bool, found)) == sum(map(bool, expected)) == 90
+    assert found == expected
+
+
+def test_the_only_source_is_found_among_many_holders(spark):
+    # Made up for the test: many versions that are edited too heavily to match the last text.
+    words = corpus.random_words(random.Random(5), 60)
+    decoy = " ".join([*words[:15], "other", *words[16:]])
+    copy = " ".join([*words[:40], "changed", *words[41:]])
+    found = words_cut(spark, [*[decoy] * 1500, " ".join(words), copy])
+    assert found == [set(), *[set(range(60))] * 1501]
+
+
+def test_passages_that_only_share_a_line_are_not_searched():
+    tokens, uncut = np.arange(200, dtype=np.uint64), np.ones(204, bool)
+    assert not possible_sources(tokens, [*range(80, 116)], Passages())
+    assert not possible_copies(tokens, [*range(80, 125)], uncut, Passages())
+    assert possible_copies(tokens, [*range(80, 126)], uncut, Passages())
+    uncut[80:130] = False
+    assert not possible_copies(tokens, [*range(80, 126)], uncut, Passages())
+
+
 def test_no_documents_give_no_rows(spark):
     assert_rows(repeated_passages(corpus.documents(spark, [])), [])

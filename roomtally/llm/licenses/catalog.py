@@ -18,11 +18,14 @@ CATEGORIES = (
     "public_domain",
 )
 
+_GRANT_VERBS = "licensed released distributed available provided published covered governed".split()
+
 # Every sentence below has one of these, so text without any needs no further look.
 CUES = (
     *("licens", "licenc", "copyright", "©", "(c)", "reserv", "réserv", "vorbehalten"),
     *("permi", "warrant", "redistribut", "endorse", "advertising", "misrepresent"),
     *("under", "domain", "commons", "cc0", "cc by", "cc-by"),
+    *(*_GRANT_VERBS, "modify", "subject", "later", "newer", "+"),
 )
 
 
@@ -37,7 +40,7 @@ class Rule(NamedTuple):
 # What puts a work under a licence, as opposed to mentioning it or denying that it applies.
 _GRANT = (
     r"(?<!\bnot )(?<!\bnot be )(?<!n t )(?<!\bnever )(?<!\bno longer )\b"
-    r"((licensed|released|distributed|available|provided|published|covered|governed|modify it)"
+    rf"(({'|'.join(_GRANT_VERBS)}|modify it)"
     r" (to you )?(under|by)|licenses this file to you under|subject to the terms of"
     r"|modify this document under|license identifier)"
 )

@@ -16,6 +16,8 @@ from roomtally.llm.licenses import catalog
 # A sentence ends at a blank line or at a stop before white space, but not at "v." for version.
 _SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\binc\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 
+_WORD = r"\p{L}{2}"
+
 # In a sequence, known sentences stand as <identifier>, other ones as this, and licences as [name].
 _OTHER = "-"
 
@@ -62,7 +64,8 @@ def _normalised(sentence: Column) -> Column:
     plain = F.regexp_replace(plain, r"(?<!\d)\.|\.(?!\d)", " ")
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}.]+", " "))
     plain = F.replace(plain, F.lit("licenc"), F.lit("licens"))
-    return F.when(_has_cue(sentence), plain).when(sentence.rlike(r"\p{L}{2}"), "")
+    worded = F.when(plain.rlike(_WORD), plain)
+    return F.when(_has_cue(sentence), worded).when(sentence.rlike(_WORD), "")
 
 
 def _identifiers(sentence: Column) -> Column:

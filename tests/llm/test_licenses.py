@@ -2,6 +2,7 @@
 
 import random
 
+from roomtally.llm.licenses import catalog
 from roomtally.llm.licenses.scan import scan_licenses
 from tests.llm import corpus
 from tests.support import assert_rows, physical_plan, rows_of
@@ -68,6 +69,24 @@ def test_notices_are_recognised_and_mere_mentions_are_not(spark):
     assert {text: found[number] for number, text in enumerate(NOTICES)} == NOTICES
 
 
+def test_skipping_text_without_a_cue_changes_nothing(spark, monkeypatch):
+    verbs = "Released,Distributed,Available,Provided,Published,Governed,Modify it".split(",")
+    notices = {
+        "This file is covered by the GNU GPL version 2.": ["GPL-2.0-only"],
+        "Subject to the terms of the MPL 2.0.": ["MPL-2.0"],
+        "Licensed under GPL version 2. Or any later version.": ["GPL-2.0-or-later"],
+        "Licensed under GPL version 2. Use 2 or newer.": ["GPL-2.0-or-later"],
+        "Licensed under GPL version 2. That is, 2+.": ["GPL-2.0-or-later"],
+        **{f"{verb}\n * by the EPL 2.0.": ["EPL-2.0"] for verb in verbs},
+        **NOTICES,
+    }
+    docs = corpus.documents(spark, enumerate(notices))
+    found = sorted(scan_licenses(docs).collect())
+    assert [row.licenses for row in found] == list(notices.values())
+    monkeypatch.setattr(catalog, "CUES", ("",))
+    assert found == sorted(scan_licenses(docs).collect())
+
+
 def test_the_most_restrictive_licence_of_a_whole_text_counts(spark):
     text = f"{MIT}\n{corpus.prose(random.Random(1), 150_000)}\nLicensed under CC BY-NC 4.0."
     found = scan_licenses(corpus.documents(spark, [(1, text)]))

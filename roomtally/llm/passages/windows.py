@@ -4,10 +4,12 @@ The tokens of a text are its word shingles, and a passage is named by the word i
 """
 
 from dataclasses import dataclass
+from functools import cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+from numpy.typing import ArrayLike
 
 from roomtally.llm.support import arrays
 from roomtally.llm.support.texts import Texts, Words
@@ -15,6 +17,12 @@ from roomtally.llm.support.texts import Texts, Words
 # Tokens are stored in 32 bits for verification, which compares only a few dozen at a time.
 TOKEN_TYPE = np.dtype("<u4")
 
+# Probes are chosen for so many passages at a time, which bounds the working arrays.
+_RUN = 1024
+
+# A token is rare beside one that is about so many times as common. Only the speed depends on it.
+_RARER = 8
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -86,62 +94,116 @@ def compact_windows(docs: pa.RecordBatch, method: Passages) -> pa.Table:
     return pa.concat_tables(windows)
 
 
-def matching_spans(own: np.ndarray, other: np.ndarray, method: Passages) -> list[tuple[int, int]]:
-    """The spans of words in which the passages of two aligned rows of tokens match.
+def matching_spans(
+    own: np.ndarray, other: np.ndarray, bounds: np.ndarray, method: Passages
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, first word and stop of each span in which aligned rows of tokens match.
 
     A span begins and ends with shared words, so that the text around a copy is left alone, and
-    is at least a passage long.
+    is at least a passage long. So is every row.
     """
-    if np.array_equal(own, other):
-        return [(0, len(own) + method.shingle_words - 1)]
-    width, shared = method.width, np.isin(own, other)
-    matching = _run_sums(own == other, width) == width
-    doubtful = np.flatnonzero(~matching & (_run_sums(shared, width) > 0))
-    for starts in np.array_split(doubtful, len(doubtful) // 4096 + 1):
-        ours, theirs = (sliding_window_view(tokens, width)[starts] for tokens in (own, other))
-        union = _distinct(np.hstack([ours, theirs]))
-        common = _distinct(ours) + _distinct(theirs) - union
-        matching[starts] = 100 * common >= method.percent * union
-    spans = []
-    for first, stop in arrays.true_runs(matching):
-        found = first + np.flatnonzero(shared[first : stop + width - 1])
-        spans.append((int(found[0]), int(found[-1]) + method.shingle_words))
-    return [(first, stop) for first, stop in spans if stop - first >= method.words]
-
-
-def possible_sources(tokens: np.ndarray, shared: list[int], method: Passages) -> list[tuple]:
+    width, rows = method.width, arrays.rows_of(bounds)
+    [ours], [theirs] = _distinct_in_runs(own, width), _distinct_in_runs(other, width)
+    union = _distinct_in_runs(np.column_stack([own, other]).ravel(), 2 * width)[0][::2]
+    alike = 100 * (ours + theirs - union) >= method.percent * union
+    matching = np.pad(alike & (rows[: len(alike)] == rows[width - 1 :]), (0, width - 1))
+    edges = np.append(np.flatnonzero(arrays.run_starts(matching, bounds)), len(own))
+    runs = np.flatnonzero(matching[edges[:-1]])
+
+    shared, tags = own == other, rows << 32
+    known, doubtful = np.sort(tags | other), (tags | own)[~shared]
+    shared[~shared] = known.take(np.searchsorted(known, doubtful), mode="clip") == doubtful
+    places = np.flatnonzero(shared)
+    first = places[np.searchsorted(places, edges[runs])]
+    stop = places[np.searchsorted(places, edges[runs + 1] + width - 1) - 1] + method.shingle_words
+    first, stop = (ends[stop - first >= method.words] for ends in (first, stop))
+    return rows[first], first - bounds[rows[first]], stop - bounds[rows[first]]
+
+
+def possible_sources(tokens: np.ndarray, shared: ArrayLike, method: Passages) -> list[tuple]:
     """The runs of passages that could match, if other texts have only the tokens at ``shared``.
 
     Each comes with the fewest distinct tokens that one of its passages has.
     """
-    sizes, known = _distinct_in_runs(tokens, shared, method.width)
+    sizes, known = _distinct_in_runs(tokens, method.width, shared)
     runs = arrays.true_runs(100 * known >= method.percent * sizes)
     return [(first, stop, sizes[first:stop].min()) for first, stop in runs]
 
 
 def possible_copies(
-    tokens: np.ndarray, earlier: list[int], uncut: np.ndarray, method: Passages
+    tokens: np.ndarray, earlier: ArrayLike, uncut: np.ndarray, method: Passages
 ) -> list[tuple]:
     """The runs of passages whose match could remove one of the ``uncut`` words.
 
     At best, one source has all the tokens at the sorted places ``earlier``. Each run comes with
     the most distinct tokens that a passage of this source could have and still match.
     """
-    sizes, known = _distinct_in_runs(tokens, earlier, method.width)
+    sizes, known = _distinct_in_runs(tokens, method.width, earlier)
     hopeful = 100 * known >= method.percent * sizes
     room = np.minimum(100 * known // method.percent + known - sizes, method.width)
     places, runs = np.array(earlier, np.int64), []
     for size in np.unique(room[hopeful]):
         for first, stop in arrays.true_runs(hopeful & (room >= size)):
-            low, high = np.searchsorted(places, [first, stop + method.width - 1])
+            low, high = places.searchsorted(first), places.searchsorted(stop + method.width - 1)
             begin, end = places[low], places[high - 1] + method.shingle_words
             if end - begin >= method.words and uncut[begin:end].any():
-                gains = np.pad(uncut[begin:end], (begin - first, stop + method.words - 1 - end))
+                gains = uncut[first : stop + method.words - 1].copy()
+                gains[: begin - first] = gains[end - first :] = False
                 useful = arrays.true_runs(_run_sums(gains, method.words) > 0)
                 runs += [(first + left, first + right, size) for left, right in useful]
     return runs
 
 
+def probes(
+    tokens: np.ndarray, counts: np.ndarray, uncut: np.ndarray, method: Passages, crowd: float
+) -> list[tuple]:
+    """The runs of ``possible_copies``, once for each probe by which their source can be found.
+
+    ``counts`` says how common each token is, and is zero if no earlier text has it. A probe is two
+    tokens that the source has within one passage, and the most distinct tokens that the source's
+    passage may have. The two are the same, unless single tokens have counts above ``crowd``.
+
+    In a large group of near copies, a passage often has hope only because a few members share one
+    of its edits. Those are found by its much rarer tokens, and so its common ones need only find
+    the sources that would match without them.
+    """
+
+    def room_above(limit: float) -> np.ndarray:
+        sizes, places = np.zeros(len(tokens), np.int64), np.flatnonzero(counts > limit)
+        for first, stop, size in possible_copies(tokens, places, uncut, method):
+            sizes[first:stop] = np.maximum(sizes[first:stop], size)
+        return sizes
+
+    room = room_above(0)
+    runs = arrays.true_runs(room > 0)
+    common_room, found, width = cache(room_above), [], method.width
+    for first, stop in ((at, min(at + _RUN, b)) for a, b in runs for at in range(a, b, _RUN)):
+        near = slice(max(first - width, 0), stop + 2 * width)
+        starts = np.arange(first, stop) - near.start
+        places, missing, around = _needed_tokens(tokens[near], counts[near], starts, method)
+        own, largest = room[first:stop].copy(), np.zeros(len(tokens[near]), np.int64)
+        commonest = (counts[near][places] * (missing >= 0)).max(axis=1)
+        limits = np.exp2(np.frexp(commonest)[1]) // _RARER
+        for limit in np.unique(limits[limits > 1]):
+            rows = np.flatnonzero(limits == limit)
+            without = common_room(limit)[first + rows]
+            if limit * _RARER > crowd:
+                full, common = starts[rows[without == width]], counts[near] > limit
+                pairs = _needed_pairs(tokens[near], common, full, method)
+                found += [(first, stop, *pair, width) for pair in pairs]
+                without = np.minimum(without, width - 1)
+            row, at = np.nonzero(counts[near][around[rows]] <= limit)
+            np.maximum.at(largest, around[rows[row], at], (own[rows] * (without < own[rows]))[row])
+            own[rows] = without
+        row, at = np.nonzero(missing >= 0)
+        sizes = 100 * (width - missing[row, at]) // method.percent - missing[row, at]
+        np.maximum.at(largest, places[row, at], np.minimum(own[row], sizes))
+        named = (largest > 0) & (counts[near] > 0)
+        singles = set(zip(tokens[near][named].tolist(), largest[named].tolist()))
+        found += [(first, stop, token, token, size) for token, size in singles]
+    return found
+
+
 def cut_out(values: pa.Array, cuts: pa.Array) -> dict[str, list]:
     """The ``text`` without the words of its sorted cuts, and those merged into ``passages``.
 
@@ -180,21 +242,73 @@ def _run_sums(flags: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] - totals[:-width]
 
 
-def _distinct_in_runs(tokens: np.ndarray, places: list[int], width: int) -> list[np.ndarray]:
-    """The distinct tokens in each run of ``width``: all, and those that stand at ``places``."""
-    count, order = len(tokens), np.argsort(tokens, kind="stable")
-    again = np.flatnonzero(~arrays.run_starts(tokens[order]))
-    # A token counts for the runs that hold it and start after its previous occurrence.
-    every, previous = np.arange(count), np.full(count, -1)
+def _needed_tokens(
+    tokens: np.ndarray, counts: np.ndarray, starts: np.ndarray, method: Passages
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each passage, the tokens of which a source has one if it cuts the whole passage.
+
+    A source lacks only a few distinct tokens of a passage, so it has one of the rarest few. As a
+    cut begins and ends with shared tokens, it also has one of the few from the passage's last token
+    on, and one of the few from its first token back. The least common of these three lists counts.
+
+    Returns a row for each passage of: that list's places; how many tokens come before each, or -1
+    if it is not needed; and all the places that decide whether the passage is cut.
+    """
+    width, first, spare = method.width, starts[:, None], 100 - method.percent
+    order, inside = np.lexsort((tokens, counts)), first + np.arange(width)
+    rarest = order[np.sort(np.argsort(order)[inside], axis=1)]
+    after = np.minimum(inside + width - 1, len(tokens) - 1)
+    before = np.maximum(first - np.arange(width), 0)
+    previous, following = _previous(tokens), len(tokens) - 1 - _previous(tokens[::-1])[::-1]
+    new = [previous[rarest] < first, previous[after] < after[:, :1], following[before] > first]
+    places, new = np.stack([rarest, after, before]), np.stack(new)
+    missing = np.cumsum(new, axis=2) - 1
+    needed = new & (missing <= width * spare // 100)
+    needed[0] &= missing[0] <= (missing[0, :, -1:] + 1) * spare // 100
+    best = (counts[places] * needed).sum(axis=2).argmin(axis=0), np.arange(len(starts))
+    around = np.hstack([inside, *np.where(needed[1:], places[1:], first)])
+    return places[best], np.where(needed[best], missing[best], -1), around
+
+
+def _needed_pairs(
+    tokens: np.ndarray, common: np.ndarray, starts: np.ndarray, method: Passages
+) -> set[tuple[int, int]]:
+    """Pairs of tokens from both ends of the passages, more than a source can lack of each.
+
+    This holds for a source that shares only ``common`` tokens and repeats none. A passage that
+    begins or ends with another token is cut only with the next one that reaches over that token.
+    """
+    width, places, pairs = method.width, np.flatnonzero(common), set()
+    left, right = np.searchsorted(places, [starts + 1, starts + width - 1])
+    enclosed = (left > 0) & (right < len(places))
+    earlier, later = places[left[enclosed] - 1], places[right[enclosed]] - width + 1
+    for start in np.unique(np.where(later > starts[enclosed], later, earlier)):
+        passage = tokens[start : start + width]
+        known = list(dict.fromkeys(passage[common[start : start + width]].tolist()))
+        least = ceil(method.percent * (len(set(passage.tolist())) + width) / (100 + method.percent))
+        count = max(len(known) - least + 1, 0)
+        pairs.update(zip(known[:count], known[least - 1 :] if count < least else known))
+    return pairs
+
+
+def _previous(tokens: np.ndarray) -> np.ndarray:
+    """The place at which each token last occurred before, or -1."""
+    if tokens.dtype == TOKEN_TYPE:
+        order = np.sort(tokens.astype(np.int64) << 32 | np.arange(len(tokens))) & 0xFFFFFFFF
+    else:
+        order = np.argsort(tokens, kind="stable")
+    again, previous = np.flatnonzero(~arrays.run_starts(tokens[order])), np.full(len(tokens), -1)
     previous[order[again]] = order[again - 1]
-    opens = np.maximum(previous, every - width) + 1
+    return previous
+
+
+def _distinct_in_runs(tokens: np.ndarray, width: int, *places: ArrayLike) -> list[np.ndarray]:
+    """The distinct tokens in each run of ``width``: all, and those at each list of ``places``."""
+    count, every = len(tokens), np.arange(len(tokens))
+    # A token counts for the runs that hold it and start after its previous occurrence.
+    opens = np.maximum(_previous(tokens), every - width) + 1
     steps = (
         np.bincount(opens[at], minlength=count + 1) - np.bincount(at + 1, minlength=count + 1)
-        for at in (every, np.array(places, np.int64))
+        for at in (every, *(np.array(some, np.int64) for some in places))
     )
     return [np.cumsum(step[: count - width + 1]) for step in steps]
-
-
-def _distinct(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from roomtally.llm.passages import dedup
 from roomtally.llm.passages.dedup import covered, repeated_passages
 from roomtally.llm.passages.windows import (
     Passages,
@@ -165,6 +166,39 @@ def test_the_only_source_is_found_among_many_holders(spark):
     assert found == [set(), *[set(range(60))] * 1501]
 
 
+@pytest.fixture
+def compared(monkeypatch) -> set[tuple[int, int]]:
+    """Fills with the pairs of documents whose tokens are compared."""
+    pairs, verified = set(), dedup._verified
+
+    def recording(candidates, *arguments, **options):
+        pairs.update(map(tuple, candidates.select("doc_id", "source_id").collect()))
+        return verified(candidates, *arguments, **options)
+
+    monkeypatch.setattr(dedup, "_verified", recording)
+    return pairs
+
+
+def test_a_common_header_does_not_pair_unrelated_texts(spark, compared):
+    # Made up for the test: each body occurs once alone, and then once below the same header.
+    header = " ".join(f"h{place}" for place in range(20))
+    bodies = [" ".join(f"b{number}w{place}" for place in range(60)) for number in range(200)]
+    found = words_cut(spark, [*bodies, *(f"{header}\n{body}" for body in bodies)])
+    assert found == [*[set()] * 200, *[set(range(20, 80))] * 200]
+    assert len(compared) <= 2 * 200
+
+
+def test_hopeless_edits_do_not_meet_a_whole_group_of_copies(spark, compared):
+    # Made up for the test: one word in place of two is too much, except against its own kind.
+    words = [f"w{place}" for place in range(60)]
+    edits = [*((place, f"x{place}") for place in range(15, 45, 3)), (30, "y")]
+    edited = [" ".join([*words[:place], word, *words[place + 2 :]]) for place, word in edits]
+    found = words_cut(spark, [*[" ".join(words)] * 600, *edited])
+    assert found[600:] == words_to_cut([" ".join(words), *edited])[1:]
+    assert found[-1] == set(range(59))
+    assert len(compared) <= 600 + 100 * len(edited)
+
+
 def test_passages_that_only_share_a_line_are_not_searched():
     tokens, uncut = np.arange(200, dtype=np.uint64), np.ones(204, bool)
     assert not possible_sources(tokens, [*range(80, 116)], Passages())

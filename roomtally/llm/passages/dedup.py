@@ -36,7 +36,7 @@ from roomtally.llm.support.frames import (
 )
 from roomtally.llm.support.texts import Texts, binary_array, slices, text_function
 from roomtally.operators.groups import join_totals
-from roomtally.sources.scratch import lookup_table, materialize
+from roomtally.sources.scratch import lookup_table, materialize, staged
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -100,12 +100,13 @@ def _cleaned(texts: DataFrame, method: Passages) -> DataFrame:
 def _cuts(texts: DataFrame, method: Passages, store: Store) -> DataFrame:
     """The words ``first`` to ``stop`` of ``doc_id`` that ``source_id`` had earlier; may overlap."""
     buckets = holders.bucket_count(texts)
-    matches = _matches(texts, method, buckets, store)
-    cuts = store(_cuts_by_earliest(matches, texts, method, buckets, store))
-    gone = store(covered(cuts, ["doc_id"], 1, buckets))
-    held = store(_wanted_windows(matches, gone, method))
-    voted = store(_stretches(texts, held, method, buckets))
-    stretches = store(_possible_sources(holders.with_counts(voted, buckets), method))
+    with workspace() as briefly:
+        matches = _matches(texts, method, buckets, briefly)
+        cuts = store(_cuts_by_earliest(matches, texts, method, buckets, briefly))
+        gone = store(covered(cuts, ["doc_id"], 1, buckets))
+        held = store(_wanted_windows(matches, gone, method))
+    with staged(_stretches(texts, held, method, buckets)) as voted:
+        stretches = store(_possible_sources(holders.with_counts(voted, buckets), method))
     for found in _hidden_copies(stretches, held, gone, texts, method, buckets, store):
         cuts = cuts.union(found)
     return cuts

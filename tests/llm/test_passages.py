@@ -18,6 +18,7 @@ from roomtally.llm.passages.windows import (
     tree_nodes,
 )
 from roomtally.llm.support.arrays import true_runs
+from roomtally.sources import files
 from tests.llm import corpus
 from tests.samples import table_of
 from tests.support import assert_rows
@@ -199,6 +200,23 @@ def test_hopeless_edits_do_not_meet_a_whole_group_of_copies(spark, compared):
     assert len(compared) <= 600 + 100 * len(edited)
 
 
+def test_large_tables_are_gone_before_hidden_copies_are_sought(spark, monkeypatch):
+    stored, left, verified = [], [], dedup._verified
+
+    def noting(candidates, tokens, method):
+        stored.extend(tokens.inputFiles())
+        return verified(candidates, tokens, method)
+
+    def looking(*arguments):
+        left.extend(files.exists(spark, path) for path in stored)
+        return []
+
+    monkeypatch.setattr(dedup, "_verified", noting)
+    monkeypatch.setattr(dedup, "_hidden_copies", looking)
+    assert words_cut(spark, [" ".join(map(str, range(60)))] * 2) == [set(), set(range(60))]
+    assert left and not any(left)
+
+
 def test_passages_that_only_share_a_line_are_not_searched():
     tokens, uncut = np.arange(200, dtype=np.uint64), np.ones(204, bool)
     assert not possible_sources(tokens, [*range(80, 116)], Passages())

@@ -53,10 +53,16 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 def word_breaks(texts: Texts) -> np.ndarray:
-    """Positions that no token spans: the ends of texts, and the blank or newline before a word."""
+    """Positions that no token spans: the ends of texts, and the blank or newline before a word.
+
+    White space is not split at the end of a text, nor before the ``<`` of a special token.
+    """
     data, breaks = texts.data, np.zeros(len(texts.data) + 1, bool)
     blanks = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
-    breaks[blanks[_NEVER_SPACE[data[blanks + 1]]]] = True
+    following = data[blanks + 1]
+    trailing = (following == ord("<")) & ((data[blanks - 1] <= 0x20) | (data[blanks - 1] >= 0x80))
+    breaks[blanks[_NEVER_SPACE[following] & ~trailing]] = True
+    breaks[texts.bounds - 1] = False
     breaks[texts.bounds] = True
     return np.flatnonzero(breaks)
 

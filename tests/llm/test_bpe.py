@@ -53,6 +53,14 @@ def test_joins_are_repaired_wherever_the_cuts_fall(name, texts, mean_bytes):
     assert list(found) == [round_trip(name, text)[1:] for text in texts]
 
 
+@any_vocabulary
+def test_white_space_stays_together_before_a_special_token_or_the_end(name):
+    texts = [f"{start}<|endoftext|>" for start in ("\n\n", "a\n\n", "a \n", "a\u00a0 ", "é ", " ")]
+    texts += ["\n\n", "0"]
+    expected = [round_trip(name, text)[1] for text in texts]
+    assert codec(name).encode(pa.array(texts)).to_pylist() == expected
+
+
 @any_vocabulary
 def test_every_common_character_is_encoded_as_the_library_does(name):
     letters = map(chr, range(0x3100))

@@ -14,6 +14,9 @@ from roomtally.rooms import chats, in_period
 
 _ROLLUP_DIMENSIONS = {"client": "clientid", "month": "month", "channel": "chatchannel"}
 
+# A task of the rollup holds up to eight counts for each of its rooms.
+ROLLUP_ROOMS_PER_TASK = 200_000
+
 
 def scorecard(rooms: DataFrame, last_month: date, months: int = 6) -> DataFrame:
     """Every client's headline figures for each month up to ``last_month``, even without chats."""
@@ -92,12 +95,14 @@ def peer_ranking(rooms: DataFrame) -> DataFrame:
     )
 
 
-def rollup(rooms: DataFrame) -> DataFrame:
+def rollup(rooms: DataFrame, rooms_per_task: int = ROLLUP_ROOMS_PER_TASK) -> DataFrame:
     """Chats and exact unique users by client, month and channel, and by every subset of them.
 
     A cube with a distinct count would shuffle each user once per subset. Here the counts of a
-    user are brought together once, and all eight subsets are summed from there.
+    user are brought together once, and all eight subsets are summed from there. Spark would
+    size those tasks by the shuffled bytes, which are far fewer, so the rooms are counted first.
     """
+    tasks = max(rooms.count() // rooms_per_task, rooms.sparkSession.sparkContext.defaultParallelism)
     dimensions = list(_ROLLUP_DIMENSIONS.values())
     levels = [
         "+".join(subset) or "total"
@@ -113,7 +118,7 @@ def rollup(rooms: DataFrame) -> DataFrame:
         chats(rooms)
         .groupBy("userid", *dimensions)
         .agg(row_count().alias("chats"), count_where(labels.closed_by_bot()).alias("bot_chats"))
-        .repartition("userid")
+        .repartition(tasks, "userid")
         .withColumn("level", F.explode(F.lit(levels)))
         .withColumns(within_level)
         .groupBy("userid", "level", *dimensions)

@@ -7,7 +7,8 @@ rewrites is thus finished by the next one.
 
 import json
 import logging
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 _PARTITIONS = ["source", "export_month"]
 _COLUMNS = f"source string, update_id bigint, {STORED_DDL}, erased boolean, export_month string"
 
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 64
+
 
 @dataclass(frozen=True)
 class RoomStore:
@@ -41,7 +44,8 @@ class RoomStore:
             rows = rows.unionByName(named, allowMissingColumns=True).select(rows.columns)
         added = {"erased": F.lit(False), "export_month": period_of(F.col("exported_at"))}
         files.write_note(self.spark, self._journal, "")
-        write_table(rows.withColumns(added), f"{self.folder}/rooms", _PARTITIONS)
+        with _unsorted_writes(self.spark):
+            write_table(rows.withColumns(added), f"{self.folder}/rooms", _PARTITIONS)
 
     def read(self) -> DataFrame:
         """All rows, once a rewrite that was stopped has been finished."""
@@ -56,7 +60,8 @@ class RoomStore:
         """Make ``rows`` the content of the partitions in which ``changed`` has rows."""
         partitions = changed.agg(F.collect_set(_partition())).first()[0]
         if partitions:
-            with safety_copy(rows.where(_partition().isin(partitions)), _PARTITIONS) as copy:
+            content = rows.where(_partition().isin(partitions))
+            with _unsorted_writes(self.spark), safety_copy(content, _PARTITIONS) as copy:
                 files.write_note(self.spark, self._journal, json.dumps([copy, partitions]))
                 self._finish(copy, partitions)
 
@@ -77,6 +82,21 @@ class RoomStore:
         files.write_note(self.spark, self._journal, "")
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """In this block, a task keeps a file open for each partition that it writes to.
+
+    By default it first sorts all its rows by partition, unpacked to many times their stored size.
+    Now it sorts only what is left once it has too many open files.
+    """
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(before), _OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def _partition() -> Column:
     """A row's folder within the table."""
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in _PARTITIONS))

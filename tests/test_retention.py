@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from roomtally.jobs.retention import store as stores
 from roomtally.jobs.retention.erasure import erase_users
@@ -64,3 +65,23 @@ def test_erasure_reaches_every_version_of_a_room_and_leaves_no_copy(spark, tmp_p
         assert_rows(spark.read.parquet(f"{tmp_path}/erasures"), counts)
     on_disk = str([pq.ParquetFile(file).read().to_pylist() for file in files_below(tmp_path)])
     assert "stays" in on_disk and "private" not in on_disk and "007" not in on_disk
+
+
+def test_months_are_written_side_by_side_instead_of_sorted(spark, tmp_path):
+    setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, partition_by = spark.conf.get(setting), DataFrameWriter.partitionBy
+
+    def recording(writer, *columns):
+        if columns:
+            open_files.append(int(spark.conf.get(setting)))
+        return partition_by(writer, *columns)
+
+    months = [datetime(2023, 1 + number % 12, 1) for number in range(24)]
+    rooms = [room(roomcode=f"r{n}", userid=f"u{n}", exported_at=at) for n, at in enumerate(months)]
+    store = stores.RoomStore(spark, str(tmp_path))
+    with patch.object(DataFrameWriter, "partitionBy", recording):
+        store.fill(chat_rooms=frame(spark, rooms).coalesce(1))
+        found = erase_users(store, table_of(spark, [("u0",)], "userid string"))
+    assert_rows(found.select("userid"), [(None,), *((f"u{n}",) for n in range(1, 24))])
+    assert len(open_files) == 2 and min(open_files) > 12
+    assert spark.conf.get(setting) == before

@@ -15,12 +15,10 @@ from roomtally.llm import minhash, packing
 from roomtally.llm.passages.dedup import drop_repeated_passages
 from roomtally.llm.quality import rules, weak_labels
 from roomtally.llm.support.codec import tokenizer_file
+from roomtally.llm.support.frames import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING
 from roomtally.sources.scratch import LoopState
 from roomtally.sources.tables import load_table
 
-# Spark's default of 64 MB is held several times over by every task, outside the heap.
-ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
-
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 

@@ -15,12 +15,15 @@
    and more holders of those, until it is cut or has met them all.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from roomtally.llm.passages import holders, windows
 from roomtally.llm.passages.windows import TOKEN_TYPE, Passages
@@ -31,16 +34,24 @@ from roomtally.llm.support.frames import (
     identified_texts,
     one_per_id,
     releasing_shuffles,
+    small_batches,
     with_rare,
     workspace,
 )
-from roomtally.llm.support.texts import Texts, binary_array, slices, text_function
+from roomtally.llm.support.texts import packed, slices, text_function, unpacked
 from roomtally.operators.groups import join_totals
 from roomtally.sources.scratch import lookup_table, materialize, staged
 
 Batches = Iterator[pa.RecordBatch]
 
 _CUT = "first long, stop long, source_id long"
+_SPANS = "array<struct<first int, stop int>>"
+_CANDIDATE = "source_id long, shift int, first int, stop int"
+
+# A document's windows are packed into one value. One is ``later`` if a lower id has its key too.
+_WINDOW = np.dtype(
+    [("key", "<i8"), ("first", "<i4"), ("stop", "<i4"), ("centre", "<i4"), ("later", "?")]
+)
 
 # Each pass of the search for hidden sources tries so many times more holders than the one before.
 _WIDENING = 32
@@ -49,6 +60,7 @@ _WIDENING = 32
 _CROWD = 128
 
 _PROBE = ["probe", "partner"]
+_RUN = ["doc_id", "begin", "end"]
 
 # The keys of so much text are dealt into buckets at a time.
 _BLOCK_BYTES = 8 * 1024 * 1024
@@ -81,7 +93,8 @@ def drop_repeated_passages(docs: DataFrame, method: Passages = Passages()) -> Da
 
 def _cleaned(texts: DataFrame, method: Passages) -> DataFrame:
     """The rows with their cleaned ``text``, its ``passages`` and whether it is ``emptied``."""
-    with workspace() as store, releasing_shuffles(texts.sparkSession):
+    spark = texts.sparkSession
+    with workspace() as store, releasing_shuffles(spark), small_batches(spark):
         cuts = _cuts(texts.select("doc_id", "text"), method, store)
         cuts = materialize(_per_document(cuts, "cuts"))
     # Marked as nondeterministic so that a filter on the result does not run it a second time.
@@ -101,45 +114,64 @@ def _cuts(texts: DataFrame, method: Passages, store: Store) -> DataFrame:
     """The words ``first`` to ``stop`` of ``doc_id`` that ``source_id`` had earlier; may overlap."""
     buckets = holders.bucket_count(texts)
     with workspace() as briefly:
-        matches = _matches(texts, method, buckets, briefly)
+        matches = briefly(_matches(texts, method, buckets))
         cuts = store(_cuts_by_earliest(matches, texts, method, buckets, briefly))
         gone = store(covered(cuts, ["doc_id"], 1, buckets))
-        held = store(_wanted_windows(matches, gone, method))
-    with staged(_stretches(texts, held, method, buckets)) as voted:
-        stretches = store(_possible_sources(holders.with_counts(voted, buckets), method))
-    for found in _hidden_copies(stretches, held, gone, texts, method, buckets, store):
+        held = store(_wanted_windows(matches, gone, method, buckets))
+    with staged(_stretches(texts, held, method)) as voted:
+        stretches = store(_possible_sources(voted, method, buckets))
+    for found in _hidden_copies(stretches, held.drop("spans"), gone, texts, method, buckets, store):
         cuts = cuts.union(found)
     return cuts
 
 
-def _matches(texts: DataFrame, method: Passages, buckets: int, store: Store) -> DataFrame:
-    """The shared windows, with the ``source_id`` and ``shift`` of the earliest of their key."""
+def _matches(texts: DataFrame, method: Passages, buckets: int) -> DataFrame:
+    """One row for each document with shared ``windows``, and the ``block`` that it was read in.
+
+    Its ``candidates`` are the passages for which enough earliest holders point to the same place,
+    and its ``suspects`` those of which all min-hashes are shared.
+    """
 
     def find(batches: Batches) -> Iterator[pa.Table]:
         for block in slices(batches, limit=_BLOCK_BYTES):
             parts = [windows.compact_windows(part, method) for part in slices([block])]
             yield pa.concat_tables(parts)
 
-    columns = "key long, doc_id long, first int, stop int, centre int"
-    shared = holders.with_earliest(texts, find, columns, buckets, store)
-    return shared.withColumn("shift", F.col("place") - F.col("centre")).drop("place")
+    def summarize(rows: np.ndarray) -> pa.Table:
+        rows = rows.take(np.argsort(rows["doc_id"]))
+        firsts = np.flatnonzero(arrays.run_starts(rows["doc_id"]))
+        ids, later = rows["doc_id"][firsts], rows["doc_id"] != rows["source_id"]
+        spans = pa.table({name: rows[name] for name in ("doc_id", "first", "stop")})
+        votes = spans.add_column(1, "shift", [rows["place"] - rows["centre"]])
+        votes = votes.add_column(1, "source_id", [rows["source_id"]]).filter(later)
+        shared = arrays.records(_WINDOW, rows, later=later)
+        columns = {
+            "doc_id": ids,
+            "block": np.repeat(ids[:1], len(ids)),
+            "windows": packed(shared, np.append(firsts, len(rows))),
+            "candidates": _listed(_swept(votes, method.votes), ids),
+            "suspects": _listed(_swept(spans, method.hashes), ids),
+        }
+        return pa.table(columns)
+
+    columns = "doc_id long, block long, windows binary"
+    columns = f"{columns}, candidates array<struct<{_CANDIDATE}>>, suspects {_SPANS}"
+    return holders.with_earliest(texts, find, ["first", "stop"], summarize, columns, buckets)
 
 
 def _cuts_by_earliest(
     matches: DataFrame, texts: DataFrame, method: Passages, buckets: int, store: Store
 ) -> DataFrame:
     """The cuts that the earliest holders of the windows give, and all verbatim ones."""
-    later = matches.where(F.col("doc_id") != F.col("source_id"))
-    candidates = store(covered(later, ["doc_id", "source_id", "shift"], method.votes, buckets))
-    all_shared = covered(matches, ["doc_id"], method.hashes, buckets)
-    suspects = store(_per_document(all_shared, "suspects"))
+    candidates = matches.select("doc_id", F.inline("candidates"))
+    suspects = matches.select("doc_id", "suspects").where(F.size("suspects") > 0)
     involved = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
     involved = lookup_table(involved.union(suspects.select("doc_id")).distinct())
     tokens = store(_tokens(texts.join(involved, "doc_id", "left_semi"), method))
 
     verified = store(_verified(candidates, tokens, method))
     left = suspects.join(_per_document(verified, "cuts"), "doc_id", "left").join(tokens, "doc_id")
-    return verified.union(_verbatim(left, method, buckets, store))
+    return verified.union(_verbatim(left, method, buckets))
 
 
 def _hidden_copies(
@@ -155,8 +187,8 @@ def _hidden_copies(
 
     A passage leaves the search once it is cut, so that a group of near copies forms few pairs.
     """
-    probes = _probes(stretches, gone, method, np.inf)
-    asked, offers = _with_holders(probes, stretches, method, store)
+    runs = store(_open_runs(stretches, held, gone, method, np.inf))
+    asked, offers = _with_holders(runs, stretches, method, buckets, store)
     involved = lookup_table(asked.select("doc_id").union(offers.select("source_id")).distinct())
     tokens = store(_tokens(texts.join(involved, "doc_id", "left_semi"), method))
     held, stretches = (rows.join(involved, "doc_id", "left_semi") for rows in (held, stretches))
@@ -164,26 +196,26 @@ def _hidden_copies(
     # Holders are drawn by lot, as ranking them would gather a common token in one task.
     lot = F.pmod(F.xxhash64("source_id"), F.lit(1 << 40)) / (1 << 40)
     tried = _WIDENING
-    while not asked.isEmpty():
-        aligned = _aligned(asked, offers.where(lot * F.col("holders") <= tried), held)
-        candidates = _with_margin(aligned, ["doc_id", "source_id", "shift"], method, buckets)
+    while most := asked.agg(F.max("holders")).first()[0]:
+        aligned = _aligned(asked, offers.where(lot * F.col("holders") <= tried), runs, held, method)
+        candidates = store(covered(aligned, ["doc_id", "source_id", "shift"], 1, buckets))
         found = store(_verified(candidates, tokens, method, nudge=1))
         yield found
-        waiting = asked.where(F.col("holders") > tried).select("doc_id")
-        if waiting.isEmpty():
+        if most <= tried:
             return
+        waiting = lookup_table(asked.where(F.col("holders") > tried).select("doc_id").distinct())
         gone, tried = gone.union(found.drop("source_id")), tried * _WIDENING
-        left = stretches.join(lookup_table(waiting.distinct()), "doc_id", "left_semi")
-        probes = _probes(left, gone, method, _CROWD)
-        asked, offers = _with_holders(probes, stretches, method, store)
+        left = (rows.join(waiting, "doc_id", "left_semi") for rows in (stretches, held, gone))
+        runs = store(_open_runs(*left, method, _CROWD))
+        asked, offers = _with_holders(runs, stretches, method, buckets, store)
 
 
 def _with_holders(
-    probes: DataFrame, stretches: DataFrame, method: Passages, store: Store
+    runs: DataFrame, stretches: DataFrame, method: Passages, buckets: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """The probes that an earlier document can answer, and their offers, both with ``holders``."""
-    kind, probes = [*_PROBE, "source_size"], store(probes)
-    offers = _offers(stretches, probes, method, store)
+    kind, probes = [*_PROBE, "source_size"], runs.select(*_RUN, F.inline("probes"))
+    offers = _offers(stretches, probes, method, buckets, store)
     totals = offers.groupBy(kind).agg(
         F.count("*").alias("holders"), F.min("source_id").alias("lowest")
     )
@@ -192,25 +224,50 @@ def _with_holders(
     return asked, offers.join(lookup_table(asked.select(*kind, "holders").distinct()), kind)
 
 
-def _wanted_windows(matches: DataFrame, gone: DataFrame, method: Passages) -> DataFrame:
-    """All windows of the keys that a later holder has in a passage with words not yet ``gone``."""
-    inside = (
-        (F.col("doc_id") == F.col("owner"))
-        & (F.col("first") >= F.col("begin"))
-        & (F.col("stop") + method.words - 1 <= F.col("end"))
-    )
-    later = matches.where(F.col("doc_id") != F.col("source_id"))
-    left = later.join(gone.toDF("owner", "begin", "end"), inside, "left_anti")
-    return matches.drop("shift").join(lookup_table(left.select("key").distinct()), "key")
+def _wanted_windows(
+    matches: DataFrame, gone: DataFrame, method: Passages, buckets: int
+) -> DataFrame:
+    """All ``windows`` of the keys that a later holder has in a passage with words not yet ``gone``.
+
+    A document's ``spans`` are the passages that enough of them cover, with a margin.
+    """
+
+    def ask(docs: pa.Table, cuts: pa.Table) -> pa.Table:
+        docs, cuts = docs.sort_by("doc_id"), _in_order(cuts, ["doc_id", "first"])
+        (shared, bounds), ids = unpacked(docs["windows"], _WINDOW), docs["doc_id"].to_numpy()
+        tags, owners = arrays.rows_of(bounds) << 32, np.searchsorted(ids, cuts["doc_id"]) << 32
+        begins, ends = (owners | cuts[end].to_numpy() for end in ("first", "stop"))
+        reached = np.append(-1, ends)[np.searchsorted(begins, tags | shared["first"], "right")]
+        wanted = shared["later"] & ((tags | shared["stop"]) + method.words - 1 > reached)
+        return pa.table(holders.marking(shared["key"], wanted, docs["block"][0].as_py(), buckets))
+
+    def keep(docs: pa.Table, marks: Callable) -> pa.Table:
+        docs = docs.sort_by("doc_id")
+        (shared, bounds), ids = unpacked(docs["windows"], _WINDOW), docs["doc_id"].to_numpy()
+        wanted = np.flatnonzero(marks(shared["key"]))
+        held, bounds = shared.take(wanted), np.searchsorted(wanted, bounds)
+        owners = np.repeat(ids, np.diff(bounds))
+        spans = pa.table({"doc_id": owners, "first": held["first"], "stop": held["stop"]})
+        columns = {
+            "doc_id": ids,
+            "windows": packed(held.take(np.argsort(_search_keys(held, bounds))), bounds),
+            "spans": _listed(_with_margin(_swept(spans, method.votes), method), ids),
+        }
+        return pa.table(columns).filter(np.diff(bounds) > 0)
+
+    docs = matches.select("block", "doc_id", "windows")
+    cuts = gone.join(matches.select("doc_id", F.col("block").alias("home")), "doc_id")
+    both = docs.groupBy("block").cogroup(cuts.groupBy("home"))
+    columns = f"doc_id long, windows binary, spans {_SPANS}"
+    return holders.with_marks(docs, both.applyInArrow(ask, holders.QUESTIONS), keep, columns)
 
 
-def _stretches(texts: DataFrame, held: DataFrame, method: Passages, buckets: int) -> DataFrame:
+def _stretches(texts: DataFrame, held: DataFrame, method: Passages) -> DataFrame:
     """The 64-bit ``tokens`` from ``first`` on, around the passages that enough windows cover.
 
     Documents that were read together form a ``block``, which is named after the first of them.
     """
-    voted = covered(held, ["doc_id"], method.votes, buckets)
-    spans = lookup_table(_per_document(_with_margin(voted, ["doc_id"], method, buckets), "spans"))
+    spans = lookup_table(held.select("doc_id", "spans").where(F.size("spans") > 0))
 
     def around(part: pa.RecordBatch) -> pa.RecordBatch:
         tokens, bounds = method.tokens(part["text"])
@@ -218,8 +275,8 @@ def _stretches(texts: DataFrame, held: DataFrame, method: Passages, buckets: int
         first, stop = (ends.to_numpy() for ends in part["spans"].flatten().flatten())
         counts = np.minimum(stop + method.width - 1, np.diff(bounds)[rows]) - first
         taken = tokens[arrays.ranges(bounds[rows] + first, counts)]
-        packed = binary_array(taken, arrays.bounds_of(counts) * taken.itemsize)
-        columns = {"doc_id": part["doc_id"].take(rows), "first": first, "tokens": packed}
+        stretch = packed(taken, arrays.bounds_of(counts))
+        columns = {"doc_id": part["doc_id"].take(rows), "first": first, "tokens": stretch}
         return pa.record_batch(columns)
 
     def extract(batches: Batches) -> Batches:
@@ -231,28 +288,32 @@ def _stretches(texts: DataFrame, held: DataFrame, method: Passages, buckets: int
     return texts.join(spans, "doc_id").mapInArrow(extract, columns)
 
 
-def _possible_sources(stretches: DataFrame, method: Passages) -> DataFrame:
-    """The stretches with passages that could match, and the least ``source_size`` among those."""
+def _possible_sources(stretches: DataFrame, method: Passages, buckets: int) -> DataFrame:
+    """The counted stretches with passages that could match, and their least ``source_size``."""
 
-    def least_size(tokens: bytes, counts: bytes) -> int | None:
-        shared = np.flatnonzero(np.frombuffer(counts, holders.COUNT_TYPE))
-        runs = windows.possible_sources(np.frombuffer(tokens, np.uint64), shared, method)
-        return min((size for _, _, size in runs), default=None)
+    def possible(part: pa.RecordBatch) -> pa.RecordBatch:
+        tokens, bounds = unpacked(part["tokens"], np.uint64)
+        shared = np.flatnonzero(unpacked(part["counts"], holders.COUNT_TYPE)[0] > 0)
+        runs = windows.possible_sources(tokens, shared, method, bounds)
+        firsts, _, sizes = np.array(runs, np.int32).reshape(-1, 3).T
+        least = np.full(len(part), method.width + 1, np.int32)
+        np.minimum.at(least, np.searchsorted(bounds, firsts, "right") - 1, sizes)
+        return part.append_column("source_size", pa.array(least)).filter(least <= method.width)
 
-    def judge(batches: Batches) -> Batches:
-        for part in slices(batches, "tokens"):
-            sizes = map(least_size, part["tokens"].to_pylist(), part["counts"].to_pylist())
-            yield part.append_column("source_size", pa.array(sizes, pa.int32())).drop_null()
+    def judge(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(map(possible, slices(rows.to_batches(), "tokens")))
 
-    rows = stretches.drop("block")
-    return rows.mapInArrow(judge, f"{rows.schema.toDDL()}, source_size int")
+    columns = f"{stretches.schema.toDDL()}, counts binary, earlier binary, source_size int"
+    return holders.with_counts(stretches, judge, columns, buckets)
 
 
-def _probes(stretches: DataFrame, gone: DataFrame, method: Passages, crowd: float) -> DataFrame:
-    """The passages ``begin`` to ``end`` that could lose more words, once for each ``probe``.
+def _open_runs(
+    stretches: DataFrame, held: DataFrame, gone: DataFrame, method: Passages, crowd: float
+) -> DataFrame:
+    """The passages ``begin`` to ``end`` that could lose more words, with their later ``windows``.
 
-    Their source has one of these tokens near its ``partner``, and a passage of at most ``size``
-    distinct tokens.
+    For one of the ``probes``, their source has the token ``probe`` near its ``partner``, and a
+    passage of at most ``size`` distinct tokens.
     """
 
     def of_stretch(row: dict) -> Iterator[tuple]:
@@ -260,84 +321,128 @@ def _probes(stretches: DataFrame, gone: DataFrame, method: Passages, crowd: floa
         uncut = np.ones(len(tokens) + method.shingle_words - 1, bool)
         for cut in row["cuts"] or []:
             uncut[max(cut["first"] - start, 0) : max(cut["stop"] - start, 0)] = False
-        earlier = np.frombuffer(row["earlier"], bool)
+        earlier, runs = np.frombuffer(row["earlier"], bool), defaultdict(list)
         if uncut.any() and earlier.any():
             counts = np.frombuffer(row["counts"], holders.COUNT_TYPE) * earlier
             for first, stop, *probe in windows.probes(tokens, counts, uncut, method, crowd):
-                yield row["doc_id"], start + first, start + stop, *probe
+                runs[start + first, start + stop].append(tuple(probe))
+        for (begin, end), probes in runs.items():
+            own = np.frombuffer(row["windows"], _WINDOW)
+            own = own.compress(own["later"] & (own["first"] < end) & (own["stop"] > begin))
+            yield row["doc_id"], begin, end, own.tobytes(), probes
 
     def search(batches: Batches) -> Batches:
         for part in slices(batches, "tokens"):
-            found = [probe for row in part.to_pylist() for probe in of_stretch(row)]
-            columns = np.array(found, np.int64).reshape(-1, len(names)).T
-            yield pa.record_batch(list(columns), names)
+            found = [run for row in part.to_pylist() for run in of_stretch(row)]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, run_type))
 
-    names = ["doc_id", "begin", "end", *_PROBE, "size"]
-    rows = stretches.join(_per_document(gone, "cuts"), "doc_id", "left")
-    return rows.mapInArrow(search, ", ".join(f"{name} long" for name in names))
+    columns = StructType.fromDDL(
+        "doc_id long, begin long, end long, windows binary,"
+        " probes array<struct<probe long, partner long, size long>>"
+    )
+    run_type, rows = to_arrow_type(columns), stretches.drop("block", "source_size")
+    rows = rows.join(held, "doc_id").join(_per_document(gone, "cuts"), "doc_id", "left")
+    return rows.mapInArrow(search, columns)
 
 
-def _offers(stretches: DataFrame, probes: DataFrame, method: Passages, store: Store) -> DataFrame:
+def _offers(
+    stretches: DataFrame, probes: DataFrame, method: Passages, buckets: int, store: Store
+) -> DataFrame:
     """Each ``source_id`` that has a ``probe`` near its ``partner``, and its ``source_size``."""
-
-    def spread(batches: Batches) -> Batches:
-        for part in slices(batches, "tokens"):
-            counts = Texts(part["counts"])
-            shared = np.flatnonzero(counts.data.view(holders.COUNT_TYPE))
-            bounds = counts.bounds // holders.COUNT_TYPE.itemsize
-            rows = arrays.rows_of(bounds)[shared]
-            columns = {
-                "probe": Texts(part["tokens"]).data.view(np.int64)[shared],
-                "source_id": part["doc_id"].take(rows),
-                "source_size": part["source_size"].take(rows),
-                "place": shared + (part["first"].to_numpy() - bounds[:-1])[rows],
-            }
-            yield pa.record_batch(columns)
-
-    tokens = stretches.mapInArrow(spread, "probe long, source_id long, source_size int, place long")
-    named = probes.select(F.explode(F.array(*_PROBE)).alias("probe"), "size")
-    wanted = lookup_table(named.groupBy("probe").agg(F.max("size").alias("size")))
-    found = tokens.join(wanted, "probe").where(F.col("source_size") <= F.col("size"))
-    found = store(
-        found.groupBy("probe", "source_id").agg(
-            F.min("source_size").alias("source_size"),
-            F.min("place").alias("low"),
-            F.max("place").alias("high"),
-        )
-    )
-    pairs = lookup_table(probes.where(F.col("probe") != F.col("partner")).select(_PROBE).distinct())
-    partners = found.drop("source_size").toDF("partner", "source_id", "begin", "end")
-    gap = F.greatest(F.col("begin") - F.col("high"), F.col("low") - F.col("end"))
-    both = found.join(pairs, "probe").join(partners, ["partner", "source_id"])
+    found = store(_named_tokens(stretches, probes, buckets))
     singles = found.select("probe", F.col("probe").alias("partner"), "source_id", "source_size")
-    if pairs.isEmpty():
+    pairs = probes.where(F.col("probe") != F.col("partner")).select(_PROBE)
+    if not pairs.count():
         return singles
+    partners = found.drop("source_size").toDF("partner", "source_id", "begin", "end")
+    gap = F.greatest(F.col("begin") - F.col("high"), F.col("low") - F.col("end"))
+    halves = found.join(lookup_table(pairs.distinct()), "probe")
+    both = halves.join(partners, ["partner", "source_id"])
     return singles.union(store(both.where(gap < method.width).select(singles.columns)))
 
 
-def _aligned(asked: DataFrame, offers: DataFrame, held: DataFrame) -> DataFrame:
+def _named_tokens(stretches: DataFrame, probes: DataFrame, buckets: int) -> DataFrame:
+    """Each token of the probes with each possible source, which has it from ``low`` to ``high``."""
+
+    def name(batches: Batches) -> Batches:
+        for batch in batches:
+            tokens = np.concatenate([batch[side] for side in _PROBE])
+            yield holders.marking(tokens, np.tile(batch["size"], 2), None, buckets)
+
+    def shared_tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tokens, bounds = unpacked(rows["tokens"], np.int64)
+        places = np.flatnonzero(unpacked(rows["counts"], holders.COUNT_TYPE)[0] > 0)
+        return tokens[places], places, bounds
+
+    def ask(rows: pa.Table) -> pa.Table:
+        tokens, block = shared_tokens(rows)[0], rows["block"][0].as_py()
+        return pa.table(holders.marking(tokens, np.zeros_like(tokens), block, buckets))
+
+    def offer(rows: pa.Table, largest: Callable) -> pa.Table:
+        tokens, places, bounds = shared_tokens(rows)
+        owners, sizes = arrays.rows_of(bounds)[places], rows["source_size"].to_numpy()
+        named = np.flatnonzero(sizes[owners] <= largest(tokens))
+        owners = owners[named]
+        columns = {
+            "probe": tokens[named],
+            "source_id": rows["doc_id"].take(owners),
+            "size": sizes[owners],
+            "place": places[named] + (rows["first"].to_numpy() - bounds[:-1])[owners],
+        }
+        found = pa.table(columns).group_by(["probe", "source_id"], use_threads=False)
+        found = found.aggregate([("size", "min"), ("place", "min"), ("place", "max")])
+        return found.rename_columns(["probe", "source_id", "source_size", "low", "high"])
+
+    rows = stretches.select("block", "doc_id", "first", "tokens", "counts", "source_size")
+    questions = rows.groupBy("block").applyInArrow(ask, holders.QUESTIONS)
+    questions = questions.union(probes.select(*_PROBE, "size").mapInArrow(name, holders.QUESTIONS))
+    columns = "probe long, source_id long, source_size int, low long, high long"
+    return holders.with_marks(rows, questions, offer, columns)
+
+
+def _aligned(
+    asked: DataFrame, offers: DataFrame, runs: DataFrame, held: DataFrame, method: Passages
+) -> DataFrame:
     """The candidates for which a window points to an earlier holder of one of the probes.
 
     One vote is enough here, as an added or dropped word splits the votes between two shifts.
     """
-    run = ["doc_id", "begin", "end"]
+
+    def align(batches: Batches) -> Batches:
+        for part in slices(batches, "theirs"):
+            own, own_bounds = unpacked(part["windows"], _WINDOW)
+            theirs, bounds = unpacked(part["theirs"], _WINDOW)
+            sought, known = _search_keys(own, own_bounds), _search_keys(theirs, bounds)
+            low = np.searchsorted(known, sought)
+            counts = np.searchsorted(known, sought, "right") - low
+            rows = np.repeat(arrays.rows_of(own_bounds), counts)
+            own, theirs = np.repeat(own, counts), theirs.take(arrays.ranges(low, counts))
+            columns = {
+                "doc_id": part["doc_id"].take(rows),
+                "source_id": part["source_id"].take(rows),
+                "shift": theirs["centre"] - own["centre"],
+                "first": own["first"],
+                "stop": own["stop"],
+            }
+            votes = pa.table(columns).filter(own["key"] == theirs["key"])
+            yield from _with_margin(votes, method).to_batches()
+
     met = asked.join(offers, [*_PROBE, "source_size"]).where(F.col("source_id") < F.col("doc_id"))
-    later = held.where(F.col("doc_id") != F.col("source_id")).drop("source_id")
-    overlap = (F.col("first") < F.col("end")) & (F.col("stop") > F.col("begin"))
-    own = asked.select(run).distinct().join(later, "doc_id").where(overlap)
-    theirs = held.select("key", "doc_id", "centre").toDF("key", "source_id", "place")
-    partners = met.select(*run, "source_id").distinct()
-    pairs = own.join(partners, run).join(theirs, ["key", "source_id"])
-    return pairs.withColumn("shift", F.col("place") - F.col("centre"))
+    partners = met.select(*_RUN, "source_id").distinct().join(runs.drop("probes"), _RUN)
+    pairs = partners.drop("begin", "end").join(held.toDF("source_id", "theirs"), "source_id")
+    return pairs.mapInArrow(align, f"doc_id long, {_CANDIDATE}")
 
 
-def _with_margin(
-    spans: DataFrame, keys: Sequence[str], method: Passages, buckets: int
-) -> DataFrame:
+def _search_keys(held: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The row of each window with half of its key. Wanted windows are stored in this order."""
+    return arrays.rows_of(bounds) << 32 | held["key"] & 0xFFFFFFFF
+
+
+def _with_margin(spans: pa.Table, method: Passages) -> pa.Table:
     """The spans of passages widened on both sides, and merged where they then meet."""
-    first, stop = F.col("first") - method.margin, F.col("stop") + method.margin
-    widened = spans.withColumns({"first": F.greatest(first, F.lit(0)), "stop": stop})
-    return covered(widened, keys, 1, buckets)
+    *keys, first, stop = spans.columns
+    first, stop = np.maximum(first.to_numpy() - method.margin, 0), stop.to_numpy() + method.margin
+    return _swept(pa.table([*keys, first, stop], schema=spans.schema), 1)
 
 
 def covered(intervals: DataFrame, keys: Sequence[str], depth: int, buckets: int = 200) -> DataFrame:
@@ -348,21 +453,38 @@ def covered(intervals: DataFrame, keys: Sequence[str], depth: int, buckets: int
     """
 
     def sweep(bucket: pa.Table) -> pa.Table:
-        rows = bucket.drop_columns("bucket").sort_by([(key, "ascending") for key in keys])
-        fresh = np.any([arrays.run_starts(rows[key].to_numpy()) for key in keys], axis=0)
-        first, stop = (np.cumsum(fresh) << 32 | rows[end].to_numpy() for end in ("first", "stop"))
-        ends = np.sort(np.concatenate([2 * first, 2 * stop + 1]))
-        closes = ends & 1
-        first, stop = (ends[np.cumsum(1 - 2 * closes) + closes == depth] >> 1).reshape(-1, 2).T
-        owners = rows.select(keys).filter(fresh).take((first >> 32) - 1)
-        spans = pa.table([*owners, first & 0xFFFFFFFF, stop & 0xFFFFFFFF], schema=rows.schema)
-        return spans.filter(stop > first)
+        return _swept(bucket.drop_columns("bucket"), depth)
 
     spans = intervals.select(*keys, F.col("first").cast("int"), F.col("stop").cast("int"))
     dealt = spans.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     return dealt.groupBy("bucket").applyInArrow(sweep, spans.schema)
 
 
+def _swept(intervals: pa.Table, depth: int) -> pa.Table:
+    """``covered`` inside a task, in order. The keys are the columns before ``first``."""
+    keys = intervals.column_names[:-2]
+    rows = _in_order(intervals, keys)
+    fresh = np.any([arrays.run_starts(rows[key].to_numpy()) for key in keys], axis=0)
+    first, stop = (np.cumsum(fresh) << 32 | rows[end].to_numpy() for end in ("first", "stop"))
+    ends = np.sort(np.concatenate([2 * first, 2 * stop + 1]))
+    closes = ends & 1
+    first, stop = (ends[np.cumsum(1 - 2 * closes) + closes == depth] >> 1).reshape(-1, 2).T
+    owners = rows.select(keys).filter(fresh).take((first >> 32) - 1)
+    spans = pa.table([*owners, first & 0xFFFFFFFF, stop & 0xFFFFFFFF], schema=rows.schema)
+    return spans.filter(stop > first)
+
+
+def _in_order(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
+    return rows.sort_by([(key, "ascending") for key in keys])
+
+
+def _listed(spans: pa.Table, ids: np.ndarray) -> pa.Array:
+    """A list of the spans of each document. Both are in order of ``doc_id``."""
+    bounds = np.append(np.searchsorted(spans["doc_id"].to_numpy(), ids), len(spans))
+    fields = {name: spans[name].combine_chunks() for name in spans.column_names[1:]}
+    return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
+
+
 def _per_document(spans: DataFrame, name: str) -> DataFrame:
     span = F.struct(*spans.drop("doc_id").columns)
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias(name))
@@ -372,8 +494,8 @@ def _tokens(texts: DataFrame, method: Passages) -> DataFrame:
     def tokenize(batches: Batches) -> Batches:
         for part in slices(batches):
             tokens, bounds = method.tokens(part["text"])
-            packed = binary_array(tokens.astype(TOKEN_TYPE), bounds * TOKEN_TYPE.itemsize)
-            yield pa.record_batch({"doc_id": part["doc_id"], "tokens": packed})
+            short = packed(tokens.astype(TOKEN_TYPE), bounds)
+            yield pa.record_batch({"doc_id": part["doc_id"], "tokens": short})
 
     return texts.mapInArrow(tokenize, "doc_id long, tokens binary")
 
@@ -416,10 +538,9 @@ def _verified(
 
     def verify(batches: Batches) -> Batches:
         for part in slices(batches, "own"):
-            own, other = Texts(part["own"]), Texts(part["other"])
-            rows, first, stop = windows.matching_spans(
-                own.data.view(TOKEN_TYPE), other.data.view(TOKEN_TYPE), own.bounds // size, method
-            )
+            own, bounds = unpacked(part["own"], TOKEN_TYPE)
+            other, _ = unpacked(part["other"], TOKEN_TYPE)
+            rows, first, stop = windows.matching_spans(own, other, bounds, method)
             start = part["first"].to_numpy()[rows]
             columns = {
                 "doc_id": part["doc_id"].take(rows),
@@ -432,13 +553,12 @@ def _verified(
     return pairs.mapInArrow(verify, f"doc_id long, {_CUT}")
 
 
-def _verbatim(docs: DataFrame, method: Passages, buckets: int, store: Store) -> DataFrame:
+def _verbatim(docs: DataFrame, method: Passages, buckets: int) -> DataFrame:
     """The cuts of the suspects that are not cut whole, where an earlier one has the same hash."""
 
     def find(batches: Batches) -> Iterator[pa.Table]:
         for part in slices(batches, "tokens"):
-            packed = Texts(part["tokens"])
-            tokens, bounds = packed.data.view(TOKEN_TYPE), packed.bounds // TOKEN_TYPE.itemsize
+            tokens, bounds = unpacked(part["tokens"], TOKEN_TYPE)
             left = np.zeros(len(tokens), bool)
             for base, doc in zip(bounds, part.select(["suspects", "cuts"]).to_pylist()):
                 for span in doc["suspects"]:
@@ -447,13 +567,19 @@ def _verbatim(docs: DataFrame, method: Passages, buckets: int, store: Store) ->
                     left[base + cut["first"] : base + cut["stop"] - method.words + 1] = False
             starts = np.flatnonzero(left)
             rows = np.searchsorted(bounds, starts, "right") - 1
+            steps = np.minimum(np.diff(starts, append=len(tokens)), method.width)
+            keys = arrays.hash_runs(tokens[arrays.ranges(starts, steps)], method.width)
             columns = {
-                "key": arrays.hash_runs(tokens, method.width)[starts].view(np.int64),
+                "key": keys[arrays.bounds_of(steps)[:-1]].view(np.int64),
                 "doc_id": part["doc_id"].take(rows),
                 "centre": (starts - bounds[rows]).astype(np.int32),
             }
             yield pa.table(columns)
 
-    shared = holders.with_earliest(docs, find, "key long, doc_id long, centre int", buckets, store)
-    later = shared.where(F.col("doc_id") != F.col("source_id"))
-    return later.select("doc_id", "centre", F.col("centre") + method.words, "source_id")
+    def cut(rows: np.ndarray) -> pa.Table:
+        ids, sources, first = rows["doc_id"], rows["source_id"], rows["centre"].astype(np.int64)
+        spans = {"doc_id": ids, "source_id": sources, "first": first, "stop": first + method.words}
+        merged = _swept(pa.table(spans).filter(ids != sources), 1)
+        return merged.select(["doc_id", "first", "stop", "source_id"])
+
+    return holders.with_earliest(docs, find, [], cut, f"doc_id long, {_CUT}", buckets)

@@ -1,7 +1,11 @@
 """Which documents hold the same 64-bit keys, when there is a key for nearly every word.
 
-A row for each key would cost far more than the key itself. The keys of a batch are therefore
-grouped into buckets by hash, and shuffled as one row of arrays per bucket.
+A row for each key would cost far more than the key itself. Documents that are read together form
+a ``block``, which is named after one of them. Its keys are grouped into buckets by hash, and
+shuffled as one packed row per bucket. Each bucket sends its answers back as one row per block.
+
+A caller passes its work on a block's answers as ``finish``. As a step of its own, that work would
+need a second Python process for every task.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,19 +14,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from roomtally.llm.support import arrays
-from roomtally.llm.support.frames import Store
-from roomtally.llm.support.texts import Texts, binary_array
-from roomtally.operators.groups import join_totals
+from roomtally.llm.support.texts import packed, unpacked
 
 Batches = Iterator[pa.RecordBatch]
 
 COUNT_TYPE = np.dtype("<f4")
 
+QUESTIONS = "bucket long, block long, records binary"
+
+_MARK = np.dtype([("key", "<i8"), ("mark", "<i4")])
+_PARTIAL = np.dtype([("key", "<i8"), ("earliest", "<i8"), ("several", "?"), ("count", "<i4")])
+_TOTAL = np.dtype([("key", "<i8"), ("earliest", "<i8"), ("count", COUNT_TYPE)])
+
 # A bucket has as many keys as so much text gives, however large the corpus is.
 BUCKET_TEXT_BYTES = 8 * 1024 * 1024
 
@@ -39,20 +46,25 @@ def bucket_count(texts: DataFrame) -> int:
 def with_earliest(
     docs: DataFrame,
     find: Callable[[Batches], Iterator[pa.Table]],
+    fields: list[str],
+    finish: Callable[[np.ndarray], pa.Table],
     columns: str,
     buckets: int,
-    store: Store,
 ) -> DataFrame:
-    """The rows from ``find`` whose ``key`` several documents have.
+    """The ``columns`` that ``finish`` makes of the rows whose ``key`` several documents have.
 
-    The lowest ``doc_id`` and ``centre`` of the key are added as ``source_id`` and ``place``.
+    ``find`` gives a table for each block, of ``key``, ``doc_id``, ``centre`` and other 32-bit
+    ``fields``. The key's lowest ``doc_id`` and ``centre`` are added as ``source_id`` and ``place``.
 
     Most keys occur once, and a single shuffle weeds them out. Of the rows of a key, the earliest of
-    each batch goes to the key's bucket. Its followers are spread evenly, and joined to it later.
+    each block goes to the key's bucket. Its followers are spread evenly, and rejoin it afterwards.
     """
+    places = [(name, "<i4") for name in ("centre", *fields)]
+    sent = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("role", "i1"), *places])
+    placed = np.dtype([*sent.descr, ("source_id", "<i8"), ("place", "<i4")])
 
     def deal(batches: Batches) -> Batches:
-        for table in find(batches):
+        for table in filter(len, find(batches)):
             rows = {name: table[name].to_numpy() for name in table.column_names}
             leaders, roles = _leaders(rows), np.full(len(table), _ALONE, np.int8)
             followers = np.flatnonzero(leaders != np.arange(len(table)))
@@ -60,27 +72,33 @@ def with_earliest(
             roles[leaders[rows["doc_id"] != rows["doc_id"][leaders]]] = _LEADS_OTHER_DOCUMENTS
             groups = rows["key"] % buckets
             groups[followers] = (groups[followers] + followers) % buckets
-            yield _bundled(pa.table({**rows, "role": roles}), groups)
+            yield _bundled(arrays.records(sent, **rows, role=roles), groups, rows["doc_id"][0])
 
-    def weed(bundles: pa.Table) -> pa.Table:
-        rows = _flattened(bundles.drop_columns("group"))
+    def weed(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         leaders, ids, roles = _leaders(rows), rows["doc_id"], rows["role"]
         shared = np.zeros(len(ids), bool)
         shared[leaders[(ids != ids[leaders]) | (roles == _LEADS_OTHER_DOCUMENTS)]] = True
-        placed = pa.table({**rows, "source_id": ids[leaders], "place": rows["centre"][leaders]})
-        return placed.filter(shared[leaders] | (roles == _FOLLOWS))
+        kept = np.flatnonzero(shared[leaders] | (roles == _FOLLOWS))
+        earliest = {"source_id": ids[leaders[kept]], "place": rows["centre"][leaders[kept]]}
+        return kept, arrays.records(placed, rows.take(kept), **earliest)
 
-    columns, role = f"{columns}, role byte", F.col("role")
-    dealt = docs.mapInArrow(deal, _bundle_type(columns)).groupBy("group")
-    repeated = store(dealt.applyInArrow(weed, f"{columns}, source_id long, place int"))
-    led = repeated.where(role.isin(_LEADS, _LEADS_OTHER_DOCUMENTS))
-    waiting = repeated.where(role == _FOLLOWS).drop("source_id", "place")
-    followers = join_totals(waiting, led.select("key", "source_id", "place").distinct(), ["key"])
-    return repeated.where(role != _FOLLOWS).unionByName(store(followers)).drop("role")
+    def rejoin(answers: pa.Table) -> pa.Table:
+        rows, _ = unpacked(answers["records"], placed)
+        follows, leaders = rows["role"] == _FOLLOWS, np.arange(len(rows))
+        led = np.flatnonzero(~follows & (rows["role"] != _ALONE))
+        leaders[follows] = np.append(led, -1)[_index(rows["key"][follows], rows["key"][led])]
+        shared = rows.compress(leaders >= 0)
+        for name in ("source_id", "place"):
+            shared[name] = rows[name][leaders[leaders >= 0]]
+        return finish(shared)
 
+    return _answers(docs.mapInArrow(deal, QUESTIONS), sent, weed).applyInArrow(rejoin, columns)
 
-def with_counts(stretches: DataFrame, buckets: int) -> DataFrame:
-    """Add two packed arrays to the rows, with a value for each of their packed ``tokens``.
+
+def with_counts(
+    stretches: DataFrame, finish: Callable[[pa.Table], pa.Table], columns: str, buckets: int
+) -> DataFrame:
+    """The ``columns`` that ``finish`` makes of the rows, with two values for each of ``tokens``.
 
     ``counts`` says how often all rows have the token, or is zero if only one document has it.
     ``earlier`` says whether a lower ``doc_id`` has it. The rows of a ``block`` ask together and
@@ -93,81 +111,138 @@ def with_counts(stretches: DataFrame, buckets: int) -> DataFrame:
             for first, stop in pairwise([*np.flatnonzero(arrays.run_starts(blocks)), len(batch)]):
                 keys, ids, _ = _spread(batch.slice(first, stop - first))
                 totals, _ = _totals(keys, ids, np.zeros(len(keys), bool), np.ones_like(keys))
-                asked = _bundled(totals, totals["key"].to_numpy() % buckets)
-                yield asked.append_column("block", pa.repeat(blocks[first], len(asked)))
-
-    def answer(bundles: pa.Table) -> pa.Table:
-        totals, places = _totals(**_flattened(bundles.drop_columns(["group", "block"])))
-        blocks = np.repeat(bundles["block"], pc.list_value_length(bundles["key"]))
-        shared = totals["several"].to_numpy()[places]
-        answers = totals.drop_columns("several").take(places[shared])
-        return pa.table(_bundled(answers, blocks[shared]))
-
-    def attach(rows: pa.Table, bundles: pa.Table) -> pa.Table:
-        keys, ids, bounds = _spread(pa.concat_batches(rows.to_batches()))
-        answers = pa.table(_flattened(bundles.drop_columns("group")))
-        found = answers.take(pc.index_in(keys, answers["key"]))
-        counts = found["count"].fill_null(0).to_numpy().astype(COUNT_TYPE)
-        earlier = pc.less(found["earliest"], ids).fill_null(False).to_numpy()
-        rows = rows.append_column("counts", binary_array(counts, bounds * COUNT_TYPE.itemsize))
-        return rows.append_column("earlier", binary_array(earlier, bounds))
-
-    asked = _bundle_type("key long, earliest long, several boolean, count long")
-    questions = stretches.mapInArrow(ask, asked.add("block", "long")).groupBy("group")
-    answers = questions.applyInArrow(answer, _bundle_type("key long, earliest long, count long"))
-    both = stretches.groupBy("block").cogroup(answers.groupBy("group"))
-    added = StructType.fromDDL("counts binary, earlier binary")
-    return both.applyInArrow(attach, StructType([*stretches.schema, *added]))
-
-
-def _leaders(rows: dict[str, np.ndarray]) -> np.ndarray:
+                asked = arrays.records(_PARTIAL, **totals)
+                yield _bundled(asked, totals["key"] % buckets, blocks[first])
+
+    def answer(asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        totals, places = _totals(*(asked[name] for name in _PARTIAL.names))
+        shared = np.flatnonzero(totals["several"][places])
+        return shared, arrays.records(_TOTAL, **totals).take(places[shared])
+
+    def attach(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        (keys, ids, bounds), (totals, _) = _spread(rows), unpacked(answers["records"], _TOTAL)
+        found = _index(keys, totals["key"])
+        counts = np.append(totals["count"], COUNT_TYPE.type(0))[found]
+        earlier = (found >= 0) & (np.append(totals["earliest"], 0)[found] < ids)
+        rows = rows.append_column("counts", packed(counts, bounds))
+        return finish(rows.append_column("earlier", packed(earlier, bounds)))
+
+    answers = _answers(stretches.mapInArrow(ask, QUESTIONS), _PARTIAL, answer)
+    return stretches.groupBy("block").cogroup(answers).applyInArrow(attach, columns)
+
+
+def marking(keys: np.ndarray, marks: np.ndarray, block: int | None, buckets: int) -> pa.RecordBatch:
+    """The ``QUESTIONS`` that put marks on keys, and by which a ``block`` asks for all of theirs."""
+    greatest, _ = _greatest(keys, marks)
+    return _bundled(greatest, greatest["key"] % buckets, block)
+
+
+def with_marks(
+    rows: DataFrame,
+    questions: DataFrame,
+    finish: Callable[[pa.Table, Callable[[np.ndarray], np.ndarray]], pa.Table],
+    columns: str,
+) -> DataFrame:
+    """The ``columns`` that ``finish`` makes of the rows of each ``block``.
+
+    It also gets a function that gives the greatest mark of each key that the block has asked for
+    in ``marking``, which is zero if nobody marked it.
+    """
+
+    def answer(asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        greatest, places = _greatest(asked["key"], asked["mark"])
+        marked = np.flatnonzero((greatest["mark"] > 0)[places])
+        return marked, greatest.take(places[marked])
+
+    def attach(block: pa.Table, answers: pa.Table) -> pa.Table:
+        marked, _ = unpacked(answers["records"], _MARK)
+        return finish(block, lambda keys: np.append(marked["mark"], 0)[_index(keys, marked["key"])])
+
+    answers = _answers(questions, _MARK, answer)
+    return rows.groupBy("block").cogroup(answers).applyInArrow(attach, columns)
+
+
+def _answers(
+    questions: DataFrame,
+    record: np.dtype,
+    answer: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+) -> GroupedData:
+    """The packed ``records`` that the buckets send back, grouped by the block that asked.
+
+    ``answer`` gets a bucket's questions, and gives the rising numbers of some and a record each.
+    """
+
+    def reply(bundles: pa.Table) -> pa.Table:
+        asked, bounds = unpacked(bundles["records"], record)
+        numbers, answers = answer(asked)
+        bounds = np.searchsorted(numbers, bounds)
+        replies = pa.table({"block": bundles["block"], "records": packed(answers, bounds)})
+        return replies.filter(np.diff(bounds) > 0).drop_null()
+
+    replies = questions.groupBy("bucket").applyInArrow(reply, "block long, records binary")
+    return replies.groupBy("block")
+
+
+def _bundled(rows: np.ndarray, groups: np.ndarray, block: int | None) -> pa.RecordBatch:
+    """The ``QUESTIONS`` of a block: one for each of the buckets that ``groups`` names."""
+    sizes = np.bincount(groups)
+    ordered = rows.take(np.argsort(groups.astype(np.min_scalar_type(len(sizes))), kind="stable"))
+    used = np.flatnonzero(sizes)
+    columns = {
+        "bucket": used,
+        "block": pa.repeat(pa.scalar(block, pa.int64()), len(used)),
+        "records": packed(ordered, arrays.bounds_of(sizes[used])),
+    }
+    return pa.record_batch(columns)
+
+
+def _leaders(rows: np.ndarray | dict[str, np.ndarray]) -> np.ndarray:
     """For each row, the number of the earliest row with its key."""
-    again, leaders = np.flatnonzero(arrays.repeats(rows["key"])[0]), np.arange(len(rows["key"]))
-    order = again[np.lexsort([rows[name][again] for name in ("centre", "doc_id", "key")])]
-    fresh = arrays.run_starts(rows["key"][order])
-    leaders[order] = order[fresh][np.cumsum(fresh) - 1]
+    (order, fresh), leaders = arrays.grouped(rows["key"]), np.arange(len(rows["key"]))
+    again = np.flatnonzero(~(fresh & np.roll(fresh, -1)))
+    best, of = members, groups = order[again], np.cumsum(fresh[again]) - 1
+    for name in ("doc_id", "centre"):
+        values, starts = rows[name][best], np.flatnonzero(arrays.run_starts(of))
+        least = np.flatnonzero(values == np.minimum.reduceat(values, starts)[of])
+        best, of = best[least], of[least]
+    leaders[members] = best[arrays.run_starts(of)][groups]
     return leaders
 
 
-def _spread(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of the rows, the document of each, and the bounds of the rows."""
-    packed = Texts(rows["tokens"])
-    keys = packed.data.view(np.int64)
-    bounds = packed.bounds // keys.itemsize
-    return keys, np.repeat(rows["doc_id"].to_numpy(), np.diff(bounds)), bounds
+def _index(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each key among the ``known`` ones, or -1."""
+    return pc.index_in(pa.array(keys), pa.array(known)).fill_null(-1).to_numpy()
 
 
-def _totals(
-    key: np.ndarray, earliest: np.ndarray, several: np.ndarray, count: np.ndarray
-) -> tuple[pa.Table, np.ndarray]:
-    """The totals of each distinct key from partial ones, and the row that each went into."""
-    order, places = np.argsort(key), np.empty(len(key), np.int64)
-    fresh = arrays.run_starts(key[order])
-    places[order], starts, ids = np.cumsum(fresh) - 1, np.flatnonzero(fresh), earliest[order]
-    others = several[order] | (arrays.run_starts(ids) & ~fresh)
-    totals = {
-        "key": key[order[starts]],
-        "earliest": np.minimum.reduceat(ids, starts),
-        "several": np.logical_or.reduceat(others, starts),
-        "count": np.add.reduceat(count[order], starts),
-    }
-    return pa.table(totals), places
+def _spread(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of the rows, the document of each, and the bounds of the rows."""
+    keys, bounds = unpacked(rows["tokens"], np.int64)
+    return keys, np.repeat(rows["doc_id"].to_numpy(), np.diff(bounds)), bounds
 
 
-def _bundled(rows: pa.Table, groups: np.ndarray) -> pa.RecordBatch:
-    """One row for each ``group``, with an array of its values in each column."""
-    coded = pa.array(groups).dictionary_encode()
-    codes = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
-    ordered = rows.take(np.argsort(codes, kind="stable"))
-    bounds = arrays.bounds_of(np.bincount(codes))
-    lists = [pa.ListArray.from_arrays(bounds, values.combine_chunks()) for values in ordered]
-    return pa.record_batch([coded.dictionary, *lists], ["group", *rows.column_names])
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first row of each distinct key, all other rows, and the number of each row's key."""
+    (order, fresh), places = arrays.grouped(keys), np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(fresh) - 1
+    return order.compress(fresh), order.compress(~fresh), places
 
 
-def _bundle_type(columns: str) -> StructType:
-    lists = [StructField(one.name, ArrayType(one.dataType)) for one in StructType.fromDDL(columns)]
-    return StructType([*StructType.fromDDL("group long"), *lists])
+def _greatest(keys: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct key with its greatest mark, and the row that each went into."""
+    firsts, others, places = _distinct(keys)
+    greatest = marks[firsts]
+    np.maximum.at(greatest, places[others], marks[others])
+    return arrays.records(_MARK, key=keys[firsts], mark=greatest), places
 
 
-def _flattened(bundles: pa.Table) -> dict[str, np.ndarray]:
-    return {name: pc.list_flatten(bundles[name]).to_numpy() for name in bundles.column_names}
+def _totals(
+    key: np.ndarray, earliest: np.ndarray, several: np.ndarray, count: np.ndarray
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The totals of each distinct key from partial ones, and the row that each went into."""
+    firsts, others, places = _distinct(key)
+    lowest, shared, sums = earliest[firsts], several[firsts], count[firsts].astype(np.int64)
+    into, ids = places[others], earliest[others]
+    shared[into[several[others] | (ids != lowest[into])]] = True
+    np.minimum.at(lowest, into, ids)
+    np.add.at(sums, into, count[others].astype(np.int64))
+    return {"key": key[firsts], "earliest": lowest, "several": shared, "count": sums}, places

@@ -5,6 +5,7 @@ The tokens of a text are its word shingles, and a passage is named by the word i
 
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -81,8 +82,9 @@ def compact_windows(docs: pa.RecordBatch, method: Passages) -> pa.Table:
     windows = []
     for factor in arrays.mix(np.arange(1, method.hashes + 1)) | 1:
         nodes = tree_nodes(tokens * factor >> 32, method.width)[starts]
-        opening = np.flatnonzero(arrays.run_starts(tokens[nodes], start_bounds))
-        rows, centres = np.searchsorted(start_bounds, opening, "right") - 1, nodes[opening]
+        moved = np.flatnonzero(arrays.run_starts(nodes))
+        opening = moved[arrays.run_starts(tokens[nodes[moved]], moved.searchsorted(start_bounds))]
+        rows, centres = arrays.rows_of(opening.searchsorted(start_bounds)), nodes[opening]
         columns = {
             "key": arrays.mix(tokens[centres] + factor).view(np.int64),
             "doc_id": docs["doc_id"].take(rows),
@@ -120,14 +122,20 @@ def matching_spans(
     return rows[first], first - bounds[rows[first]], stop - bounds[rows[first]]
 
 
-def possible_sources(tokens: np.ndarray, shared: ArrayLike, method: Passages) -> list[tuple]:
+def possible_sources(
+    tokens: np.ndarray, shared: ArrayLike, method: Passages, bounds: np.ndarray | None = None
+) -> list[tuple]:
     """The runs of passages that could match, if other texts have only the tokens at ``shared``.
 
-    Each comes with the fewest distinct tokens that one of its passages has.
+    Each comes with the fewest distinct tokens that one of its passages has. With ``bounds``, the
+    tokens are those of several texts.
     """
     sizes, known = _distinct_in_runs(tokens, method.width, shared)
-    runs = arrays.true_runs(100 * known >= method.percent * sizes)
-    return [(first, stop, sizes[first:stop].min()) for first, stop in runs]
+    possible = 100 * known >= method.percent * sizes
+    if bounds is not None:
+        rows = arrays.rows_of(bounds)
+        possible &= rows[: len(possible)] == rows[method.width - 1 :]
+    return [(first, stop, sizes[first:stop].min()) for first, stop in arrays.true_runs(possible)]
 
 
 def possible_copies(
@@ -140,18 +148,25 @@ def possible_copies(
     """
     sizes, known = _distinct_in_runs(tokens, method.width, earlier)
     hopeful = 100 * known >= method.percent * sizes
+    if not hopeful.any():
+        return []
     room = np.minimum(100 * known // method.percent + known - sizes, method.width)
-    places, runs = np.array(earlier, np.int64), []
-    for size in np.unique(room[hopeful]):
-        for first, stop in arrays.true_runs(hopeful & (room >= size)):
-            low, high = places.searchsorted(first), places.searchsorted(stop + method.width - 1)
-            begin, end = places[low], places[high - 1] + method.shingle_words
-            if end - begin >= method.words and uncut[begin:end].any():
-                gains = uncut[first : stop + method.words - 1].copy()
-                gains[: begin - first] = gains[end - first :] = False
-                useful = arrays.true_runs(_run_sums(gains, method.words) > 0)
-                runs += [(first + left, first + right, size) for left, right in useful]
-    return runs
+    places, levels = np.array(earlier, np.int64), np.bincount(room[hopeful]).nonzero()[0]
+    reached = np.zeros((len(levels), len(room) + 2), bool)
+    reached[:, 1:-1] = hopeful & (room >= levels[:, None])
+    rows, edges = (reached[:, 1:] != reached[:, :-1]).nonzero()
+    size, first, stop = levels[rows[::2]], edges[::2], edges[1::2]
+    begin = places[places.searchsorted(first)]
+    end = places[places.searchsorted(stop + method.width - 1) - 1] + method.shingle_words
+
+    counts, left = (stop - first) * (end - begin >= method.words), arrays.bounds_of(uncut)
+    starts, run = arrays.ranges(first, counts), np.arange(len(counts)).repeat(counts)
+    opens, closes = np.maximum(starts, begin[run]), np.minimum(starts + method.words, end[run])
+    useful = left[closes] > left[opens]
+    starts, run = starts[useful], run[useful]
+    fresh = arrays.run_starts(run) | arrays.run_starts(starts - np.arange(len(starts)))
+    edges = pairwise([*fresh.nonzero()[0].tolist(), len(starts)])
+    return [(starts[low], starts[high - 1] + 1, size[run[low]]) for low, high in edges]
 
 
 def probes(
@@ -255,16 +270,20 @@ def _needed_tokens(
     if it is not needed; and all the places that decide whether the passage is cut.
     """
     width, first, spare = method.width, starts[:, None], 100 - method.percent
+    previous, following = _previous(tokens), np.full(len(tokens), len(tokens))
+    again = (previous >= 0).nonzero()[0]
+    following[previous[again]] = again
+    # Unless a passage repeats a token, each list ends just after the most that a source can lack.
+    length = width if (again - previous[again] < width).any() else width * spare // 100 + 1
     order, inside = np.lexsort((tokens, counts)), first + np.arange(width)
-    rarest = order[np.sort(np.argsort(order)[inside], axis=1)]
-    after = np.minimum(inside + width - 1, len(tokens) - 1)
-    before = np.maximum(first - np.arange(width), 0)
-    previous, following = _previous(tokens), len(tokens) - 1 - _previous(tokens[::-1])[::-1]
+    rarest = order[np.sort(np.argsort(order).astype(np.int32)[inside], axis=1)[:, :length]]
+    after = np.minimum(inside[:, :length] + width - 1, len(tokens) - 1)
+    before = np.maximum(first - np.arange(width)[:length], 0)
     new = [previous[rarest] < first, previous[after] < after[:, :1], following[before] > first]
-    places, new = np.stack([rarest, after, before]), np.stack(new)
+    places, new = np.array([rarest, after, before]), np.array(new)
     missing = np.cumsum(new, axis=2) - 1
     needed = new & (missing <= width * spare // 100)
-    needed[0] &= missing[0] <= (missing[0, :, -1:] + 1) * spare // 100
+    needed[0] &= missing[0] <= (width - (~new[0]).sum(axis=1, keepdims=True)) * spare // 100
     best = (counts[places] * needed).sum(axis=2).argmin(axis=0), np.arange(len(starts))
     around = np.hstack([inside, *np.where(needed[1:], places[1:], first)])
     return places[best], np.where(needed[best], missing[best], -1), around
@@ -293,11 +312,8 @@ def _needed_pairs(
 
 def _previous(tokens: np.ndarray) -> np.ndarray:
     """The place at which each token last occurred before, or -1."""
-    if tokens.dtype == TOKEN_TYPE:
-        order = np.sort(tokens.astype(np.int64) << 32 | np.arange(len(tokens))) & 0xFFFFFFFF
-    else:
-        order = np.argsort(tokens, kind="stable")
-    again, previous = np.flatnonzero(~arrays.run_starts(tokens[order])), np.full(len(tokens), -1)
+    order, fresh = arrays.grouped(tokens)
+    again, previous = (~fresh).nonzero()[0], np.full(len(tokens), -1)
     previous[order[again]] = order[again - 1]
     return previous
 

@@ -9,10 +9,14 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+_FEW_KEYS = 1024
+
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """The bounds of rows with so many values each."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    bounds = np.zeros(len(counts) + 1, np.int64)
+    bounds[1:] = counts
+    return bounds.cumsum(out=bounds)
 
 
 def rows_of(bounds: np.ndarray) -> np.ndarray:
@@ -44,7 +48,33 @@ def run_starts(values: np.ndarray, bounds: np.ndarray | None = None) -> np.ndarr
 
 def true_runs(flags: np.ndarray) -> list[list[int]]:
     """The start and stop of each run of true flags."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2).tolist()
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order in which equal integers stand together, and where in it each group starts.
+
+    Many values are sorted much faster than their places, so a key's place stands in for the low
+    bits of its hash. Should the other bits not tell two keys apart, places are sorted after all.
+    """
+    if len(keys) > _FEW_KEYS:
+        low = np.uint64((1 << len(keys).bit_length()) - 1)
+        tagged = keys.astype(np.uint64) * GOLDEN & ~low | np.arange(len(keys), dtype=np.uint64)
+        tagged.sort()
+        order = (tagged & low).view(np.int64)
+        fresh = run_starts(keys[order])
+        if np.count_nonzero(fresh) == np.count_nonzero(run_starts(tagged | low)):
+            return order, fresh
+    order = np.argsort(keys, kind="stable")
+    return order, run_starts(keys[order])
+
+
+def records(record: np.dtype, rows: np.ndarray | None = None, **fields: np.ndarray) -> np.ndarray:
+    """An array of type ``record`` with the given ``fields``, and all others from ``rows``."""
+    values = [fields[name] if name in fields else rows[name] for name in record.names]
+    return np.asarray(np.rec.fromarrays(values, record))
 
 
 def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,14 +99,17 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, read eight at a time."""
-    lengths = stops - starts
-    blocks = np.maximum((lengths + 7) >> 3, 1)
-    passed = ranges(np.zeros_like(blocks), blocks) * 8
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    values = np.ndarray(len(data) + 1, "<u8", padded, strides=1)[np.repeat(starts, blocks) + passed]
-    values &= _LOW_BYTES[np.minimum(np.repeat(lengths, blocks) - passed, 8)]
+    lengths, padded = stops - starts, np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+    sums = mix((eights[starts] & _LOW_BYTES.take(lengths, mode="clip")) + GOLDEN)
+    long = np.flatnonzero(lengths > 8)
+    blocks = (lengths[long] - 1) >> 3
+    passed = ranges(np.ones_like(blocks), blocks) * 8
+    values = eights[np.repeat(starts[long], blocks) + passed]
+    values &= _LOW_BYTES.take(np.repeat(lengths[long], blocks) - passed, mode="clip")
     values += (passed + 1).astype(np.uint64) * GOLDEN
-    return mix(np.add.reduceat(mix(values), bounds_of(blocks)[:-1]) + lengths.astype(np.uint64))
+    sums[long] += np.add.reduceat(mix(values), bounds_of(blocks)[:-1])
+    return mix(sums + lengths.astype(np.uint64))
 
 
 def hash_runs(values: np.ndarray, width: int) -> np.ndarray:

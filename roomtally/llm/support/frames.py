@@ -12,6 +12,9 @@ from roomtally.sources.scratch import BROADCAST_ROWS, materialize, staged
 
 Store = Callable[[DataFrame], DataFrame]
 
+# Spark's default of 64 MB is held several times over by every task, outside the heap.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -36,6 +39,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """In this block, Arrow batches are small, unless the user has chosen their size."""
+    with ExitStack() as stack:
+        if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+            spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+            stack.callback(spark.conf.unset, ARROW_BATCH_SETTING)
+        yield
+
+
 def one_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The rows as operators need them that refer to rows by ``key``.
 

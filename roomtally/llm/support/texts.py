@@ -1,11 +1,13 @@
 """Arrow batches of text as numpy arrays of bytes, words and shingles."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -46,7 +48,11 @@ class Words:
         self.stops = np.flatnonzero(inside & ~joined[1:]) + 1
         self.bounds = np.searchsorted(self.starts, texts.bounds)
         self.counts = np.diff(self.bounds)
-        self.hashes = arrays.hash_spans(texts.data, self.starts, self.stops)
+        self._data = texts.data
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return arrays.hash_spans(self._data, self.starts, self.stops)
 
     def shingles(self, width: int, keep_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all runs of ``width`` words in text order, and their bounds.
@@ -67,6 +73,18 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each row of a ragged array as one binary value, which Spark moves without looking into it."""
+    return binary_array(values.view(np.uint8), bounds * values.itemsize)
+
+
+def unpacked(rows: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of a ragged array that was ``packed``."""
+    texts = Texts(rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows)
+    values = texts.data.view(dtype)
+    return values, texts.bounds // values.itemsize
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from roomtally.llm.passages.windows import (
     tree_nodes,
 )
 from roomtally.llm.support.arrays import true_runs
-from roomtally.sources import files
+from roomtally.sources import files, scratch
 from tests.llm import corpus
 from tests.samples import table_of
 from tests.support import assert_rows
@@ -217,6 +217,20 @@ def test_large_tables_are_gone_before_hidden_copies_are_sought(spark, monkeypatc
     assert left and not any(left)
 
 
+def test_working_tables_have_no_row_per_window(spark, monkeypatch):
+    sizes, store = [], scratch._store
+
+    def counting(rows):
+        stored, folder = store(rows)
+        sizes.append(stored.count())
+        return stored, folder
+
+    monkeypatch.setattr(scratch, "_store", counting)
+    text = " ".join(map(str, range(20_000)))
+    assert words_cut(spark, [text] * 3) == [set(), *[set(range(20_000))] * 2]
+    assert max(sizes) <= 3
+
+
 def test_passages_that_only_share_a_line_are_not_searched():
     tokens, uncut = np.arange(200, dtype=np.uint64), np.ones(204, bool)
     assert not possible_sources(tokens, [*range(80, 116)], Passages())

@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from roomtally.llm.support import arrays
 from roomtally.llm.support.fitting import minimize
-from roomtally.llm.support.frames import SampleBound, one_per_id
+from roomtally.llm.support.frames import ARROW_BATCH_SETTING, SampleBound, one_per_id, small_batches
 from roomtally.llm.support.texts import Texts, Words, slices
 from roomtally.llm.support.tiles import cross_tiles
 from tests.llm import corpus
@@ -36,6 +37,26 @@ def test_slices_keep_every_row(texts):
     assert sum((part["text"].to_pylist() for part in slices([batch], limit=16)), []) == texts
 
 
+@pytest.mark.parametrize(
+    "step", [1, pow(int(arrays.GOLDEN), -1, 1 << 64)], ids=["apart", "clashing_hashes"]
+)
+def test_equal_keys_are_grouped_in_their_order(step):
+    keys = np.arange(5000, dtype=np.uint64) % 700 * np.uint64(step)
+    order, fresh = arrays.grouped(keys)
+    groups = sorted(group.tolist() for group in np.split(order, np.flatnonzero(fresh)[1:]))
+    assert groups == [list(range(first, 5000, 700)) for first in range(700)]
+
+
+@pytest.mark.parametrize("chosen", [None, "32m"])
+def test_small_batches_leave_the_session_as_it_was(spark, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(ARROW_BATCH_SETTING, chosen)
+    with small_batches(session):
+        assert session.conf.get(ARROW_BATCH_SETTING) == (chosen or "4m")
+    assert session.conf.get(ARROW_BATCH_SETTING, None) == chosen
+
+
 def test_the_minimum_of_an_ill_conditioned_bowl_is_found():
     scales, lowest = np.logspace(0, 4, 20), np.arange(20.0)
 

@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline takes effect, on documents that are planted for it."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from roomtally.llm.support.codec import tokenizer_file
+from roomtally.sources import scratch
 from roomtally.sources.scratch import materialize
 from tests.llm import corpus
 from tests.support import assert_rows, rows_of
@@ -63,6 +65,34 @@ def test_each_stage_removes_what_is_planted_for_it(spark, tmp_path):
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == texts
 
 
+def python_processes(plan, above: int = 0) -> int:
+    """The most Python steps that one task of a physical plan runs at once."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return python_processes(plan.initialPlan())
+    chained = 0 if "Exchange" in name else above + bool(re.search("Arrow|Pandas|Python", name))
+    below = (python_processes(children.apply(at), chained) for at in range(children.size()))
+    return max([chained, *below])
+
+
+def test_cutting_passages_takes_one_python_process_per_task(spark, tmp_path, monkeypatch):
+    counts, store = [], scratch._store
+
+    def counting(rows):
+        counts.append(python_processes(rows._jdf.queryExecution().executedPlan()))
+        return store(rows)
+
+    monkeypatch.setattr(scratch, "_store", counting)
+    # Made up for the test: an edited copy behind fragments, which takes every step of the search.
+    words = [f"w{place}" for place in range(70)]
+    parts = [words[:30], words[20:50], words[40:], words, [*words[:35], "changed", *words[36:]]]
+    rows = list(enumerate(" ".join(part) for part in parts))
+    docs = corpus.documents(spark, rows)
+    left = materialize(corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)))
+    assert_rows(left["doc_id", "text"], rows[:-1])
+    assert max(counts) == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, None)]], ids=["no_rows", "only_nulls"])
 def test_a_corpus_without_text_gives_no_sequences(spark, tmp_path, rows):
     assert_rows(corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows, [])), [])
